@@ -21,7 +21,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(data_dir: str, sql: str) -> list[tuple]:
     """Rows of a DuckDB query as tuples (NULL as None, NaN as float NaN)."""
-    table = duck(data_dir).execute(sql).to_arrow_table()
+    table = duck(data_dir).sql(sql).to_arrow_table()
     return table_rows(table)
 
 
