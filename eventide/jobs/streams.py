@@ -20,8 +20,9 @@ from eventide.operators.ingest import (
     valid_readings,
 )
 from eventide.session import scratch_dir
-from eventide.sources.tables import READING_LINES, READINGS, read_table
+from eventide.sources.tables import EVENT_LINES, READING_LINES, READINGS, SWITCHES, read_table
 from eventide.streaming.replay import read_feed, stage_feed
+from eventide.streaming import stateful
 from eventide.streaming.runner import run_carried
 
 BATCHES = 8
@@ -122,3 +123,182 @@ def parse_reading_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "parse_reading_lines")
     feed = feed_of(spark, data_dir, "reading_lines", folder)
     return parse_reading_lines_into(spark, feed, folder)["readings"]
+
+
+EVENT_QUARANTINE = T.StructType(list(EVENT_LINES.fields) + [T.StructField("reason", T.StringType())])
+LATE_EVENTS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("watermark_ms", T.LongType()),
+])
+ON_TIME_EVENTS = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("arrival_ms", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+WINDOW_COUNTS = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("window_start_ms", T.LongType()),
+    T.StructField("window_end_ms", T.LongType()),
+    T.StructField("count", T.LongType()),
+])
+UPDATES = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("window_end_ms", T.LongType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("is_update", T.BooleanType()),
+])
+JUMPS = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("previous_temp", T.DoubleType()),
+    T.StructField("current_temp", T.DoubleType()),
+])
+RISES = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("alert_ms", T.LongType()),
+])
+
+
+def stream_late_split_into(spark: SparkSession, feed: str, folder: str) -> dict[str, DataFrame]:
+    return run_carried(read_feed(spark, feed, EVENT_LINES), stateful.late_split_step(1), folder,
+                       {"late": LATE_EVENTS, "on_time": ON_TIME_EVENTS,
+                        "quarantine": EVENT_QUARANTINE},
+                       state_schema=stateful.WINDOW_STATE)
+
+
+def stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream event lines; events behind the ascending watermark (carried
+    across batches) go to a side table, the rest to the main table.
+    Returns the side table."""
+    folder = scratch_dir(spark, "stream_late_split")
+    feed = feed_of(spark, data_dir, "event_lines", folder)
+    return stream_late_split_into(spark, feed, folder)["late"]
+
+
+def stream_event_time_window_count_into(spark: SparkSession, feed: str, folder: str,
+                                        flush: bool = True) -> dict[str, DataFrame]:
+    return run_carried(read_feed(spark, feed, EVENT_LINES), stateful.window_count_step(10000, 5000),
+                       folder, {"windows": WINDOW_COUNTS, "quarantine": EVENT_QUARANTINE},
+                       state_schema=stateful.WINDOW_STATE,
+                       finish=stateful.window_count_finish(10000), flush=flush)
+
+
+def stream_event_time_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream event lines and count events per key per 10 s event-time
+    window under a 5 s disorder bound, each window written once."""
+    folder = scratch_dir(spark, "stream_event_time_window_count")
+    feed = feed_of(spark, data_dir, "event_lines", folder)
+    return stream_event_time_window_count_into(spark, feed, folder)["windows"]
+
+
+def stream_allowed_lateness_into(spark: SparkSession, feed: str, folder: str,
+                                 flush: bool = True) -> dict[str, DataFrame]:
+    return run_carried(read_feed(spark, feed, EVENT_LINES), stateful.lateness_step(5000, 5000, 5000),
+                       folder, {"updates": UPDATES, "quarantine": EVENT_QUARANTINE},
+                       state_schema=stateful.WINDOW_STATE, finish=stateful.lateness_finish(5000),
+                       flush=flush)
+
+
+def stream_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream event lines into 5 s window counts with 5 s allowed lateness:
+    first results and corrections appended as events arrive."""
+    folder = scratch_dir(spark, "stream_allowed_lateness")
+    feed = feed_of(spark, data_dir, "event_lines", folder)
+    return stream_allowed_lateness_into(spark, feed, folder)["updates"]
+
+
+def stream_jump_alert_into(spark: SparkSession, feed: str, folder: str) -> dict[str, DataFrame]:
+    return run_carried(read_feed(spark, feed, READING_LINES), stateful.jump_step(10.0), folder,
+                       {"alerts": JUMPS, "quarantine": LINE_QUARANTINE},
+                       state_schema=stateful.LAST_READING)
+
+
+def stream_jump_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream reading lines and alert on jumps of more than 10 degrees
+    between a sensor's consecutive readings, across batches."""
+    folder = scratch_dir(spark, "stream_jump_alert")
+    feed = feed_of(spark, data_dir, "reading_lines", folder)
+    return stream_jump_alert_into(spark, feed, folder)["alerts"]
+
+
+def stream_rising_alert_into(spark: SparkSession, feed: str, folder: str,
+                             flush: bool = True) -> dict[str, DataFrame]:
+    return run_carried(read_feed(spark, feed, READINGS), stateful.rising_step(1000), folder,
+                       {"alerts": RISES, "quarantine": QUARANTINE},
+                       state_schema=stateful.RISING_STATE, finish=stateful.rising_finish(),
+                       flush=flush)
+
+
+def stream_rising_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the reading feed into rising-temperature alerts with a one
+    second hold, firing deadlines of sensors that fall silent."""
+    folder = scratch_dir(spark, "stream_rising_alert")
+    feed = feed_of(spark, data_dir, "readings", folder)
+    return stream_rising_alert_into(spark, feed, folder)["alerts"]
+
+
+GATE_FEED = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("temperature", T.DoubleType()),
+    T.StructField("duration_ms", T.LongType()),
+    T.StructField("arrival_ms", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("input", T.StringType()),
+])
+
+
+def gate_feed(spark: SparkSession, data_dir: str, folder: str, batches: int = BATCHES) -> str:
+    """Readings and switches as one feed, cut only between arrival times."""
+    rd = read_table(spark, data_dir, "readings").select(
+        "sensor_id", "ts_ms", "temperature", F.lit(None).cast("bigint").alias("duration_ms"),
+        "arrival_ms", "seq", F.lit("reading").alias("input"))
+    sw = read_table(spark, data_dir, "switches").select(
+        "sensor_id", F.lit(None).cast("bigint").alias("ts_ms"),
+        F.lit(None).cast("double").alias("temperature"), "duration_ms", "arrival_ms", "seq",
+        F.lit("switch").alias("input"))
+    return stage_feed(rd.unionByName(sw), f"{folder}/source", ("arrival_ms",), batches)
+
+
+def stream_gate_by_control_into(spark: SparkSession, feed: str, folder: str) -> dict[str, DataFrame]:
+    return run_carried(read_feed(spark, feed, GATE_FEED), stateful.gate_step(), folder,
+                       {"passed": READINGS, "quarantine": QUARANTINE},
+                       state_schema=stateful.GATE_STATE)
+
+
+def stream_gate_by_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream readings and control switches; readings pass while their
+    sensor's gate is open. Returns the passed readings."""
+    folder = scratch_dir(spark, "stream_gate_by_control")
+    feed = gate_feed(spark, data_dir, folder)
+    return stream_gate_by_control_into(spark, feed, folder)["passed"]
+
+
+def _mean_windows(df: DataFrame, key: str, size: int) -> DataFrame:
+    return df.select(key, "window_start_ms", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
+                     (F.col("total") / F.col("n")).alias("avg_temp"))
+
+
+def stream_window_avg_into(spark: SparkSession, feed: str, folder: str,
+                           flush: bool = True) -> dict[str, DataFrame]:
+    def prepare(batch):
+        return valid_readings(batch), reading_rejects(batch)
+
+    out = run_carried(read_feed(spark, feed, READINGS),
+                      stateful.arrival_window_step("sensor_id", 5000, "temperature", prepare), folder,
+                      {"windows": stateful.arrival_window_state("sensor_id"), "quarantine": QUARANTINE},
+                      state_schema=stateful.arrival_window_state("sensor_id"),
+                      finish=stateful.arrival_window_finish(), flush=flush)
+    out["windows"] = _mean_windows(out["windows"], "sensor_id", 5000)
+    return out
+
+
+def stream_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the reading feed into per-sensor 5 s arrival-window means,
+    each window appended once; open windows are written when input ends."""
+    folder = scratch_dir(spark, "stream_window_avg")
+    feed = feed_of(spark, data_dir, "readings", folder)
+    return stream_window_avg_into(spark, feed, folder)["windows"]

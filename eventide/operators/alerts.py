@@ -51,76 +51,93 @@ def change_alerts(rows: DataFrame, key: str = "sensor_id", value: str = "tempera
 
 
 _DEADLINES = T.StructType([
-    T.StructField("sensor_id", T.StringType()),
+    T.StructField("_key", T.StringType()),
     T.StructField("alert_ms", T.LongType()),
+    T.StructField("pending", T.BooleanType()),
 ])
 
+# Kinds of rows the run fold sees, in their order at equal times.
+SEED, END, RISE = 0, 1, 2
+# Arrival time given to carried state so it sorts before every real row.
+BEFORE_ALL = -(2 ** 62)
+
 
 def _fold_runs(hold: int):
-    """Per run of rises, fire a deadline ``hold`` after a rise with none
-    pending; the run's end (a reset) fires a due deadline, cancels the rest."""
+    """Fold each ``(key, run)`` in order: a rise with no deadline pending (or
+    one already due) sets one ``hold`` later; a run's end fires a due deadline
+    and cancels the rest; a run without an end leaves its deadline pending."""
 
     def fold(batches):
         run_key = None
         deadline = None
-        out_keys: list = []
-        out_times: list = []
+        out_k: list = []
+        out_t: list = []
+        out_p: list = []
 
-        def close():
+        def emit(pending: bool):
             nonlocal deadline
             if deadline is not None:
-                out_keys.append(run_key[0])
-                out_times.append(deadline)
+                out_k.append(run_key[0])
+                out_t.append(deadline)
+                out_p.append(pending)
             deadline = None
 
         for pdf in batches:
-            keys = pdf["_key"].to_numpy(dtype=object)
-            runs = pdf["_run"].to_numpy(dtype=np.int64)
-            times = pdf["_t"].to_numpy(dtype=np.int64)
-            ends = pdf["_is_end"].to_numpy(dtype=bool)
-            for k, r, t, is_end in zip(keys, runs, times, ends):
+            cols = zip(pdf["_key"].to_numpy(dtype=object), pdf["_run"].to_numpy(dtype=np.int64),
+                       pdf["_t"].to_numpy(dtype=np.int64), pdf["_kind"].to_numpy(dtype=np.int64),
+                       pdf["_deadline"].to_numpy(dtype=object))
+            for k, r, t, kind, carried in cols:
                 if run_key != (k, r):
-                    close()
+                    emit(pending=True)
                     run_key = (k, r)
-                if is_end:
-                    if deadline is not None and deadline > t:
-                        deadline = None
-                    close()
+                if kind == SEED:
+                    deadline = None if carried is None or pd.isna(carried) else int(carried)
                     continue
                 if deadline is not None and deadline <= t:
-                    close()
+                    emit(pending=False)
+                if kind == END:
+                    deadline = None
+                    run_key = (k, r, "ended")
+                    continue
                 if deadline is None:
                     deadline = int(t) + hold
-            if out_keys:
-                yield pd.DataFrame({"sensor_id": out_keys, "alert_ms": out_times})
-                out_keys, out_times = [], []
-        close()
-        if out_keys:
-            yield pd.DataFrame({"sensor_id": out_keys, "alert_ms": out_times})
+            if out_k:
+                yield pd.DataFrame({"_key": out_k, "alert_ms": out_t, "pending": out_p})
+                out_k, out_t, out_p = [], [], []
+        emit(pending=True)
+        if out_k:
+            yield pd.DataFrame({"_key": out_k, "alert_ms": out_t, "pending": out_p})
 
     return fold
 
 
-def rising_alerts(rows: DataFrame, key: str = "sensor_id", value: str = "temperature",
-                  clock: str = "arrival_ms", hold: int = 1000,
-                  order: tuple | list = ORDER, partitions: int | None = None) -> DataFrame:
-    """Alerts when a value rises and then shows no fall for ``hold`` ms.
+def rising_deadlines(rows: DataFrame, key: str = "sensor_id", value: str = "temperature",
+                     clock: str = "arrival_ms", hold: int = 1000,
+                     order: tuple | list = ORDER, seeds: DataFrame | None = None,
+                     partitions: int | None = None) -> DataFrame:
+    """Deadlines of the rising rule: ``_key, alert_ms, pending``.
 
-    Per key, ``prev`` starts at 0.0. A row with ``prev == 0.0`` or a value
-    below ``prev`` is a reset and cancels any pending deadline (after firing
-    one that is due at or before it); a rise with nothing pending sets a
-    deadline at ``clock + hold``; equal values change nothing; deadlines
-    still pending at the end fire. Returns ``key, alert_ms``.
+    ``pending`` marks a deadline that no later row of its key settled; on a
+    bounded input those fire at the end. ``seeds`` (``key, prev, deadline``)
+    is carried state from earlier input: each key's last value and its
+    pending deadline, if any.
 
     Plan: the previous value and the running count of resets come from two
     ordered scans; the resets cut each key into independent runs, which are
     hash-distributed by ``(key, run)`` and folded in order, so a hot key's
-    runs spread over all tasks. Only rises and run ends reach Python.
+    runs spread over all tasks. Only rises, run ends and seeds reach Python.
     """
     spark = rows.sparkSession
     ensure_shipped(spark)
     base = rows.select(F.col(key).alias("_key"), F.col(value).alias("_v"),
-                       F.col(clock).alias("_t"), *order)
+                       F.col(clock).alias("_t"), *order,
+                       F.lit(None).cast("bigint").alias("_deadline"))
+    if seeds is not None:
+        seed_rows = seeds.select(F.col(key).alias("_key"), F.col("prev").alias("_v"),
+                                 F.lit(BEFORE_ALL).alias("_t"),
+                                 *[F.lit(BEFORE_ALL).alias(c) for c in order],
+                                 F.col("deadline").alias("_deadline"))
+        base = seed_rows.unionByName(base)
     prev = ordered_scan(base, list(order), {"_prev": Agg("last", "_v", inclusive=False)},
                         by=["_key"], partitions=partitions)
     p = F.coalesce(F.col("_prev"), F.lit(0.0))
@@ -128,16 +145,39 @@ def rising_alerts(rows: DataFrame, key: str = "sensor_id", value: str = "tempera
         "_reset": ((p == F.lit(0.0)) | (F.col("_v") < p)).cast("bigint"),
         "_rise": (p != F.lit(0.0)) & (F.col("_v") > p),
     })
-    runs = ordered_scan(flagged.select("_key", "_t", "_reset", "_rise", *order), list(order),
-                        {"_run": Agg("sum", "_reset")}, by=["_key"], partitions=partitions)
-    rises = runs.where(F.col("_rise")).select("_key", "_run", "_t", *order,
-                                              F.lit(False).alias("_is_end"))
+    runs = ordered_scan(flagged.select("_key", "_t", "_reset", "_rise", "_deadline", *order),
+                        list(order), {"_run": Agg("sum", "_reset")}, by=["_key"],
+                        partitions=partitions)
+    fold_cols = ["_key", "_run", "_t", "_kind", "_deadline", *order]
+    rises = runs.where(F.col("_rise")).select(
+        "_key", "_run", "_t", F.lit(RISE).alias("_kind"), "_deadline", *order)
     # A reset row starts run r and ends run r - 1.
     ends = runs.where(F.col("_reset") == 1).select(
-        "_key", (F.col("_run") - F.lit(1)).alias("_run"), "_t", *order, F.lit(True).alias("_is_end"))
+        "_key", (F.col("_run") - F.lit(1)).alias("_run"), "_t", F.lit(END).alias("_kind"),
+        F.lit(None).cast("bigint").alias("_deadline"), *order)
+    parts = [rises, ends]
+    if seeds is not None:
+        parts.append(runs.where(F.col("_deadline").isNotNull()).select(
+            "_key", "_run", "_t", F.lit(SEED).alias("_kind"), "_deadline", *order))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    events = (rises.unionByName(ends)
-              .repartition(n, "_key", "_run")
-              .sortWithinPartitions("_key", "_run", "_t", *order))
-    out = events.select("_key", "_run", "_t", "_is_end").mapInPandas(_fold_runs(hold), _DEADLINES)
-    return out.withColumnRenamed("sensor_id", key) if key != "sensor_id" else out
+    folded = (parts[0].unionByName(parts[1]) if len(parts) == 2
+              else parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    folded = (folded.select(*fold_cols).repartition(n, "_key", "_run")
+              .sortWithinPartitions("_key", "_run", "_t", *order, "_kind"))
+    return folded.select("_key", "_run", "_t", "_kind", "_deadline").mapInPandas(
+        _fold_runs(hold), _DEADLINES)
+
+
+def rising_alerts(rows: DataFrame, key: str = "sensor_id", value: str = "temperature",
+                  clock: str = "arrival_ms", hold: int = 1000,
+                  order: tuple | list = ORDER, partitions: int | None = None) -> DataFrame:
+    """Alerts when a value rises and then shows no fall for ``hold`` ms.
+
+    Per key, ``prev`` starts at 0.0. A row with ``prev == 0.0`` or a value
+    below ``prev`` is a reset and cancels any pending deadline (after firing
+    one that is due at or before it); a rise with nothing pending sets a
+    deadline at ``clock + hold``; equal values change nothing; deadlines
+    still pending at the end fire. Returns ``key, alert_ms``.
+    """
+    out = rising_deadlines(rows, key, value, clock, hold, order, partitions=partitions)
+    return out.select(F.col("_key").alias(key), "alert_ms")

@@ -12,6 +12,32 @@ from eventide.plans.scan import Agg, ordered_scan
 CLOSE, OPEN, ROW = 0, 1, 2
 
 
+def gate_events(rows: DataFrame, switches: DataFrame, key: str = "sensor_id",
+                clock: str = "arrival_ms", duration: str = "duration_ms", seq: str = "seq",
+                seeds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The gate rule (see ``gate_by_control``) returning ``(passed, events)``:
+    the passed rows and every merged gate event with the gate state after it
+    (``_gate``). ``seeds`` (``key, _t, _kind, state``) are gate events carried
+    from earlier input: a key's gate state and its closes still to come."""
+    valid = switches.where(F.col(key).isNotNull() & (F.col(duration) > 0))
+    opens = valid.select(key, F.col(clock).alias("_t"), F.lit(OPEN).alias("_kind"),
+                         F.lit(1).alias("_state"), seq)
+    closes = valid.select(key, (F.col(clock) + F.col(duration)).alias("_t"),
+                          F.lit(CLOSE).alias("_kind"), F.lit(0).alias("_state"), seq)
+    data = rows.withColumns({"_t": F.col(clock), "_kind": F.lit(ROW),
+                             "_state": F.lit(None).cast("int")})
+    merged = data.unionByName(opens, allowMissingColumns=True).unionByName(
+        closes, allowMissingColumns=True)
+    if seeds is not None:
+        merged = merged.unionByName(
+            seeds.select(key, "_t", "_kind", F.col("state").cast("int").alias("_state"),
+                         F.lit(-1).cast("bigint").alias(seq)), allowMissingColumns=True)
+    scanned = ordered_scan(merged, ["_t", "_kind", seq], {"_gate": Agg("last_valid", "_state")},
+                           by=[key])
+    passed = scanned.where((F.col("_kind") == ROW) & (F.col("_gate") == 1)).select(*rows.columns)
+    return passed, scanned
+
+
 def gate_by_control(rows: DataFrame, switches: DataFrame, key: str = "sensor_id",
                     clock: str = "arrival_ms", duration: str = "duration_ms",
                     seq: str = "seq") -> DataFrame:
@@ -25,18 +51,7 @@ def gate_by_control(rows: DataFrame, switches: DataFrame, key: str = "sensor_id"
     one merged, per-key ordered feed, computed by ``ordered_scan``.
     Switches need a key and a positive duration.
     """
-    valid = switches.where(F.col(key).isNotNull() & (F.col(duration) > 0))
-    opens = valid.select(key, F.col(clock).alias("_t"), F.lit(OPEN).alias("_kind"),
-                         F.lit(1).alias("_state"))
-    closes = valid.select(key, (F.col(clock) + F.col(duration)).alias("_t"),
-                          F.lit(CLOSE).alias("_kind"), F.lit(0).alias("_state"))
-    data = rows.withColumns({"_t": F.col(clock), "_kind": F.lit(ROW),
-                             "_state": F.lit(None).cast("int")})
-    merged = data.unionByName(opens, allowMissingColumns=True).unionByName(
-        closes, allowMissingColumns=True)
-    scanned = ordered_scan(merged, ["_t", "_kind", seq], {"_gate": Agg("last_valid", "_state")},
-                           by=[key])
-    return scanned.where((F.col("_kind") == ROW) & (F.col("_gate") == 1)).select(*rows.columns)
+    return gate_events(rows, switches, key, clock, duration, seq)[0]
 
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,

@@ -20,19 +20,23 @@ ARRIVAL_ORDER = ("arrival_ms", "seq")
 
 def with_watermark(events: DataFrame, lag: int, ts: str = "ts_ms",
                    order: tuple | list = ARRIVAL_ORDER, out: str = "watermark_ms",
-                   after: str | None = None, partitions: int | None = None) -> DataFrame:
+                   after: str | None = None, partitions: int | None = None,
+                   seed_max: int | None = None) -> DataFrame:
     """Add ``out``: greatest earlier ``ts`` minus ``lag`` (NULL for the first).
 
     With ``after`` set, also add the watermark just after the row (its own
     time included), which early-firing triggers compare against.
+    ``seed_max`` is the greatest time of rows that came before this input
+    (the carried state of a stream), or ``None``.
     """
     aggs = {"_wm_prior": Agg("max", ts, inclusive=False)}
     if after:
         aggs["_wm_upto"] = Agg("max", ts, inclusive=True)
     scanned = ordered_scan(events, list(order), aggs, partitions=partitions)
-    cols = {out: F.col("_wm_prior") - F.lit(lag)}
+    seed = F.lit(seed_max).cast("bigint")
+    cols = {out: F.greatest(F.col("_wm_prior"), seed) - F.lit(lag)}
     if after:
-        cols[after] = F.col("_wm_upto") - F.lit(lag)
+        cols[after] = F.greatest(F.col("_wm_upto"), seed) - F.lit(lag)
     return scanned.withColumns(cols).drop(*aggs)
 
 

@@ -45,7 +45,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.session import ensure_shipped
+from eventide.session import ensure_shipped, scratch_root
 
 PART = "_scan_part"
 TIE = "_scan_tie"
@@ -162,6 +162,11 @@ def _to_spark_ready(series: pd.Series, dtype: T.DataType) -> pd.Series:
     return series.astype(object).where(~pd.isna(series), None)
 
 
+def _reads_cached_data(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().withCachedData().toString()
+    return "InMemoryRelation" in plan
+
+
 def ordered_scan(df: DataFrame, order: list[str], aggs: dict[str, Agg],
                  by: list[str] | tuple = (), partitions: int | None = None) -> DataFrame:
     """Add running aggregates over ``order`` (per ``by`` key, or globally).
@@ -171,6 +176,7 @@ def ordered_scan(df: DataFrame, order: list[str], aggs: dict[str, Agg],
     """
     spark = df.sparkSession
     ensure_shipped(spark)
+    scratch_root(spark)
     keys, order = list(by), list(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = df.schema
@@ -181,6 +187,11 @@ def ordered_scan(df: DataFrame, order: list[str], aggs: dict[str, Agg],
     out_types = {name: _result_type(a.op, schema[a.column].dataType if a.column else None)
                  for name, a in aggs.items()}
 
+    if _reads_cached_data(df):
+        # Cached input can keep Spark from sharing the range exchange between
+        # the two passes, and separately sampled range bounds would not line
+        # up; a reliable checkpoint gives both passes one fixed input.
+        df = df.checkpoint(eager=True)
     ranged = (df.withColumn(TIE, F.monotonically_increasing_id())
               .repartitionByRange(n, *keys, *order, TIE)
               .sortWithinPartitions(*keys, *order, TIE)

@@ -28,6 +28,21 @@ Step = Callable[[DataFrame, DataFrame | None, int], tuple[dict[str, DataFrame],
 FINAL_BATCH = 2 ** 40
 
 
+_HELD: list[DataFrame] = []
+
+
+def held(df: DataFrame) -> DataFrame:
+    """Persist a frame a step reads several times; the runner releases it
+    once the batch's outputs and state are written."""
+    _HELD.append(df.persist())
+    return df
+
+
+def _release() -> None:
+    while _HELD:
+        _HELD.pop().unpersist()
+
+
 def _state_path(folder: str, batch_id: int) -> str:
     return f"{folder}/_state/batch_id={batch_id}"
 
@@ -66,16 +81,15 @@ def run_carried(stream: DataFrame, step: Step, folder: str, outputs: dict[str, T
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        state = _latest_state(spark, folder, state_schema, batch_id)
         try:
-            state = _latest_state(spark, folder, state_schema, batch_id)
             outs, new_state = step(batch, state, batch_id)
             for name, out in outs.items():
                 out.write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={batch_id}")
             if new_state is not None:
                 new_state.write.mode("overwrite").parquet(_state_path(folder, batch_id))
         finally:
-            batch.unpersist()
+            _release()
 
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{folder}/_checkpoint")
