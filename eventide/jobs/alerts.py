@@ -118,3 +118,27 @@ SELECT 'jump', sensor_id, arrival_ms, seq FROM jumps
 WHERE last_temp IS NOT NULL AND abs(temperature - last_temp) > 10.0
 UNION ALL
 SELECT 'rising', sensor_id, alert_ms, NULL FROM rising"""
+
+
+def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading: the sensor's lowest temperature so far, with the time of
+    the sensor's first reading."""
+    return alerts.running_min(readings(spark, data_dir))
+
+
+RUNNING_MINIMA_SQL = ("WITH" + VALID_READINGS_CTE + """
+SELECT seq, sensor_id, first_value(ts_ms) OVER w AS ts_ms,
+       min(temperature) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_temp
+FROM valid WINDOW w AS (PARTITION BY sensor_id ORDER BY arrival_ms, seq)""")
+
+
+def running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading: ``(sensor, 0, lowest temperature so far)``, the sensor's
+    first reading unchanged."""
+    return alerts.running_reduce(readings(spark, data_dir))
+
+
+RUNNING_FOLD_SQL = ("WITH" + VALID_READINGS_CTE + """
+SELECT seq, sensor_id, CASE WHEN row_number() OVER w = 1 THEN ts_ms ELSE 0 END AS ts_ms,
+       min(temperature) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_temp
+FROM valid WINDOW w AS (PARTITION BY sensor_id ORDER BY arrival_ms, seq)""")

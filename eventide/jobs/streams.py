@@ -13,17 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators import transforms as tf
+from eventide.operators import windows as win
 from eventide.operators.ingest import (
+    event_line_rejects,
+    parse_event_lines,
     parse_reading_lines,
     reading_line_rejects,
     reading_rejects,
     valid_readings,
 )
 from eventide.session import scratch_dir
-from eventide.sources.tables import EVENT_LINES, READING_LINES, READINGS, SWITCHES, read_table
+from eventide.sources.tables import (
+    EVENT_LINES,
+    READING_LINES,
+    READINGS,
+    TEXT_LINES,
+    USER_ACTIONS,
+    read_table,
+)
 from eventide.streaming.replay import read_feed, stage_feed
 from eventide.streaming import stateful
-from eventide.streaming.runner import run_carried
+from eventide.streaming.runner import read_output, run_carried
 
 BATCHES = 8
 QUARANTINE = T.StructType(list(READINGS.fields) + [T.StructField("reason", T.StringType())])
@@ -302,3 +313,172 @@ def stream_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "stream_window_avg")
     feed = feed_of(spark, data_dir, "readings", folder)
     return stream_window_avg_into(spark, feed, folder)["windows"]
+
+
+WORD_WINDOWS = stateful.arrival_window_state("word")
+
+
+def windowed_word_count_into(spark: SparkSession, feed: str, folder: str, size: int = 5000,
+                             flush: bool = True) -> dict[str, DataFrame]:
+    def prepare(batch):
+        return tf.tokenize(batch, keep=["arrival_ms"]), None
+
+    out = run_carried(read_feed(spark, feed, TEXT_LINES),
+                      stateful.arrival_window_step("word", size, None, prepare), folder,
+                      {"windows": WORD_WINDOWS}, state_schema=WORD_WINDOWS,
+                      finish=stateful.arrival_window_finish(), flush=flush)
+    w = out["windows"]
+    out["windows"] = w.select("word", "window_start_ms",
+                              (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
+                              F.col("n").alias("count"))
+    return out
+
+
+def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream text lines and append word counts per 5 s arrival window, each
+    window once it has ended (the last ones when the input ends)."""
+    folder = scratch_dir(spark, "windowed_word_count")
+    feed = feed_of(spark, data_dir, "text_lines", folder, order=("arrival_ms",))
+    return windowed_word_count_into(spark, feed, folder)["windows"]
+
+
+def stream_word_count_into(spark: SparkSession, feed: str, folder: str,
+                           timeout_s: int = 3600) -> DataFrame:
+    """Running totals kept by Spark's streaming aggregation state; after each
+    batch the changed words are upserted into the results table, which
+    holds the newest total per word."""
+    lines = read_feed(spark, feed, TEXT_LINES)
+    totals = win.word_counts(tf.tokenize(lines))
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{folder}/changes/batch_id={batch_id}")
+
+    query = (totals.writeStream.outputMode("update").foreachBatch(upsert)
+             .option("checkpointLocation", f"{folder}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination(timeout_s)
+    if query.isActive:
+        query.stop()
+        raise TimeoutError("word count stream did not finish")
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+    changes = read_output(spark, folder, "changes", schema)
+    # Totals only grow, so the newest total of a word is its largest.
+    return changes.groupBy("word").agg(F.max("count").alias("count"))
+
+
+def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running word totals over a text stream, kept as an upserted table."""
+    folder = scratch_dir(spark, "stream_word_count")
+    feed = feed_of(spark, data_dir, "text_lines", folder, order=("arrival_ms",))
+    return stream_word_count_into(spark, feed, folder)
+
+
+PAIRS = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("click_seq", T.LongType()),
+    T.StructField("click_ts_ms", T.LongType()),
+    T.StructField("browse_seq", T.LongType()),
+    T.StructField("browse_ts_ms", T.LongType()),
+])
+
+
+def stream_interval_join_into(spark: SparkSession, feed: str, folder: str,
+                              lower_ms: int = 600000, delay: str = "1 second",
+                              timeout_s: int = 3600) -> DataFrame:
+    """Stream-stream interval join; both sides carry an event-time watermark,
+    so Spark keeps a browse only as long as a later click can still match it
+    and drops it after. Pairs are appended to a Parquet table exactly once."""
+    actions = read_feed(spark, feed, USER_ACTIONS).withColumn(
+        "_time", F.timestamp_millis(F.col("ts_ms")))
+    clicks = (actions.where(F.col("action") == "click")
+              .select(F.col("user_id").alias("c_user"), F.col("seq").alias("click_seq"),
+                      F.col("ts_ms").alias("click_ts_ms"), F.col("_time").alias("click_time"))
+              .withWatermark("click_time", delay))
+    browses = (actions.where(F.col("action") == "browse")
+               .select(F.col("user_id").alias("b_user"), F.col("seq").alias("browse_seq"),
+                       F.col("ts_ms").alias("browse_ts_ms"), F.col("_time").alias("browse_time"))
+               .withWatermark("browse_time", delay))
+    cond = ((F.col("c_user") == F.col("b_user"))
+            & (F.col("browse_time") >= F.col("click_time") - F.expr(f"INTERVAL {lower_ms // 1000} SECONDS"))
+            & (F.col("browse_time") <= F.col("click_time")))
+    pairs = clicks.join(browses, cond, "inner").select(
+        F.col("c_user").alias("user_id"), "click_seq", "click_ts_ms", "browse_seq", "browse_ts_ms")
+    query = (pairs.writeStream.format("parquet").outputMode("append")
+             .option("path", f"{folder}/pairs")
+             .option("checkpointLocation", f"{folder}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination(timeout_s)
+    if query.isActive:
+        query.stop()
+        raise TimeoutError("interval join stream did not finish")
+    return spark.read.schema(PAIRS).parquet(f"{folder}/pairs")
+
+
+def stream_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream user actions in event-time order and join each click to the
+    same user's browses in the ten minutes up to it."""
+    folder = scratch_dir(spark, "stream_interval_join")
+    feed = feed_of(spark, data_dir, "user_actions", folder, order=("ts_ms", "seq"))
+    return stream_interval_join_into(spark, feed, folder)
+
+
+EVENTS = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("arrival_ms", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+
+
+def parse_event_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest event lines: parsed events to a table, rejected lines with a
+    reason to quarantine; returns the events table."""
+    folder = scratch_dir(spark, "parse_event_lines")
+    lines = read_table(spark, data_dir, "event_lines")
+    event_line_rejects(lines).write.parquet(f"{folder}/quarantine")
+    parse_event_lines(lines).write.parquet(f"{folder}/events")
+    return spark.read.schema(EVENTS).parquet(f"{folder}/events")
+
+
+MEANS = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("window_start_ms", T.LongType()),
+    T.StructField("window_end_ms", T.LongType()),
+    T.StructField("avg_temp", T.DoubleType()),
+])
+
+
+def lines_to_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse reading lines, quarantine bad ones, and write per-sensor 5 s
+    arrival-window means to a table; returns the table."""
+    folder = scratch_dir(spark, "lines_to_window_avg")
+    lines = read_table(spark, data_dir, "reading_lines")
+    reading_line_rejects(lines).write.parquet(f"{folder}/quarantine")
+    means = win.window_mean(parse_reading_lines(lines), "sensor_id", "arrival_ms", "temperature", 5000)
+    means.write.parquet(f"{folder}/window_means")
+    return spark.read.schema(MEANS).parquet(f"{folder}/window_means")
+
+
+FIRINGS = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("window_end_ms", T.LongType()),
+    T.StructField("tick_ms", T.LongType()),
+    T.StructField("count", T.LongType()),
+])
+
+
+def stream_early_fire_into(spark: SparkSession, feed: str, folder: str,
+                           flush: bool = True) -> dict[str, DataFrame]:
+    return run_carried(read_feed(spark, feed, EVENT_LINES), stateful.early_fire_step(), folder,
+                       {"firings": FIRINGS, "quarantine": EVENT_QUARANTINE},
+                       state_schema=stateful.EARLY_STATE, finish=stateful.early_fire_finish(),
+                       flush=flush)
+
+
+def stream_early_fire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream event lines into early window results at each whole-second
+    watermark crossing, then final counts."""
+    folder = scratch_dir(spark, "stream_early_fire")
+    feed = feed_of(spark, data_dir, "event_lines", folder)
+    return stream_early_fire_into(spark, feed, folder)["firings"]

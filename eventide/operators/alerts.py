@@ -181,3 +181,24 @@ def rising_alerts(rows: DataFrame, key: str = "sensor_id", value: str = "tempera
     """
     out = rising_deadlines(rows, key, value, clock, hold, order, partitions=partitions)
     return out.select(F.col("_key").alias(key), "alert_ms")
+
+
+def running_min(rows: DataFrame, key: str = "sensor_id", value: str = "temperature",
+                time: str = "ts_ms", order: tuple | list = ORDER) -> DataFrame:
+    """One row per input row: the key's lowest value so far (this row
+    included), with the time of the key's first row."""
+    scanned = ordered_scan(rows.select(key, value, time, *order), list(order),
+                           {"min_temp": Agg("min", value), "_first_time": Agg("first", time)},
+                           by=[key])
+    return scanned.select("seq", key, F.col("_first_time").alias(time), "min_temp")
+
+
+def running_reduce(rows: DataFrame, key: str = "sensor_id", value: str = "temperature",
+                   time: str = "ts_ms", order: tuple | list = ORDER) -> DataFrame:
+    """A running pairwise fold per key to ``(key, 0, lowest value so far)``:
+    a key's first row is emitted unchanged (its own time), every later row
+    with time 0."""
+    scanned = ordered_scan(rows.select(key, value, time, *order), list(order),
+                           {"min_temp": Agg("min", value), "_n": Agg("count")}, by=[key])
+    ts = F.when(F.col("_n") == 1, F.col(time)).otherwise(F.lit(0).cast("bigint"))
+    return scanned.select("seq", key, ts.alias(time), "min_temp")

@@ -354,3 +354,115 @@ def arrival_window_finish():
         return {} if state is None else {"windows": state}
 
     return finish
+
+
+EARLY_STATE = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("window_start_ms", T.LongType()),
+    T.StructField("first_tick", T.LongType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("max_ts", T.LongType()),
+])
+
+
+def _early_clock(spark, max_ts):
+    return spark.createDataFrame([("clock", None, None, None, None, max_ts)], EARLY_STATE)
+
+
+def early_fire_step(size: int = 10000, step_ms: int = 1000, lag: int = 1):
+    """Early window results at whole-second watermark crossings, carried
+    across batches.
+
+    A row's tick is the tick of the first crossing at or after it, and ticks
+    grow with arrival; a tick is complete once the watermark reaches it. A
+    batch fires every window at each tick it completes (from the window's
+    first tick on, below its end) with the window's count of rows of ticks
+    up to it, and fires a window's final count once the watermark closes it.
+    The state is the clock and each open window's first tick and count."""
+    from eventide.functions.time import next_boundary
+
+    def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
+        spark = batch.sparkSession
+        events = parse_event_lines(batch).select(*EVENT_COLS)
+        seed = None
+        if state is not None:
+            row = state.where(F.col("kind") == "clock").select("max_ts").first()
+            seed = None if row is None else row[0]
+        now = _max_or(events, "ts_ms", seed)
+        wm_now = None if now is None else now - lag
+        marked = watermarks.with_watermark(events, lag, seed_max=seed)
+        wm = F.col("watermark_ms")
+        start = window_start(F.col("ts_ms"), size)
+        marked = marked.withColumns({
+            "tick": F.when(wm.isNull(), F.lit(-1).cast("bigint")).otherwise(next_boundary(wm, step_ms)),
+            "window_start_ms": start})
+        kept = wm.isNull() | (F.col("window_start_ms") + F.lit(size - 1) > wm)
+        per_tick = held(marked.groupBy("key", "window_start_ms", "tick").agg(
+            F.count(F.when(kept, True)).alias("n")))
+        limit = F.lit(wm_now) if wm_now is not None else F.lit(None).cast("bigint")
+        complete = per_tick.select("tick").distinct().where(F.col("tick") <= limit)
+        carried = (state.where(F.col("kind") == "window") if state is not None
+                   else spark.createDataFrame([], EARLY_STATE)).select(
+            "key", "window_start_ms", F.col("first_tick").alias("s_first"), F.col("n").alias("s_n"))
+        fresh = per_tick.where(F.col("n") > 0).groupBy("key", "window_start_ms").agg(
+            F.min("tick").alias("b_first"), F.sum("n").alias("b_n"))
+        windows = held(carried.join(fresh, ["key", "window_start_ms"], "full").select(
+            "key", "window_start_ms",
+            F.coalesce("s_first", "b_first").alias("first_tick"),
+            F.coalesce("s_n", F.lit(0)).alias("n_before"),
+            (F.coalesce("s_n", F.lit(0)) + F.coalesce("b_n", F.lit(0))).alias("n_after")))
+        end = F.col("window_start_ms") + F.lit(size)
+        inside = windows.join(complete.withColumn("window_start_ms", window_start(F.col("tick"), size)),
+                              "window_start_ms").where(
+            (F.col("tick") >= F.col("first_tick")) & (F.col("tick") < end)).select(
+            "key", "window_start_ms", "tick", "n_before")
+        leading = windows.where(F.col("first_tick") < F.col("window_start_ms")).join(
+            complete.withColumnRenamed("tick", "first_tick"), "first_tick").select(
+            "key", "window_start_ms", F.col("first_tick").alias("tick"), "n_before")
+        probes = inside.unionByName(leading).select(
+            "key", "window_start_ms", "tick", F.col("n_before").alias("n"), F.lit(1).alias("_probe"))
+        adds = per_tick.where(F.col("n") > 0).select(
+            "key", "window_start_ms", "tick", "n", F.lit(0).alias("_probe"))
+        running = Window.partitionBy("key", "window_start_ms").orderBy("tick", "_probe").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        # A probe's own ``n`` seeds the carried count; batch rows add up to it.
+        summed = probes.unionByName(adds).withColumn(
+            "_added", F.sum(F.when(F.col("_probe") == 0, F.col("n")).otherwise(F.lit(0))).over(running))
+        early = summed.where(F.col("_probe") == 1).select(
+            "key", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
+            F.col("tick").alias("tick_ms"), (F.col("n") + F.col("_added")).alias("count"))
+        closed = (F.col("window_start_ms") + F.lit(size - 1) <= limit) if wm_now is not None else F.lit(False)
+        finals = windows.where(closed).select(
+            "key", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
+            (F.col("window_start_ms") + F.lit(size - 1)).alias("tick_ms"), F.col("n_after").alias("count"))
+        new_state = _early_clock(spark, now).unionByName(windows.where(~closed).select(
+            F.lit("window").alias("kind"), "key", "window_start_ms", "first_tick",
+            F.col("n_after").alias("n"), F.lit(None).cast("bigint").alias("max_ts")))
+        return {"firings": early.unionByName(finals), "quarantine": event_line_rejects(batch)}, new_state
+
+    return step
+
+
+def early_fire_finish(size: int = 10000, step_ms: int = 1000, lag: int = 1):
+    """End of input: one more crossing at the next whole second above the
+    final watermark, then every open window's final count."""
+
+    def finish(state: DataFrame | None):
+        if state is None:
+            return {}
+        row = state.where(F.col("kind") == "clock").select("max_ts").first()
+        if row is None or row[0] is None:
+            return {}
+        wm = row[0] - lag
+        last_tick = wm - (wm % step_ms) + step_ms
+        windows = state.where(F.col("kind") == "window")
+        end = F.col("window_start_ms") + F.lit(size)
+        early = windows.where((F.col("first_tick") <= F.lit(last_tick)) & (F.lit(last_tick) < end)).select(
+            "key", end.alias("window_end_ms"), F.lit(last_tick).cast("bigint").alias("tick_ms"),
+            F.col("n").alias("count"))
+        finals = windows.select("key", end.alias("window_end_ms"),
+                                (end - F.lit(1)).alias("tick_ms"), F.col("n").alias("count"))
+        return {"firings": early.unionByName(finals)}
+
+    return finish
