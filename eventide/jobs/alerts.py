@@ -66,7 +66,8 @@ runs AS (
   SELECT *, (prev = 0.0 OR temperature < prev) AS is_reset,
          (prev <> 0.0 AND temperature > prev) AS is_rise,
          sum(CASE WHEN prev = 0.0 OR temperature < prev THEN 1 ELSE 0 END)
-           OVER (PARTITION BY sensor_id ORDER BY arrival_ms, seq) AS run
+           OVER (PARTITION BY sensor_id ORDER BY arrival_ms, seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
   FROM flagged
 ),
 run_ends AS (
