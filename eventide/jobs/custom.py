@@ -74,19 +74,24 @@ OUTLIERS = T.StructType([
 OUTLIER_DEGREES = 5.0
 
 
-def _median_outliers(key, start: int, end: int, rows: pd.DataFrame) -> pd.DataFrame:
-    median = float(rows["temperature"].median())
-    far = rows[(rows["temperature"] - median).abs() > OUTLIER_DEGREES]
-    return pd.DataFrame({"sensor_id": key, "window_start_ms": start, "window_end_ms": end,
-                         "seq": far["seq"].astype("int64"), "temperature": far["temperature"],
-                         "median_temp": median})
+def _median_outliers(rows: pd.DataFrame) -> pd.DataFrame:
+    """Readings more than ``OUTLIER_DEGREES`` from their window's median, for
+    a frame of whole windows."""
+    median = rows.groupby(["sensor_id", "_window_start"], sort=False)["temperature"].transform("median")
+    far = (rows["temperature"] - median).abs() > OUTLIER_DEGREES
+    out = rows[far]
+    return pd.DataFrame({"sensor_id": out["sensor_id"], "window_start_ms": out["_window_start"],
+                         "window_end_ms": out["_window_start"] + 5000,
+                         "seq": out["seq"].astype("int64"), "temperature": out["temperature"],
+                         "median_temp": median[far]})
 
 
 def custom_window_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 5 s arrival window, a function over the window's rows
     returns the readings more than 5 degrees from the window median."""
     rows = readings(spark, data_dir).select("sensor_id", "arrival_ms", "seq", "temperature")
-    return custom.process_windows(rows, "sensor_id", "arrival_ms", 5000, _median_outliers, OUTLIERS)
+    return custom.process_windows(rows, "sensor_id", "arrival_ms", 5000, _median_outliers, OUTLIERS,
+                                  batched=True)
 
 
 MEDIAN_OUTLIERS_SQL = ("WITH" + VALID_READINGS_CTE + f""",

@@ -36,7 +36,8 @@ from eventide.streaming.replay import read_feed, stage_feed
 from eventide.streaming import stateful
 from eventide.streaming.runner import read_output, run_carried
 
-BATCHES = 8
+ROWS_PER_BATCH = 250_000
+MAX_BATCHES = 64
 QUARANTINE = T.StructType(list(READINGS.fields) + [T.StructField("reason", T.StringType())])
 LINE_QUARANTINE = T.StructType(list(READING_LINES.fields) + [T.StructField("reason", T.StringType())])
 PARSED_READINGS = T.StructType([
@@ -48,10 +49,18 @@ PARSED_READINGS = T.StructType([
 ])
 
 
+def batches_for(df: DataFrame, rows_per_batch: int = ROWS_PER_BATCH) -> int:
+    """Micro-batches for replaying ``df``: about ``rows_per_batch`` rows each,
+    at least two (so state is always carried) and at most ``MAX_BATCHES``."""
+    n = df.count()
+    return max(2, min(MAX_BATCHES, -(-n // rows_per_batch)))
+
+
 def feed_of(spark: SparkSession, data_dir: str, table: str, folder: str,
-            order: tuple = ("arrival_ms", "seq"), batches: int = BATCHES) -> str:
+            order: tuple = ("arrival_ms", "seq"), batches: int | None = None) -> str:
     """Stage one table as an arrival-ordered feed under ``folder``."""
-    return stage_feed(read_table(spark, data_dir, table), f"{folder}/source", order, batches)
+    df = read_table(spark, data_dir, table)
+    return stage_feed(df, f"{folder}/source", order, batches or batches_for(df))
 
 
 def ingest_readings_into(spark: SparkSession, feed: str, folder: str) -> dict[str, DataFrame]:
@@ -262,7 +271,7 @@ GATE_FEED = T.StructType([
 ])
 
 
-def gate_feed(spark: SparkSession, data_dir: str, folder: str, batches: int = BATCHES) -> str:
+def gate_feed(spark: SparkSession, data_dir: str, folder: str, batches: int | None = None) -> str:
     """Readings and switches as one feed, cut only between arrival times."""
     rd = read_table(spark, data_dir, "readings").select(
         "sensor_id", "ts_ms", "temperature", F.lit(None).cast("bigint").alias("duration_ms"),
@@ -271,7 +280,8 @@ def gate_feed(spark: SparkSession, data_dir: str, folder: str, batches: int = BA
         "sensor_id", F.lit(None).cast("bigint").alias("ts_ms"),
         F.lit(None).cast("double").alias("temperature"), "duration_ms", "arrival_ms", "seq",
         F.lit("switch").alias("input"))
-    return stage_feed(rd.unionByName(sw), f"{folder}/source", ("arrival_ms",), batches)
+    merged = rd.unionByName(sw)
+    return stage_feed(merged, f"{folder}/source", ("arrival_ms",), batches or batches_for(merged))
 
 
 def stream_gate_by_control_into(spark: SparkSession, feed: str, folder: str) -> dict[str, DataFrame]:

@@ -79,15 +79,20 @@ def aggregate_windows(df: DataFrame, key: str, clock: str, size: int, spec: Wind
 
 
 def process_windows(df: DataFrame, key: str, clock: str, size: int,
-                    func: Callable[[object, int, int, pd.DataFrame], pd.DataFrame],
-                    schema: T.StructType | str, partitions: int | None = None) -> DataFrame:
-    """Call ``func(key, start, end, rows)`` once per key and tumbling window
-    with all of the window's rows; it returns any number of output rows.
+                    func: Callable, schema: T.StructType | str,
+                    partitions: int | None = None, batched: bool = False) -> DataFrame:
+    """Call a function over all rows of each key and tumbling window; it
+    returns any number of output rows.
+
+    ``func(key, start, end, rows)`` is called once per window. With
+    ``batched=True``, ``func(rows)`` is instead called on frames holding
+    several *complete* windows (column ``_window_start`` names each row's
+    window), so vectorised pandas code can process many windows per call.
 
     Rows are hash-partitioned by ``(key, window)`` and sorted, then streamed
-    through Arrow batches; a window's rows are handed over as one frame once
-    the next window begins. A window is one key's rows within ``size`` ms,
-    so its size is bounded by the key's rate, not by the table.
+    through Arrow batches; a window's rows are handed over once the next
+    window begins. A window is one key's rows within ``size`` ms, so its
+    size is bounded by the key's rate, not by the table.
     """
     spark = df.sparkSession
     ensure_shipped(spark)
@@ -116,11 +121,16 @@ def process_windows(df: DataFrame, key: str, clock: str, size: int,
             last = gid.iloc[-1]
             done = pdf[gid != last]
             pending = pdf[gid == last]
+            if done.empty:
+                continue
+            if batched:
+                yield func(done.reset_index(drop=True))
+                continue
             outs = [call(g) for _, g in done.groupby(gid[gid != last], sort=False)]
             if outs:
                 yield pd.concat(outs, ignore_index=True)
         if pending is not None and not pending.empty:
-            yield call(pending)
+            yield func(pending.reset_index(drop=True)) if batched else call(pending)
 
     return placed.mapInPandas(run, schema)
 

@@ -162,6 +162,29 @@ def _to_spark_ready(series: pd.Series, dtype: T.DataType) -> pd.Series:
     return series.astype(object).where(~pd.isna(series), None)
 
 
+def scan_partitions(df: DataFrame) -> int:
+    """Range partitions for a scan, from the estimated input size: one per
+    ``spark.sql.files.maxPartitionBytes`` (about 128 MB), but enough to use
+    every core once the input passes a few megabytes, and one for a tiny
+    micro-batch; never more than ``spark.sql.shuffle.partitions``, which is
+    also the answer without a size estimate."""
+    spark = df.sparkSession
+    fallback = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return fallback
+    if size <= 0 or size >= 2 ** 62:
+        return fallback
+    target = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")))
+    by_size = -(-size // target)
+    cores = spark.sparkContext.defaultParallelism
+    # Estimates above derived plans can be far too high; the session's shuffle
+    # partition count, sized for the cluster and data, bounds them.
+    return min(fallback, max(1, by_size, min(cores, size // (1 << 20))))
+
+
 def _reads_cached_data(df: DataFrame) -> bool:
     plan = df._jdf.queryExecution().withCachedData().toString()
     return "InMemoryRelation" in plan
@@ -178,7 +201,7 @@ def ordered_scan(df: DataFrame, order: list[str], aggs: dict[str, Agg],
     ensure_shipped(spark)
     scratch_root(spark)
     keys, order = list(by), list(order)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or scan_partitions(df)
     schema = df.schema
     for name, agg in aggs.items():
         if agg.op not in OPS:

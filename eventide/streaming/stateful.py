@@ -76,7 +76,7 @@ def late_split_step(lag: int = 1):
         spark = batch.sparkSession
         events = parse_event_lines(batch).select(*EVENT_COLS)
         seed = _clock(state)
-        marked = watermarks.with_watermark(events, lag, seed_max=seed)
+        marked = held(watermarks.with_watermark(events, lag, seed_max=seed))
         on_time, late = lateness.split_row_late(marked)
         outs = {"on_time": on_time.select(*EVENT_COLS),
                 "late": late.select("seq", "key", "ts_ms", "watermark_ms"),
@@ -247,7 +247,7 @@ def rising_step(hold: int = 1000):
         valid = valid_readings(batch).select(*cols)
         carried = state if state is not None else spark.createDataFrame([], RISING_STATE)
         now = _max_or(valid, "arrival_ms", None)
-        deadlines = alerts.rising_deadlines(valid, seeds=carried, hold=hold)
+        deadlines = held(alerts.rising_deadlines(valid, seeds=carried, hold=hold))
         due = ~F.col("pending") | (F.col("alert_ms") <= F.lit(now)) if now is not None else ~F.col("pending")
         fired = deadlines.where(due).select(F.col("_key").alias("sensor_id"), "alert_ms")
         waiting = deadlines.where(~due).select(F.col("_key").alias("sensor_id"),
@@ -300,6 +300,7 @@ def gate_step():
             F.when(F.col("kind") == "gate", F.lit(joins.OPEN)).otherwise(F.lit(joins.CLOSE)).alias("_kind"),
             "state")
         passed, events = joins.gate_events(readings, switches, seeds=seeds)
+        events = held(events)
         settled = events.where((F.col("_t") <= F.lit(now)) & F.col("_state").isNotNull())
         gates = settled.groupBy("sensor_id").agg(F.max_by("_state", F.struct("_t", "_kind", "seq")).alias("state"))
         closes = events.where((F.col("_t") > F.lit(now)) & (F.col("_kind") == joins.CLOSE))
