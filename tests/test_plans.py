@@ -24,14 +24,19 @@ def test_window_means_stay_in_jvm_and_prune_columns(spark):
 
 
 def test_watermark_has_no_single_partition_window_over_rows(spark):
-    df = lateness.watermark_bounded(spark, os.path.join(data_root(), "sf0.001"))
+    from eventide.jobs.common import events
+    from eventide.operators.watermarks import with_bounded_watermark
+
+    ev = events(spark, os.path.join(data_root(), "sf0.01")).select("key", "ts_ms", "arrival_ms", "seq")
+    df = with_bounded_watermark(ev, 5000, partitions=4)
     df.collect()
-    plan = plan_of(df)
-    # The only single-partition exchange carries one summary row per partition.
-    for line in plan.splitlines():
-        if "SinglePartition" in line:
-            assert "MapInPandas summarise" in plan
+    plan = plan_of(df).split("== Initial Plan ==")[0]
     assert "rangepartitioning" in plan
+    # The only single-partition exchange carries one summary row per partition;
+    # no window runs over the rows themselves.
+    windows_over_rows = [line for line in plan.splitlines()
+                         if line.strip().startswith("Window") and "_scan_part" not in line]
+    assert windows_over_rows == []
 
 
 def test_interval_join_is_an_equi_join_on_key_and_bucket(spark):
