@@ -21,7 +21,7 @@ third of the feed.
 
 Both passes read the same range exchange, which Spark computes once and
 reuses. The per-partition work is vectorised pandas over Arrow batches;
-nothing is collected to the driver or buffered per key.
+nothing is collected to the Spark driver or buffered per key.
 
 Operators (``op``) and their results for a row:
 
@@ -165,7 +165,7 @@ def _to_spark_ready(series: pd.Series, dtype: T.DataType) -> pd.Series:
 def scan_partitions(df: DataFrame) -> int:
     """Range partitions for a scan, from the estimated input size: one per
     ``spark.sql.files.maxPartitionBytes`` (about 128 MB), but enough to use
-    every core once the input passes a few megabytes, and one for a tiny
+    every core once the input passes a couple of megabytes, and one for a tiny
     micro-batch; never more than ``spark.sql.shuffle.partitions``, which is
     also the answer without a size estimate."""
     spark = df.sparkSession
@@ -182,7 +182,7 @@ def scan_partitions(df: DataFrame) -> int:
     cores = spark.sparkContext.defaultParallelism
     # Estimates above derived plans can be far too high; the session's shuffle
     # partition count, sized for the cluster and data, bounds them.
-    return min(fallback, max(1, by_size, min(cores, size // (1 << 20))))
+    return min(fallback, max(1, by_size, min(cores, size // (1 << 18))))
 
 
 def _reads_cached_data(df: DataFrame) -> bool:

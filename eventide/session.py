@@ -75,10 +75,12 @@ _SHIPPED: set[int] = set()
 
 
 def ensure_shipped(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per context).
+    """Make this package importable in local-mode Python workers.
 
-    Operators that run pandas code in tasks call this; the package is zipped
-    into the shared scratch folder and added with ``addPyFile``.
+    Operators that run pandas code in tasks call this. In local mode the
+    package is zipped into the scratch folder and added with ``addPyFile``
+    (once per context); on a cluster it is deployed with the application
+    (``spark-submit --py-files`` or an installed wheel) and nothing is done.
     """
     import zipfile
 
@@ -86,6 +88,9 @@ def ensure_shipped(spark: SparkSession) -> None:
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
+    if not (sc.master or "").startswith("local"):
+        _SHIPPED.add(key)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = local_path(scratch_dir(spark, "pyfiles"))
     os.makedirs(target, exist_ok=True)
