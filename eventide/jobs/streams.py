@@ -492,3 +492,26 @@ def stream_early_fire(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "stream_early_fire")
     feed = feed_of(spark, data_dir, "event_lines", folder)
     return stream_early_fire_into(spark, feed, folder)["firings"]
+
+
+def window_count_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a results table of event-time window counts current: the first
+    results and corrections of the allowed-lateness stream are merged by
+    ``(key, window_end_ms)``, the newest count winning.
+
+    Each batch appends its rows to an upsert log under its batch id (a
+    re-run batch overwrites its own rows), and the table is read by merging
+    the log: per key and window, the row of the newest batch."""
+    folder = scratch_dir(spark, "window_count_upsert")
+    feed = feed_of(spark, data_dir, "event_lines", folder)
+    stream_allowed_lateness_into(spark, feed, folder)
+    log = spark.read.schema(UPDATES).parquet(f"{folder}/updates").withColumn(
+        "batch_id", F.col("batch_id").cast("long"))
+    return newest_per_key(log, ["key", "window_end_ms"], ["batch_id", "count"]).select(
+        "key", "window_end_ms", "count")
+
+
+def newest_per_key(log: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Merge an upsert log: per key, the row that is greatest in ``order``."""
+    newest = F.max_by(F.struct(*log.columns), F.struct(*order))
+    return log.groupBy(*keys).agg(newest.alias("_row")).select("_row.*")

@@ -91,3 +91,8 @@ def test_stateless_streams(spark):
                        windows.WINDOWED_WORD_COUNTS_SQL)
     rows = spark_rows(streams.stream_freezing_alarm(spark, small()))
     assert_same_rows(rows, spark_rows(sink.where("output = 'alarms'").drop("output")))
+
+
+def test_window_count_upsert_merges_newest(spark):
+    assert_matches_sql(streams.window_count_upsert_stream(spark, small()), small(),
+                       lateness.LATEST_WINDOW_COUNTS_SQL)
