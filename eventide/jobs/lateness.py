@@ -196,7 +196,7 @@ def window_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.latest_counts(allowed_lateness_updates(spark, data_dir), "key")
 
 
-LATEST_WINDOW_COUNTS_SQL = ("WITH updates AS (" + LATENESS_UPDATES_SQL.replace("WITH", "WITH", 1)
+LATEST_WINDOW_COUNTS_SQL = ("WITH updates AS (" + LATENESS_UPDATES_SQL
                             + ")\nSELECT key, window_end_ms, max(count) AS count FROM updates GROUP BY 1, 2")
 
 

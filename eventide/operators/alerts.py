@@ -159,10 +159,12 @@ def rising_deadlines(rows: DataFrame, key: str = "sensor_id", value: str = "temp
     if seeds is not None:
         parts.append(runs.where(F.col("_deadline").isNotNull()).select(
             "_key", "_run", "_t", F.lit(SEED).alias("_kind"), "_deadline", *order))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folded = (parts[0].unionByName(parts[1]) if len(parts) == 2
               else parts[0].unionByName(parts[1]).unionByName(parts[2]))
-    folded = (folded.select(*fold_cols).repartition(n, "_key", "_run")
+    # Without an explicit count, AQE sizes the shuffle to the data.
+    by_run = ((lambda df: df.repartition(partitions, "_key", "_run")) if partitions
+              else (lambda df: df.repartition("_key", "_run")))
+    folded = (by_run(folded.select(*fold_cols))
               .sortWithinPartitions("_key", "_run", "_t", *order, "_kind"))
     return folded.select("_key", "_run", "_t", "_kind", "_deadline").mapInPandas(
         _fold_runs(hold), _DEADLINES)

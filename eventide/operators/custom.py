@@ -96,10 +96,10 @@ def process_windows(df: DataFrame, key: str, clock: str, size: int,
     """
     spark = df.sparkSession
     ensure_shipped(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = (df.withColumn("_window_start", window_start(F.col(clock), size))
-              .repartition(n, key, "_window_start")
-              .sortWithinPartitions(key, "_window_start"))
+    placed = df.withColumn("_window_start", window_start(F.col(clock), size))
+    placed = (placed.repartition(partitions, key, "_window_start") if partitions
+              else placed.repartition(key, "_window_start"))
+    placed = placed.sortWithinPartitions(key, "_window_start")
 
     def groups(pdf: pd.DataFrame):
         ids = (pdf[key].ne(pdf[key].shift()) | pdf["_window_start"].ne(pdf["_window_start"].shift()))
@@ -183,8 +183,8 @@ def keyed_process(df: DataFrame, key: str, order: list[str], clock: str,
     """
     spark = df.sparkSession
     ensure_shipped(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartition(n, key).sortWithinPartitions(key, *order)
+    ordered = df.repartition(partitions, key) if partitions else df.repartition(key)
+    ordered = ordered.sortWithinPartitions(key, *order)
     names = [f.name for f in schema.fields]
 
     def fire_due(ctx: KeyContext, upto: int | None) -> None:
