@@ -515,3 +515,19 @@ def newest_per_key(log: DataFrame, keys: list[str], order: list[str]) -> DataFra
     """Merge an upsert log: per key, the row that is greatest in ``order``."""
     newest = F.max_by(F.struct(*log.columns), F.struct(*order))
     return log.groupBy(*keys).agg(newest.alias("_row")).select("_row.*")
+
+
+def stream_processing_time_timer_into(spark: SparkSession, feed: str, folder: str,
+                                      flush: bool = True) -> dict[str, DataFrame]:
+    return run_carried(read_feed(spark, feed, EVENT_LINES), stateful.arrival_timer_step(10000),
+                       folder, {"fired": stateful.ARRIVAL_TIMERS, "quarantine": EVENT_QUARANTINE},
+                       state_schema=stateful.ARRIVAL_TIMERS, finish=stateful.arrival_timer_finish(),
+                       flush=flush)
+
+
+def stream_processing_time_timer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream event lines; each registers a timer 10 s after its arrival,
+    fired once the arrival clock reaches it, pending ones at the end."""
+    folder = scratch_dir(spark, "stream_processing_time_timer")
+    feed = feed_of(spark, data_dir, "event_lines", folder)
+    return stream_processing_time_timer_into(spark, feed, folder)["fired"]

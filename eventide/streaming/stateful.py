@@ -467,3 +467,37 @@ def early_fire_finish(size: int = 10000, step_ms: int = 1000, lag: int = 1):
         return {"firings": early.unionByName(finals)}
 
     return finish
+
+
+ARRIVAL_TIMERS = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("fire_ms", T.LongType()),
+])
+
+
+def arrival_timer_step(delay: int = 10000):
+    """Processing-time timers on the arrival clock: each parsed event
+    registers ``(key, arrival + delay)``; a timer fires once the greatest
+    arrival seen reaches it. Later events register later times only, so a
+    fired timer is never registered again and equal timers fire once. The
+    state is the set of pending timers."""
+
+    def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
+        spark = batch.sparkSession
+        events = parse_event_lines(batch)
+        now = _max_or(events, "arrival_ms", None)
+        fresh = events.select("key", (F.col("arrival_ms") + F.lit(delay)).alias("fire_ms"))
+        carried = state if state is not None else spark.createDataFrame([], ARRIVAL_TIMERS)
+        timers = held(fresh.unionByName(carried).distinct())
+        due = (F.col("fire_ms") <= F.lit(now)) if now is not None else F.lit(False)
+        return ({"fired": timers.where(due), "quarantine": event_line_rejects(batch)},
+                timers.where(~due))
+
+    return step
+
+
+def arrival_timer_finish():
+    def finish(state: DataFrame | None):
+        return {} if state is None else {"fired": state}
+
+    return finish

@@ -27,6 +27,7 @@ CARRIED = [
     ("reading_lines", streams.stream_jump_alert_into, "alerts", alerts.LINE_JUMPS_SQL),
     ("readings", streams.stream_rising_alert_into, "alerts", alerts.RISING_ALERTS_SQL),
     ("readings", streams.stream_window_avg_into, "windows", windows.WINDOW_MEANS_SQL),
+    ("event_lines", streams.stream_processing_time_timer_into, "fired", timers.ARRIVAL_TIMERS_SQL),
 ]
 
 
