@@ -531,3 +531,27 @@ def stream_processing_time_timer(spark: SparkSession, data_dir: str) -> DataFram
     folder = scratch_dir(spark, "stream_processing_time_timer")
     feed = feed_of(spark, data_dir, "event_lines", folder)
     return stream_processing_time_timer_into(spark, feed, folder)["fired"]
+
+
+SENSOR_FIRINGS = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("window_end_ms", T.LongType()),
+    T.StructField("tick_ms", T.LongType()),
+    T.StructField("count", T.LongType()),
+])
+
+
+def stream_early_fire_processing_time_into(spark: SparkSession, feed: str, folder: str,
+                                           sensor: str = "sensor_1",
+                                           flush: bool = True) -> dict[str, DataFrame]:
+    return run_carried(read_feed(spark, feed, READINGS), stateful.arrival_early_fire_step(sensor),
+                       folder, {"firings": SENSOR_FIRINGS}, state_schema=stateful.SLOT_STATE,
+                       finish=stateful.arrival_early_fire_finish(), flush=flush)
+
+
+def stream_early_fire_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the reading feed into one sensor's early 10 s arrival-window
+    counts at every wall-clock second, then final counts."""
+    folder = scratch_dir(spark, "stream_early_fire_processing_time")
+    feed = feed_of(spark, data_dir, "readings", folder)
+    return stream_early_fire_processing_time_into(spark, feed, folder)["firings"]

@@ -501,3 +501,83 @@ def arrival_timer_finish():
         return {} if state is None else {"fired": state}
 
     return finish
+
+
+SLOT_STATE = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("window_start_ms", T.LongType()),
+    T.StructField("slot", T.LongType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("now", T.LongType()),
+])
+
+
+def _slot_firings(slots: DataFrame, size: int, step_ms: int, low, high) -> DataFrame:
+    """Ticks ``t`` (multiples of ``step_ms``) with ``low < t <= high``, after a
+    window's first slot and before its end, each with the count of rows in
+    earlier slots. ``low``/``high`` are Columns (NULL low: no lower limit)."""
+    end = F.col("window_start_ms") + F.lit(size)
+    first = (F.col("slot") + F.lit(1)) * F.lit(step_ms)
+    lo = F.when(low.isNull(), first).otherwise(F.greatest(first, (F.floor(low / step_ms) + 1) * step_ms))
+    hi = F.least(high, end - F.lit(1))
+    ticks = slots.withColumn("_lo", lo.cast("bigint")).withColumn("_hi", hi.cast("bigint")).withColumn(
+        "tick_ms", F.explode(F.when(F.col("_lo") <= F.col("_hi"), F.sequence(
+            F.col("_lo"), F.floor(F.col("_hi") / step_ms).cast("bigint") * step_ms, F.lit(step_ms).cast("bigint")))
+            .otherwise(F.array().cast("array<bigint>"))))
+    return ticks.groupBy("sensor_id", "window_start_ms", "tick_ms").agg(F.sum("n").alias("count")).select(
+        "sensor_id", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"), "tick_ms", "count")
+
+
+def arrival_early_fire_step(sensor: str, size: int = 10000, step_ms: int = 1000):
+    """Early counts of one sensor's arrival windows at every wall-clock
+    second. The state keeps each open window's per-second row counts and
+    the greatest arrival seen; a batch emits the ticks its arrivals passed
+    (later rows arrive no earlier) and the final count of every window that
+    ended."""
+
+    def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
+        spark = batch.sparkSession
+        rows = valid_readings(batch).where(F.col("sensor_id") == F.lit(sensor))
+        carried = state if state is not None else spark.createDataFrame([], SLOT_STATE)
+        clock = carried.where(F.col("kind") == "clock").select("now").first()
+        before = None if clock is None else clock[0]
+        now = _max_or(rows, "arrival_ms", before)
+        fresh = rows.groupBy("sensor_id", window_start(F.col("arrival_ms"), size).alias("window_start_ms"),
+                             F.floor(F.col("arrival_ms") / step_ms).cast("bigint").alias("slot")).agg(
+            F.count(F.lit(1)).alias("n"))
+        slots = held(fresh.unionByName(carried.where(F.col("kind") == "slot").select(
+            "sensor_id", "window_start_ms", "slot", "n")).groupBy(
+            "sensor_id", "window_start_ms", "slot").agg(F.sum("n").alias("n")))
+        if now is None:
+            return {"firings": _slot_firings(slots.limit(0), size, step_ms, F.lit(None), F.lit(None))}, carried
+        early = _slot_firings(slots, size, step_ms, F.lit(before).cast("bigint"), F.lit(now).cast("bigint"))
+        ended = F.col("window_start_ms") + F.lit(size) <= F.lit(now)
+        finals = slots.where(ended).groupBy("sensor_id", "window_start_ms").agg(F.sum("n").alias("count")).select(
+            "sensor_id", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
+            (F.col("window_start_ms") + F.lit(size - 1)).alias("tick_ms"), "count")
+        new_state = spark.createDataFrame([("clock", None, None, None, None, now)], SLOT_STATE).unionByName(
+            slots.where(~ended).select(F.lit("slot").alias("kind"), "sensor_id", "window_start_ms", "slot", "n",
+                                       F.lit(None).cast("bigint").alias("now")))
+        return {"firings": early.unionByName(finals)}, new_state
+
+    return step
+
+
+def arrival_early_fire_finish(size: int = 10000, step_ms: int = 1000):
+    """End of input: the remaining ticks of open windows up to their ends,
+    then their final counts."""
+
+    def finish(state: DataFrame | None):
+        if state is None:
+            return {}
+        clock = state.where(F.col("kind") == "clock").select("now").first()
+        before = None if clock is None else clock[0]
+        slots = state.where(F.col("kind") == "slot").select("sensor_id", "window_start_ms", "slot", "n")
+        end = F.col("window_start_ms") + F.lit(size)
+        early = _slot_firings(slots, size, step_ms, F.lit(before).cast("bigint"), end)
+        finals = slots.groupBy("sensor_id", "window_start_ms").agg(F.sum("n").alias("count")).select(
+            "sensor_id", end.alias("window_end_ms"), (end - F.lit(1)).alias("tick_ms"), "count")
+        return {"firings": early.unionByName(finals)}
+
+    return finish

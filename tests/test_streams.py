@@ -28,6 +28,8 @@ CARRIED = [
     ("readings", streams.stream_rising_alert_into, "alerts", alerts.RISING_ALERTS_SQL),
     ("readings", streams.stream_window_avg_into, "windows", windows.WINDOW_MEANS_SQL),
     ("event_lines", streams.stream_processing_time_timer_into, "fired", timers.ARRIVAL_TIMERS_SQL),
+    ("readings", streams.stream_early_fire_processing_time_into, "firings",
+     timers.EARLY_ARRIVAL_FIRINGS_SQL),
 ]
 
 
