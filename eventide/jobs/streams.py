@@ -555,3 +555,22 @@ def stream_early_fire_processing_time(spark: SparkSession, data_dir: str) -> Dat
     folder = scratch_dir(spark, "stream_early_fire_processing_time")
     feed = feed_of(spark, data_dir, "readings", folder)
     return stream_early_fire_processing_time_into(spark, feed, folder)["firings"]
+
+
+def stream_event_time_timer_into(spark: SparkSession, feed: str, folder: str,
+                                 flush: bool = True) -> dict[str, DataFrame]:
+    out = run_carried(read_feed(spark, feed, EVENT_LINES), stateful.event_timer_step(10000), folder,
+                      {"fired": stateful.ARRIVAL_TIMERS, "quarantine": EVENT_QUARANTINE},
+                      state_schema=stateful.EVENT_TIMER_STATE, finish=stateful.event_timer_finish(),
+                      flush=flush)
+    out["fired"] = out["fired"].distinct()
+    return out
+
+
+def stream_event_time_timer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream event lines; each registers a timer 10 s of event time later,
+    released when the carried watermark reaches it and at the end of input;
+    the fired-timer table holds each (key, time) once."""
+    folder = scratch_dir(spark, "stream_event_time_timer")
+    feed = feed_of(spark, data_dir, "event_lines", folder)
+    return stream_event_time_timer_into(spark, feed, folder)["fired"]

@@ -581,3 +581,46 @@ def arrival_early_fire_finish(size: int = 10000, step_ms: int = 1000):
         return {"firings": early.unionByName(finals)}
 
     return finish
+
+
+EVENT_TIMER_STATE = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("fire_ms", T.LongType()),
+    T.StructField("max_ts", T.LongType()),
+])
+
+
+def event_timer_step(delay: int = 10000, lag: int = 1):
+    """Event-time timers: each parsed event registers ``(key, ts + delay)``;
+    a timer fires once the ascending watermark (greatest time so far minus
+    ``lag``) reaches it. The state is the clock and the pending timers. A
+    late event can register a timer that already fired; the results table is
+    read as a set, so equal timers count once."""
+
+    def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
+        spark = batch.sparkSession
+        events = parse_event_lines(batch)
+        carried = state if state is not None else spark.createDataFrame([], EVENT_TIMER_STATE)
+        clock = carried.where(F.col("kind") == "clock").select("max_ts").first()
+        seed = None if clock is None else clock[0]
+        now = _max_or(events, "ts_ms", seed)
+        fresh = events.select("key", (F.col("ts_ms") + F.lit(delay)).alias("fire_ms"))
+        timers = held(fresh.unionByName(carried.where(F.col("kind") == "timer").select(
+            "key", "fire_ms")).distinct())
+        due = (F.col("fire_ms") <= F.lit(now - lag)) if now is not None else F.lit(False)
+        new_state = spark.createDataFrame([("clock", None, None, now)], EVENT_TIMER_STATE).unionByName(
+            timers.where(~due).select(F.lit("timer").alias("kind"), "key", "fire_ms",
+                                      F.lit(None).cast("bigint").alias("max_ts")))
+        return {"fired": timers.where(due), "quarantine": event_line_rejects(batch)}, new_state
+
+    return step
+
+
+def event_timer_finish():
+    def finish(state: DataFrame | None):
+        if state is None:
+            return {}
+        return {"fired": state.where(F.col("kind") == "timer").select("key", "fire_ms")}
+
+    return finish

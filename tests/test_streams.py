@@ -30,6 +30,7 @@ CARRIED = [
     ("event_lines", streams.stream_processing_time_timer_into, "fired", timers.ARRIVAL_TIMERS_SQL),
     ("readings", streams.stream_early_fire_processing_time_into, "firings",
      timers.EARLY_ARRIVAL_FIRINGS_SQL),
+    ("event_lines", streams.stream_event_time_timer_into, "fired", timers.EVENT_TIMERS_SQL),
 ]
 
 
