@@ -5,9 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.llm.exact_dedup import duplicate_groups
+from eventide.llm.packing import pack
+from eventide.llm.secrets import find_secrets, secret_digests
+from eventide.llm.token_counts import length_histogram
+from eventide.llm.token_files import read_token_files, write_token_files
+from eventide.llm.tokenizing import tokenizer_path
+from eventide.session import scratch_dir
 from eventide.sources.tables import read_table
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the copy that stays, and its group's size and digest."""
     return duplicate_groups(read_table(spark, data_dir, "documents")).drop("id_rows")
+
+
+def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents by token count, with the totals left at each context limit."""
+    return length_histogram(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token pieces go in training sequences of 2048 tokens."""
+    return pack(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER), keep_ids=False).drop("ids")
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to binary files, and read every document back."""
+    files = write_token_files(read_table(spark, data_dir, "documents"), scratch_dir(spark, "tokens"),
+                              tokenizer_path(BYTE_TOKENIZER))
+    return read_token_files(files)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind and where they are."""
+    return secret_digests(find_secrets(read_table(spark, data_dir, "documents")))
