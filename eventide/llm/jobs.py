@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventide.llm.decontamination import benchmark_overlap, hit_words
 from eventide.llm.exact_dedup import duplicate_groups
+from eventide.llm.ngram_join import similar_groups
 from eventide.llm.packing import pack
+from eventide.llm.quality import quality_scores
 from eventide.llm.secrets import find_secrets, secret_digests
 from eventide.llm.token_counts import length_histogram
 from eventide.llm.token_files import read_token_files, write_token_files
@@ -42,3 +46,23 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts by kind and where they are."""
     return secret_digests(find_secrets(read_table(spark, data_dir, "documents")))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it repeats benchmark items, and which."""
+    found = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+                              columns=["doc_id"])
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc.doc_id", "n_words", hit_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles, directly or through others."""
+    return similar_groups(read_table(spark, data_dir, "documents"), size=4, percent=85)

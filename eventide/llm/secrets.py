@@ -171,7 +171,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, id_col: str = "doc_
 
 def secret_digests(secrets: DataFrame) -> DataFrame:
     """Counts by kind and spans as text, without the secrets themselves."""
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind, *_ in PATTERNS]
     return secrets.select(
         "doc_id", *counts, F.sha2(joined(F.col("base")), 256).alias("base_sha256"),
