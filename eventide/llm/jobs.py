@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from eventide.llm.decontamination import benchmark_overlap, hit_words
 from eventide.llm.exact_dedup import duplicate_groups
+from eventide.llm.line_dedup import line_report, repeated_lines
 from eventide.llm.ngram_join import similar_groups
 from eventide.llm.packing import pack
 from eventide.llm.quality import quality_scores
 from eventide.llm.secrets import find_secrets, secret_digests
+from eventide.llm.shards import assign_shards
 from eventide.llm.token_counts import length_histogram
 from eventide.llm.token_files import read_token_files, write_token_files
 from eventide.llm.tokenizing import tokenizer_path
@@ -66,3 +68,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles, directly or through others."""
     return similar_groups(read_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, so that no shard exceeds 64 MiB of text."""
+    return assign_shards(read_table(spark, data_dir, "documents"))
+
+
+def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the lines that repeat an earlier line, exactly or but for one word."""
+    docs = read_table(spark, data_dir, "documents")
+    return line_report(docs, repeated_lines(docs))

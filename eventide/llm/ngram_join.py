@@ -241,7 +241,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     grouped = sets.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
     full, empty = grouped.where("n_shingles > 0"), grouped.where("n_shingles = 0")
-    least = full.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Written, so that the join below can split a component that holds many documents.
+    least = written(full.groupBy("component").agg(F.min("doc_id").alias("component_id")), "components")
     return (full.join(least, "component").select("doc_id", "n_shingles", "component_id")
             .union(empty.select("doc_id", "n_shingles", "doc_id")))
 

@@ -109,8 +109,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label_col: str = "quality
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", threshold: float = 0.5,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose score reaches ``threshold``; rows without an id stay."""
-    low = quality_scores(docs, labels, label_col, id_col=id_col, text_col=text_col)
-    low = low.where(F.col("score") < threshold).select(F.col("doc_id").alias("_low"))
-    return docs.join(low, F.col(id_col) == F.col("_low"), "left_anti")
+                     max_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose score reaches ``threshold``.
+
+    Rows are scored where they are read, so none is moved.
+    """
+    features = written(document_features(docs, id_col, text_col), "features")
+    model = learn(features, labels, label_col, max_rows)
+    at = docs.columns.index(text_col)
+
+    def keep(batches):
+        for whole in batches:
+            for batch in slices(whole, at):
+                yield batch.filter(pa.array(model.score(text_features(batch.column(at))) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

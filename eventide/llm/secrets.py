@@ -97,9 +97,12 @@ def randomness(value: Column) -> Column:
         spread = F.greatest(expected * (expected - 1) / (n - 1), F.lit(1e-6))
         runs = (changes - expected) / F.sqrt(spread)
 
-        mean = F.aggregate(codes, F.lit(0.0), lambda s, c: s + c) / n
-        around = F.aggregate(codes, F.lit(0.0), lambda s, c: s + (c - mean) * (c - mean))
-        product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean))
+        # Sums of deviations from the mean, from plain sums, so that a run is gone through once for each.
+        total = F.aggregate(codes, F.lit(0.0), lambda s, c: s + c)
+        mean = total / n
+        around = F.aggregate(codes, F.lit(0.0), lambda s, c: s + c * c) - total * mean
+        inner = 2 * total - codes[0] - F.element_at(codes, -1)
+        product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + p["a"] * p["b"]) - mean * inner + (n - 1) * mean * mean
         serial = (product / F.greatest(around, F.lit(1e-6)) + 1 / n) * F.sqrt(n)
 
         p_values = [upper_tail(uneven), 2 * upper_tail(F.abs(runs)), 2 * upper_tail(F.abs(serial))]
@@ -107,7 +110,8 @@ def randomness(value: Column) -> Column:
         return F.exp(-half) * (1 + half + half * half / 2)
 
     narrowest = F.coalesce(*[F.when(F.translate(value, a, "") == "", F.lit(a)) for a in ENCODINGS])
-    return battery(narrowest)
+    # An array of one binds the alphabet, so that it is found once and not for every character.
+    return F.transform(F.array(narrowest), battery)[0]
 
 
 def joined(spans: Column) -> Column:
