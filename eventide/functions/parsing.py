@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits: the only accepted form of a time field.
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Blanks removed around a temperature field: spaces, tabs and carriage returns.
-FIELD_BLANKS = r"^[ \t\r]+|[ \t\r]+$"
+FIELD_BLANKS = r"\A[ \t\r]+|[ \t\r]+\z"
 
 
 def _field(parts: Column, index: int) -> Column:
@@ -105,7 +105,7 @@ def tokens(value: Column) -> Column:
     Leading and interior empty tokens are kept, trailing ones dropped: an
     empty line gives one empty token, a non-empty all-whitespace line none.
     """
-    stripped = F.regexp_replace(value, TOKEN_SEPARATOR + "+$", "")
+    stripped = F.regexp_replace(value, TOKEN_SEPARATOR + r"+\z", "")
     return (F.when(value == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, TOKEN_SEPARATOR, -1)))

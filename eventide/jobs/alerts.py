@@ -99,10 +99,11 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = readings(spark, data_dir).select(*READING_COLS)
     freezing = valid.where(F.col("temperature") < F.lit(32.0)).select(
         F.lit("freezing").alias("kind"), "sensor_id", F.col("arrival_ms").alias("at_ms"), "seq")
-    jumps = alerts.jump_alerts(valid, keep=["arrival_ms"])
-    jump_rows = jumps.select(F.lit("jump").alias("kind"), "sensor_id",
+    # Jumps and rises both compare a reading with the one before it.
+    prev = alerts.with_previous(valid, "sensor_id", "temperature", out="previous_temp")
+    jump_rows = alerts.jumps(prev, keep=["arrival_ms"]).select(F.lit("jump").alias("kind"), "sensor_id",
                              F.col("arrival_ms").alias("at_ms"), "seq")
-    rising = alerts.rising_alerts(valid).select(
+    rising = alerts.rising_alerts(prev, previous="previous_temp").select(
         F.lit("rising").alias("kind"), "sensor_id", F.col("alert_ms").alias("at_ms"),
         F.lit(None).cast("bigint").alias("seq"))
     return union_all([freezing, jump_rows, rising])
@@ -121,6 +122,24 @@ UNION ALL
 SELECT 'rising', sensor_id, alert_ms, NULL FROM rising"""
 
 
+def freezing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents instead of single alarms: each unbroken run of a sensor's
+    readings below 32 degrees by event time, with its end and lowest value."""
+    return alerts.spells_below(readings(spark, data_dir), 32.0)
+
+
+FREEZING_SPELLS_SQL = ("WITH" + VALID_READINGS_CTE + """,
+numbered AS (
+  SELECT *, coalesce(sum(CASE WHEN temperature < 32.0 THEN 0 ELSE 1 END) OVER (
+           PARTITION BY sensor_id ORDER BY ts_ms, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+  FROM valid
+)
+SELECT sensor_id, arg_min(seq, (ts_ms, seq)) FILTER (temperature < 32.0) AS start_seq,
+       min(ts_ms) FILTER (temperature < 32.0) AS start_ms, min(ts_ms) FILTER (temperature >= 32.0) AS end_ms,
+       count(*) FILTER (temperature < 32.0) AS readings, min(temperature) AS min_temp
+FROM numbered GROUP BY sensor_id, run HAVING count(*) FILTER (temperature < 32.0) > 0""")
+
+
 def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading: the sensor's lowest temperature so far, with the time of
     the sensor's first reading."""

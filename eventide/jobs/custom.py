@@ -12,20 +12,26 @@ from eventide.operators import custom
 from eventide.sources.tables import read_table
 
 
-def _label_rows(pdf: pd.DataFrame, label: str, _task) -> pd.DataFrame:
-    return pd.DataFrame({"seq": pdf["seq"], "task": label})
+class TaskLabel:
+    """What one task keeps from its set-up to its tear-down: its name while open."""
 
+    def __init__(self, task):
+        self.text = f"partition {task.partitionId()} attempt {task.attemptNumber()}"
 
-def _task_label(task) -> str:
-    return f"partition {task.partitionId()} attempt {task.attemptNumber()}"
+    def tag(self, rows: pd.DataFrame, _task) -> pd.DataFrame:
+        return pd.DataFrame({"seq": rows["seq"], "task": self.text})
+
+    def close(self, _task) -> None:
+        self.text = None
 
 
 def map_with_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every reading with the task that handled it; the label is made
-    once per task in set-up."""
+    once per task in set-up and closed in tear-down."""
     schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("task", T.StringType())])
     return custom.map_with_lifecycle(read_table(spark, data_dir, "readings").select("seq"),
-                                     _label_rows, schema, setup=_task_label)
+                                     lambda rows, label, task: label.tag(rows, task), schema,
+                                     setup=TaskLabel, teardown=TaskLabel.close)
 
 
 def _spread_result(key, start, end, acc):
@@ -103,37 +109,49 @@ FROM placed p JOIN medians m USING (sensor_id, ws)
 WHERE abs(p.temperature - m.m) > 5.0""")
 
 
-class RisingTemperature(custom.KeyedProcessFunction):
-    """Alert when a temperature rises and shows no fall for ``hold`` ms:
-    named state ``prev`` and ``timer``, one processing-time timer."""
+class SilentSensor(custom.KeyedProcessFunction):
+    """Report a sensor that has sent nothing for ``silence`` ms, with the spell
+    of activity that came before."""
 
-    def __init__(self, hold: int = 1000):
-        self.hold = hold
+    def __init__(self, silence: int = 10_000):
+        self.silence = silence
 
     def process_element(self, row: dict, ctx: custom.KeyContext) -> None:
-        prev = ctx.state.get("prev", 0.0)
-        temp = row["temperature"]
-        timer = ctx.state.get("timer")
-        if prev == 0.0 or temp < prev:
-            if timer is not None:
-                ctx.delete_timer(timer)
-            ctx.state["timer"] = None
-        elif temp > prev and timer is None:
-            at = int(row["arrival_ms"]) + self.hold
-            ctx.register_timer(at)
-            ctx.state["timer"] = at
-        ctx.state["prev"] = temp
+        spell = ctx.state.setdefault("spell", {"start": int(row["arrival_ms"]), "readings": 0, "alarm": None})
+        spell["readings"] += 1
+        if spell["alarm"] is not None:
+            ctx.delete_timer(spell["alarm"])
+        spell["alarm"] = int(row["arrival_ms"]) + self.silence
+        ctx.register_timer(spell["alarm"])
 
     def on_timer(self, at: int, ctx: custom.KeyContext) -> None:
-        ctx.emit(sensor_id=ctx.key, alert_ms=at)
-        ctx.state["timer"] = None
+        spell = ctx.state.pop("spell")
+        ctx.emit(sensor_id=ctx.key, alert_ms=at, spell_start_ms=spell["start"], readings=spell["readings"])
+
+
+SPELLS = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("alert_ms", T.LongType()),
+    T.StructField("spell_start_ms", T.LongType()),
+    T.StructField("readings", T.LongType()),
+])
 
 
 def custom_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rising-temperature alerts written as a keyed process function with
-    named state and a timer; the result equals the rising alert job's."""
-    schema = T.StructType([T.StructField("sensor_id", T.StringType()),
-                           T.StructField("alert_ms", T.LongType())])
-    rows = readings(spark, data_dir).select("sensor_id", "temperature", "arrival_ms", "seq")
-    return custom.keyed_process(rows, "sensor_id", ["arrival_ms", "seq"], "arrival_ms",
-                                RisingTemperature(), schema)
+    """Sensors that fall silent for 10 s, through a caller's keyed function
+    with named state and a timer; every sensor is silent after the last row."""
+    rows = readings(spark, data_dir).select("sensor_id", "arrival_ms", "seq")
+    return custom.keyed_process(rows, "sensor_id", ["arrival_ms", "seq"], "arrival_ms", SilentSensor(), SPELLS)
+
+
+SILENT_SENSORS_SQL = ("WITH" + VALID_READINGS_CTE + """,
+marked AS (
+  SELECT *, CASE WHEN arrival_ms - lag(arrival_ms) OVER w < 10000 THEN 0 ELSE 1 END AS first_of_spell
+  FROM valid WINDOW w AS (PARTITION BY sensor_id ORDER BY arrival_ms, seq)
+),
+spells AS (
+  SELECT *, sum(first_of_spell) OVER (PARTITION BY sensor_id ORDER BY arrival_ms, seq
+                                      ROWS UNBOUNDED PRECEDING) AS spell FROM marked
+)
+SELECT sensor_id, max(arrival_ms) + 10000 AS alert_ms, min(arrival_ms) AS spell_start_ms, count(*) AS readings
+FROM spells GROUP BY sensor_id, spell""")

@@ -14,6 +14,7 @@ from eventide.functions.time import window_start
 from eventide.jobs.common import EVENTS_CTE, VALID_READINGS_CTE, events, readings, window_start_sql
 from eventide.operators import lateness as late
 from eventide.operators import watermarks as wmk
+from eventide.session import scratch_dir
 
 EVENT_COLS = ["key", "ts_ms", "arrival_ms", "seq"]
 READING_COLS = ["sensor_id", "ts_ms", "temperature", "arrival_ms", "seq"]
@@ -112,9 +113,18 @@ ASCENDING_WINDOW_COUNTS_SQL = _window_counts_sql(1, 10000)
 
 
 def late_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per key per 10 s window of the events whose window was open;
-    the others form the side output ``late_window_rows``."""
-    return fire_on_close(spark, data_dir)
+    """Counts per key per 10 s window of the events whose window was open. The
+    others go unchanged to a side table, ``late`` beside ``counts``."""
+    return late_window_tables(spark, data_dir)["counts"]
+
+
+def late_window_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The two tables that ``late_window_counts`` writes, read back."""
+    folder = scratch_dir(spark, "late_window_counts")
+    tables = {"counts": fire_on_close(spark, data_dir), "late": late_window_rows(spark, data_dir)}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    return {name: spark.read.schema(table.schema).parquet(f"{folder}/{name}") for name, table in tables.items()}
 
 
 def late_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,3 +277,68 @@ SELECT {window_start_sql("arrival_ms", 60000)} AS minute_start_ms, count(*) AS n
        count(*) FILTER (WHERE ts_ms < watermark_ms) AS n_late,
        max(arrival_ms - ts_ms) AS max_delay_ms
 FROM marked GROUP BY 1""")
+
+
+def repair_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recount the 10 s windows from which the live count dropped late events.
+
+    Writes the live counts to a results table and then the table with the full
+    counts merged in; returns the windows that changed."""
+    return repair_tables(spark, data_dir)["repaired"]
+
+
+def repair_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables of one repair: ``live`` and ``results`` counts, and the windows ``repaired``."""
+    marked = late.assign_window(wmk.with_bounded_watermark(events(spark, data_dir).select(*EVENT_COLS), 5000), 10000)
+    window = ["key", "window_start_ms", "window_end_ms"]
+    both = marked.groupBy(*window).agg(F.count_if(~late.window_closed()).alias("live_count"),
+                                       F.count(F.lit(1)).alias("full_count"))
+    folder = scratch_dir(spark, "repair_window_counts")
+    both.write.parquet(f"{folder}/counted")
+    both = spark.read.schema(both.schema).parquet(f"{folder}/counted")
+    live = both.where("live_count > 0").select(*window, F.col("live_count").alias("count"))
+    repaired = both.where("live_count < full_count")
+    return {"live": _kept(live, f"{folder}/live"), "repaired": repaired,
+            "results": _kept(merge_counts(live, repaired), f"{folder}/results")}
+
+
+def merge_counts(results: DataFrame, repaired: DataFrame) -> DataFrame:
+    """The results table with the full counts of repaired windows in place of its own."""
+    window = ["key", "window_start_ms", "window_end_ms"]
+    full = repaired.select(*window, F.col("full_count").alias("_full"))
+    return results.join(full, window, "full").select(*window, F.coalesce("_full", "count").alias("count"))
+
+
+def _kept(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+REPAIRED_WINDOWS_SQL = ("WITH" + EVENTS_CTE + f""",
+marked AS (SELECT *, {window_start_sql("ts_ms", 10000)} AS window_start_ms, {_prior_max_sql(5000, name="wm")}
+           FROM events),
+counted AS (
+  SELECT key, window_start_ms, window_start_ms + 10000 AS window_end_ms,
+         count(*) FILTER (wm IS NULL OR window_start_ms + 9999 > wm) AS live_count, count(*) AS full_count
+  FROM marked GROUP BY 1, 2
+)
+SELECT * FROM counted WHERE live_count < full_count""")
+
+
+def choose_disorder_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tolerated loss (events per 1000), the smallest disorder bound
+    with which 10 s window counts lose no more, and how many they lose then."""
+    ev = events(spark, data_dir).select(*EVENT_COLS)
+    return late.smallest_bounds(late.assign_window(wmk.with_watermark(ev, 0), 10000), [0, 1, 10, 50])
+
+
+_LOSSES = "(VALUES (0), (1), (10), (50)) AS shares(max_lost_per_1000)"
+DISORDER_BOUNDS_SQL = ("WITH" + EVENTS_CTE + f""",
+marked AS (SELECT {window_start_sql("ts_ms", 10000)} + 9999 AS last, {_prior_max_sql(0, name="seen")} FROM events),
+behind AS (SELECT seen - last AS late_by FROM marked WHERE seen >= last),
+bounds AS (SELECT 0 AS bound UNION SELECT late_by + 1 FROM behind),
+by_delay AS (SELECT late_by, count(*) AS n FROM behind GROUP BY 1),
+losses AS (SELECT bound, coalesce(sum(n), 0) AS lost FROM bounds LEFT JOIN by_delay ON late_by >= bound GROUP BY 1)
+SELECT max_lost_per_1000, min(bound) AS bound_ms, max(lost) AS lost
+FROM {_LOSSES} JOIN losses ON lost * 1000 <= max_lost_per_1000 * (SELECT count(*) FROM events)
+GROUP BY 1""")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.parsing import valid_reading
+from eventide.jobs.custom import SPELLS, SilentSensor
 from eventide.operators import transforms as tf
 from eventide.operators import windows as win
 from eventide.operators.ingest import (
@@ -33,11 +35,9 @@ from eventide.sources.tables import (
     read_table,
 )
 from eventide.streaming.replay import read_feed, stage_feed
-from eventide.streaming import stateful
+from eventide.streaming import keyed, stateful
 from eventide.streaming.runner import read_output, run_carried
 
-ROWS_PER_BATCH = 250_000
-MAX_BATCHES = 64
 QUARANTINE = T.StructType(list(READINGS.fields) + [T.StructField("reason", T.StringType())])
 LINE_QUARANTINE = T.StructType(list(READING_LINES.fields) + [T.StructField("reason", T.StringType())])
 PARSED_READINGS = T.StructType([
@@ -49,18 +49,10 @@ PARSED_READINGS = T.StructType([
 ])
 
 
-def batches_for(df: DataFrame, rows_per_batch: int = ROWS_PER_BATCH) -> int:
-    """Micro-batches for replaying ``df``: about ``rows_per_batch`` rows each,
-    at least two (so state is always carried) and at most ``MAX_BATCHES``."""
-    n = df.count()
-    return max(2, min(MAX_BATCHES, -(-n // rows_per_batch)))
-
-
 def feed_of(spark: SparkSession, data_dir: str, table: str, folder: str,
-            order: tuple = ("arrival_ms", "seq"), batches: int | None = None) -> str:
+            order: tuple = ("arrival_ms", "seq"), files: int | None = None) -> str:
     """Stage one table as an arrival-ordered feed under ``folder``."""
-    df = read_table(spark, data_dir, table)
-    return stage_feed(df, f"{folder}/source", order, batches or batches_for(df))
+    return stage_feed(read_table(spark, data_dir, table), f"{folder}/source", order, files)
 
 
 def ingest_readings_into(spark: SparkSession, feed: str, folder: str) -> dict[str, DataFrame]:
@@ -201,7 +193,7 @@ def stream_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_time_window_count_into(spark: SparkSession, feed: str, folder: str,
                                         flush: bool = True) -> dict[str, DataFrame]:
     return run_carried(read_feed(spark, feed, EVENT_LINES), stateful.window_count_step(10000, 5000),
-                       folder, {"windows": WINDOW_COUNTS, "quarantine": EVENT_QUARANTINE},
+                       folder, {"windows": WINDOW_COUNTS, "late": ON_TIME_EVENTS, "quarantine": EVENT_QUARANTINE},
                        state_schema=stateful.WINDOW_STATE,
                        finish=stateful.window_count_finish(10000), flush=flush)
 
@@ -214,6 +206,27 @@ def stream_event_time_window_count(spark: SparkSession, data_dir: str) -> DataFr
     return stream_event_time_window_count_into(spark, feed, folder)["windows"]
 
 
+def stream_late_window_split_into(spark: SparkSession, feed: str, folder: str,
+                                  flush: bool = True) -> dict[str, DataFrame]:
+    """``windows`` and ``late`` under the ascending watermark, and both as one table."""
+    out = run_carried(read_feed(spark, feed, EVENT_LINES), stateful.window_count_step(10000, 1), folder,
+                      {"windows": WINDOW_COUNTS, "late": ON_TIME_EVENTS, "quarantine": EVENT_QUARANTINE},
+                      state_schema=stateful.WINDOW_STATE, finish=stateful.window_count_finish(10000), flush=flush)
+    both = out["windows"].withColumn("output", F.lit("count")).unionByName(
+        out["late"].withColumn("output", F.lit("late")), allowMissingColumns=True)
+    out["both"] = both.select("output", "key", "window_start_ms", "window_end_ms", "count", "seq", "ts_ms",
+                              "arrival_ms")
+    return out
+
+
+def stream_late_window_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream event lines into counts per key and 10 s window, each written
+    once, and a side table of the events whose window had closed."""
+    folder = scratch_dir(spark, "stream_late_window_split")
+    feed = feed_of(spark, data_dir, "event_lines", folder)
+    return stream_late_window_split_into(spark, feed, folder)["both"]
+
+
 def stream_allowed_lateness_into(spark: SparkSession, feed: str, folder: str,
                                  flush: bool = True) -> dict[str, DataFrame]:
     return run_carried(read_feed(spark, feed, EVENT_LINES), stateful.lateness_step(5000, 5000, 5000),
@@ -271,7 +284,7 @@ GATE_FEED = T.StructType([
 ])
 
 
-def gate_feed(spark: SparkSession, data_dir: str, folder: str, batches: int | None = None) -> str:
+def gate_feed(spark: SparkSession, data_dir: str, folder: str, files: int | None = None) -> str:
     """Readings and switches as one feed, cut only between arrival times."""
     rd = read_table(spark, data_dir, "readings").select(
         "sensor_id", "ts_ms", "temperature", F.lit(None).cast("bigint").alias("duration_ms"),
@@ -281,7 +294,7 @@ def gate_feed(spark: SparkSession, data_dir: str, folder: str, batches: int | No
         F.lit(None).cast("double").alias("temperature"), "duration_ms", "arrival_ms", "seq",
         F.lit("switch").alias("input"))
     merged = rd.unionByName(sw)
-    return stage_feed(merged, f"{folder}/source", ("arrival_ms",), batches or batches_for(merged))
+    return stage_feed(merged, f"{folder}/source", ("arrival_ms",), files)
 
 
 def stream_gate_by_control_into(spark: SparkSession, feed: str, folder: str) -> dict[str, DataFrame]:
@@ -397,18 +410,22 @@ def stream_interval_join_into(spark: SparkSession, feed: str, folder: str,
                               timeout_s: int = 3600) -> DataFrame:
     """Stream-stream interval join; both sides carry an event-time watermark,
     so Spark keeps a browse only as long as a later click can still match it
-    and drops it after. Pairs are appended to a Parquet table exactly once."""
+    and drops it after. Rows meet by user and time bucket, so a busy user's
+    state is spread. Pairs are appended to a Parquet table exactly once."""
     actions = read_feed(spark, feed, USER_ACTIONS).withColumn(
         "_time", F.timestamp_millis(F.col("ts_ms")))
     clicks = (actions.where(F.col("action") == "click")
               .select(F.col("user_id").alias("c_user"), F.col("seq").alias("click_seq"),
-                      F.col("ts_ms").alias("click_ts_ms"), F.col("_time").alias("click_time"))
+                      F.col("ts_ms").alias("click_ts_ms"), F.col("_time").alias("click_time"),
+                      F.explode(F.sequence(F.floor((F.col("ts_ms") - lower_ms) / lower_ms),
+                                           F.floor(F.col("ts_ms") / lower_ms))).alias("c_bucket"))
               .withWatermark("click_time", delay))
     browses = (actions.where(F.col("action") == "browse")
                .select(F.col("user_id").alias("b_user"), F.col("seq").alias("browse_seq"),
-                       F.col("ts_ms").alias("browse_ts_ms"), F.col("_time").alias("browse_time"))
+                       F.col("ts_ms").alias("browse_ts_ms"), F.col("_time").alias("browse_time"),
+                       F.floor(F.col("ts_ms") / lower_ms).alias("b_bucket"))
                .withWatermark("browse_time", delay))
-    cond = ((F.col("c_user") == F.col("b_user"))
+    cond = ((F.col("c_user") == F.col("b_user")) & (F.col("c_bucket") == F.col("b_bucket"))
             & (F.col("browse_time") >= F.col("click_time") - F.expr(f"INTERVAL {lower_ms // 1000} SECONDS"))
             & (F.col("browse_time") <= F.col("click_time")))
     pairs = clicks.join(browses, cond, "inner").select(
@@ -574,3 +591,109 @@ def stream_event_time_timer(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "stream_event_time_timer")
     feed = feed_of(spark, data_dir, "event_lines", folder)
     return stream_event_time_timer_into(spark, feed, folder)["fired"]
+
+
+RUNNING_ROWS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("min_temp", T.DoubleType()),
+    T.StructField("first_ts_ms", T.LongType()),
+    T.StructField("fold_ts_ms", T.LongType()),
+])
+
+
+def stream_running_min_into(spark: SparkSession, feed: str, folder: str, flush: bool = True) -> dict[str, DataFrame]:
+    return run_carried(read_feed(spark, feed, READINGS), stateful.running_min_step(), folder,
+                       {"rows": RUNNING_ROWS, "quarantine": QUARANTINE}, state_schema=stateful.RUNNING_STATE)
+
+
+def stream_running_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the reading feed; after every reading, its sensor's lowest
+    temperature so far, as running minimum and as running fold."""
+    folder = scratch_dir(spark, "stream_running_min")
+    return stream_running_min_into(spark, feed_of(spark, data_dir, "readings", folder), folder)["rows"]
+
+
+STAMPED_EVENTS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("arrival_ms", T.LongType()),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("watermark_ms", T.LongType()),
+])
+
+
+def stream_watermark_periodic_into(spark: SparkSession, feed: str, folder: str,
+                                   flush: bool = True) -> dict[str, DataFrame]:
+    return run_carried(read_feed(spark, feed, EVENT_LINES), stateful.periodic_watermark_step(), folder,
+                       {"rows": STAMPED_EVENTS, "quarantine": EVENT_QUARANTINE}, state_schema=stateful.PERIOD_STATE)
+
+
+def stream_watermark_periodic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream event lines and stamp each event with the watermark that was
+    published before its 60 s arrival period."""
+    folder = scratch_dir(spark, "stream_watermark_periodic")
+    return stream_watermark_periodic_into(spark, feed_of(spark, data_dir, "event_lines", folder), folder)["rows"]
+
+
+END_OF_INPUT = 2 ** 45  # an arrival time after all real ones, in ms
+
+
+def silence_feed(spark: SparkSession, data_dir: str, folder: str, files: int | None = None) -> str:
+    """The reading feed with a last row that only moves the clock, so that timers of idle sensors fire."""
+    end = spark.range(1).select(*[F.lit(END_OF_INPUT if f.name == "arrival_ms" else None).cast(f.dataType).alias(f.name)
+                                  for f in READINGS.fields])
+    return stage_feed(read_table(spark, data_dir, "readings").unionByName(end), f"{folder}/source", ("arrival_ms",), files)
+
+
+def stream_silent_sensors_into(spark: SparkSession, feed: str, folder: str, timeout_s: int = 3600) -> DataFrame:
+    """Run the keyed function ``SilentSensor`` on the valid readings of a feed."""
+    ended = F.col("arrival_ms") == F.lit(END_OF_INPUT)
+    rows = (read_feed(spark, feed, READINGS).where(valid_reading() | ended)
+            .select("sensor_id", "arrival_ms", "seq", ended.alias(keyed.END)))
+    found = keyed.keyed_process_stream(rows, "sensor_id", ["arrival_ms", "seq"], "arrival_ms", SilentSensor(), SPELLS)
+    query = (found.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/alerts")
+             .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination(timeout_s)
+    if query.isActive:
+        query.stop()
+        raise TimeoutError("silent sensor stream did not finish")
+    return spark.read.schema(SPELLS).parquet(f"{folder}/alerts")
+
+
+def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the reading feed through a caller's keyed function, whose state
+    and timers outlive batches and restarts: sensors silent for 10 s."""
+    folder = scratch_dir(spark, "stream_silent_sensors")
+    return stream_silent_sensors_into(spark, silence_feed(spark, data_dir, folder), folder)
+
+
+MERGED_EVENTS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("watermark_ms", T.LongType()),
+])
+
+
+def stream_watermark_union_into(spark: SparkSession, feeds: list[str], folder: str,
+                                flush: bool = True) -> dict[str, DataFrame]:
+    """Read the two channels as two streams, each cut into batches of its own."""
+    left, right = (read_feed(spark, feed, EVENT_LINES) for feed in feeds)
+    return run_carried(left.unionByName(right), stateful.union_watermark_step(), folder,
+                       {"rows": MERGED_EVENTS, "quarantine": EVENT_QUARANTINE}, state_schema=stateful.UNION_STATE,
+                       finish=stateful.union_watermark_finish(), flush=flush)
+
+
+def channel_feeds(spark: SparkSession, data_dir: str, folder: str, files: tuple = (None, None)) -> list[str]:
+    lines = read_table(spark, data_dir, "event_lines")
+    return [stage_feed(lines.where(F.col("channel") == side), f"{folder}/{side}", files=n)
+            for side, n in zip(("left", "right"), files)]
+
+
+def stream_watermark_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream two separately delivered inputs; each event with the lower of
+    the two inputs' watermarks when it arrived."""
+    folder = scratch_dir(spark, "stream_watermark_union")
+    return stream_watermark_union_into(spark, channel_feeds(spark, data_dir, folder), folder)["rows"]

@@ -2,16 +2,15 @@
 
 The per-key state of a streaming alert (the last value, a pending deadline)
 becomes, on a table, a running value from ``ordered_scan``: the previous
-reading of the same sensor is the scan's exclusive ``last``. The scan
-range-partitions on ``(key, arrival order)``, so one hot sensor is spread
-over many tasks instead of one.
+reading of the same sensor is the scan's exclusive ``last``. The scan cuts a
+sensor's rows by arrival time, so one hot sensor is spread over many tasks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +33,13 @@ def jump_alerts(rows: DataFrame, key: str = "sensor_id", value: str = "temperatu
     more than ``threshold``: ``key, seq, previous_temp, current_temp`` (plus
     the ``keep`` columns). A key's first row never alerts."""
     cols = list(dict.fromkeys([key, value, *order, *keep]))
-    prev = with_previous(rows.select(*cols), key, value, order, "previous_temp")
+    return jumps(with_previous(rows.select(*cols), key, value, order, "previous_temp"),
+                 key, value, threshold, keep)
+
+
+def jumps(prev: DataFrame, key: str = "sensor_id", value: str = "temperature", threshold: float = 10.0,
+          keep: list[str] | tuple = ()) -> DataFrame:
+    """``jump_alerts`` over rows that carry their ``previous_temp`` already."""
     diff = F.abs(F.col(value) - F.col("previous_temp"))
     return prev.where(F.col("previous_temp").isNotNull() & (diff > F.lit(threshold))).select(
         key, "seq", "previous_temp", F.col(value).alias("current_temp"), *keep)
@@ -114,40 +119,42 @@ def _fold_runs(hold: int):
 def rising_deadlines(rows: DataFrame, key: str = "sensor_id", value: str = "temperature",
                      clock: str = "arrival_ms", hold: int = 1000,
                      order: tuple | list = ORDER, seeds: DataFrame | None = None,
-                     partitions: int | None = None) -> DataFrame:
+                     previous: str | None = None) -> DataFrame:
     """Deadlines of the rising rule: ``_key, alert_ms, pending``.
 
     ``pending`` marks a deadline that no later row of its key settled; on a
     bounded input those fire at the end. ``seeds`` (``key, prev, deadline``)
     is carried state from earlier input: each key's last value and its
-    pending deadline, if any.
+    pending deadline, if any. Without seeds, ``previous`` may name a column that
+    holds each row's previous value already.
 
     Plan: the previous value and the running count of resets come from two
     ordered scans; the resets cut each key into independent runs, which are
-    hash-distributed by ``(key, run)`` and folded in order, so a hot key's
-    runs spread over all tasks. Only rises, run ends and seeds reach Python.
+    hash-distributed by ``(key, run)``, so a hot key's runs spread over all
+    tasks. A run that ends within ``hold`` of its first rise gives no alert;
+    only the others are folded in order, in Python.
     """
     spark = rows.sparkSession
     ensure_shipped(spark)
     base = rows.select(F.col(key).alias("_key"), F.col(value).alias("_v"),
                        F.col(clock).alias("_t"), *order,
-                       F.lit(None).cast("bigint").alias("_deadline"))
+                       F.lit(None).cast("bigint").alias("_deadline"),
+                       *([F.col(previous).alias("_prev")] if previous else []))
     if seeds is not None:
         seed_rows = seeds.select(F.col(key).alias("_key"), F.col("prev").alias("_v"),
                                  F.lit(BEFORE_ALL).alias("_t"),
                                  *[F.lit(BEFORE_ALL).alias(c) for c in order],
                                  F.col("deadline").alias("_deadline"))
         base = seed_rows.unionByName(base)
-    prev = ordered_scan(base, list(order), {"_prev": Agg("last", "_v", inclusive=False)},
-                        by=["_key"], partitions=partitions)
+    prev = base if previous else ordered_scan(
+        base, list(order), {"_prev": Agg("last", "_v", inclusive=False)}, by=["_key"])
     p = F.coalesce(F.col("_prev"), F.lit(0.0))
     flagged = prev.withColumns({
         "_reset": ((p == F.lit(0.0)) | (F.col("_v") < p)).cast("bigint"),
         "_rise": (p != F.lit(0.0)) & (F.col("_v") > p),
     })
     runs = ordered_scan(flagged.select("_key", "_t", "_reset", "_rise", "_deadline", *order),
-                        list(order), {"_run": Agg("sum", "_reset")}, by=["_key"],
-                        partitions=partitions)
+                        list(order), {"_run": Agg("sum", "_reset")}, by=["_key"])
     fold_cols = ["_key", "_run", "_t", "_kind", "_deadline", *order]
     rises = runs.where(F.col("_rise")).select(
         "_key", "_run", "_t", F.lit(RISE).alias("_kind"), "_deadline", *order)
@@ -161,10 +168,13 @@ def rising_deadlines(rows: DataFrame, key: str = "sensor_id", value: str = "temp
             "_key", "_run", "_t", F.lit(SEED).alias("_kind"), "_deadline", *order))
     folded = (parts[0].unionByName(parts[1]) if len(parts) == 2
               else parts[0].unionByName(parts[1]).unionByName(parts[2]))
-    # Without an explicit count, AQE sizes the shuffle to the data.
-    by_run = ((lambda df: df.repartition(partitions, "_key", "_run")) if partitions
-              else (lambda df: df.repartition("_key", "_run")))
-    folded = (by_run(folded.select(*fold_cols))
+    run = Window.partitionBy("_key", "_run")
+    first = F.min(F.when(F.col("_kind") == RISE, F.col("_t"))).over(run)
+    end = F.min(F.when(F.col("_kind") == END, F.col("_t"))).over(run)
+    seeded = F.max("_deadline").over(run).isNotNull()
+    folded = (folded.select(*fold_cols).repartition("_key", "_run")
+              .withColumn("_lasts", seeded | end.isNull() | (end >= first + F.lit(hold)))
+              .where("_lasts").select(*fold_cols)
               .sortWithinPartitions("_key", "_run", "_t", *order, "_kind"))
     return folded.select("_key", "_run", "_t", "_kind", "_deadline").mapInPandas(
         _fold_runs(hold), _DEADLINES)
@@ -172,7 +182,7 @@ def rising_deadlines(rows: DataFrame, key: str = "sensor_id", value: str = "temp
 
 def rising_alerts(rows: DataFrame, key: str = "sensor_id", value: str = "temperature",
                   clock: str = "arrival_ms", hold: int = 1000,
-                  order: tuple | list = ORDER, partitions: int | None = None) -> DataFrame:
+                  order: tuple | list = ORDER, previous: str | None = None) -> DataFrame:
     """Alerts when a value rises and then shows no fall for ``hold`` ms.
 
     Per key, ``prev`` starts at 0.0. A row with ``prev == 0.0`` or a value
@@ -181,7 +191,7 @@ def rising_alerts(rows: DataFrame, key: str = "sensor_id", value: str = "tempera
     deadline at ``clock + hold``; equal values change nothing; deadlines
     still pending at the end fire. Returns ``key, alert_ms``.
     """
-    out = rising_deadlines(rows, key, value, clock, hold, order, partitions=partitions)
+    out = rising_deadlines(rows, key, value, clock, hold, order, previous=previous)
     return out.select(F.col("_key").alias(key), "alert_ms")
 
 
@@ -204,3 +214,23 @@ def running_reduce(rows: DataFrame, key: str = "sensor_id", value: str = "temper
                            {"min_temp": Agg("min", value), "_n": Agg("count")}, by=[key])
     ts = F.when(F.col("_n") == 1, F.col(time)).otherwise(F.lit(0).cast("bigint"))
     return scanned.select("seq", key, ts.alias(time), "min_temp")
+
+
+def spells_below(rows: DataFrame, limit: float, key: str = "sensor_id", value: str = "temperature",
+                 order: tuple | list = ("ts_ms", "seq")) -> DataFrame:
+    """Unbroken runs of a key's values below ``limit``, in ``order``.
+
+    A value at or above the limit ends a run. Counting those before each row
+    numbers the runs, and the row that ends a run has the run's own number, so
+    one grouped aggregate gives a run's start, end, rows and lowest value.
+    """
+    time, tie = order
+    low = F.col(value) < F.lit(limit)
+    marked = rows.select(key, value, *order).withColumn("_ends", F.when(low, 0).otherwise(1).cast("bigint"))
+    numbered = ordered_scan(marked, list(order), {"_run": Agg("sum", "_ends", inclusive=False)}, by=[key])
+    runs = numbered.groupBy(key, "_run").agg(
+        F.min(F.when(low, F.struct(time, tie))).alias("_start"), F.min(F.when(~low, F.col(time))).alias("end_ms"),
+        F.count_if(low).alias("readings"), F.min(F.when(low, F.col(value))).alias("min_temp"))
+    return runs.where("readings > 0").select(
+        key, F.col(f"_start.{tie}").alias("start_seq"), F.col(f"_start.{time}").alias("start_ms"), "end_ms",
+        "readings", "min_temp")

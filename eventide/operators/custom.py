@@ -111,16 +111,20 @@ def process_windows(df: DataFrame, key: str, clock: str, size: int,
                     group.drop(columns=["_window_start"]).reset_index(drop=True))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = None
+        pending: list[pd.DataFrame] = []  # parts of the window that may go on
         for pdf in batches:
             if pdf.empty:
                 continue
-            if pending is not None:
-                pdf = pd.concat([pending, pdf], ignore_index=True)
+            same = (pdf[key] == pending[0][key].iloc[0]) & (
+                pdf["_window_start"] == pending[0]["_window_start"].iloc[0]) if pending else None
+            if pending and same.all():
+                pending.append(pdf)
+                continue
+            pdf = pd.concat([*pending, pdf], ignore_index=True)
             gid = groups(pdf)
             last = gid.iloc[-1]
             done = pdf[gid != last]
-            pending = pdf[gid == last]
+            pending = [pdf[gid == last]]
             if done.empty:
                 continue
             if batched:
@@ -129,8 +133,9 @@ def process_windows(df: DataFrame, key: str, clock: str, size: int,
             outs = [call(g) for _, g in done.groupby(gid[gid != last], sort=False)]
             if outs:
                 yield pd.concat(outs, ignore_index=True)
-        if pending is not None and not pending.empty:
-            yield func(pending.reset_index(drop=True)) if batched else call(pending)
+        if pending:
+            rest = pd.concat(pending, ignore_index=True)
+            yield func(rest) if batched else call(rest)
 
     return placed.mapInPandas(run, schema)
 
@@ -169,6 +174,13 @@ class KeyedProcessFunction:
         return None
 
 
+def fire_due(function: KeyedProcessFunction, ctx: KeyContext, upto: int | None) -> None:
+    """Call the timers at or before ``upto`` in time order; all of them without it."""
+    while ctx.timers and (upto is None or ctx.timers[0] <= upto):
+        ctx.now = heapq.heappop(ctx.timers)
+        function.on_timer(ctx.now, ctx)
+
+
 def keyed_process(df: DataFrame, key: str, order: list[str], clock: str,
                   function: KeyedProcessFunction, schema: T.StructType,
                   partitions: int | None = None) -> DataFrame:
@@ -187,12 +199,6 @@ def keyed_process(df: DataFrame, key: str, order: list[str], clock: str,
     ordered = ordered.sortWithinPartitions(key, *order)
     names = [f.name for f in schema.fields]
 
-    def fire_due(ctx: KeyContext, upto: int | None) -> None:
-        while ctx.timers and (upto is None or ctx.timers[0] <= upto):
-            at = heapq.heappop(ctx.timers)
-            ctx.now = at
-            function.on_timer(at, ctx)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = None
         for pdf in batches:
@@ -200,17 +206,17 @@ def keyed_process(df: DataFrame, key: str, order: list[str], clock: str,
                 k = row[key]
                 if ctx is None or ctx.key != k:
                     if ctx is not None:
-                        fire_due(ctx, None)
+                        fire_due(function, ctx, None)
                         yield from _flush(ctx, names)
                     ctx = KeyContext(key=k)
                 t = row[clock]
-                fire_due(ctx, t)
+                fire_due(function, ctx, t)
                 ctx.now = t
                 function.process_element(row, ctx)
             if ctx is not None:
                 yield from _flush(ctx, names)
         if ctx is not None:
-            fire_due(ctx, None)
+            fire_due(function, ctx, None)
             yield from _flush(ctx, names)
 
     return ordered.mapInPandas(run, schema)

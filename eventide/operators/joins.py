@@ -80,14 +80,20 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
 def interval_counts(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
                     lower: int, upper: int, left_id: list[str], out: str = "n") -> DataFrame:
     """Every left row with the number of right rows in its interval, zero
-    included. Right rows are first counted per ``(key, time)``, so repeated
-    rows cost nothing extra; counts are joined back to the left rows by
-    ``left_id``, which keeps repeated left rows repeated."""
-    right_n = right.groupBy(key, right_ts).agg(F.count(F.lit(1)).alias("_w"))
-    distinct_left = left.select(key, left_ts, *left_id).distinct()
-    pairs = interval_join(distinct_left, right_n.withColumnRenamed(right_ts, "_rt"), key, left_ts,
-                          "_rt", lower, upper)
-    counts = pairs.groupBy(*[F.col(f"l.{c}").alias(c) for c in [key, left_ts, *left_id]]).agg(
-        F.sum("_w").alias(out))
+    included. Each end of an interval asks how many right rows the key has had
+    so far, and the answers are subtracted; no pair of rows is made.
+    ``left_id`` tells left rows apart; repeated ones stay repeated."""
+    asked = left.where(F.col(key).isNotNull()).select(key, left_ts, *left_id).distinct()
+    # At equal times an interval begins before the right rows and ends after them.
+    marks = F.explode(F.array(
+        F.struct((F.col(left_ts) + F.lit(lower)).alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_sign")),
+        F.struct((F.col(left_ts) + F.lit(upper)).alias("_t"), F.lit(2).alias("_kind"), F.lit(1).alias("_sign"))))
+    ends = asked.withColumn("_end", marks).select("*", "_end.*").drop("_end").withColumn("_one", F.lit(0))
+    seen = right.where(F.col(key).isNotNull()).groupBy(key, F.col(right_ts).alias("_t")).agg(
+        F.count(F.lit(1)).alias("_one")).withColumn("_kind", F.lit(1))
+    counted = ordered_scan(ends.unionByName(seen, allowMissingColumns=True), ["_t", "_kind"],
+                           {"_so_far": Agg("sum", "_one")}, by=[key])
+    counts = (counted.where(F.col("_sign").isNotNull()).groupBy(key, left_ts, *left_id)
+              .agg(F.sum(F.col("_so_far") * F.col("_sign")).alias(out)))
     return (left.join(counts, [key, left_ts, *left_id], "left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("bigint")))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
+from eventide.plans.scan import Agg, ordered_scan
 
 WM = "watermark_ms"
 
@@ -83,18 +84,13 @@ def lateness_updates(events: DataFrame, key: str, size: int, lateness: int,
     window_end_ms, count, is_update`` and, with ``value``, ``avg_temp``.
     """
     classified = classify_lateness(events, size, lateness, ts, wm)
-    # One shuffle on (key, window_end) feeds both the on-time totals and the
-    # ranking of late rows, so the upstream watermark scan runs once and the
-    # aggregate, the window and the join below need no further exchange.
-    keep = [key, "window_end_ms", "status", *order] + ([value] if value else [])
-    staged = (classified.where(F.col("status") != "dropped").select(*keep)
-              .repartition(key, "window_end_ms"))
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value:
         aggs.append(F.sum(value).alias("_sum"))
-    on_time = staged.where(F.col("status") == "on_time").groupBy(key, "window_end_ms").agg(*aggs)
+    # On-time rows, nearly all of them, are aggregated before the shuffle.
+    on_time = classified.where(F.col("status") == "on_time").groupBy(key, "window_end_ms").agg(*aggs)
 
-    late = staged.where(F.col("status") == "late")
+    late = classified.where(F.col("status") == "late")
     w = Window.partitionBy(key, "window_end_ms").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     late_cols = [F.count(F.lit(1)).over(w).alias("_late_n")]
@@ -120,3 +116,31 @@ def latest_counts(updates: DataFrame, key: str) -> DataFrame:
     """Upsert view of a stream of window results: per ``(key, window_end_ms)``
     the newest count, which is the largest since counts only grow."""
     return updates.groupBy(key, "window_end_ms").agg(F.max("count").alias("count"))
+
+
+def smallest_bounds(events: DataFrame, per_thousand: list[int], wm: str = WM,
+                    end: str = "window_end_ms") -> DataFrame:
+    """The smallest disorder bound that loses at most each share of events.
+
+    ``wm`` is the greatest time of all earlier events. With bound ``b`` an event
+    is lost when ``end - 1 <= wm - b``, so what counts is by how much its
+    window had been passed. Events are counted by that delay, and a running
+    sum from the greatest delay down gives the loss of every bound. Returns
+    ``max_lost_per_1000, bound_ms, lost``; a bound beyond 64 bits is NULL.
+    """
+    late_by = F.col(wm) - F.col(end) + F.lit(1)
+    delays = events.select(F.when(late_by >= 0, -late_by).alias("_d")).groupBy("_d").agg(F.count(F.lit(1)).alias("_n"))
+    n, lost = delays.agg(F.sum("_n"), F.sum(F.when(F.col("_d").isNotNull(), F.col("_n")))).first()
+    n, lost = n or 0, lost or 0
+    # Every distinct delay is one row here; the bound just above it loses the greater ones.
+    above = ordered_scan(delays.where("_d IS NOT NULL"), ["_d"], {"_lost": Agg("sum", "_n", inclusive=False)})
+    answers = []
+    for share in per_thousand:
+        allowed = share * n // 1000
+        least = F.min(F.when(F.col("_lost") <= allowed, F.struct((-F.col("_d")).alias("late_by"), "_lost")))
+        bound = F.try_add(least["late_by"], F.lit(1).cast("bigint"))
+        none = F.lit(lost <= allowed)
+        answers.append(F.struct(
+            F.lit(share).alias("max_lost_per_1000"), F.when(none, F.lit(0).cast("bigint")).otherwise(bound).alias("bound_ms"),
+            F.when(none, F.lit(lost).cast("bigint")).otherwise(least["_lost"]).alias("lost")))
+    return above.agg(F.array(*answers).alias("_a")).select(F.inline("_a"))

@@ -17,6 +17,15 @@ from eventide.functions.time import next_boundary, window_start
 from eventide.operators import watermarks as wmk
 
 
+# Tick of rows that came before any watermark: below every real one, shown as -1.
+NO_WATERMARK = -(2 ** 62)
+
+
+def label_first_tick(firings: DataFrame) -> DataFrame:
+    return firings.withColumn("tick_ms", F.when(F.col("tick_ms") == NO_WATERMARK, F.lit(-1).cast("bigint"))
+                              .otherwise(F.col("tick_ms")))
+
+
 def distinct_timers(events: DataFrame, key: str, clock: str, delay: int,
                     out: str = "fire_ms") -> DataFrame:
     """One row per distinct ``(key, clock + delay)``: each row registers a
@@ -49,7 +58,7 @@ def early_fire_event_time(events: DataFrame, key: str = "key", ts: str = "ts_ms"
     wm = F.col("watermark_ms")
     start = window_start(F.col(ts), size)
     marked = marked.withColumns({
-        "tick_ms": F.when(wm.isNull(), F.lit(-1).cast("bigint")).otherwise(next_boundary(wm, step)),
+        "tick_ms": F.when(wm.isNull(), F.lit(NO_WATERMARK)).otherwise(next_boundary(wm, step)),
         "window_start_ms": start,
         "window_end_ms": start + F.lit(size),
     })
@@ -62,7 +71,7 @@ def early_fire_event_time(events: DataFrame, key: str = "key", ts: str = "ts_ms"
 
     final_tick = per_tick_all.agg(next_boundary(F.max("_max_ts") - F.lit(lag), step).alias("tick_ms"))
     crossings = per_tick_all.select("tick_ms").union(final_tick).distinct()
-    crossings = crossings.where(F.col("tick_ms") >= 0).withColumn(
+    crossings = crossings.where(F.col("tick_ms") > NO_WATERMARK).withColumn(
         "window_start_ms", window_start(F.col("tick_ms"), size))
 
     windows = per_tick.groupBy(key, "window_start_ms", "window_end_ms").agg(
@@ -85,7 +94,7 @@ def early_fire_event_time(events: DataFrame, key: str = "key", ts: str = "ts_ms"
              .select(key, "window_end_ms", "tick_ms", "count"))
     final = windows.select(key, "window_end_ms", (F.col("window_end_ms") - F.lit(1)).alias("tick_ms"),
                            F.col("_total").alias("count"))
-    return early.unionByName(final)
+    return label_first_tick(early).unionByName(final)
 
 
 def early_fire_processing_time(rows: DataFrame, key: str, clock: str = "arrival_ms",

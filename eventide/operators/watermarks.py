@@ -9,7 +9,7 @@ arrival order, so no step funnels the table through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
@@ -20,7 +20,7 @@ ARRIVAL_ORDER = ("arrival_ms", "seq")
 
 def with_watermark(events: DataFrame, lag: int, ts: str = "ts_ms",
                    order: tuple | list = ARRIVAL_ORDER, out: str = "watermark_ms",
-                   after: str | None = None, partitions: int | None = None,
+                   after: str | None = None,
                    seed_max: int | None = None) -> DataFrame:
     """Add ``out``: greatest earlier ``ts`` minus ``lag`` (NULL for the first).
 
@@ -32,7 +32,7 @@ def with_watermark(events: DataFrame, lag: int, ts: str = "ts_ms",
     aggs = {"_wm_prior": Agg("max", ts, inclusive=False)}
     if after:
         aggs["_wm_upto"] = Agg("max", ts, inclusive=True)
-    scanned = ordered_scan(events, list(order), aggs, partitions=partitions)
+    scanned = ordered_scan(events, list(order), aggs)
     seed = F.lit(seed_max).cast("bigint")
     cols = {out: F.greatest(F.col("_wm_prior"), seed) - F.lit(lag)}
     if after:
@@ -57,31 +57,33 @@ def with_periodic_watermark(events: DataFrame, period: int = 60000, lag: int = 1
 
     A row arriving in period ``p`` (epoch-aligned) sees the greatest event
     time of all rows of earlier periods, minus ``lag``; rows of one period
-    never see each other. The per-period maxima are one row per period, and
-    their running maximum is again an ordered scan.
+    never see each other. The running maximum is a window over one row per
+    period.
     """
     with_period = events.withColumn("_wm_period", window_start(F.col(clock), period))
     per_period = with_period.groupBy("_wm_period").agg(F.max(ts).alias("_wm_period_max"))
-    prior = ordered_scan(per_period, ["_wm_period"],
-                         {"_wm_prior": Agg("max", "_wm_period_max", inclusive=False)})
-    prior = prior.select("_wm_period", (F.col("_wm_prior") - F.lit(lag)).alias(out))
+    earlier = Window.orderBy("_wm_period").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_period.select("_wm_period", (F.max("_wm_period_max").over(earlier) - F.lit(lag)).alias(out))
     return with_period.join(prior, "_wm_period").drop("_wm_period")
 
 
 def with_union_watermark(events: DataFrame, source: str = "channel",
                          sources: tuple = ("left", "right"), lag: int = 1, ts: str = "ts_ms",
                          order: tuple | list = ARRIVAL_ORDER,
-                         out: str = "watermark_ms") -> DataFrame:
+                         out: str = "watermark_ms", seeds: dict[str, int] | None = None) -> DataFrame:
     """Watermark of merged inputs: the lowest of the inputs' own watermarks.
 
     Each input's watermark is its greatest earlier time minus ``lag``; the
-    merged one stays NULL until every input has had a row.
+    merged one stays NULL until every input has had a row. ``seeds`` are the
+    inputs' greatest times before these rows.
     """
     names = [f"_wm_in{i}" for i in range(len(sources))]
     tagged = events.withColumns({
         f"{n}_ts": F.when(F.col(source) == F.lit(s), F.col(ts)) for n, s in zip(names, sources)})
     scanned = ordered_scan(tagged, list(order),
                            {n: Agg("max", f"{n}_ts", inclusive=False) for n in names})
+    before = {n: F.lit((seeds or {}).get(s)).cast("bigint") for n, s in zip(names, sources)}
+    scanned = scanned.withColumns({n: F.greatest(F.col(n), seed) for n, seed in before.items()})
     all_seen = F.lit(True)
     for n in names:
         all_seen = all_seen & F.col(n).isNotNull()

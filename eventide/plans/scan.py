@@ -7,21 +7,19 @@ event time over *all* rows in arrival order, and alerts compare a reading
 with the previous reading of the same sensor, where one sensor may hold a
 third of the feed.
 
-``ordered_scan`` computes them as a classic distributed prefix scan:
+``ordered_scan`` cuts the order at fixed values instead:
 
-1. Range-partition the rows on ``(keys, order, tie-break)`` and sort each
-   partition. Sampling-based range bounds split a hot key, and the tie-break
-   splits even a large group of identical copies.
-2. Summarise every partition in one pass: its first and last key and the
-   aggregate of its last key's rows (one small row per partition).
-3. Chain the summaries (at most one row per partition, so tiny) into the
-   value each partition inherits for its first key from earlier partitions.
-4. Broadcast that carry table back (its size is bounded by the partition
-   count, not by the data) and scan each partition once more, seeded by it.
+1. Each row lies in a bucket, the ``width`` of the first order column (a minute
+   of arrival time) that holds it. Rows are aggregated per key and bucket, with
+   partial aggregation before the shuffle.
+2. A window over that small table gives what a bucket inherits from earlier
+   ones of its key.
+3. A window inside each bucket gives the rest, and the two are combined.
 
-Both passes read the same range exchange, which Spark computes once and
-reuses. The per-partition work is vectorised pandas over Arrow batches;
-nothing is collected to the Spark driver or buffered per key.
+A bucket with more than ``bucket_rows`` rows, such as a burst that arrives in
+one millisecond, is cut once more, by time and then by blocks of the last order
+column, in the same three steps. All cuts follow from a row's own values, so
+passes that are computed separately always agree.
 
 Operators (``op``) and their results for a row:
 
@@ -31,26 +29,21 @@ Operators (``op``) and their results for a row:
 * ``last_valid`` - the latest non-null value of the column
 
 ``inclusive=False`` gives the value over the rows strictly before the row,
-NULL (0 for ``sum`` and ``count``) for a key's first row. NaN is treated as
-missing by ``max``/``min``, so callers pass NaN-free columns.
+NULL (0 for ``sum`` and ``count``) for a key's first row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventide.session import ensure_shipped, scratch_root
+from eventide.functions.time import window_start
 
-PART = "_scan_part"
-TIE = "_scan_tie"
-HAS_CARRY = "_scan_has_carry"
-OPS = ("max", "min", "sum", "count", "first", "last", "last_valid")
+WIDTH = 60_000
+BUCKET_ROWS = 1_000_000
+BLOCK = 1 << 16  # values of the last order column in one part of a burst
 
 
 @dataclass(frozen=True)
@@ -59,278 +52,85 @@ class Agg:
     column: str | None = None
     inclusive: bool = True
 
-
-def _result_type(op: str, source: T.DataType | None) -> T.DataType:
-    if op == "count":
-        return T.LongType()
-    if op == "sum":
-        return T.LongType() if isinstance(source, T.IntegralType) else T.DoubleType()
-    return source
-
-
-def _equal(a, b) -> bool:
-    a_missing = a is None or (isinstance(a, float) and np.isnan(a))
-    b_missing = b is None or (isinstance(b, float) and np.isnan(b))
-    if a_missing or b_missing:
-        return a_missing and b_missing
-    return a == b
-
-
-def _missing(v) -> bool:
-    return v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v))
-
-
-def _key_changes(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
-    n = len(pdf)
-    change = np.zeros(n, dtype=bool)
-    if n:
-        change[0] = True
-    for k in keys:
-        arr = pdf[k].to_numpy()
-        missing = pd.isna(pdf[k]).to_numpy()
-        same = (arr[1:] == arr[:-1]) | (missing[1:] & missing[:-1])
-        change[1:] |= ~same.astype(bool)
-    return change
-
-
-def _segment_scan(values: pd.Series, op: str, seg: np.ndarray, starts: np.ndarray,
-                  carry, continues: bool) -> pd.Series:
-    """Inclusive running value of ``op`` within segments, seeded for segment 0."""
-    groups = pd.Series(seg, index=values.index)
-    if op in ("max", "min"):
-        num = values.astype("float64") if values.dtype == object else values
-        run = num.groupby(groups).cummax() if op == "max" else num.groupby(groups).cummin()
-        run = run.groupby(groups).ffill()
-        if continues and not _missing(carry):
-            head = seg == 0
-            pick = np.fmax if op == "max" else np.fmin
-            run = run.astype("float64") if run.dtype.kind == "f" else run
-            vals = run.to_numpy(dtype="float64", na_value=np.nan)
-            vals[head] = pick(vals[head], float(carry))
-            run = pd.Series(vals, index=values.index)
-        return run
-    if op == "sum":
-        run = values.fillna(0).groupby(groups).cumsum()
-        if continues and not _missing(carry):
-            run = run + np.where(seg == 0, carry, 0)
-        return run
-    if op == "count":
-        run = pd.Series(np.ones(len(values), dtype="int64"), index=values.index)
-        run = run.groupby(groups).cumsum()
-        if continues and not _missing(carry):
-            run = run + np.where(seg == 0, int(carry), 0)
-        return run
-    if op == "first":
-        arr = values.to_numpy(dtype=object)
-        heads = arr[starts]
-        if continues:
-            heads = heads.copy()
-            heads[0] = carry
-        return pd.Series(heads[seg], index=values.index)
-    if op == "last":
-        return values.astype(object)
-    if op == "last_valid":
-        run = values.astype(object).groupby(groups).ffill()
-        if continues and not _missing(carry):
-            head = (seg == 0) & pd.isna(run).to_numpy()
-            run = run.astype(object)
-            run[head] = carry
-        return run
-    raise ValueError(f"unknown scan operator {op!r}")
-
-
-def _exclusive(run: pd.Series, op: str, change: np.ndarray, carry, continues: bool) -> pd.Series:
-    arr = run.to_numpy(dtype=object).copy()
-    out = np.empty(len(arr), dtype=object)
-    if len(arr):
-        out[1:] = arr[:-1]
-        empty = 0 if op in ("sum", "count") else None
-        out[change] = empty
-        if continues and not _missing(carry):
-            out[0] = carry
-    return pd.Series(out, index=run.index)
-
-
-def _to_spark_ready(series: pd.Series, dtype: T.DataType) -> pd.Series:
-    if isinstance(dtype, T.IntegralType):
-        vals = pd.to_numeric(series, errors="coerce") if series.dtype == object else series
-        return pd.Series(vals).astype("Int64")
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return pd.to_numeric(series, errors="coerce").astype("float64")
-    if isinstance(dtype, T.BooleanType):
-        return series.astype("boolean")
-    return series.astype(object).where(~pd.isna(series), None)
-
-
-def scan_partitions(df: DataFrame) -> int:
-    """Range partitions for a scan, from the estimated input size: one per
-    ``spark.sql.files.maxPartitionBytes`` (about 128 MB), but enough to use
-    every core once the input passes a couple of megabytes, and one for a tiny
-    micro-batch; never more than ``spark.sql.shuffle.partitions``, which is
-    also the answer without a size estimate."""
-    spark = df.sparkSession
-    fallback = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return fallback
-    if size <= 0 or size >= 2 ** 62:
-        return fallback
-    target = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")))
-    by_size = -(-size // target)
-    cores = spark.sparkContext.defaultParallelism
-    # Estimates above derived plans can be far too high; the session's shuffle
-    # partition count, sized for the cluster and data, bounds them.
-    return min(fallback, max(1, by_size, min(cores, size // (1 << 18))))
-
-
-def _reads_cached_data(df: DataFrame) -> bool:
-    plan = df._jdf.queryExecution().withCachedData().toString()
-    return "InMemoryRelation" in plan
-
-
-def ordered_scan(df: DataFrame, order: list[str], aggs: dict[str, Agg],
-                 by: list[str] | tuple = (), partitions: int | None = None) -> DataFrame:
+    def value(self) -> Column:
+        """What is aggregated; boxed where a NULL value must differ from no row."""
+        if self.op == "count":
+            return F.lit(1).cast("bigint")
+        col = F.col(self.column)
+        if self.op == "sum":
+            return F.coalesce(col, F.lit(0))
+        if self.op == "last_valid":
+            return F.when(col.isNotNull(), F.struct(col.alias("v")))
+        return F.struct(col.alias("v")) if self.op in ("first", "last") else col
+
+    def total(self, order: list[str]) -> Column:
+        """The aggregate of a whole bucket."""
+        if self.op in ("first", "last", "last_valid"):
+            placed = F.when(self.value().isNotNull(), F.struct(*order, self.value().alias("_boxed")))
+            return (F.min(placed) if self.op == "first" else F.max(placed))["_boxed"]
+        return {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum}[self.op](self.value())
+
+    def running(self, value: Column, window) -> Column:
+        """The aggregate of values or totals over a window."""
+        if self.op == "first":
+            return F.first(value, ignorenulls=True).over(window)
+        if self.op in ("last", "last_valid"):
+            return F.last(value, ignorenulls=True).over(window)
+        return {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum}[self.op](value).over(window)
+
+    def combined(self, earlier: list[Column], own: Column) -> Column:
+        """The aggregate over earlier buckets and this one."""
+        parts = [*earlier, own]
+        if self.op in ("max", "min"):
+            return (F.greatest if self.op == "max" else F.least)(*parts)
+        if self.op in ("sum", "count"):
+            zero = [F.coalesce(p, F.lit(0)) for p in parts]
+            return sum(zero[1:], zero[0])
+        return F.coalesce(*(parts if self.op == "first" else reversed(parts)))["v"]
+
+
+def _inherited(rows: DataFrame, keys: list[str], cuts: list[str], order: list[str],
+               aggs: dict[str, Agg], within: list[str], prefix: str) -> DataFrame:
+    """Per key and bucket (``cuts``): its row count and what earlier buckets leave it."""
+    totals = rows.groupBy(*keys, *within, *cuts).agg(
+        F.count(F.lit(1)).alias(f"{prefix}rows"), *[a.total(order).alias(f"_t_{n}") for n, a in aggs.items()])
+    earlier = Window.partitionBy(*keys, *within).orderBy(*cuts).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*[F.col(c).alias(f"{prefix}{c}") for c in [*keys, *within, *cuts]], f"{prefix}rows",
+                         *[a.running(F.col(f"_t_{n}"), earlier).alias(f"{prefix}{n}") for n, a in aggs.items()])
+
+
+def _joined(rows: DataFrame, other: DataFrame, columns: list[str], prefix: str, how: str) -> DataFrame:
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
+    return rows.join(other, same, how).drop(*[f"{prefix}{c}" for c in columns])
+
+
+def ordered_scan(df: DataFrame, order: list[str], aggs: dict[str, Agg], by: list[str] | tuple = (),
+                 width: int = WIDTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add running aggregates over ``order`` (per ``by`` key, or globally).
 
-    Returns the input columns plus one column per entry of ``aggs``. Rows
-    equal in ``by`` and ``order`` are taken in an arbitrary but fixed order.
+    The first and last order columns are whole numbers. Returns the input
+    columns plus one column per entry of ``aggs``. Rows equal in ``by`` and
+    ``order`` are taken in an arbitrary order.
     """
-    spark = df.sparkSession
-    ensure_shipped(spark)
-    scratch_root(spark)
     keys, order = list(by), list(order)
-    n = partitions or scan_partitions(df)
-    schema = df.schema
+    rows = df.withColumn("_bucket", window_start(F.col(order[0]), width))
+    coarse = _inherited(rows, keys, ["_bucket"], order, aggs, [], "_a_")
+    placed = _joined(rows, coarse, [*keys, "_bucket"], "_a_", "inner")
+
+    crowded = F.col("_a_rows") > bucket_rows
+    *exact, last = [F.col(c).cast("bigint") for c in order]
+    finer = [*exact, last.bitwiseAND(F.lit(-BLOCK).cast("bigint"))] if exact else [last]
+    cuts = [f"_cut{i}" for i in range(len(finer))]
+    placed = placed.withColumns({c: F.when(crowded, value) for c, value in zip(cuts, finer)})
+    fine = _inherited(placed.where(crowded), keys, cuts, order, aggs, ["_bucket"], "_b_")
+    placed = _joined(placed, fine, [*keys, "_bucket", *cuts], "_b_", "left")
+
+    inside = Window.partitionBy(*keys, "_bucket", *cuts).orderBy(*order)
+    results = []
     for name, agg in aggs.items():
-        if agg.op not in OPS:
-            raise ValueError(f"unknown scan operator {agg.op!r} for {name}")
-    sources = sorted({a.column for a in aggs.values() if a.column is not None})
-    out_types = {name: _result_type(a.op, schema[a.column].dataType if a.column else None)
-                 for name, a in aggs.items()}
-
-    if _reads_cached_data(df):
-        # Cached input can keep Spark from sharing the range exchange between
-        # the two passes, and separately sampled range bounds would not line
-        # up; a reliable checkpoint gives both passes one fixed input.
-        df = df.checkpoint(eager=True)
-    ranged = (df.withColumn(TIE, F.monotonically_increasing_id())
-              .repartitionByRange(n, *keys, *order, TIE)
-              .sortWithinPartitions(*keys, *order, TIE)
-              .withColumn(PART, F.spark_partition_id()))
-
-    # Pass 1: one summary row per non-empty partition.
-    seg_fields = [T.StructField(f"_s_{name}", out_types[name]) for name in aggs]
-    summary_schema = T.StructType(
-        [T.StructField(PART, T.IntegerType())]
-        + [T.StructField(f"_f_{k}", schema[k].dataType) for k in keys]
-        + [T.StructField(f"_l_{k}", schema[k].dataType) for k in keys]
-        + seg_fields)
-    agg_items = list(aggs.items())
-
-    def summarise(batches):
-        part = None
-        first_key = None
-        last_key = None
-        state: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if part is None:
-                part = int(pdf[PART].iloc[0])
-                first_key = tuple(pdf[k].iloc[0] for k in keys)
-            change = _key_changes(pdf, keys)
-            head_key = tuple(pdf[k].iloc[0] for k in keys)
-            continues = last_key is not None and all(
-                _equal(a, b) for a, b in zip(last_key, head_key))
-            change_eff = change.copy()
-            seg = np.cumsum(change_eff) - 1
-            starts = np.flatnonzero(change_eff)
-            for name, agg in agg_items:
-                col = pdf[agg.column] if agg.column else pd.Series(np.zeros(len(pdf)), index=pdf.index)
-                run = _segment_scan(col, agg.op, seg, starts, state.get(name), continues)
-                state[name] = run.iloc[-1]
-            last_key = tuple(pdf[k].iloc[-1] for k in keys)
-        if part is None:
-            return
-        row = {PART: [part]}
-        for k, v in zip(keys, first_key):
-            row[f"_f_{k}"] = [v]
-        for k, v in zip(keys, last_key):
-            row[f"_l_{k}"] = [v]
-        for name, _ in agg_items:
-            row[f"_s_{name}"] = [state.get(name)]
-        out = pd.DataFrame(row)
-        for field in summary_schema.fields:
-            out[field.name] = _to_spark_ready(out[field.name], field.dataType)
-        yield out
-
-    # The summary reads every column of the exchange, so the optimizer keeps
-    # both passes on one identical range exchange and Spark reuses it: one
-    # shuffle, and both passes see the same partition boundaries.
-    summary = ranged.mapInPandas(summarise, summary_schema)
-
-    # Chain the summaries: what each partition inherits for its first key.
-    chain = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if keys:
-        chain = Window.partitionBy(*[f"_l_{k}" for k in keys]).orderBy(PART).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-    combine = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum,
-               "first": lambda c: F.first(c, ignorenulls=False),
-               "last": lambda c: F.last(c, ignorenulls=False),
-               "last_valid": lambda c: F.last(c, ignorenulls=True)}
-    cum = summary.select(
-        PART, *[f"_f_{k}" for k in keys], *[f"_l_{k}" for k in keys],
-        *[combine[a.op](F.col(f"_s_{name}")).over(chain).alias(f"_c_{name}")
-          for name, a in agg_items])
-    everything = Window.orderBy(PART)
-    prev_part = F.lag(PART).over(everything)
-    same_key = F.lit(True)
-    for k in keys:
-        same_key = same_key & F.lag(f"_l_{k}").over(everything).eqNullSafe(F.col(f"_f_{k}"))
-    carry = cum.select(
-        PART,
-        (prev_part.isNotNull() & same_key).alias(HAS_CARRY),
-        *[F.lag(f"_c_{name}").over(everything).cast(out_types[name]).alias(f"_k_{name}")
-          for name, _ in agg_items])
-
-    # Pass 2: scan every partition, seeded with its carry.
-    base_cols = [c for c in df.columns]
-    out_schema = T.StructType(
-        [schema[c] for c in base_cols]
-        + [T.StructField(name, out_types[name]) for name in aggs])
-
-    def scan(batches):
-        state = None
-        state_key = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if state is None:
-                state_key = tuple(pdf[k].iloc[0] for k in keys)
-                has = bool(pdf[HAS_CARRY].iloc[0]) if not pd.isna(pdf[HAS_CARRY].iloc[0]) else False
-                state = {name: (pdf[f"_k_{name}"].iloc[0] if has else None) for name in aggs}
-                if not has:
-                    state_key = None
-            change = _key_changes(pdf, keys)
-            head_key = tuple(pdf[k].iloc[0] for k in keys)
-            continues = state_key is not None and all(
-                _equal(a, b) for a, b in zip(state_key, head_key))
-            seg = np.cumsum(change) - 1
-            starts = np.flatnonzero(change)
-            out = pdf[base_cols].copy()
-            new_state = {}
-            for name, agg in agg_items:
-                col = pdf[agg.column] if agg.column else pd.Series(np.zeros(len(pdf)), index=pdf.index)
-                carry_value = state.get(name) if continues else None
-                run = _segment_scan(col, agg.op, seg, starts, carry_value, continues)
-                result = run if agg.inclusive else _exclusive(run, agg.op, change, carry_value, continues)
-                out[name] = _to_spark_ready(result, out_types[name])
-                new_state[name] = run.iloc[-1]
-            state = new_state
-            state_key = tuple(pdf[k].iloc[-1] for k in keys)
-            yield out
-
-    seeded = ranged.join(F.broadcast(carry), on=PART, how="left")
-    return seeded.mapInPandas(scan, out_schema)
+        frame = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow if agg.inclusive else -1)
+        own = agg.running(agg.value(), frame)
+        results.append(agg.combined([F.col(f"_a_{name}"), F.col(f"_b_{name}")], own).alias(name))
+    return placed.select(*df.columns, *results)

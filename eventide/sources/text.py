@@ -12,7 +12,7 @@ LINE = T.StructType([T.StructField("value", T.StringType())])
 def _strip_cr(df: DataFrame) -> DataFrame:
     # Lines are split at "\n" only, so a lone "\r" inside a line stays; a
     # "\r" right before the newline (a CRLF file) is dropped.
-    return df.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    return df.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,65 +1,60 @@
 """Replay a stored table as a stream that follows arrival order and ends.
 
-The table is range-partitioned on its arrival order into ``batches``
-contiguous slices (one job, written once). The slices are then appended to a
-feed folder oldest first, one file each, so the file source's order by
-modification time is the arrival order. A ``readStream`` over the feed with
-``maxFilesPerTrigger=1`` delivers one slice per micro-batch, and
-``availableNow`` stops by itself once the feed is exhausted; the query's
-checkpoint records the files already read, so a restart neither loses nor
-repeats rows.
+The table is written once, in parallel, range-partitioned on its arrival order.
+The files then get modification times in that order, a second apart, because
+the file source reads files by modification time. A ``readStream`` over the
+folder takes as many files per micro-batch as fit ``BATCH_BYTES`` (one at
+least), and ``availableNow`` stops by itself once the feed is exhausted; the
+query's checkpoint records the files already read, so a restart neither loses
+nor repeats rows.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventide.sources.tables import READINGS
+BATCH_BYTES = 64 << 30
 
 
 def hadoop_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def stage_feed(df: DataFrame, folder: str, order: tuple | list = ("arrival_ms", "seq"),
-               batches: int = 8) -> str:
-    """Write ``df`` under ``folder`` as an arrival-ordered feed of at most
-    ``batches`` files and return the feed path.
+               files: int | None = None) -> str:
+    """Write ``df`` under ``folder`` as an arrival-ordered feed and return its path.
 
     Cuts fall between distinct values of ``order``, so rows equal in it
-    share one batch (cut on ``arrival_ms`` alone to keep equal arrival times
-    together).
+    share one file (cut on ``arrival_ms`` alone to keep equal arrival times
+    together). Without ``files``, Spark sizes the files by their bytes.
     """
     spark = df.sparkSession
-    staged = f"{folder}/slices"
     feed = f"{folder}/feed"
-    (df.repartitionByRange(batches, *order)
-     .withColumn("_slice", F.spark_partition_id())
-     .write.mode("errorifexists").partitionBy("_slice").parquet(staged))
-    for i in range(batches):
-        part = f"{staged}/_slice={i}"
-        if hadoop_exists(spark, part):
-            spark.read.schema(df.schema).parquet(part).coalesce(1).write.mode("append").parquet(feed)
+    ordered = df.repartitionByRange(files, *order) if files else df.repartitionByRange(*order)
+    ordered.write.mode("errorifexists").parquet(feed)
+    set_times_in_order(spark, feed)
     return feed
 
 
-def read_feed(spark: SparkSession, feed: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame over a feed folder, a few files per micro-batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(feed))
-
+def set_times_in_order(spark: SparkSession, feed: str) -> None:
+    """Give the part files modification times a second apart, in the order of their names."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(feed)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted((s.getPath() for s in store.listStatus(root) if s.getPath().getName().startswith("part-")),
+                   key=lambda path: path.getName())
+    last = int(time.time()) * 1000
+    for k, path in enumerate(parts):
+        store.setTimes(path, last - 1000 * (len(parts) - k), -1)
+    times = [store.getFileStatus(path).getModificationTime() for path in parts]
+    if any(b <= a for a, b in zip(times, times[1:])):
+        raise RuntimeError(f"the store of {feed} does not keep modification times, so files have no order")
 
-def replay_table(df: DataFrame, folder: str, order: tuple | list = ("arrival_ms", "seq"),
-                 batches: int = 8) -> DataFrame:
-    """Stage ``df`` as a feed and return it as a stream (see ``stage_feed``)."""
-    feed = stage_feed(df, folder, order, batches)
-    return read_feed(df.sparkSession, feed, df.schema)
 
-
-def replay_readings(spark: SparkSession, table: DataFrame, folder: str, batches: int = 8) -> DataFrame:
-    return replay_table(table.select(*[f.name for f in READINGS.fields]), folder, batches=batches)
+def read_feed(spark: SparkSession, feed: str, schema) -> DataFrame:
+    """A streaming DataFrame over a feed folder, about ``BATCH_BYTES`` per micro-batch."""
+    return (spark.readStream.schema(schema)
+            .option("maxBytesPerTrigger", BATCH_BYTES).option("maxFileAge", "36500d")
+            .parquet(feed))

@@ -17,6 +17,7 @@ timers still pending) as the last batch.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +29,26 @@ Step = Callable[[DataFrame, DataFrame | None, int], tuple[dict[str, DataFrame],
 FINAL_BATCH = 2 ** 40
 
 
-_HELD: list[DataFrame] = []
+# Frames persisted by the batch that runs on this thread; other streams have threads of their own.
+_batch = threading.local()
 
 
 def held(df: DataFrame) -> DataFrame:
     """Persist a frame a step reads several times; the runner releases it
     once the batch's outputs and state are written."""
-    _HELD.append(df.persist())
+    _batch.held = [*getattr(_batch, "held", []), df.persist()]
     return df
 
 
 def _release() -> None:
-    while _HELD:
-        _HELD.pop().unpersist()
+    for df in getattr(_batch, "held", []):
+        df.unpersist()
+    _batch.held = []
+
+
+def _drop(spark: SparkSession, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def _state_path(folder: str, batch_id: int) -> str:
@@ -79,8 +87,12 @@ def run_carried(stream: DataFrame, step: Step, folder: str, outputs: dict[str, T
     running again with the same folder resumes from the checkpoint.
     """
     spark = stream.sparkSession
+    written: dict[int, str] = {}  # states that this run wrote
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch before this one has committed, so only its own state is still needed.
+        for old in [b for b in written if b < batch_id - 1]:
+            _drop(spark, written.pop(old))
         state = _latest_state(spark, folder, state_schema, batch_id)
         try:
             outs, new_state = step(batch, state, batch_id)
@@ -88,6 +100,7 @@ def run_carried(stream: DataFrame, step: Step, folder: str, outputs: dict[str, T
                 out.write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={batch_id}")
             if new_state is not None:
                 new_state.write.mode("overwrite").parquet(_state_path(folder, batch_id))
+                written[batch_id] = _state_path(folder, batch_id)
         finally:
             _release()
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.time import window_start
-from eventide.operators import alerts, joins, lateness, watermarks
+from eventide.operators import alerts, joins, lateness, timers, watermarks
+from eventide.plans.scan import Agg, ordered_scan
 from eventide.streaming.runner import held
 from eventide.operators.ingest import (
     event_line_rejects,
@@ -98,7 +99,7 @@ def window_count_step(size: int, lag: int):
         seed = _clock(state)
         now = _max_or(events, "ts_ms", seed)
         marked = watermarks.with_watermark(events, lag, seed_max=seed)
-        kept, _ = lateness.split_window_late(marked, size)
+        kept, late = lateness.split_window_late(marked, size)
         fresh = kept.groupBy("key", "window_start_ms").agg(F.count(F.lit(1)).alias("n"))
         carried = _windows(state, spark).select("key", "window_start_ms", "n")
         merged = fresh.unionByName(carried).groupBy("key", "window_start_ms").agg(
@@ -109,7 +110,8 @@ def window_count_step(size: int, lag: int):
             if wm_now is not None else F.lit(False)
         closed = merged.where(closed_cond)
         still = merged.where(~closed_cond)
-        outs = {"windows": _window_rows(closed, size), "quarantine": event_line_rejects(batch)}
+        outs = {"windows": _window_rows(closed, size), "late": late.select(*EVENT_COLS),
+                "quarantine": event_line_rejects(batch)}
         new_state = _clock_row(spark, now).unionByName(still.select(
             F.lit("window").alias("kind"), "key", "window_start_ms", "n",
             F.lit(None).cast("bigint").alias("n_late"), F.lit(None).cast("boolean").alias("emitted"),
@@ -396,7 +398,7 @@ def early_fire_step(size: int = 10000, step_ms: int = 1000, lag: int = 1):
         wm = F.col("watermark_ms")
         start = window_start(F.col("ts_ms"), size)
         marked = marked.withColumns({
-            "tick": F.when(wm.isNull(), F.lit(-1).cast("bigint")).otherwise(next_boundary(wm, step_ms)),
+            "tick": F.when(wm.isNull(), F.lit(timers.NO_WATERMARK)).otherwise(next_boundary(wm, step_ms)),
             "window_start_ms": start})
         kept = wm.isNull() | (F.col("window_start_ms") + F.lit(size - 1) > wm)
         per_tick = held(marked.groupBy("key", "window_start_ms", "tick").agg(
@@ -440,7 +442,8 @@ def early_fire_step(size: int = 10000, step_ms: int = 1000, lag: int = 1):
         new_state = _early_clock(spark, now).unionByName(windows.where(~closed).select(
             F.lit("window").alias("kind"), "key", "window_start_ms", "first_tick",
             F.col("n_after").alias("n"), F.lit(None).cast("bigint").alias("max_ts")))
-        return {"firings": early.unionByName(finals), "quarantine": event_line_rejects(batch)}, new_state
+        return {"firings": timers.label_first_tick(early).unionByName(finals),
+                "quarantine": event_line_rejects(batch)}, new_state
 
     return step
 
@@ -488,10 +491,10 @@ def arrival_timer_step(delay: int = 10000):
         now = _max_or(events, "arrival_ms", None)
         fresh = events.select("key", (F.col("arrival_ms") + F.lit(delay)).alias("fire_ms"))
         carried = state if state is not None else spark.createDataFrame([], ARRIVAL_TIMERS)
-        timers = held(fresh.unionByName(carried).distinct())
+        pending = held(fresh.unionByName(carried).distinct())
         due = (F.col("fire_ms") <= F.lit(now)) if now is not None else F.lit(False)
-        return ({"fired": timers.where(due), "quarantine": event_line_rejects(batch)},
-                timers.where(~due))
+        return ({"fired": pending.where(due), "quarantine": event_line_rejects(batch)},
+                pending.where(~due))
 
     return step
 
@@ -606,13 +609,13 @@ def event_timer_step(delay: int = 10000, lag: int = 1):
         seed = None if clock is None else clock[0]
         now = _max_or(events, "ts_ms", seed)
         fresh = events.select("key", (F.col("ts_ms") + F.lit(delay)).alias("fire_ms"))
-        timers = held(fresh.unionByName(carried.where(F.col("kind") == "timer").select(
+        pending = held(fresh.unionByName(carried.where(F.col("kind") == "timer").select(
             "key", "fire_ms")).distinct())
         due = (F.col("fire_ms") <= F.lit(now - lag)) if now is not None else F.lit(False)
         new_state = spark.createDataFrame([("clock", None, None, now)], EVENT_TIMER_STATE).unionByName(
-            timers.where(~due).select(F.lit("timer").alias("kind"), "key", "fire_ms",
+            pending.where(~due).select(F.lit("timer").alias("kind"), "key", "fire_ms",
                                       F.lit(None).cast("bigint").alias("max_ts")))
-        return {"fired": timers.where(due), "quarantine": event_line_rejects(batch)}, new_state
+        return {"fired": pending.where(due), "quarantine": event_line_rejects(batch)}, new_state
 
     return step
 
@@ -624,3 +627,117 @@ def event_timer_finish():
         return {"fired": state.where(F.col("kind") == "timer").select("key", "fire_ms")}
 
     return finish
+
+
+RUNNING_STATE = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("first_ts", T.LongType()),
+])
+
+
+def running_min_step():
+    """Each reading with its sensor's lowest temperature so far and the time
+    of the sensor's first reading. The state is one row per sensor."""
+
+    def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
+        valid = valid_readings(batch).select("sensor_id", "temperature", "ts_ms", "arrival_ms", "seq")
+        carried = state if state is not None else batch.sparkSession.createDataFrame([], RUNNING_STATE)
+        scanned = held(ordered_scan(valid, ["arrival_ms", "seq"], {
+            "run_low": Agg("min", "temperature"), "run_first": Agg("first", "ts_ms"), "nth": Agg("count"),
+        }, by=["sensor_id"]).join(carried, "sensor_id", "left"))
+        first = F.coalesce("first_ts", "run_first")
+        is_first = F.col("first_ts").isNull() & (F.col("nth") == 1)
+        rows = scanned.select("seq", "sensor_id", F.least("low", "run_low").alias("min_temp"), first.alias("first_ts_ms"),
+                              F.when(is_first, F.col("ts_ms")).otherwise(F.lit(0)).alias("fold_ts_ms"))
+        fresh = scanned.groupBy("sensor_id").agg(F.min(F.least("low", "run_low")).alias("low"),
+                                                 F.min(first).alias("first_ts"))
+        idle = carried.join(fresh, "sensor_id", "left_anti")
+        return {"rows": rows, "quarantine": reading_rejects(batch)}, fresh.unionByName(idle)
+
+    return step
+
+
+PERIOD_STATE = T.StructType([T.StructField("period", T.LongType()), T.StructField("max_ts", T.LongType())])
+
+
+def periodic_watermark_step(period: int = 60_000, lag: int = 10_000):
+    """Each event with the watermark published before its arrival period. The
+    state is the greatest time of the open period and of all periods before it."""
+
+    def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
+        events = parse_event_lines(batch).select(*EVENT_COLS).withColumn(
+            "period", window_start(F.col("arrival_ms"), period))
+        carried = state if state is not None else batch.sparkSession.createDataFrame([], PERIOD_STATE)
+        periods = held(events.groupBy("period").agg(F.max("ts_ms").alias("max_ts")).unionByName(carried)
+                       .groupBy("period").agg(F.max("max_ts").alias("max_ts")))
+        earlier = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+        published = periods.select("period", (F.max("max_ts").over(earlier) - F.lit(lag)).alias("watermark_ms"))
+        rows = events.join(published, "period").select("seq", "key", "arrival_ms", "ts_ms", "watermark_ms")
+        now = periods.agg(F.max("period")).first()[0]
+        place = F.when(F.col("period") == F.lit(now), F.col("period")).otherwise(F.lit(now) - F.lit(period))
+        new_state = periods.groupBy(place.cast("bigint").alias("period")).agg(F.max("max_ts").alias("max_ts"))
+        return {"rows": rows, "quarantine": event_line_rejects(batch)}, new_state
+
+    return step
+
+
+# Events that wait for the other input, and for each input how far it came
+# (``front``) and its greatest event time so far (``seen``).
+UNION_STATE = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("arrival_ms", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+UNION_COLS = ["channel", "key", "ts_ms", "arrival_ms", "seq"]
+
+
+def _union_rows(rows: DataFrame, seen: dict[str, int], sources: tuple) -> DataFrame:
+    marked = watermarks.with_union_watermark(rows, sources=sources, seeds=seen)
+    return marked.select("seq", "channel", "key", "ts_ms", "watermark_ms")
+
+
+def union_watermark_step(sources: tuple = ("left", "right")):
+    """The merged watermark over inputs that are delivered independently.
+
+    An event can be settled once every input has come as far as its arrival;
+    until then it waits in the state."""
+
+    def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
+        spark = batch.sparkSession
+        carried = state if state is not None else spark.createDataFrame([], UNION_STATE)
+        marks = {(r["kind"], r["channel"]): r for r in carried.where("kind <> 'waits'").collect()}  # two for each input
+        fronts = {s: (r["arrival_ms"], r["seq"]) for s in sources if (r := marks.get(("front", s)))}
+        for row in batch.groupBy("channel").agg(F.max(F.struct("arrival_ms", "seq")).alias("at")).collect():
+            fronts[row["channel"]] = max(fronts.get(row["channel"], tuple(row["at"])), tuple(row["at"]))
+        rows = held(parse_event_lines(batch).select(*UNION_COLS).unionByName(
+            carried.where("kind = 'waits'").select(*UNION_COLS)))
+        ready = F.lit(False)
+        if len(fronts) == len(sources):
+            arrival, seq = min(fronts.values())
+            ready = (F.col("arrival_ms") < arrival) | ((F.col("arrival_ms") == arrival) & (F.col("seq") <= seq))
+        seen = {s: r["ts_ms"] for s in sources if (r := marks.get(("seen", s)))}
+        settled = rows.where(ready)
+        out = _union_rows(settled, seen, sources)
+        for row in settled.groupBy("channel").agg(F.max("ts_ms").alias("ts_ms")).collect():
+            seen[row["channel"]] = max(seen.get(row["channel"], row["ts_ms"]), row["ts_ms"])
+        kept = [("front", s, None, None, *at) for s, at in fronts.items()]
+        kept += [("seen", s, None, ts, None, None) for s, ts in seen.items()]
+        new_state = rows.where(~ready).select(F.lit("waits").alias("kind"), *UNION_COLS).unionByName(
+            spark.createDataFrame(kept, UNION_STATE))
+        return {"rows": out, "quarantine": event_line_rejects(batch)}, new_state
+
+    return step
+
+
+def union_watermark_finish(sources: tuple = ("left", "right")):
+    def finish(state: DataFrame | None):
+        if state is None:
+            return {}
+        seen = {r["channel"]: r["ts_ms"] for r in state.where("kind = 'seen'").collect()}
+        return {"rows": _union_rows(state.where("kind = 'waits'").select(*UNION_COLS), seen, sources)}
+
+    return finish

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import tokens
 from eventide.operators import alerts, joins, lateness, timers, transforms, watermarks, windows
-from eventide.operators.ingest import parse_event_lines
+from eventide.operators.ingest import parse_event_lines, parse_reading_lines
 
 READING = "sensor_id string, ts_ms long, temperature double, arrival_ms long, seq long"
 LINES = "value string, arrival_ms long, channel string, seq long"
@@ -31,9 +31,9 @@ def events(spark, seconds, key="a", channel="left"):
 
 
 def test_word_count(spark):
-    lines = spark.createDataFrame([("hello world",)] * 3, "value string")
+    lines = spark.createDataFrame([("red kite",), ("kite over red kite",)], "value string")
     assert rows(windows.word_counts(transforms.tokenize(lines)), "word", "count") == [
-        ("hello", 3), ("world", 3)]
+        ("kite", 3), ("over", 1), ("red", 2)]
 
 
 def test_tokens_keep_leading_and_inner_empties(spark):
@@ -56,15 +56,15 @@ def test_freezing_boundary(spark):
 
 
 def test_co_map_and_co_flat_map(spark):
-    w = spark.createDataFrame([("zuo", 120), ("bao", 100)], "name string, amount int")
-    a = spark.createDataFrame([("zuo", 23), ("bai", 33)], "name string, amount int")
+    w = spark.createDataFrame([("Ilse", 171), ("Marek", 94)], "name string, amount int")
+    a = spark.createDataFrame([("Marek", 58), ("Oona", 7)], "name string, amount int")
     mapped = transforms.co_map({"w": (w, [F.lit("weight").alias("kind"), "name", "amount"]),
                                 "a": (a, [F.lit("age").alias("kind"), "name", "amount"])})
     assert mapped.count() == 4
     flat = transforms.co_flat_map({
         "w": (w, [F.lit("weight").alias("kind"), F.col("name"), F.col("amount")], F.lit(2)),
         "a": (a, [F.lit("age").alias("kind"), F.col("name"), F.col("amount")], F.lit(1))})
-    assert rows(flat.where(F.col("kind") == "weight"), "name") == [("bao",), ("bao",), ("zuo",), ("zuo",)]
+    assert rows(flat.where(F.col("kind") == "weight"), "name") == [("Ilse",), ("Ilse",), ("Marek",), ("Marek",)]
     assert flat.count() == 6
 
 
@@ -191,6 +191,38 @@ def test_early_fire_event_time(spark):
                    (10000, 9999, 4), (20000, 6000, 1), (20000, 10000, 1), (20000, 19999, 1)]
 
 
+def test_early_fire_below_zero(spark):
+    data = [(f"a {t}", i, "left", i) for i, t in enumerate([-5000, -3000, -1500, 2500])]
+    ev = parse_event_lines(spark.createDataFrame(data, LINES), unit=1)
+    got = rows(timers.early_fire_event_time(ev, "key"), "window_end_ms", "tick_ms", "count")
+    assert got == [(0, -5000, 2), (0, -3000, 3), (0, -1000, 3), (0, -1, 1), (0, -1, 3),
+                   (10000, -1000, 1), (10000, 3000, 1), (10000, 9999, 1)]
+
+
+def test_line_ends_and_other_separators(spark):
+    lines = spark.createDataFrame([("a 12\r", 0, "left", 0), ("a 12", 0, "left", 1)], LINES)
+    assert rows(parse_event_lines(lines), "seq") == [(1,)]
+    numbers = spark.createDataFrame([("s,12\r,3.5", 0, 0), ("s,12,3.5\r", 0, 1)], "value string, arrival_ms long, seq long")
+    assert rows(parse_reading_lines(numbers), "seq", "temperature") == [(1, 3.5)]
+    words = spark.createDataFrame([("abc \u0085",)], "value string")
+    assert words.select(tokens(F.col("value"))).first()[0] == ["abc", "\u0085"]
+
+
+def test_watermarks_are_exact_for_great_times(spark):
+    great = 2 ** 53 + 1
+    data = [(f"a {t}", i, "left", i) for i, t in enumerate([great, 5, great + 2, 6])]
+    ev = watermarks.with_ascending_watermark(parse_event_lines(spark.createDataFrame(data, LINES), unit=1))
+    assert [r.watermark_ms for r in ev.orderBy("seq").collect()] == [None, great - 1, great - 1, great + 1]
+
+
+def test_interval_counts(spark):
+    clicks = spark.createDataFrame([("u", 100, 1), ("u", 100, 1), ("u", 40, 2), ("v", 100, 3), (None, 100, 4)],
+                                   "user string, t long, id long")
+    browses = spark.createDataFrame([("u", 100), ("u", 90), ("u", 90), ("u", 89), ("v", 101)], "user string, b long")
+    got = joins.interval_counts(clicks, browses, "user", "t", "b", -10, 0, ["id"])
+    assert rows(got, "id", "n") == [(1, 3), (1, 3), (2, 0), (3, 0), (4, 0)]
+
+
 def test_early_fire_processing_time(spark):
     df = readings(spark, [(6500, 1.0), (6800, 1.0), (8200, 1.0)])
     got = rows(timers.early_fire_processing_time(df, "sensor_id"), "window_end_ms", "tick_ms", "count")

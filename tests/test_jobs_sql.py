@@ -52,6 +52,9 @@ CASES = [
     (alerts.change_alert, alerts.LINE_CHANGES_SQL),
     (alerts.rising_alert, alerts.RISING_ALERTS_SQL),
     (alerts.alert_feed, alerts.ALERT_FEED_SQL),
+    (alerts.freezing_spells, alerts.FREEZING_SPELLS_SQL),
+    (lateness.repair_window_counts, lateness.REPAIRED_WINDOWS_SQL),
+    (lateness.choose_disorder_bound, lateness.DISORDER_BOUNDS_SQL),
     (alerts.running_min, alerts.RUNNING_MINIMA_SQL),
     (alerts.running_reduce, alerts.RUNNING_FOLD_SQL),
     (joins.gate_by_control, joins.GATED_READINGS_SQL),
@@ -60,7 +63,7 @@ CASES = [
     (joins.click_browse_counts, joins.CLICK_BROWSE_COUNTS_SQL),
     (custom.custom_window_aggregate, custom.WINDOW_SPREADS_SQL),
     (custom.custom_window_process, custom.MEDIAN_OUTLIERS_SQL),
-    (custom.custom_keyed_process, alerts.RISING_ALERTS_SQL),
+    (custom.custom_keyed_process, custom.SILENT_SENSORS_SQL),
     (streams.parse_event_lines_job, "WITH" + EVENTS_CTE + "\nSELECT * FROM events"),
     (streams.lines_to_window_avg, windows.LINE_WINDOW_MEANS_SQL),
 ]

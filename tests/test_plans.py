@@ -4,7 +4,9 @@ the Parquet scan, and no window funnels a whole table into one task."""
 import os
 import re
 
-from eventide.jobs import joins, lateness, windows
+import pytest
+
+from eventide.jobs import alerts, joins, lateness, windows
 from tests.conftest import data_root
 
 
@@ -23,20 +25,24 @@ def test_window_means_stay_in_jvm_and_prune_columns(spark):
     assert plan.count("HashAggregate") >= 2
 
 
-def test_watermark_has_no_single_partition_window_over_rows(spark):
-    from eventide.jobs.common import events
-    from eventide.operators.watermarks import with_bounded_watermark
-
-    ev = events(spark, os.path.join(data_root(), "sf0.01")).select("key", "ts_ms", "arrival_ms", "seq")
-    df = with_bounded_watermark(ev, 5000, partitions=4)
-    df.collect()
-    plan = plan_of(df).split("== Initial Plan ==")[0]
-    assert "rangepartitioning" in plan
-    # The only single-partition exchange carries one summary row per partition;
-    # no window runs over the rows themselves.
-    windows_over_rows = [line for line in plan.splitlines()
-                         if line.strip().startswith("Window") and "_scan_part" not in line]
-    assert windows_over_rows == []
+@pytest.mark.parametrize("job", [
+    lateness.watermark_bounded, lateness.watermark_union, lateness.event_time_window_count,
+    lateness.allowed_lateness_updates, alerts.jump_alert, alerts.running_min, joins.gate_by_control,
+])
+def test_running_values_stay_in_jvm(spark, job):
+    plan = plan_of(job(spark, os.path.join(data_root(), "sf0.001")))
+    assert "Python" not in plan and "Pandas" not in plan
+    # A window without a partition key runs over one row for each bucket, never over the rows.
+    for line in plan.splitlines():
+        if "Window [" in line:
+            first = line.split("windowspecdefinition(", 1)[1].split(",")[0]
+            assert " ASC" not in first or "_bucket" in first, line
+
+
+def test_interval_counts_make_no_pairs(spark):
+    plan = plan_of(joins.click_browse_counts(spark, os.path.join(data_root(), "sf0.001")))
+    assert not re.search(r"Join \[user_id#\d+, _bucket#\d+L?\], \[user_id#\d+, _bucket#\d+L?\], Inner, \(", plan)
+    assert "Generate explode(sequence" not in plan
 
 
 def test_interval_join_is_an_equi_join_on_key_and_bucket(spark):

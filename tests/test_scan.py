@@ -1,5 +1,5 @@
-"""The ordered prefix scan equals Spark's window functions on random input,
-whatever the number of partitions, and keeps one exchange for both passes."""
+"""The ordered scan equals Spark's window functions on random input, whatever
+its cuts, and its results do not hang on optimizer choices."""
 
 import random
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from eventide.plans.scan import Agg, ordered_scan
 
+COLUMNS = "k string, t long, s long, v double, x long"
+
 
 def _random_rows(seed: int, n: int):
     rnd = random.Random(seed)
@@ -17,22 +19,24 @@ def _random_rows(seed: int, n: int):
     for i in range(n):
         key = rnd.choice(keys)
         value = None if rnd.random() < 0.1 else float(rnd.randint(-5, 5))
-        row = (key, rnd.randint(0, 50), i, value, rnd.randint(0, 100))
+        # A third of the rows arrive at one time.
+        row = (key, 7 if rnd.random() < 0.3 else rnd.randint(-50, 50), i * 999, value, rnd.randint(0, 100) + 2 ** 60)
         out.append(row)
         if rnd.random() < 0.05:
             out.append(row)  # an exact repeat, as feeds deliver twice
     return out
 
 
-@pytest.mark.parametrize("seed,partitions", [(1, 1), (2, 3), (3, 7), (4, 16)])
-def test_keyed_scan_matches_window_functions(spark, seed, partitions):
-    df = spark.createDataFrame(_random_rows(seed, 800), "k string, t long, s long, v double, x long")
+@pytest.mark.parametrize("width,bucket_rows", [(1000, 10_000), (10, 10_000), (10, 5), (1000, 0)])
+def test_keyed_scan_matches_window_functions(spark, width, bucket_rows):
+    df = spark.createDataFrame(_random_rows(width, 800), COLUMNS)
     aggs = {
         "mx": Agg("max", "x", inclusive=False), "mn": Agg("min", "v"), "n": Agg("count"),
         "n_before": Agg("count", inclusive=False), "first_x": Agg("first", "x"),
-        "lv": Agg("last_valid", "v"), "sx": Agg("sum", "x", inclusive=False),
+        "lv": Agg("last_valid", "v"), "sv": Agg("sum", "v", inclusive=False),
+        "prev": Agg("last", "v", inclusive=False),
     }
-    got = ordered_scan(df, ["t", "s"], aggs, by=["k"], partitions=partitions)
+    got = ordered_scan(df, ["t", "s"], aggs, by=["k"], width=width, bucket_rows=bucket_rows)
     w = Window.partitionBy("k").orderBy("t", "s")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -41,34 +45,29 @@ def test_keyed_scan_matches_window_functions(spark, seed, partitions):
         F.count(F.lit(1)).over(upto).alias("n"),
         F.coalesce(F.count(F.lit(1)).over(before), F.lit(0)).alias("n_before"),
         F.first("x").over(upto).alias("first_x"), F.last("v", True).over(upto).alias("lv"),
-        F.coalesce(F.sum("x").over(before), F.lit(0)).alias("sx"))
+        F.coalesce(F.sum("v").over(before), F.lit(0.0)).alias("sv"), F.lag("v").over(w).alias("prev"))
     cols = want.columns
     assert got.select(cols).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(cols)).count() == 0
 
 
-def test_global_previous_value(spark):
-    df = spark.createDataFrame(_random_rows(9, 500), "k string, t long, s long, v double, x long")
-    got = ordered_scan(df, ["t", "s"], {"p": Agg("max", "x", inclusive=False)}, partitions=6)
-    want = df.select("*", F.max("x").over(
-        Window.orderBy("t", "s").rowsBetween(Window.unboundedPreceding, -1)).alias("p"))
-    assert got.select(want.columns).exceptAll(want).count() == 0
-
-
-def test_both_passes_share_one_exchange(spark):
-    df = spark.range(0, 20000).selectExpr("cast(id % 5 as string) k", "id % 977 t", "id s", "id % 7 x")
-    out = ordered_scan(df, ["t", "s"], {"p": Agg("last", "x", inclusive=False)}, by=["k"], partitions=4)
-    out.collect()
-    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert "ReusedExchange" in final
-    shuffles = [line for line in final.splitlines()
-                if "Exchange rangepartitioning" in line and "ReusedExchange" not in line]
-    assert len(shuffles) == 1
+@pytest.mark.parametrize("setting", ["spark.sql.exchange.reuse", "spark.sql.adaptive.enabled"])
+def test_global_scan_without_optimizer_help(spark, setting):
+    df = spark.createDataFrame(_random_rows(9, 3000), COLUMNS).repartition(8)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = ordered_scan(df, ["t", "s"], {"p": Agg("max", "x", inclusive=False)}, width=10, bucket_rows=500)
+        want = df.select("*", F.max("x").over(
+            Window.orderBy("t", "s").rowsBetween(Window.unboundedPreceding, -1)).alias("p"))
+        assert got.select(want.columns).exceptAll(want).count() == 0
+    finally:
+        spark.conf.set(setting, before)
 
 
-def test_cached_input_still_correct(spark):
-    df = spark.createDataFrame(_random_rows(5, 3000), "k string, t long, s long, v double, x long").persist()
-    got = ordered_scan(df, ["t", "s"], {"p": Agg("max", "x", inclusive=False)}, by=["k"], partitions=8)
+def test_cached_input(spark):
+    df = spark.createDataFrame(_random_rows(5, 3000), COLUMNS).persist()
+    got = ordered_scan(df, ["t", "s"], {"p": Agg("max", "x", inclusive=False)}, by=["k"], width=5)
     want = df.select("*", F.max("x").over(
         Window.partitionBy("k").orderBy("t", "s").rowsBetween(Window.unboundedPreceding, -1)).alias("p"))
     assert got.select(want.columns).exceptAll(want).count() == 0

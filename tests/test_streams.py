@@ -5,20 +5,40 @@ import os
 
 import pytest
 
-from eventide.jobs import alerts, joins, lateness, timers, windows
+from eventide.jobs import alerts, custom, joins, lateness, timers, windows
 from eventide.jobs import streams
 from eventide.session import scratch_dir
 from eventide.sources.tables import read_table
-from eventide.streaming.replay import stage_feed
+from eventide.streaming import replay, stateful
+from eventide.streaming.replay import read_feed, stage_feed
+from eventide.streaming.runner import run_carried
 from tests.conftest import data_root
 from tests.helpers import assert_matches_sql, assert_same_rows, spark_rows
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(replay, "BATCH_BYTES", 1)
+
+
 def small() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+BOTH_WINDOW_OUTPUTS_SQL = (
+    "SELECT 'count' AS output, key, window_start_ms, window_end_ms, count, NULL AS seq, NULL AS ts_ms,"
+    " NULL AS arrival_ms FROM (" + lateness.ASCENDING_WINDOW_COUNTS_SQL + ") UNION ALL "
+    "SELECT 'late', key, NULL, NULL, NULL, seq, ts_ms, arrival_ms FROM (" + lateness.WINDOW_LATE_EVENTS_SQL + ")")
+
+RUNNING_ROWS_SQL = ("SELECT m.seq, m.sensor_id, m.min_temp, m.ts_ms AS first_ts_ms, f.ts_ms AS fold_ts_ms FROM ("
+                    + alerts.RUNNING_MINIMA_SQL.replace("SELECT seq", "SELECT row_number() OVER w AS nth, seq") + ") m JOIN ("
+                    + alerts.RUNNING_FOLD_SQL.replace("SELECT seq", "SELECT row_number() OVER w AS nth, seq")
+                    + ") f USING (sensor_id, nth)")
+
 CARRIED = [
+    ("readings", streams.stream_running_min_into, "rows", RUNNING_ROWS_SQL),
+    ("event_lines", streams.stream_watermark_periodic_into, "rows", lateness.PERIODIC_WATERMARKS_SQL),
+    ("event_lines", streams.stream_late_window_split_into, "both", BOTH_WINDOW_OUTPUTS_SQL),
     ("event_lines", streams.stream_late_split_into, "late", lateness.ROW_LATE_EVENTS_SQL),
     ("event_lines", streams.stream_event_time_window_count_into, "windows",
      lateness.BOUNDED_WINDOW_COUNTS_SQL),
@@ -34,17 +54,17 @@ CARRIED = [
 ]
 
 
-@pytest.mark.parametrize("batches", [1, 5])
+@pytest.mark.parametrize("files", [1, 5])
 @pytest.mark.parametrize("table,job,output,sql", CARRIED, ids=[c[1].__name__ for c in CARRIED])
-def test_stream_equals_table(spark, table, job, output, sql, batches):
+def test_stream_equals_table(spark, table, job, output, sql, files):
     folder = scratch_dir(spark, "test-stream")
-    feed = stage_feed(read_table(spark, small(), table), f"{folder}/source", batches=batches)
+    feed = stage_feed(read_table(spark, small(), table), f"{folder}/source", files=files)
     assert_matches_sql(job(spark, feed, folder)[output], small(), sql)
 
 
 def test_gate_stream_equals_table(spark):
     folder = scratch_dir(spark, "test-gate")
-    feed = streams.gate_feed(spark, small(), folder, batches=4)
+    feed = streams.gate_feed(spark, small(), folder, files=4)
     assert_matches_sql(streams.stream_gate_by_control_into(spark, feed, folder)["passed"], small(),
                        joins.GATED_READINGS_SQL)
 
@@ -69,10 +89,10 @@ def test_restart_resumes_without_loss_or_repeats(spark, job, output, sql):
     cut = df.approxQuantile("arrival_ms", [0.5], 0.0)[0]
     first = df.where(df.arrival_ms <= cut)
     rest = df.where(df.arrival_ms > cut)
-    feed = stage_feed(first, f"{folder}/a", batches=3)
+    feed = stage_feed(first, f"{folder}/a", files=3)
     job(spark, feed, folder, flush=False)
     # New input lands in the same feed folder after the first run stopped.
-    more = stage_feed(rest, f"{folder}/b", batches=3)
+    more = stage_feed(rest, f"{folder}/b", files=3)
     for part in sorted(os.listdir(more.replace("file:", ""))):
         if part.endswith(".parquet"):
             os.link(os.path.join(more, part), os.path.join(feed, "z-" + part))
@@ -100,3 +120,69 @@ def test_stateless_streams(spark):
 def test_window_count_upsert_merges_newest(spark):
     assert_matches_sql(streams.window_count_upsert_stream(spark, small()), small(),
                        lateness.LATEST_WINDOW_COUNTS_SQL)
+
+
+def test_batches_follow_arrival_order_with_several_files_each(spark, monkeypatch):
+    folder = scratch_dir(spark, "test-order")
+    table = read_table(spark, small(), "readings")
+    feed = stage_feed(table, f"{folder}/source", files=9)
+    sizes = [os.path.getsize(f"{feed}/{f}".replace("file:", "")) for f in os.listdir(feed.replace("file:", ""))
+             if f.endswith(".parquet")]
+    monkeypatch.setattr(replay, "BATCH_BYTES", 3 * max(sizes))
+    spans = []
+
+    def step(batch, _state, _batch_id):
+        spans.append(tuple(batch.selectExpr("min(struct(arrival_ms, seq))", "max(struct(arrival_ms, seq))").first()))
+        return {"rows": batch}, None
+
+    out = run_carried(read_feed(spark, feed, table.schema), step, folder, {"rows": table.schema})
+    assert out["rows"].count() == table.count()
+    assert 1 < len(spans) < 9
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_only_needed_states_stay(spark):
+    folder = scratch_dir(spark, "test-states")
+    feed = stage_feed(read_table(spark, small(), "event_lines"), f"{folder}/source", files=6)
+    streams.stream_event_time_window_count_into(spark, feed, folder)
+    assert len([f for f in os.listdir(f"{folder}/_state".replace("file:", "")) if f.startswith("batch_id=")]) <= 2
+
+
+def test_a_batch_that_failed_half_way_runs_again(spark):
+    folder = scratch_dir(spark, "test-failure")
+    feed = stage_feed(read_table(spark, small(), "event_lines"), f"{folder}/source", files=4)
+    real = stateful.window_count_step(10000, 5000)
+    failed = []
+
+    def breaks_once(batch, state, batch_id):
+        outs, new_state = real(batch, state, batch_id)
+        if batch_id == 2 and not failed:
+            failed.append(batch_id)
+            # Its first table is written before the second one fails.
+            outs["late"] = outs["late"].selectExpr("key", "ts_ms", "arrival_ms", "raise_error('made up for the test') AS seq")
+            outs["quarantine"] = outs["late"]
+        return outs, new_state
+
+    def run(step):
+        return run_carried(read_feed(spark, feed, streams.EVENT_LINES), step, folder,
+                           {"windows": streams.WINDOW_COUNTS}, state_schema=stateful.WINDOW_STATE,
+                           finish=stateful.window_count_finish(10000))
+
+    with pytest.raises(Exception):
+        run(breaks_once)
+    assert failed
+    assert_matches_sql(run(real)["windows"], small(), lateness.BOUNDED_WINDOW_COUNTS_SQL)
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_silent_sensor_stream(spark, files):
+    folder = scratch_dir(spark, "test-silent")
+    feed = streams.silence_feed(spark, small(), folder, files)
+    assert_matches_sql(streams.stream_silent_sensors_into(spark, feed, folder, 600), small(), custom.SILENT_SENSORS_SQL)
+
+
+def test_two_inputs_cut_independently(spark):
+    folder = scratch_dir(spark, "test-union")
+    feeds = streams.channel_feeds(spark, small(), folder, (5, 2))
+    assert_matches_sql(streams.stream_watermark_union_into(spark, feeds, folder)["rows"], small(),
+                       lateness.UNION_WATERMARKS_SQL)
