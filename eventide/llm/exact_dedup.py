@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.id_bitmap import may_be_among
+from eventide.llm.storage import written
+
 # Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -59,12 +62,19 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, one for each text, with all their columns."""
-    stay = duplicate_groups(docs, id_col, text_col).where("kept").select(
+    """The rows of ``docs`` that stay, one for each text, with all their columns.
+
+    Only rows whose id may be one of a dropped or repeated row are moved.
+    """
+    groups = written(duplicate_groups(docs, id_col, text_col), "duplicates")
+    unsure = may_be_among(groups.where("NOT kept OR id_rows > 1").select("doc_id"))(F.col(id_col))
+    alone = docs.where(~unsure)
+    docs = docs.where(unsure)
+    stay = groups.where("kept").select(
         F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"), F.col("id_rows").alias("_rows"))
     digest = F.sha2(stripped(F.col(text_col)), 256)
     kept = docs.join(stay, F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest")))
     # An id seldom repeats with the same text; only such rows are ranked again.
     longest = Window.partitionBy("_id", "_digest").orderBy(F.desc(F.length(text_col)))
     repeated = kept.where("_rows > 1").withColumn("_nth", F.row_number().over(longest)).where("_nth = 1")
-    return kept.where("_rows = 1").select(*docs.columns).unionByName(repeated.select(*docs.columns))
+    return alone.unionByName(kept.where("_rows = 1").select(*docs.columns)).unionByName(repeated.select(*docs.columns))

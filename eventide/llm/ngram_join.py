@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from eventide.llm.components import components
 from eventide.llm.hashing import mixed
+from eventide.llm.id_bitmap import may_be_among
 from eventide.llm.storage import written
 from eventide.llm.words import WHITE_SPACE, column_words, gram_hashes, slices
 from eventide.session import ensure_shipped
 
 BAND_GROWTH = 1.5
 BITS = 256
-NEAR = 4  # members of a tile that each member is compared with at first, beside the first one
+NEAR = 1  # members before it in a tile that each member is compared with at first, beside the first one
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,8 +170,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int,
                   id_col: str, text_col: str) -> DataFrame:
     """The pairs of nodes ``a, b`` whose sets are similar, by intersecting them."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    one_each = sets.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("_id"))
+    one_each = written(sets.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("_id")), "pair-nodes")
     texts = (docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("text"))
+             .where(may_be_among(one_each.select("_id"))(F.col("_id")))
              .join(one_each, "_id").select("node", "text"))
     texts = written(texts, "texts")
     both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
@@ -251,5 +253,7 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
                       text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without those that are linked to a smaller id."""
     groups = similar_groups(docs, size, percent, id_col, text_col)
-    later = groups.where("component_id < doc_id").select(F.col("doc_id").alias("_later"))
-    return docs.join(later, F.col(id_col) == F.col("_later"), "left_anti")
+    later = written(groups.where("component_id < doc_id").select(F.col("doc_id").alias("_later")), "later")
+    unsure = may_be_among(later)(F.col(id_col))
+    return docs.where(~unsure).unionByName(
+        docs.where(unsure).join(later, F.col(id_col) == F.col("_later"), "left_anti"))
