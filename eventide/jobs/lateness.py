@@ -339,6 +339,6 @@ behind AS (SELECT seen - last AS late_by FROM marked WHERE seen >= last),
 bounds AS (SELECT 0 AS bound UNION SELECT late_by + 1 FROM behind),
 by_delay AS (SELECT late_by, count(*) AS n FROM behind GROUP BY 1),
 losses AS (SELECT bound, coalesce(sum(n), 0) AS lost FROM bounds LEFT JOIN by_delay ON late_by >= bound GROUP BY 1)
-SELECT max_lost_per_1000, min(bound) AS bound_ms, max(lost) AS lost
+SELECT max_lost_per_1000, min(bound) AS bound_ms, CAST(max(lost) AS BIGINT) AS lost
 FROM {_LOSSES} JOIN losses ON lost * 1000 <= max_lost_per_1000 * (SELECT count(*) FROM events)
 GROUP BY 1""")

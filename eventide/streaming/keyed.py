@@ -42,8 +42,11 @@ class KeyedProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         # One key's rows of one micro-batch, put in order.
-        batch = pd.concat(rows)
-        batch = batch[~batch[END]].sort_values(self.order)
+        frames = [rows_of_key for rows_of_key in rows if len(rows_of_key)]
+        if not frames:
+            return
+        batch = pd.concat(frames)
+        batch = batch[~batch[END].astype(bool)].sort_values(self.order)
         ctx = self._context(key[0])
         before = set(ctx.timers)
         for row in batch.to_dict("records"):
