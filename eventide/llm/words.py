@@ -67,7 +67,7 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def slices(batch: pa.RecordBatch, column: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """A batch in slices of about ``size`` bytes of text, one text at least."""
     _, offsets = text_bytes(batch.column(column))
     start = 0
