@@ -40,12 +40,15 @@ def halves() -> list[Column]:
     return keys
 
 
+def words_of(line: str) -> Column:
+    return F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+
 def line_table(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
     """Lines of at least ``min_words`` words, with their place and two hashes of their words."""
     lines = docs.select(F.col(id_col).alias("doc_id"),
                         F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("line_no", "line"))
-    words = F.filter(F.split("line", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    return (lines.select(F.struct("doc_id", "line_no").alias("place"), words.alias("words"))
+    return (lines.select(F.struct("doc_id", "line_no").alias("place"), "line", words_of("line").alias("words"))
             .withColumn("n_words", F.size("words")).where(F.col("n_words") >= min_words)
             .withColumn("h1", F.xxhash64("words")).withColumn("h2", F.xxhash64(F.lit("again"), "words")))
 
@@ -70,8 +73,10 @@ def near_lines(lines: DataFrame) -> DataFrame:
     keyed = distinct.select("h1", "h2", "place", F.explode(F.array("k0", "k1", "k2", "k3")).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a <> b").select("key")
     wanted = keyed.join(shared, "key").select("h1", "h2", "place").distinct()
-    some = written(lines.join(wanted, ["h1", "h2", "place"]).select("h1", "h2", "place", "words", "n_words")
-                   .dropDuplicates(["h1", "h2"]), "near-lines")
+    # Lines travel as text, a third of the size of their word lists.
+    some = written(lines.select("h1", "h2", "place", "line").join(wanted, ["h1", "h2", "place"])
+                   .dropDuplicates(["h1", "h2"]).select("h1", "h2", "place", words_of("line").alias("words"))
+                   .withColumn("n_words", F.size("words")), "near-lines")
 
     each = some.select("h1", "h2", "place", "n_words", F.posexplode("words").alias("at", "word"))
     line = Window.partitionBy("h1", "h2")

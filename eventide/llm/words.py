@@ -75,3 +75,4 @@ def slices(batch: pa.RecordBatch, column: int, size: int = 1 << 21) -> Iterator[
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()  # workers live on after their task
