@@ -5,7 +5,8 @@ patterns of their own. Any other long run of key-like characters is put to a
 battery of tests: are its characters spread evenly over the alphabet of its
 likely encoding (chi-squared), do they change sides of that alphabet as often
 as chance has it (runs), and do neighbours correlate? A key passes all three,
-an identifier or a path does not. How strict the battery is follows from the
+an identifier or a path does not. A key in a link would fail together with the
+words around it, so the parts of a run are tested as well. How strict the battery is follows from the
 corpus: for every class of lengths, the bar is the lowest at which the expected
 share of ordinary strings among those reported stays under a limit.
 """
@@ -24,7 +25,8 @@ PATTERNS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-CANDIDATE = rf"(?<!{KEY_CHARS}){KEY_CHARS}{{20,}}"
+# Whole runs of key-like characters, the parts of a path, and the parts between any separators.
+CANDIDATES = [rf"(?<!{chars}){chars}{{20,}}" for chars in (KEY_CHARS, "[A-Za-z0-9+_-]", "[A-Za-z0-9+]")]
 
 # Encodings from the narrowest alphabet to the widest.
 ENCODINGS = [
@@ -149,14 +151,15 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, id_col: str = "doc_
     """Secrets of every text: ``doc_id, base, random``, two arrays of spans.
 
     ``base`` has the matches of ``PATTERNS``, ``random`` the strings beside
-    them that pass the battery; at most ``false_share`` of those are expected to
+    them that pass the battery. Where a run and a part of it both pass, the run
+    is reported, so that no key is cut at a separator of its own. At most ``false_share`` of those are expected to
     be ordinary strings. Spans count code points and end before ``end``. A NULL
     text counts as empty and has none; rows that repeat stay apart.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = F.concat(*[matches(text, no, *pattern) for no, pattern in enumerate(PATTERNS)])
-    rows = docs.select(F.col(id_col).alias("doc_id"), base.alias("base"),
-                       matches(text, len(PATTERNS), "random", CANDIDATE).alias("runs"))
+    runs = F.array_distinct(F.concat(*[matches(text, len(PATTERNS), "random", c) for c in CANDIDATES]))
+    rows = docs.select(F.col(id_col).alias("doc_id"), base.alias("base"), runs.alias("runs"))
     new = F.filter("runs", lambda r: (
         r["value"].rlike("[0-9]") & r["value"].rlike("[A-Za-z]")
         & ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))))
@@ -169,8 +172,10 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, id_col: str = "doc_
     pairs = [F.lit(x) for pair in limits.items() for x in pair] or [F.lit(0), F.lit(2.0)]
     bar = F.create_map(*pairs)
     kept = F.filter("runs", lambda r: r["p"] >= F.coalesce(bar[r["length_class"]], F.lit(2.0)))
-    random = F.transform(kept, lambda r: F.struct(*[r[c].alias(c) for c in ("start", "kind_no", "end", "kind", "value")]))
-    return found.select("doc_id", "base", random.alias("random"))
+    widest = F.filter("kept", lambda r: ~F.exists("kept", lambda w: (
+        (w["start"] <= r["start"]) & (r["end"] <= w["end"]) & (r["end"] - r["start"] < w["end"] - w["start"]))))
+    random = F.transform(widest, lambda r: F.struct(*[r[c].alias(c) for c in ("start", "kind_no", "end", "kind", "value")]))
+    return found.select("doc_id", "base", kept.alias("kept")).select("doc_id", "base", random.alias("random"))
 
 
 def secret_digests(secrets: DataFrame) -> DataFrame:
