@@ -7,12 +7,15 @@ likely encoding (chi-squared), do they change sides of that alphabet as often
 as chance has it (runs), and do neighbours correlate? A key passes all three,
 an identifier or a path does not. A key in a link would fail together with the
 words around it, so the parts of a run are tested as well. How strict the battery is follows from the
-corpus: for every class of lengths, the bar is the lowest at which the expected
-share of ordinary strings among those reported stays under a limit.
+corpus: for every class of lengths, the bar is the lowest at which no more
+ordinary strings than a given share show among those reported. It rises only on
+evidence beyond chance, so a key is found in a corpus with few others too.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,8 +130,9 @@ def bars(candidates: DataFrame, share: float) -> dict[int, float]:
 
     p-values of random strings are even over 0 to 1, those of ordinary strings
     gather at 0. Twice the count above one half therefore estimates the random
-    ones, and what exceeds them above a bar are ordinary strings. The table is
-    one row for each length class and hundredth.
+    ones, and what exceeds them above a bar are ordinary strings. With few
+    strings that excess is mostly chance, so two standard deviations of it are
+    allowed for. The table is one row for each length class and hundredth.
     """
     rows = (candidates.groupBy("length_class", F.least(F.floor(F.col("p") * P_BINS), F.lit(P_BINS - 1)).alias("bin"))
             .count().collect())
@@ -137,10 +141,12 @@ def bars(candidates: DataFrame, share: float) -> dict[int, float]:
         counts.setdefault(row["length_class"], [0] * P_BINS)[row["bin"]] += row["count"]
     found = {}
     for length_class, by_bin in counts.items():
-        random = 2 * sum(by_bin[P_BINS // 2:])
+        upper = sum(by_bin[P_BINS // 2:])
         for k in range(1, P_BINS):
             reported = sum(by_bin[k:])
-            if reported - random * (1 - k / P_BINS) <= share * reported:
+            excess = reported - 2 * upper * (1 - k / P_BINS)
+            chance = math.sqrt(max(reported - upper, 0) + upper * (1 - 2 * k / P_BINS) ** 2)
+            if excess <= share * reported + 2 * chance:
                 found[length_class] = k / P_BINS
                 break
     return found
@@ -152,7 +158,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, id_col: str = "doc_
 
     ``base`` has the matches of ``PATTERNS``, ``random`` the strings beside
     them that pass the battery. Where a run and a part of it both pass, the run
-    is reported, so that no key is cut at a separator of its own. At most ``false_share`` of those are expected to
+    is reported, so that no key is cut at a separator of its own. Beyond chance, at most ``false_share`` of those are expected to
     be ordinary strings. Spans count code points and end before ``end``. A NULL
     text counts as empty and has none; rows that repeat stay apart.
     """
