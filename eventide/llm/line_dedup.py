@@ -44,12 +44,12 @@ def words_of(line: str) -> Column:
     return F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def line_table(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
-    """Lines of at least ``min_words`` words, with their place and two hashes of their words."""
+def line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Lines that are not blank, with their place and two hashes of their words."""
     lines = docs.select(F.col(id_col).alias("doc_id"),
                         F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("line_no", "line"))
     return (lines.select(F.struct("doc_id", "line_no").alias("place"), "line", words_of("line").alias("words"))
-            .withColumn("n_words", F.size("words")).where(F.col("n_words") >= min_words)
+            .withColumn("n_words", F.size("words")).where(F.col("n_words") > 0)
             .withColumn("h1", F.xxhash64("words")).withColumn("h2", F.xxhash64(F.lit("again"), "words")))
 
 
@@ -112,13 +112,14 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
     """Lines to drop: ``doc_id, line_no, near`` (False for an exact repetition).
 
     A line goes if an earlier one, by id and line number, is equal or near to
-    it, whether or not that one stays. White space does not count. Lines of
-    fewer than ``min_words`` words, and so NULL and empty texts, have none.
+    it, whether or not that one stays. White space does not count, and blank
+    lines, NULL and empty texts have none. Lines of fewer than ``min_words``
+    words go only if they are equal: with one word changed they say something else.
     Rows that repeat an id share the places of their lines, so equal ones stay.
     """
-    lines = line_table(docs, min_words, id_col, text_col)
+    lines = line_table(docs, id_col, text_col)
     first = lines.groupBy("h1", "h2").agg(F.min("place").alias("first"))
-    near = near_lines(lines).withColumn("near", F.lit(True))
+    near = near_lines(lines.where(F.col("n_words") >= min_words)).withColumn("near", F.lit(True))
     marked = lines.select("place", "h1", "h2").join(first, ["h1", "h2"]).join(near, ["h1", "h2"], "left")
     return (marked.where(F.col("near") | (F.col("first") < F.col("place")))
             .select("place.doc_id", "place.line_no", (F.col("first") == F.col("place")).alias("near")))

@@ -25,12 +25,12 @@ def test_repeated_lines_match_all_pairs(spark):
     draw.shuffle(pool)
     texts = ["\n".join(" ".join(x) for x in pool[k:k + 4]) for k in range(0, len(pool), 4)] + odd_texts()
     places = [((d, n), line.split()) for d, text in enumerate(texts) for n, line in enumerate((text or "").split("\n"))]
-    places = [(p, w) for p, w in places if len(w) >= 5]
+    places = [(p, w) for p, w in places if w]
     expected = set()
     for k, (place, line) in enumerate(places):
         if any(line == w for _, w in places[:k]):
             expected.add((*place, False))
-        elif any(abs(len(line) - len(w)) < 2 and near(line, w) for _, w in places[:k]):
+        elif len(line) >= 5 and any(len(w) >= 5 and abs(len(line) - len(w)) < 2 and near(line, w) for _, w in places[:k]):
             expected.add((*place, True))
     docs = documents(spark, texts)
     repeated = repeated_lines(docs)
