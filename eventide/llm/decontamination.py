@@ -91,7 +91,7 @@ class WindowIndex:
         return at, gram_hashes(near.T, WINDOW)[0] if len(at) else np.zeros(0, "uint64")
 
     def matches(self, words: np.ndarray, bounds: np.ndarray):
-        """For each match: its text, first word and the word after its last, and its item."""
+        """For each match: its text, first word and the word after its last, and the window's row."""
         for size, (windows, rows) in self.by_size.items():
             at, grams = self.candidates(words, size)
             text = np.searchsorted(bounds, at, side="right") - 1
@@ -100,7 +100,7 @@ class WindowIndex:
             low, high = np.searchsorted(windows, grams, "left"), np.searchsorted(windows, grams, "right")
             for k in np.flatnonzero(high > low).tolist():
                 for row in rows[low[k]:high[k]].tolist():
-                    yield int(text[k]), int(at[k]), int(at[k]) + size, self.items[row]
+                    yield int(text[k]), int(at[k]), int(at[k]) + size, row
 
 
 def joined_spans(spans: list[tuple[int, int]]) -> list[dict]:
@@ -121,8 +121,9 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, columns: list[str] | No
 
     Returns one row per document: ``doc`` (a struct of ``columns``, by default
     all), ``n_words``, ``spans`` (first word and the one after the last, from
-    0) and ``items`` (ids of the items found; a NULL id is left out). NULL
-    and empty texts have no words. ``block_windows`` bounds the windows that a
+    0), ``items`` (ids of the items found; a NULL id is left out) and ``copied``
+    (whether it holds a window of full length, or an item shorter than that
+    covers more than half of its words). NULL and empty texts have no words. ``block_windows`` bounds the windows that a
     task holds at once.
     """
     ensure_shipped(docs.sparkSession)
@@ -130,7 +131,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, columns: list[str] | No
     blocks = max(1, -(-windows.count() // block_windows))
     rows = docs.select(F.struct(*(columns or docs.columns)).alias("doc"), F.col(text_col).alias("text"),
                        F.lit(0).cast("long").alias("n_words"), F.array().cast(SPANS).alias("spans"),
-                       F.array().cast("array<long>").alias("items"))
+                       F.array().cast("array<long>").alias("items"), F.lit(False).alias("copied"))
     for block in range(blocks):
         index = WindowIndex(windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).toArrow())
         rows = rows.mapInArrow(matcher(index), rows.schema)
@@ -144,12 +145,24 @@ def matcher(index: WindowIndex):
             for batch in slices(whole, 1):
                 words, bounds = column_words(batch.column(1), NOT_ALPHANUMERIC)
                 found: dict[int, tuple[list, set]] = {}
-                for text, first, last, item in index.matches(words, bounds):
+                short: dict[tuple[int, int], list] = {}
+                copies = set()
+                for text, first, last, row in index.matches(words, bounds):
                     spans, items = found.setdefault(text, ([], set()))
-                    spans.append((first - int(bounds[text]), last - int(bounds[text])))
-                    items.update([item] if item is not None else [])
-                spans, items = batch.column(3), batch.column(4)
+                    span = (first - int(bounds[text]), last - int(bounds[text]))
+                    spans.append(span)
+                    items.update([index.items[row]] if index.items[row] is not None else [])
+                    if last - first == WINDOW:
+                        copies.add(text)
+                    else:
+                        short.setdefault((text, row), []).append(span)
+                spans, items, copied = batch.column(3), batch.column(4), batch.column(5)
                 if found:
+                    for (text, _), own in short.items():
+                        covered = sum(s["last"] - s["first"] for s in joined_spans(own))
+                        if 2 * covered > bounds[text + 1] - bounds[text]:
+                            copies.add(text)
+                    copied = pa.array([was or k in copies for k, was in enumerate(copied.to_pylist())], pa.bool_())
                     spans, items = spans.to_pylist(), items.to_pylist()
                     for text, (new, ids) in found.items():
                         spans[text] = joined_spans([(s["first"], s["last"]) for s in spans[text]] + new)
@@ -157,7 +170,8 @@ def matcher(index: WindowIndex):
                     spans = pa.array(spans, batch.schema.field(3).type)
                     items = pa.array(items, batch.schema.field(4).type)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(np.diff(bounds).astype("int64")), spans, items],
+                    [batch.column(0), batch.column(1), pa.array(np.diff(bounds).astype("int64")), spans, items,
+                     copied],
                     schema=batch.schema)
 
     return match
@@ -169,5 +183,9 @@ def hit_words(spans: str = "spans"):
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no window of any benchmark item."""
-    return benchmark_overlap(docs, items, text_col=text_col).where(F.size("spans") == 0).select("doc.*")
+    """The rows of ``docs`` without a passage of ten words from a benchmark item.
+
+    An item of fewer words, such as a short answer, occurs in many texts by
+    chance; it counts only where it makes up most of the text.
+    """
+    return benchmark_overlap(docs, items, text_col=text_col).where("NOT copied").select("doc.*")
