@@ -5,6 +5,7 @@ on its own. So the ids of a word can be remembered, and a text's ids are those
 of its words in turn. The words of a block of texts are found and looked up with
 array operations; only new words go through the library. That gives the
 library's own ids at several times the speed of encoding every text afresh.
+Texts that hold an added token, such as an end-of-text mark, go to the library whole.
 """
 
 from __future__ import annotations
@@ -62,12 +63,13 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         settings = json.loads(self.tokenizer.to_str())
         steps = settings["pre_tokenizer"].get("pretokenizers", [settings["pre_tokenizer"]])
         self.byte_level = steps[0]["type"] == "ByteLevel"
         if not self.byte_level and "Lowercase" not in json.dumps(settings["normalizer"]):
             raise ValueError(f"{tokenizer_file} cuts words in a way that is not supported")
+        # The library finds these in a text before it cuts words.
+        self.added = [t["content"].lower() for t in settings["added_tokens"]]
         self.max_words = max_words
         self._forget()
 
@@ -141,6 +143,10 @@ class TokenEncoder:
         cuts = total[np.searchsorted(starts, np.concatenate([[0], texts_end]))]
         return [ids[a:b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
+    def _has_added(self, text: str) -> bool:
+        low = text.lower()
+        return any(token in low for token in self.added)
+
     def _plain(self, text: str) -> bool:
         """Whether the tables settle every character of the text."""
         if text.isascii():
@@ -152,8 +158,8 @@ class TokenEncoder:
         if len(self.hashes) > self.max_words:
             self._forget()
         texts = [t or "" for t in texts]
-        plain = [k for k, t in enumerate(texts) if len(t) <= LONG and self._plain(t)]
-        result: list = [None] * len(texts)
+        result: list = [np.array(self._library([t])[0], "<u4").tobytes() if self._has_added(t) else None for t in texts]
+        plain = [k for k, t in enumerate(texts) if result[k] is None and len(t) <= LONG and self._plain(t)]
         for k, ids in zip(plain, self._encode([texts[k] for k in plain])):
             result[k] = ids
         for k, text in enumerate(texts):

@@ -19,7 +19,6 @@ BYTES, WORDS = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("word_bpe_49k
 
 def expected(path: str, texts: list) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -28,6 +27,7 @@ def test_ids_equal_the_library(path, monkeypatch):
     draw = random.Random(2)
     texts = odd_texts() + ["".join(draw.choice("aab'sTRe  \n\t1!é\xa0Ⱥlmvd'''½文") for _ in range(draw.randint(0, 40)))
                            for _ in range(3000)]
+    texts += ["one <|endoftext|> two", "<|ENDOFTEXT|>", "a" * 60 + " b  <|startoftext|>  c d<|endoftext|>文"]
     for longest in (1 << 20, 50):
         monkeypatch.setattr(tokenizing, "LONG", longest)
         got = TokenEncoder(path).encode(texts)
