@@ -112,8 +112,13 @@ class Bands:
         return np.concatenate([keys, *extra_keys]), np.concatenate([of_key, *extra_sets])
 
 
+def text_hash(text: str) -> Column:
+    """Tells rows apart that carry the same id, or none."""
+    return F.xxhash64(F.col(text))
+
+
 def set_table(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, n_shingles, node`` and a bitmap of shingle counts modulo 2."""
+    """``doc_id, text_hash, n_shingles, node`` and a bitmap of shingle counts modulo 2."""
     def describe(batches):
         for whole in batches:
             for batch in slices(whole, 1):
@@ -123,12 +128,12 @@ def set_table(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFra
                 odd = np.bincount(cell, minlength=len(sizes) * BITS) & 1
                 bits = np.packbits(odd.astype("uint8")).view("int64").reshape(-1, BITS // 64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes.astype("int64")), pa.array(nodes(grams, bounds)),
+                    [batch.column(0), batch.column(2), pa.array(sizes.astype("int64")), pa.array(nodes(grams, bounds)),
                      *[pa.array(np.ascontiguousarray(b)) for b in bits.T]],
-                    names=["doc_id", "n_shingles", "node", "b0", "b1", "b2", "b3"])
+                    names=["doc_id", "text_hash", "n_shingles", "node", "b0", "b1", "b2", "b3"])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
-        describe, "doc_id long, n_shingles long, node long, b0 long, b1 long, b2 long, b3 long")
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col), text_hash(text_col)).mapInArrow(
+        describe, "doc_id long, text_hash long, n_shingles long, node long, b0 long, b1 long, b2 long, b3 long")
 
 
 def tile_members(docs: DataFrame, size: int, percent: int, text_col: str) -> DataFrame:
@@ -170,11 +175,18 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int,
                   id_col: str, text_col: str) -> DataFrame:
     """The pairs of nodes ``a, b`` whose sets are similar, by intersecting them."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    one_each = written(sets.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("_id")), "pair-nodes")
-    texts = (docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("text"))
-             .where(may_be_among(one_each.select("_id"))(F.col("_id")))
-             .join(one_each, "_id").select("node", "text"))
+    copies = sets.join(wanted, "node").groupBy("node", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+    one_each = written(copies.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "rows")).alias("row"))
+                       .select("node", F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"),
+                               F.col("row.rows").alias("rows")), "pair-nodes")
+    texts = (docs.select(F.col(id_col).cast("long").alias("id"), text_hash(text_col).alias("hash"),
+                         F.col(text_col).alias("text"))
+             .where(may_be_among(one_each.select("_id"))(F.col("id")))
+             .join(one_each, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")))
+             .select("node", "text", "rows"))
     texts = written(texts, "texts")
+    # Rows that repeat both id and text would multiply the pairs.
+    texts = texts.where("rows = 1").union(texts.where("rows > 1").dropDuplicates(["node"]))
     both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
 
@@ -194,16 +206,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int,
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """Groups of documents that are linked, directly or through others.
-
-    Two documents are linked when their sets of ``size``-word shingles overlap in
-    ``percent`` of their union. Returns a row per input row: ``doc_id,
-    n_shingles, component_id`` (the least id that links lead to, itself
-    included). Words are separated by ASCII white space, and A to Z count as
-    small letters. A text without words, or NULL, is linked with nothing.
-    """
+def linked_rows(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component`` of every row; linked rows share the component."""
     ensure_shipped(docs.sparkSession)
     sets = written(set_table(docs, size, id_col, text_col), "shingle-sets")
     tile = Window.partitionBy("key").orderBy("node")
@@ -213,7 +217,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
         .select("key", "node", before.alias("before"), F.row_number().over(tile).alias("nth"))
         .where(F.element_at("before", -1) < F.col("node")), "tile-members")
 
-    one_each = sets.dropDuplicates(["node"]).drop("doc_id")
+    one_each = sets.dropDuplicates(["node"]).drop("doc_id", "text_hash")
 
     def possible(pairs: DataFrame) -> DataFrame:
         return (pairs.distinct().alias("p").join(one_each.alias("x"), F.col("p.a") == F.col("x.node"))
@@ -240,8 +244,21 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
         more = similar_pairs(written(rest, "pairs"), sets, docs, size, percent, id_col, text_col)
         named = components(links.union(more))
 
-    grouped = sets.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
+    return sets.select("doc_id", "text_hash", "n_shingles", "node").join(named, "node", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component"))
+
+
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """Groups of documents that are linked, directly or through others.
+
+    Two documents are linked when their sets of ``size``-word shingles overlap in
+    ``percent`` of their union. Returns a row per input row: ``doc_id,
+    n_shingles, component_id`` (the least id that links lead to, itself
+    included). Words are separated by ASCII white space, and A to Z count as
+    small letters. A text without words, or NULL, is linked with nothing.
+    """
+    grouped = linked_rows(docs, size, percent, id_col, text_col)
     full, empty = grouped.where("n_shingles > 0"), grouped.where("n_shingles = 0")
     # Written, so that the join below can split a component that holds many documents.
     least = written(full.groupBy("component").agg(F.min("doc_id").alias("component_id")), "components")
@@ -251,9 +268,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that are linked to a smaller id."""
-    groups = similar_groups(docs, size, percent, id_col, text_col)
-    later = written(groups.where("component_id < doc_id").select(F.col("doc_id").alias("_later")), "later")
-    unsure = may_be_among(later)(F.col(id_col))
-    return docs.where(~unsure).unionByName(
-        docs.where(unsure).join(later, F.col(id_col) == F.col("_later"), "left_anti"))
+    """One row of ``docs`` for each group of linked ones, and all without words.
+
+    The smallest id stays, a NULL id comes last. Rows are told apart by id and
+    text, so ids may repeat or be missing.
+    """
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    rows = written(linked_rows(docs, size, percent, id_col, text_col).where("n_shingles > 0")
+                   .groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows")), "linked-rows")
+    first = rows.groupBy("component").agg(F.min(rank).alias("first"))
+    ranked = written(rows.join(first, "component").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "rows", (rank == F.col("first")).alias("stays"))
+        .where("NOT stays OR rows > 1"), "later")
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (text_hash(text_col) == F.col("_hash"))
+    unsure = may_be_among(ranked.select("_id"))(F.col(id_col))
+    kept = docs.where(~unsure).unionByName(docs.where(unsure).join(ranked, same, "left_anti"))
+    repeated = ranked.where("stays")
+    if repeated.isEmpty():
+        return kept
+    one = docs.where(unsure).join(repeated, same).dropDuplicates(["_id", "_hash"])
+    return kept.unionByName(one.select(*[docs[c] for c in docs.columns]))

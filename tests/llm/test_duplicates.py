@@ -1,7 +1,7 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from eventide.llm.components import components
 from eventide.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
@@ -91,6 +91,17 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 10, 11]
 
 
+def test_near_copies_with_repeated_and_missing_ids(spark):
+    a, b, c, d, e = sentences(5, seed=31, words=80)
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c + " end"), (None, d), (None, d + " end"), (4, e), (4, e),
+            (None, None), (None, "")]
+    docs = spark.createDataFrame([(k, t, "h", None, "k", "s") for k, t in rows], documents(spark, ["a"]).schema)
+    kept = one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    got = [(r.doc_id, (r.text or "").removesuffix(" end")) for r in kept.collect()]
+    assert Counter(got) == Counter([(1, a), (2, b), (3, c), (None, d), (4, e), (None, ""), (None, "")])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 130)] + [(200, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
