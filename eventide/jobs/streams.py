@@ -636,20 +636,27 @@ def stream_watermark_periodic(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_watermark_periodic_into(spark, feed_of(spark, data_dir, "event_lines", folder), folder)["rows"]
 
 
-END_OF_INPUT = 2 ** 45  # an arrival time after all real ones, in ms
+END_OF_INPUT = 2 ** 43  # an arrival time after all real ones, in ms, that still fits nanoseconds
+KEYED_BATCH_ROWS = 4_000_000  # a worker can hold them all, should they be of one sensor
 
 
 def silence_feed(spark: SparkSession, data_dir: str, folder: str, files: int | None = None) -> str:
-    """The reading feed with a last row that only moves the clock, so that timers of idle sensors fire."""
+    """The reading feed with a last row that only moves the clock, so that timers of idle sensors fire.
+
+    Without ``files``, each file has about ``KEYED_BATCH_ROWS`` rows.
+    """
+    table = read_table(spark, data_dir, "readings")
+    files = files or -(-(table.count() + 1) // KEYED_BATCH_ROWS)
     end = spark.range(1).select(*[F.lit(END_OF_INPUT if f.name == "arrival_ms" else None).cast(f.dataType).alias(f.name)
                                   for f in READINGS.fields])
-    return stage_feed(read_table(spark, data_dir, "readings").unionByName(end), f"{folder}/source", ("arrival_ms",), files)
+    return stage_feed(table.unionByName(end), f"{folder}/source", ("arrival_ms",), files)
 
 
 def stream_silent_sensors_into(spark: SparkSession, feed: str, folder: str, timeout_s: int = 3600) -> DataFrame:
     """Run the keyed function ``SilentSensor`` on the valid readings of a feed."""
     ended = F.col("arrival_ms") == F.lit(END_OF_INPUT)
-    rows = (read_feed(spark, feed, READINGS).where(valid_reading() | ended)
+    # One file a batch, whatever its size.
+    rows = (read_feed(spark, feed, READINGS, batch_bytes=1).where(valid_reading() | ended)
             .select("sensor_id", "arrival_ms", "seq", ended.alias(keyed.END)))
     found = keyed.keyed_process_stream(rows, "sensor_id", ["arrival_ms", "seq"], "arrival_ms", SilentSensor(), SPELLS)
     query = (found.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/alerts")

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StatefulProcessor
 from eventide.operators.custom import KeyContext, KeyedProcessFunction, fire_due
 from eventide.session import ensure_shipped
 
-END = "_end_of_input"
+END = "end_of_input"
+ROWS_AT_ONCE = 10_000  # turned into Python objects together
 
 
 class KeyedProcessor(StatefulProcessor):
@@ -49,10 +50,11 @@ class KeyedProcessor(StatefulProcessor):
         batch = batch[~batch[END].astype(bool)].sort_values(self.order)
         ctx = self._context(key[0])
         before = set(ctx.timers)
-        for row in batch.to_dict("records"):
-            fire_due(self.function, ctx, row[self.clock])
-            ctx.now = row[self.clock]
-            self.function.process_element(row, ctx)
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            for row in batch.iloc[start:start + ROWS_AT_ONCE].to_dict("records"):
+                fire_due(self.function, ctx, row[self.clock])
+                ctx.now = row[self.clock]
+                self.function.process_element(row, ctx)
         yield from self._keep(ctx, before)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -74,7 +76,8 @@ def keyed_process_stream(stream: DataFrame, key: str, order: list[str], clock: s
 
     A timer fires before the first row of its key at or after it, or once any
     later row has moved the stream's clock beyond it. Rows in which the column
-    ``_end_of_input`` is true only move the clock. Needs the RocksDB state store.
+    ``end_of_input`` is true only move the clock. Needs the RocksDB state store.
+    A worker holds one key's rows of a batch, so batches must fit a worker.
     """
     ensure_shipped(stream.sparkSession)
     processor = KeyedProcessor(function, order, clock, [f.name for f in schema.fields])

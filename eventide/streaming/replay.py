@@ -53,8 +53,8 @@ def set_times_in_order(spark: SparkSession, feed: str) -> None:
         raise RuntimeError(f"the store of {feed} does not keep modification times, so files have no order")
 
 
-def read_feed(spark: SparkSession, feed: str, schema) -> DataFrame:
-    """A streaming DataFrame over a feed folder, about ``BATCH_BYTES`` per micro-batch."""
+def read_feed(spark: SparkSession, feed: str, schema, batch_bytes: int | None = None) -> DataFrame:
+    """A streaming DataFrame over a feed folder, about ``batch_bytes`` (else ``BATCH_BYTES``) per micro-batch."""
     return (spark.readStream.schema(schema)
-            .option("maxBytesPerTrigger", BATCH_BYTES).option("maxFileAge", "36500d")
+            .option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES).option("maxFileAge", "36500d")
             .parquet(feed))

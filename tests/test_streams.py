@@ -181,6 +181,17 @@ def test_silent_sensor_stream(spark, files):
     assert_matches_sql(streams.stream_silent_sensors_into(spark, feed, folder, 600), small(), custom.SILENT_SENSORS_SQL)
 
 
+def test_silent_sensor_job_takes_bounded_batches(spark, monkeypatch):
+    monkeypatch.setattr(replay, "BATCH_BYTES", 64 << 30)
+    rows = read_table(spark, small(), "readings").count()
+    monkeypatch.setattr(streams, "KEYED_BATCH_ROWS", rows // 3, raising=False)
+    folder = scratch_dir(spark, "test-bounded")
+    monkeypatch.setattr(streams, "scratch_dir", lambda *_: folder)
+    assert_matches_sql(streams.stream_silent_sensors(spark, small()), small(), custom.SILENT_SENSORS_SQL)
+    batches = spark.read.format("binaryFile").load(f"{folder}/_checkpoint/offsets").count()
+    assert batches >= 3
+
+
 def test_two_inputs_cut_independently(spark):
     folder = scratch_dir(spark, "test-union")
     feeds = streams.channel_feeds(spark, small(), folder, (5, 2))
