@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.alignment import align_tokens
 from eventide.llm.decontamination import benchmark_overlap, hit_words
 from eventide.llm.exact_dedup import duplicate_groups
 from eventide.llm.line_dedup import line_report, repeated_lines
@@ -21,6 +22,7 @@ from eventide.sources.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +81,9 @@ def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the lines that repeat an earlier line, exactly or but for one word."""
     docs = read_table(spark, data_dir, "documents")
     return line_report(docs, repeated_lines(docs))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens by a byte-level and by a piece tokenizer go together."""
+    return align_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER),
+                        tokenizer_path(PIECE_MODEL))
