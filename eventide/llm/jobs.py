@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from eventide.llm.alignment import align_tokens
 from eventide.llm.decontamination import benchmark_overlap, hit_words
+from eventide.llm.embedding_dups import linked_vectors
 from eventide.llm.exact_dedup import duplicate_groups
 from eventide.llm.line_dedup import line_report, repeated_lines
 from eventide.llm.ngram_join import similar_groups
 from eventide.llm.packing import pack
+from eventide.llm.phrases import collocations
 from eventide.llm.quality import quality_scores
 from eventide.llm.secrets import find_secrets, secret_digests
 from eventide.llm.shards import assign_shards
@@ -87,3 +89,13 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document's tokens by a byte-level and by a piece tokenizer go together."""
     return align_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER),
                         tokenizer_path(PIECE_MODEL))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding its links to others of cosine 0.95 or more, and its group."""
+    return linked_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words come together most beyond chance."""
+    return collocations(read_table(spark, data_dir, "documents"))
