@@ -102,17 +102,27 @@ def with_parts(placed: DataFrame) -> DataFrame:
 
 
 def balls_of(vectors: DataFrame, radius: float) -> DataFrame:
-    """``ball, vector, reach, size, ids, vectors``: the centre, the greatest angle to it, and the vectors held."""
+    """``ball, vector, reach, size, ids, vectors``: the centre, the greatest angle to it, and the vectors held.
+
+    The centre is the mean of all vectors near the first one left, for copies
+    scatter around a middle that none of them need be at.
+    """
     def gather(table: pa.Table) -> pa.Table:
         ids, rows = table.column("id").to_pylist(), matrix(table.column("vector"))
         free, found = np.arange(len(rows)), []
         while len(free):
-            apart = angle(rows[free] @ rows[free[0]])
-            apart[0] = 0
-            own = free[apart <= radius]
-            found.append((rows[free[0]].tobytes(), float(apart[apart <= radius].max()), len(own), [ids[k] for k in own],
-                          rows[own].tobytes()))
-            free = free[apart > radius]
+            centre = rows[free[0]]
+            apart = angle(rows[free] @ centre)
+            around = apart <= min(2 * radius, 1.5)
+            if around.sum() > 1:
+                middle = unit(rows[free[around]].mean(axis=0, keepdims=True))[0]
+                if angle(rows[free[0]] @ middle) <= radius:
+                    centre, apart = middle, angle(rows[free] @ middle)
+            inside = apart <= radius
+            inside[0] = True
+            own = free[inside]
+            found.append((centre.tobytes(), float(apart[inside].max()), len(own), [ids[k] for k in own], rows[own].tobytes()))
+            free = free[~inside]
         return pa.table(dict(zip(("vector", "reach", "size", "ids", "vectors"), map(list, zip(*found)))), pa.schema(
             {"vector": pa.binary(), "reach": pa.float64(), "size": pa.int64(), "ids": pa.list_(pa.int64()),
              "vectors": pa.binary()}))
@@ -225,7 +235,7 @@ def linked_vectors(table: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
         return alone.withColumn("kept", F.lit(True))
 
     reach = math.acos(cosine)
-    radius = reach / 4  # so that all vectors of a ball are linked
+    radius = reach / 2 - ROUNDING  # so that all vectors of a ball are linked
     balls = written(balls_of(with_parts(in_shards(directed, cluster_centres(directed, rows), 1)), radius), "balls")
     centres = cluster_centres(balls, balls.count())
     copies, within = 3, math.cos(min(math.pi, reach + 2 * radius + ROUNDING))
