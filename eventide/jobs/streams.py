@@ -30,6 +30,7 @@ from eventide.sources.tables import (
     EVENT_LINES,
     READING_LINES,
     READINGS,
+    SWITCHES,
     TEXT_LINES,
     USER_ACTIONS,
     read_table,
@@ -273,42 +274,26 @@ def stream_rising_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_rising_alert_into(spark, feed, folder)["alerts"]
 
 
-GATE_FEED = T.StructType([
-    T.StructField("sensor_id", T.StringType()),
-    T.StructField("ts_ms", T.LongType()),
-    T.StructField("temperature", T.DoubleType()),
-    T.StructField("duration_ms", T.LongType()),
-    T.StructField("arrival_ms", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("input", T.StringType()),
-])
-
+def gate_feeds(spark: SparkSession, data_dir: str, folder: str, files: tuple = (None, None)) -> list[str]:
+    """Readings and switches as two feeds, each with batches of its own."""
+    return [stage_feed(read_table(spark, data_dir, table), f"{folder}/{table}", files=n)
+            for table, n in zip(("readings", "switches"), files)]
 
-def gate_feed(spark: SparkSession, data_dir: str, folder: str, files: int | None = None) -> str:
-    """Readings and switches as one feed, cut only between arrival times."""
-    rd = read_table(spark, data_dir, "readings").select(
-        "sensor_id", "ts_ms", "temperature", F.lit(None).cast("bigint").alias("duration_ms"),
-        "arrival_ms", "seq", F.lit("reading").alias("input"))
-    sw = read_table(spark, data_dir, "switches").select(
-        "sensor_id", F.lit(None).cast("bigint").alias("ts_ms"),
-        F.lit(None).cast("double").alias("temperature"), "duration_ms", "arrival_ms", "seq",
-        F.lit("switch").alias("input"))
-    merged = rd.unionByName(sw)
-    return stage_feed(merged, f"{folder}/source", ("arrival_ms",), files)
 
-
-def stream_gate_by_control_into(spark: SparkSession, feed: str, folder: str) -> dict[str, DataFrame]:
-    return run_carried(read_feed(spark, feed, GATE_FEED), stateful.gate_step(), folder,
-                       {"passed": READINGS, "quarantine": QUARANTINE},
-                       state_schema=stateful.GATE_STATE)
+def stream_gate_by_control_into(spark: SparkSession, feeds: list[str], folder: str,
+                                flush: bool = True) -> dict[str, DataFrame]:
+    readings, switches = (read_feed(spark, feed, schema).withColumn("kind", F.lit(kind)) for feed, schema, kind in
+                          zip(feeds, (READINGS, SWITCHES), (stateful.READING, stateful.SWITCH)))
+    return run_carried(readings.unionByName(switches, allowMissingColumns=True), stateful.gate_step(), folder,
+                       {"passed": READINGS, "quarantine": QUARANTINE}, state_schema=stateful.GATE_STATE,
+                       finish=stateful.gate_finish(), flush=flush)
 
 
 def stream_gate_by_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream readings and control switches; readings pass while their
-    sensor's gate is open. Returns the passed readings."""
+    """Stream readings and, separately, control switches; readings pass while
+    their sensor's gate is open, whichever input runs ahead. Returns the passed readings."""
     folder = scratch_dir(spark, "stream_gate_by_control")
-    feed = gate_feed(spark, data_dir, folder)
-    return stream_gate_by_control_into(spark, feed, folder)["passed"]
+    return stream_gate_by_control_into(spark, gate_feeds(spark, data_dir, folder), folder)["passed"]
 
 
 def _mean_windows(df: DataFrame, key: str, size: int) -> DataFrame:
@@ -637,7 +622,8 @@ def stream_watermark_periodic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 END_OF_INPUT = 2 ** 43  # an arrival time after all real ones, in ms, that still fits nanoseconds
-KEYED_BATCH_ROWS = 4_000_000  # a worker can hold them all, should they be of one sensor
+KEYED_BATCH_ROWS = 4_000_000
+KEYED_FEED = T.StructType([*READINGS.fields, T.StructField(keyed.END, T.BooleanType())])
 
 
 def silence_feed(spark: SparkSession, data_dir: str, folder: str, files: int | None = None) -> str:
@@ -647,20 +633,20 @@ def silence_feed(spark: SparkSession, data_dir: str, folder: str, files: int | N
     """
     table = read_table(spark, data_dir, "readings")
     files = files or -(-(table.count() + 1) // KEYED_BATCH_ROWS)
-    end = spark.range(1).select(*[F.lit(END_OF_INPUT if f.name == "arrival_ms" else None).cast(f.dataType).alias(f.name)
-                                  for f in READINGS.fields])
-    return stage_feed(table.unionByName(end), f"{folder}/source", ("arrival_ms",), files)
+    end = spark.createDataFrame([(END_OF_INPUT, True)], f"arrival_ms long, {keyed.END} boolean")
+    return stage_feed(table.withColumn(keyed.END, F.lit(False)).unionByName(end, allowMissingColumns=True),
+                      f"{folder}/source", ("arrival_ms",), files)
 
 
 def stream_silent_sensors_into(spark: SparkSession, feed: str, folder: str, timeout_s: int = 3600) -> DataFrame:
     """Run the keyed function ``SilentSensor`` on the valid readings of a feed."""
-    ended = F.col("arrival_ms") == F.lit(END_OF_INPUT)
     # One file a batch, whatever its size.
-    rows = (read_feed(spark, feed, READINGS, batch_bytes=1).where(valid_reading() | ended)
-            .select("sensor_id", "arrival_ms", "seq", ended.alias(keyed.END)))
+    rows = (read_feed(spark, feed, KEYED_FEED, batch_bytes=1).where(valid_reading() | F.col(keyed.END))
+            .select("sensor_id", "arrival_ms", "seq", keyed.END))
     found = keyed.keyed_process_stream(rows, "sensor_id", ["arrival_ms", "seq"], "arrival_ms", SilentSensor(), SPELLS)
-    query = (found.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/alerts")
-             .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
+    with keyed.state_in_rocksdb(spark):
+        query = (found.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/alerts")
+                 .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()

@@ -22,8 +22,9 @@ def gate_events(rows: DataFrame, switches: DataFrame, key: str = "sensor_id",
     valid = switches.where(F.col(key).isNotNull() & (F.col(duration) > 0))
     opens = valid.select(key, F.col(clock).alias("_t"), F.lit(OPEN).alias("_kind"),
                          F.lit(1).alias("_state"), seq)
-    closes = valid.select(key, (F.col(clock) + F.col(duration)).alias("_t"),
-                          F.lit(CLOSE).alias("_kind"), F.lit(0).alias("_state"), seq)
+    # A close beyond the last time there is never comes.
+    closes = valid.select(key, F.try_add(clock, duration).alias("_t"),
+                          F.lit(CLOSE).alias("_kind"), F.lit(0).alias("_state"), seq).where("_t IS NOT NULL")
     data = rows.withColumns({"_t": F.col(clock), "_kind": F.lit(ROW),
                              "_state": F.lit(None).cast("int")})
     merged = data.unionByName(opens, allowMissingColumns=True).unionByName(

@@ -1,21 +1,44 @@
-"""A caller's keyed function on a stream, with Spark keeping its state and timers."""
+"""A caller's keyed function on a stream, with Spark keeping its rows, state and timers.
+
+Spark hands over one key's rows of a micro-batch in any order. They are put into
+Spark's state in small packs, by slices of the clock, and then taken out slice
+by slice, so a worker holds one slice of one key at a time.
+"""
 
 from __future__ import annotations
 
 import pickle
+from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
 
+import eventide
 from eventide.operators.custom import KeyContext, KeyedProcessFunction, fire_due
-from eventide.session import ensure_shipped
 
 END = "end_of_input"
-ROWS_AT_ONCE = 10_000  # turned into Python objects together
+SLICE = 60_000  # of the clock, whose rows are put in order together
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_in_rocksdb(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, which keyed functions need."""
+    before = spark.conf.get(PROVIDER, None)
+    spark.conf.set(PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER)
+        else:
+            spark.conf.set(PROVIDER, before)
 
 
 class KeyedProcessor(StatefulProcessor):
@@ -27,6 +50,7 @@ class KeyedProcessor(StatefulProcessor):
     def init(self, handle) -> None:
         self.handle = handle
         self.named = handle.getValueState("named", "data binary")
+        self.waiting = handle.getMapState("waiting", "number long", "rows binary")
 
     def _context(self, key) -> KeyContext:
         state = pickle.loads(self.named.get()[0]) if self.named.exists() else {}
@@ -41,21 +65,30 @@ class KeyedProcessor(StatefulProcessor):
         if ctx.out:
             yield pd.DataFrame(ctx.out, columns=self.columns)
 
+    def _store(self, rows: Iterator[pd.DataFrame]) -> dict[int, list[int]]:
+        """Put rows into the state in packs; returns the packs of each slice of the clock."""
+        packs, number = defaultdict(list), 0
+        for frame in rows:
+            frame = frame[~frame[END].astype(bool)]
+            for at, pack in frame.groupby(frame[self.clock] // SLICE):
+                self.waiting.updateValue((number,), (pickle.dumps(pack),))
+                packs[at].append(number)
+                number += 1
+        return packs
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        # One key's rows of one micro-batch, put in order.
-        frames = [rows_of_key for rows_of_key in rows if len(rows_of_key)]
-        if not frames:
-            return
-        batch = pd.concat(frames)
-        batch = batch[~batch[END].astype(bool)].sort_values(self.order)
-        ctx = self._context(key[0])
-        before = set(ctx.timers)
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            for row in batch.iloc[start:start + ROWS_AT_ONCE].to_dict("records"):
+        packs = self._store(rows)
+        for at in sorted(packs):
+            ctx = self._context(key[0])
+            before = set(ctx.timers)
+            pack = pd.concat([pickle.loads(self.waiting.getValue((n,))[0]) for n in packs[at]])
+            for row in pack.sort_values(self.order).to_dict("records"):
                 fire_due(self.function, ctx, row[self.clock])
                 ctx.now = row[self.clock]
                 self.function.process_element(row, ctx)
-        yield from self._keep(ctx, before)
+            for n in packs[at]:
+                self.waiting.removeKey((n,))
+            yield from self._keep(ctx, before)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         at = expiredTimerInfo.getExpiryTimeInMs()
@@ -76,12 +109,16 @@ def keyed_process_stream(stream: DataFrame, key: str, order: list[str], clock: s
 
     A timer fires before the first row of its key at or after it, or once any
     later row has moved the stream's clock beyond it. Rows in which the column
-    ``end_of_input`` is true only move the clock. Needs the RocksDB state store.
-    A worker holds one key's rows of a batch, so batches must fit a worker.
+    ``end_of_input`` is true only move the clock. Start the query inside
+    ``state_in_rocksdb``.
     """
-    ensure_shipped(stream.sparkSession)
     processor = KeyedProcessor(function, order, clock, [f.name for f in schema.fields])
     timed = stream.withColumn("_clock", F.timestamp_millis(F.col(clock)))
-    # Rows as late as the clock itself still count, so it stays a millisecond behind.
-    return (timed.withWatermark("_clock", "1 millisecond").groupBy(key)
-            .transformWithStateInPandas(processor, schema, "Append", "EventTime"))
+    # Spark also loads the function in a helper process that knows no packages but its own.
+    cloudpickle.register_pickle_by_value(eventide)
+    try:
+        # Rows as late as the clock itself still count, so it stays a millisecond behind.
+        return (timed.withWatermark("_clock", "1 millisecond").groupBy(key)
+                .transformWithStateInPandas(processor, schema, "Append", "EventTime"))
+    finally:
+        cloudpickle.unregister_pickle_by_value(eventide)

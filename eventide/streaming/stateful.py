@@ -275,47 +275,84 @@ def rising_finish():
     return finish
 
 
+READING_COLS = ["sensor_id", "ts_ms", "temperature", "arrival_ms", "seq"]
+READING, SWITCH = "reading", "switch"
+
+# Each sensor's gate and its closes still to come (``gate``, ``close``), the rows that wait for the other
+# input (``reading``, ``switch``) and how far each input came (``front``).
 GATE_STATE = T.StructType([
-    T.StructField("sensor_id", T.StringType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("sensor_id", T.StringType()),
     T.StructField("t", T.LongType()),
     T.StructField("state", T.IntegerType()),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("temperature", T.DoubleType()),
+    T.StructField("duration_ms", T.LongType()),
+    T.StructField("arrival_ms", T.LongType()),
+    T.StructField("seq", T.LongType()),
 ])
+GATE_WAITS = ["kind", *READING_COLS, "duration_ms"]
 
-READING_COLS = ["sensor_id", "ts_ms", "temperature", "arrival_ms", "seq"]
+
+def _gated(rows: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``joins.gate_events`` over settled rows of both inputs, from the carried gates on."""
+    seeds = carried.where("kind IN ('gate', 'close')").select(
+        "sensor_id", F.col("t").alias("_t"), F.when(F.col("kind") == "gate", joins.OPEN).otherwise(joins.CLOSE).alias("_kind"),
+        "state")
+    return joins.gate_events(rows.where(F.col("kind") == READING).select(*READING_COLS),
+                             rows.where(F.col("kind") == SWITCH).select("sensor_id", "duration_ms", "arrival_ms", "seq"),
+                             seeds=seeds)
 
 
 def gate_step():
-    """Control gate over a merged feed of readings (``input = 'reading'``)
-    and switches (``input = 'switch'``). The state is each sensor's gate
-    (open or closed) and its closes still to come."""
+    """Control gate over readings and switches that are delivered independently.
+
+    ``kind`` tells the inputs apart. A time is settled once both inputs have gone
+    beyond it, for then no switch and no reading of that time can follow. Rows of
+    later times wait in the state.
+    """
 
     def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
         spark = batch.sparkSession
-        readings = valid_readings(batch.where(F.col("input") == "reading")).select(*READING_COLS)
-        switches = batch.where(F.col("input") == "switch").select(
-            "sensor_id", "duration_ms", "arrival_ms", "seq")
-        now = _max_or(batch, "arrival_ms", None)
         carried = state if state is not None else spark.createDataFrame([], GATE_STATE)
-        seeds = carried.select(
-            "sensor_id", F.col("t").alias("_t"),
-            F.when(F.col("kind") == "gate", F.lit(joins.OPEN)).otherwise(F.lit(joins.CLOSE)).alias("_kind"),
-            "state")
-        passed, events = joins.gate_events(readings, switches, seeds=seeds)
+        fronts = {r["sensor_id"]: r["t"] for r in carried.where("kind = 'front'").collect()}  # one for each input
+        for row in batch.groupBy("kind").agg(F.max("arrival_ms").alias("t")).collect():
+            fronts[row["kind"]] = max(row["t"], fronts.get(row["kind"], row["t"]))
+        readings = batch.where(F.col("kind") == READING)
+        rows = held(valid_readings(readings).unionByName(batch.where(F.col("kind") == SWITCH)).select(*GATE_WAITS)
+                    .unionByName(carried.where(F.col("kind").isin(READING, SWITCH)).select(*GATE_WAITS)))
+        kept = spark.createDataFrame([("front", name, t) for name, t in fronts.items()], "kind string, sensor_id string, t long")
+        outs = {"quarantine": reading_rejects(readings.select(*READING_COLS))}
+        if len(fronts) < 2:
+            return outs, kept.unionByName(rows, allowMissingColumns=True).unionByName(
+                carried.where("kind IN ('gate', 'close')"), allowMissingColumns=True)
+        settled = F.col("arrival_ms") < F.lit(min(fronts.values()))
+        outs["passed"], events = _gated(rows.where(settled), carried)
         events = held(events)
-        settled = events.where((F.col("_t") <= F.lit(now)) & F.col("_state").isNotNull())
-        gates = settled.groupBy("sensor_id").agg(F.max_by("_state", F.struct("_t", "_kind", "seq")).alias("state"))
-        closes = events.where((F.col("_t") > F.lit(now)) & (F.col("_kind") == joins.CLOSE))
-        new_state = gates.select("sensor_id", F.lit("gate").alias("kind"),
-                                 F.lit(alerts.BEFORE_ALL).alias("t"), "state").unionByName(
-            closes.select("sensor_id", F.lit("close").alias("kind"), F.col("_t").alias("t"),
-                          F.lit(0).alias("state")))
-        return {"passed": passed, "quarantine": reading_rejects(batch.where(F.col("input") == "reading")
-                                                                .select(*READING_COLS))}, new_state
+        over = F.col("_t") < F.lit(min(fronts.values()))
+        gates = events.where(over & F.col("_state").isNotNull()).groupBy("sensor_id").agg(
+            F.max_by("_state", F.struct("_t", "_kind", "seq")).alias("state"))
+        closes = events.where(~over & (F.col("_kind") == joins.CLOSE))
+        for part in (gates.select(F.lit("gate").alias("kind"), "sensor_id", F.lit(alerts.BEFORE_ALL).alias("t"), "state"),
+                     closes.select(F.lit("close").alias("kind"), "sensor_id", F.col("_t").alias("t"), F.lit(0).alias("state")),
+                     rows.where(~settled)):
+            kept = kept.unionByName(part, allowMissingColumns=True)
+        return outs, kept
 
     return step
 
 
+def gate_finish():
+    """End of both inputs: nothing can follow, so all waiting rows are settled."""
+
+    def finish(state: DataFrame | None):
+        if state is None:
+            return {}
+        return {"passed": _gated(state.where(F.col("kind").isin(READING, SWITCH)), state)[0]}
+
+    return finish
+
+
 def arrival_window_step(key: str, size: int, value: str | None, prepare):
     """Tumbling windows on the arrival clock: partial ``(n, total)`` per key
     and window are merged with the carried open windows; a window is appended

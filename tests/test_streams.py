@@ -2,6 +2,8 @@
 from their checkpoint without losing or repeating rows."""
 
 import os
+import subprocess
+import sys
 
 import pytest
 
@@ -25,6 +27,13 @@ def small() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+def add_files(feed: str, more: str) -> None:
+    """Let new files land in a feed folder."""
+    for part in sorted(os.listdir(more.replace("file:", ""))):
+        if part.endswith(".parquet"):
+            os.link(os.path.join(more, part), os.path.join(feed, "z-" + part))
+
+
 BOTH_WINDOW_OUTPUTS_SQL = (
     "SELECT 'count' AS output, key, window_start_ms, window_end_ms, count, NULL AS seq, NULL AS ts_ms,"
     " NULL AS arrival_ms FROM (" + lateness.ASCENDING_WINDOW_COUNTS_SQL + ") UNION ALL "
@@ -62,10 +71,27 @@ def test_stream_equals_table(spark, table, job, output, sql, files):
     assert_matches_sql(job(spark, feed, folder)[output], small(), sql)
 
 
-def test_gate_stream_equals_table(spark):
+@pytest.mark.parametrize("files", [(1, 1), (6, 1), (2, 5)])
+def test_gate_of_two_separate_streams(spark, files):
     folder = scratch_dir(spark, "test-gate")
-    feed = streams.gate_feed(spark, small(), folder, files=4)
-    assert_matches_sql(streams.stream_gate_by_control_into(spark, feed, folder)["passed"], small(),
+    feeds = streams.gate_feeds(spark, small(), folder, files)
+    assert_matches_sql(streams.stream_gate_by_control_into(spark, feeds, folder)["passed"], small(),
+                       joins.GATED_READINGS_SQL)
+
+
+@pytest.mark.parametrize("shares", [(0.3, 0.8), (0.8, 0.3)], ids=["switches ahead", "readings ahead"])
+def test_gate_resumes_with_one_input_ahead(spark, shares):
+    folder = scratch_dir(spark, "test-gate-restart")
+    feeds, rest = [], []
+    for name, share in zip(("readings", "switches"), shares):
+        table = read_table(spark, small(), name)
+        cut = table.approxQuantile("arrival_ms", [share], 0.0)[0]
+        feeds.append(stage_feed(table.where(table.arrival_ms <= cut), f"{folder}/{name}-a", files=2))
+        rest.append(stage_feed(table.where(table.arrival_ms > cut), f"{folder}/{name}-b", files=3))
+    streams.stream_gate_by_control_into(spark, feeds, folder, flush=False)
+    for feed, more in zip(feeds, rest):
+        add_files(feed, more)
+    assert_matches_sql(streams.stream_gate_by_control_into(spark, feeds, folder)["passed"], small(),
                        joins.GATED_READINGS_SQL)
 
 
@@ -93,9 +119,7 @@ def test_restart_resumes_without_loss_or_repeats(spark, job, output, sql):
     job(spark, feed, folder, flush=False)
     # New input lands in the same feed folder after the first run stopped.
     more = stage_feed(rest, f"{folder}/b", files=3)
-    for part in sorted(os.listdir(more.replace("file:", ""))):
-        if part.endswith(".parquet"):
-            os.link(os.path.join(more, part), os.path.join(feed, "z-" + part))
+    add_files(feed, more)
     result = job(spark, feed, folder)[output]
     assert_matches_sql(result, small(), sql)
 
@@ -192,6 +216,23 @@ def test_silent_sensor_job_takes_bounded_batches(spark, monkeypatch):
     assert batches >= 3
 
 
+def test_keyed_function_runs_in_a_plain_session(tmp_path):
+    """A process of its own, in another folder, whose session has none of the library's settings."""
+    script = ("import sys; sys.path.append(sys.argv[1])\n"
+              "from pyspark.sql import SparkSession\n"
+              "from eventide.jobs import custom, streams\n"
+              "spark = (SparkSession.builder.master('local[2]').config('spark.ui.enabled', False)\n"
+              "         .config('spark.sql.shuffle.partitions', 2).getOrCreate())\n"
+              "found = streams.stream_silent_sensors(spark, sys.argv[2])\n"
+              "print('rows', found.count(), custom.custom_keyed_process(spark, sys.argv[2]).count())\n")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script, root, small()], cwd=tmp_path, env=env, capture_output=True,
+                          text=True, timeout=600)
+    _, stream, table = next(line for line in done.stdout.splitlines() if line.startswith("rows")).split()
+    assert int(stream) == int(table) > 0
+
+
 def test_two_inputs_cut_independently(spark):
     folder = scratch_dir(spark, "test-union")
     feeds = streams.channel_feeds(spark, small(), folder, (5, 2))
