@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import window_start
+from eventide.functions.time import difference, window_start
 from eventide.jobs.common import EVENTS_CTE, VALID_READINGS_CTE, events, readings, window_start_sql
 from eventide.operators import lateness as late
 from eventide.operators import watermarks as wmk
@@ -121,7 +121,14 @@ def late_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_window_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The two tables that ``late_window_counts`` writes, read back."""
     folder = scratch_dir(spark, "late_window_counts")
-    tables = {"counts": fire_on_close(spark, data_dir), "late": late_window_rows(spark, data_dir)}
+    ev = wmk.with_ascending_watermark(events(spark, data_dir).select(*EVENT_COLS))
+    # Both tables come from rows that are marked once.
+    placed = late.assign_window(ev, 10000).withColumn("closed", late.window_closed())
+    placed.write.partitionBy("closed").parquet(f"{folder}/events")
+    placed = spark.read.schema(placed.schema).parquet(f"{folder}/events")
+    tables = {"counts": placed.where("NOT closed").groupBy("key", "window_start_ms", "window_end_ms").agg(
+                  F.count(F.lit(1)).alias("count")),
+              "late": placed.where("closed").select("seq", "key", "ts_ms", "arrival_ms")}
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}")
     return {name: spark.read.schema(table.schema).parquet(f"{folder}/{name}") for name, table in tables.items()}
@@ -250,7 +257,7 @@ def late_share_per_sensor(spark: SparkSession, data_dir: str, lag: int = 5000) -
     return marked.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(is_late, True)).alias("n_late"),
-        F.max(F.when(is_late, F.col("watermark_ms") - F.col("ts_ms"))).alias("max_behind_ms"))
+        F.max(F.when(is_late, difference(F.col("watermark_ms"), F.col("ts_ms")))).alias("max_behind_ms"))
 
 
 LATE_SHARE_SQL = ("WITH" + VALID_READINGS_CTE + f""",
@@ -268,7 +275,7 @@ def lateness_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.groupBy(window_start(F.col("arrival_ms"), 60000).alias("minute_start_ms")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(late.row_is_late(), True)).alias("n_late"),
-        F.max(F.col("arrival_ms") - F.col("ts_ms")).alias("max_delay_ms"))
+        F.max(difference(F.col("arrival_ms"), F.col("ts_ms"))).alias("max_delay_ms"))
 
 
 LATENESS_BY_MINUTE_SQL = ("WITH" + EVENTS_CTE + f""",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.parsing import valid_reading
+from eventide.functions.time import shifted
 from eventide.jobs.custom import SPELLS, SilentSensor
 from eventide.operators import transforms as tf
 from eventide.operators import windows as win
@@ -297,7 +298,7 @@ def stream_gate_by_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mean_windows(df: DataFrame, key: str, size: int) -> DataFrame:
-    return df.select(key, "window_start_ms", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
+    return df.select(key, "window_start_ms", shifted(F.col("window_start_ms"), size).alias("window_end_ms"),
                      (F.col("total") / F.col("n")).alias("avg_temp"))
 
 
@@ -337,7 +338,7 @@ def windowed_word_count_into(spark: SparkSession, feed: str, folder: str, size:
                       finish=stateful.arrival_window_finish(), flush=flush)
     w = out["windows"]
     out["windows"] = w.select("word", "window_start_ms",
-                              (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
+                              shifted(F.col("window_start_ms"), size).alias("window_end_ms"),
                               F.col("n").alias("count"))
     return out
 

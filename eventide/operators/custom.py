@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.time import sliding_starts, window_start
+from eventide.functions.time import shifted, sliding_starts, window_start
 from eventide.session import ensure_shipped
 
 
@@ -72,7 +72,7 @@ def aggregate_windows(df: DataFrame, key: str, clock: str, size: int, spec: Wind
     acc = placed.groupBy(key, "window_start_ms").agg(
         *[agg.alias(name) for name, agg in spec.accumulators.items()])
     start = F.col("window_start_ms")
-    end = start + F.lit(size)
+    end = shifted(start, size)
     out = spec.result(F.col(key), start, end, {n: F.col(n) for n in spec.accumulators})
     return acc.select(key, start.alias("window_start_ms"), end.alias("window_end_ms"),
                       *[c.alias(n) for n, c in out.items()])

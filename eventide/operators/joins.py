@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.time import window_start
+from eventide.functions.time import shifted
 from eventide.plans.scan import Agg, ordered_scan
 
 # Order of simultaneous gate events: closes first, then switches, then readings.
@@ -67,15 +67,15 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
     join is an equi-join on ``(key, bucket)`` plus the exact bound filter.
     """
     width = max(upper - lower, 1)
-    lo = F.col(left_ts) + F.lit(lower)
-    hi = F.col(left_ts) + F.lit(upper)
+    lo = shifted(F.col(left_ts), lower)
+    hi = shifted(F.col(left_ts), upper)
     left_b = left.where(F.col(key).isNotNull()).withColumn(
         "_bucket", F.explode(F.sequence(F.floor(lo / width), F.floor(hi / width)).cast("array<bigint>")))
     right_b = right.where(F.col(key).isNotNull()).withColumn(
         "_bucket", F.floor(F.col(right_ts) / width).cast("bigint"))
     joined = left_b.alias("l").join(right_b.alias("r"), [key, "_bucket"])
-    return joined.where((F.col(f"r.{right_ts}") >= F.col(f"l.{left_ts}") + F.lit(lower))
-                        & (F.col(f"r.{right_ts}") <= F.col(f"l.{left_ts}") + F.lit(upper)))
+    return joined.where((F.col(f"r.{right_ts}") >= shifted(F.col(f"l.{left_ts}"), lower))
+                        & (F.col(f"r.{right_ts}") <= shifted(F.col(f"l.{left_ts}"), upper)))
 
 
 def interval_counts(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
@@ -87,8 +87,8 @@ def interval_counts(left: DataFrame, right: DataFrame, key: str, left_ts: str, r
     asked = left.where(F.col(key).isNotNull()).select(key, left_ts, *left_id).distinct()
     # At equal times an interval begins before the right rows and ends after them.
     marks = F.explode(F.array(
-        F.struct((F.col(left_ts) + F.lit(lower)).alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_sign")),
-        F.struct((F.col(left_ts) + F.lit(upper)).alias("_t"), F.lit(2).alias("_kind"), F.lit(1).alias("_sign"))))
+        F.struct(shifted(F.col(left_ts), lower).alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_sign")),
+        F.struct(shifted(F.col(left_ts), upper).alias("_t"), F.lit(2).alias("_kind"), F.lit(1).alias("_sign"))))
     ends = asked.withColumn("_end", marks).select("*", "_end.*").drop("_end").withColumn("_one", F.lit(0))
     seen = right.where(F.col(key).isNotNull()).groupBy(key, F.col(right_ts).alias("_t")).agg(
         F.count(F.lit(1)).alias("_one")).withColumn("_kind", F.lit(1))

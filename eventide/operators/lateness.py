@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import window_start
+from eventide.functions.time import difference, shifted, window_start
 from eventide.plans.scan import Agg, ordered_scan
 
 WM = "watermark_ms"
@@ -29,12 +29,12 @@ def row_is_late(ts: str = "ts_ms", wm: str = WM):
 
 def window_closed(end: str = "window_end_ms", wm: str = WM):
     """The row's window had closed when it arrived (``end - 1 <= wm``)."""
-    return F.coalesce(F.col(end) - F.lit(1) <= F.col(wm), F.lit(False))
+    return F.coalesce(shifted(F.col(end), -1) <= F.col(wm), F.lit(False))
 
 
 def assign_window(events: DataFrame, size: int, ts: str = "ts_ms") -> DataFrame:
     start = window_start(F.col(ts), size)
-    return events.withColumns({"window_start_ms": start, "window_end_ms": start + F.lit(size)})
+    return events.withColumns({"window_start_ms": start, "window_end_ms": shifted(start, size)})
 
 
 def split_row_late(events: DataFrame, ts: str = "ts_ms", wm: str = WM) -> tuple[DataFrame, DataFrame]:
@@ -64,10 +64,10 @@ def classify_lateness(events: DataFrame, size: int, lateness: int, ts: str = "ts
                       wm: str = WM) -> DataFrame:
     """Add ``window_end_ms`` and ``status``: ``on_time``, ``late`` or ``dropped``."""
     windowed = assign_window(events, size, ts)
-    e = F.col("window_end_ms") - F.lit(1)
+    e = shifted(F.col("window_end_ms"), -1)
     w = F.col(wm)
     status = (F.when(w.isNull() | (w < e), F.lit("on_time"))
-              .when(e + F.lit(lateness) <= w, F.lit("dropped"))
+              .when(shifted(e, lateness) <= w, F.lit("dropped"))
               .otherwise(F.lit("late")))
     return windowed.withColumn("status", status)
 
@@ -128,7 +128,7 @@ def smallest_bounds(events: DataFrame, per_thousand: list[int], wm: str = WM,
     sum from the greatest delay down gives the loss of every bound. Returns
     ``max_lost_per_1000, bound_ms, lost``; a bound beyond 64 bits is NULL.
     """
-    late_by = F.col(wm) - F.col(end) + F.lit(1)
+    late_by = shifted(difference(F.col(wm), F.col(end)), 1)
     delays = events.select(F.when(late_by >= 0, -late_by).alias("_d")).groupBy("_d").agg(F.count(F.lit(1)).alias("_n"))
     n, lost = delays.agg(F.sum("_n"), F.sum(F.when(F.col("_d").isNotNull(), F.col("_n")))).first()
     n, lost = n or 0, lost or 0

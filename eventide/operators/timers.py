@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import next_boundary, window_start
+from eventide.functions.time import FIRST, next_boundary, shifted, window_start
 from eventide.operators import watermarks as wmk
 
 
 # Tick of rows that came before any watermark: below every real one, shown as -1.
-NO_WATERMARK = -(2 ** 62)
+NO_WATERMARK = FIRST
 
 
 def label_first_tick(firings: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def distinct_timers(events: DataFrame, key: str, clock: str, delay: int,
                     out: str = "fire_ms") -> DataFrame:
     """One row per distinct ``(key, clock + delay)``: each row registers a
     timer ``delay`` after its time on ``clock``; equal timers are one."""
-    return events.select(key, (F.col(clock) + F.lit(delay)).alias(out)).distinct()
+    return events.select(key, shifted(F.col(clock), delay).alias(out)).distinct()
 
 
 def early_fire_event_time(events: DataFrame, key: str = "key", ts: str = "ts_ms",
@@ -60,16 +60,16 @@ def early_fire_event_time(events: DataFrame, key: str = "key", ts: str = "ts_ms"
     marked = marked.withColumns({
         "tick_ms": F.when(wm.isNull(), F.lit(NO_WATERMARK)).otherwise(next_boundary(wm, step)),
         "window_start_ms": start,
-        "window_end_ms": start + F.lit(size),
+        "window_end_ms": shifted(start, size),
     })
-    kept = wm.isNull() | (F.col("window_end_ms") - F.lit(1) > wm)
+    kept = wm.isNull() | (shifted(F.col("window_end_ms"), -1) > wm)
     # One aggregation over all rows feeds every branch below, so Spark
     # reuses its exchange and the watermark scan runs once.
     per_tick_all = marked.groupBy(key, "window_start_ms", "window_end_ms", "tick_ms").agg(
         F.count(F.when(kept, True)).alias("_n"), F.max(ts).alias("_max_ts"))
     per_tick = per_tick_all.where(F.col("_n") > 0).drop("_max_ts")
 
-    final_tick = per_tick_all.agg(next_boundary(F.max("_max_ts") - F.lit(lag), step).alias("tick_ms"))
+    final_tick = per_tick_all.agg(next_boundary(shifted(F.max("_max_ts"), -lag), step).alias("tick_ms"))
     crossings = per_tick_all.select("tick_ms").union(final_tick).distinct()
     crossings = crossings.where(F.col("tick_ms") > NO_WATERMARK).withColumn(
         "window_start_ms", window_start(F.col("tick_ms"), size))
@@ -92,7 +92,7 @@ def early_fire_event_time(events: DataFrame, key: str = "key", ts: str = "ts_ms"
              .withColumn("count", F.sum("_n").over(running))
              .where(F.col("_probe") == 1)
              .select(key, "window_end_ms", "tick_ms", "count"))
-    final = windows.select(key, "window_end_ms", (F.col("window_end_ms") - F.lit(1)).alias("tick_ms"),
+    final = windows.select(key, "window_end_ms", shifted(F.col("window_end_ms"), -1).alias("tick_ms"),
                            F.col("_total").alias("count"))
     return label_first_tick(early).unionByName(final)
 
@@ -111,16 +111,16 @@ def early_fire_processing_time(rows: DataFrame, key: str, clock: str = "arrival_
     slots = rows.select(key, start.alias("window_start_ms"),
                         (F.floor(F.col(clock) / F.lit(step))).cast("bigint").alias("_slot"))
     per_slot = slots.groupBy(key, "window_start_ms", "_slot").agg(F.count(F.lit(1)).alias("_n"))
-    end = F.col("window_start_ms") + F.lit(size)
-    last_tick = (end - F.lit(1)) / F.lit(step)
-    first_tick = F.col("_slot") + F.lit(1)
+    end = shifted(F.col("window_start_ms"), size)
+    last_tick = shifted(end, -1) / F.lit(step)
+    first_tick = shifted(F.col("_slot"), 1)
     last = F.floor(last_tick).cast("bigint")
     ticks = per_slot.withColumn("_tick", F.explode(F.when(
         first_tick <= last, F.sequence(first_tick, last)).otherwise(F.array().cast("array<bigint>"))))
     early = ticks.groupBy(key, "window_start_ms", "_tick").agg(F.sum("_n").alias("count")).select(
-        key, (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
+        key, shifted(F.col("window_start_ms"), size).alias("window_end_ms"),
         (F.col("_tick") * F.lit(step)).alias("tick_ms"), "count")
     final = per_slot.groupBy(key, "window_start_ms").agg(F.sum("_n").alias("count")).select(
-        key, (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
-        (F.col("window_start_ms") + F.lit(size - 1)).alias("tick_ms"), "count")
+        key, shifted(F.col("window_start_ms"), size).alias("window_end_ms"),
+        shifted(F.col("window_start_ms"), size - 1).alias("tick_ms"), "count")
     return early.unionByName(final)

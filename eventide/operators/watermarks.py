@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import window_start
+from eventide.functions.time import shifted, window_start
 from eventide.plans.scan import Agg, ordered_scan
 
 ARRIVAL_ORDER = ("arrival_ms", "seq")
@@ -34,9 +34,9 @@ def with_watermark(events: DataFrame, lag: int, ts: str = "ts_ms",
         aggs["_wm_upto"] = Agg("max", ts, inclusive=True)
     scanned = ordered_scan(events, list(order), aggs)
     seed = F.lit(seed_max).cast("bigint")
-    cols = {out: F.greatest(F.col("_wm_prior"), seed) - F.lit(lag)}
+    cols = {out: shifted(F.greatest(F.col("_wm_prior"), seed), -lag)}
     if after:
-        cols[after] = F.greatest(F.col("_wm_upto"), seed) - F.lit(lag)
+        cols[after] = shifted(F.greatest(F.col("_wm_upto"), seed), -lag)
     return scanned.withColumns(cols).drop(*aggs)
 
 
@@ -63,7 +63,7 @@ def with_periodic_watermark(events: DataFrame, period: int = 60000, lag: int = 1
     with_period = events.withColumn("_wm_period", window_start(F.col(clock), period))
     per_period = with_period.groupBy("_wm_period").agg(F.max(ts).alias("_wm_period_max"))
     earlier = Window.orderBy("_wm_period").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_period.select("_wm_period", (F.max("_wm_period_max").over(earlier) - F.lit(lag)).alias(out))
+    prior = per_period.select("_wm_period", shifted(F.max("_wm_period_max").over(earlier), -lag).alias(out))
     return with_period.join(prior, "_wm_period").drop("_wm_period")
 
 
@@ -87,6 +87,6 @@ def with_union_watermark(events: DataFrame, source: str = "channel",
     all_seen = F.lit(True)
     for n in names:
         all_seen = all_seen & F.col(n).isNotNull()
-    lowest = F.least(*[F.col(n) for n in names]) - F.lit(lag)
+    lowest = shifted(F.least(*[F.col(n) for n in names]), -lag)
     return (scanned.withColumn(out, F.when(all_seen, lowest))
             .drop(*names, *[f"{n}_ts" for n in names]))

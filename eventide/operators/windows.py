@@ -12,20 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.time import sliding_starts, window_start
+from eventide.functions.time import shifted, sliding_starts, window_start
 
 
 def assign_tumbling(df: DataFrame, clock: str, size: int,
                     start: str = "window_start_ms", end: str = "window_end_ms") -> DataFrame:
     s = window_start(F.col(clock), size)
-    return df.withColumns({start: s, end: s + F.lit(size)})
+    return df.withColumns({start: s, end: shifted(s, size)})
 
 
 def assign_sliding(df: DataFrame, clock: str, size: int, slide: int,
                    start: str = "window_start_ms", end: str = "window_end_ms") -> DataFrame:
     """One row per window holding the row (``size / slide`` rows each)."""
     exploded = df.withColumn(start, F.explode(sliding_starts(F.col(clock), size, slide)))
-    return exploded.withColumn(end, F.col(start) + F.lit(size))
+    return exploded.withColumn(end, shifted(F.col(start), size))
 
 
 def window_aggregate(df: DataFrame, keys: list[str], clock: str, size: int,

@@ -11,14 +11,16 @@ third of the feed.
 
 1. Each row lies in a bucket, the ``width`` of the first order column (a minute
    of arrival time) that holds it. Rows are aggregated per key and bucket, with
-   partial aggregation before the shuffle.
-2. A window over that small table gives what a bucket inherits from earlier
-   ones of its key.
-3. A window inside each bucket gives the rest, and the two are combined.
+   partial aggregation before the shuffle, and the small result is stored.
+2. A window over that table gives what a bucket inherits from earlier ones of
+   its key.
+3. What a bucket inherits joins its rows as one more row, placed before them.
+   A window inside each bucket then gives the results, so the rows themselves
+   cross a single exchange and are joined with nothing.
 
 A bucket with more than ``bucket_rows`` rows, such as a burst that arrives in
 one millisecond, is cut once more, by time and then by blocks of the last order
-column, in the same three steps. All cuts follow from a row's own values, so
+column, in the same steps. All cuts follow from a row's own values, so
 passes that are computed separately always agree.
 
 Operators (``op``) and their results for a row:
@@ -40,6 +42,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
+from eventide.session import scratch_dir
 
 WIDTH = 60_000
 BUCKET_ROWS = 1_000_000
@@ -78,32 +81,58 @@ class Agg:
             return F.last(value, ignorenulls=True).over(window)
         return {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum}[self.op](value).over(window)
 
-    def combined(self, earlier: list[Column], own: Column) -> Column:
-        """The aggregate over earlier buckets and this one."""
-        parts = [*earlier, own]
+    def combined(self, earlier: Column, own: Column) -> Column:
+        """The aggregate over two stretches of rows, the first of which comes earlier."""
         if self.op in ("max", "min"):
-            return (F.greatest if self.op == "max" else F.least)(*parts)
+            return (F.greatest if self.op == "max" else F.least)(earlier, own)
         if self.op in ("sum", "count"):
-            zero = [F.coalesce(p, F.lit(0)) for p in parts]
-            return sum(zero[1:], zero[0])
-        return F.coalesce(*(parts if self.op == "first" else reversed(parts)))["v"]
+            return F.coalesce(earlier + own, earlier, own)
+        return F.coalesce(earlier, own) if self.op == "first" else F.coalesce(own, earlier)
+
+    def result(self, value: Column) -> Column:
+        if self.op in ("sum", "count"):
+            return F.coalesce(value, F.lit(0))
+        return value["v"] if self.op in ("first", "last", "last_valid") else value
+
+
+def _inherited(rows: DataFrame, keys: list[str], cuts: list[str], order: list[str], aggs: dict[str, Agg]) -> DataFrame:
+    """Per ``keys`` and ``cuts``: the number of rows, and what earlier cuts leave it."""
+    totals = rows.groupBy(*keys, *cuts).agg(F.count(F.lit(1)).alias("_rows"),
+                                            *[a.total(order).alias(f"_t_{n}") for n, a in aggs.items()])
+    earlier = Window.partitionBy(*keys).orderBy(*cuts).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*keys, *cuts, "_rows", *[a.running(F.col(f"_t_{n}"), earlier).alias(f"_v_{n}") for n, a in aggs.items()])
 
 
-def _inherited(rows: DataFrame, keys: list[str], cuts: list[str], order: list[str],
-               aggs: dict[str, Agg], within: list[str], prefix: str) -> DataFrame:
-    """Per key and bucket (``cuts``): its row count and what earlier buckets leave it."""
-    totals = rows.groupBy(*keys, *within, *cuts).agg(
-        F.count(F.lit(1)).alias(f"{prefix}rows"), *[a.total(order).alias(f"_t_{n}") for n, a in aggs.items()])
-    earlier = Window.partitionBy(*keys, *within).orderBy(*cuts).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(*[F.col(c).alias(f"{prefix}{c}") for c in [*keys, *within, *cuts]], f"{prefix}rows",
-                         *[a.running(F.col(f"_t_{n}"), earlier).alias(f"{prefix}{n}") for n, a in aggs.items()])
+def _stored(df: DataFrame) -> DataFrame:
+    path = scratch_dir(df.sparkSession, "scan")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _joined(rows: DataFrame, other: DataFrame, columns: list[str], prefix: str, how: str) -> DataFrame:
+def _joined(rows: DataFrame, other: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """A join on equal ``columns``, NULL being equal to NULL."""
+    renamed = other.withColumnsRenamed({c: f"_o_{c}" for c in columns})
     same = F.lit(True)
     for c in columns:
-        same = same & F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
-    return rows.join(other, same, how).drop(*[f"{prefix}{c}" for c in columns])
+        same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    return rows.join(renamed, same, how).drop(*[f"_o_{c}" for c in columns])
+
+
+def _finer_cuts(rows: DataFrame, coarse: DataFrame, keys: list[str], order: list[str], aggs: dict[str, Agg],
+                bucket_rows: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Rows and inherited values with further cut columns, which are NULL outside crowded buckets."""
+    crowded = coarse.where(F.col("_rows") > bucket_rows)
+    rows = _joined(rows, crowded.select(*keys, "_bucket", F.lit(True).alias("_crowded")), [*keys, "_bucket"], "left")
+    *exact, last = [F.col(c).cast("bigint") for c in order]
+    finer = [*exact, last.bitwiseAND(F.lit(-BLOCK).cast("bigint"))] if exact else [last]
+    cuts = [f"_cut{i}" for i in range(len(finer))]
+    rows = rows.withColumns({c: F.when(F.col("_crowded"), value) for c, value in zip(cuts, finer)})
+    fine = _inherited(rows.where("_crowded"), [*keys, "_bucket"], cuts, order, aggs)
+    before = crowded.select(*keys, "_bucket", *[F.col(f"_v_{n}").alias(f"_e_{n}") for n in aggs])
+    fine = _joined(fine, before, [*keys, "_bucket"], "inner").select(
+        *keys, "_bucket", *cuts, *[a.combined(F.col(f"_e_{n}"), F.col(f"_v_{n}")).alias(f"_v_{n}") for n, a in aggs.items()])
+    plain = coarse.where(F.col("_rows") <= bucket_rows).drop("_rows")
+    return rows.drop("_crowded"), plain.unionByName(fine, allowMissingColumns=True), cuts
 
 
 def ordered_scan(df: DataFrame, order: list[str], aggs: dict[str, Agg], by: list[str] | tuple = (),
@@ -112,25 +141,21 @@ def ordered_scan(df: DataFrame, order: list[str], aggs: dict[str, Agg], by: list
 
     The first and last order columns are whole numbers. Returns the input
     columns plus one column per entry of ``aggs``. Rows equal in ``by`` and
-    ``order`` are taken in an arbitrary order.
+    ``order`` are taken in an arbitrary order. Calling this runs the small
+    aggregation at once, and the rest with the result.
     """
     keys, order = list(by), list(order)
     rows = df.withColumn("_bucket", window_start(F.col(order[0]), width))
-    coarse = _inherited(rows, keys, ["_bucket"], order, aggs, [], "_a_")
-    placed = _joined(rows, coarse, [*keys, "_bucket"], "_a_", "inner")
-
-    crowded = F.col("_a_rows") > bucket_rows
-    *exact, last = [F.col(c).cast("bigint") for c in order]
-    finer = [*exact, last.bitwiseAND(F.lit(-BLOCK).cast("bigint"))] if exact else [last]
-    cuts = [f"_cut{i}" for i in range(len(finer))]
-    placed = placed.withColumns({c: F.when(crowded, value) for c, value in zip(cuts, finer)})
-    fine = _inherited(placed.where(crowded), keys, cuts, order, aggs, ["_bucket"], "_b_")
-    placed = _joined(placed, fine, [*keys, "_bucket", *cuts], "_b_", "left")
-
-    inside = Window.partitionBy(*keys, "_bucket", *cuts).orderBy(*order)
+    inherited = _stored(_inherited(rows, keys, ["_bucket"], order, aggs))
+    cuts: list[str] = []
+    if (inherited.agg(F.max("_rows")).first()[0] or 0) > bucket_rows:
+        rows, inherited, cuts = _finer_cuts(rows, inherited, keys, order, aggs, bucket_rows)
+    rows = rows.withColumns({f"_v_{n}": a.value() for n, a in aggs.items()} | {"_is_row": F.lit(1)})
+    merged = rows.unionByName(inherited.drop("_rows").withColumn("_is_row", F.lit(0)), allowMissingColumns=True)
+
+    inside = Window.partitionBy(*keys, "_bucket", *cuts).orderBy("_is_row", *order)
     results = []
     for name, agg in aggs.items():
         frame = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow if agg.inclusive else -1)
-        own = agg.running(agg.value(), frame)
-        results.append(agg.combined([F.col(f"_a_{name}"), F.col(f"_b_{name}")], own).alias(name))
-    return placed.select(*df.columns, *results)
+        results.append(agg.result(agg.running(F.col(f"_v_{name}"), frame)).alias(name))
+    return merged.select(*df.columns, *results, "_is_row").where("_is_row = 1").drop("_is_row")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.time import window_start
+from eventide.functions.time import FIRST, LAST, next_boundary, shifted, window_start
 from eventide.operators import alerts, joins, lateness, timers, watermarks
 from eventide.plans.scan import Agg, ordered_scan
 from eventide.streaming.runner import held
@@ -105,8 +105,8 @@ def window_count_step(size: int, lag: int):
         merged = fresh.unionByName(carried).groupBy("key", "window_start_ms").agg(
             F.sum("n").alias("n"))
         merged = held(merged)
-        wm_now = None if now is None else now - lag
-        closed_cond = (F.col("window_start_ms") + F.lit(size - 1) <= F.lit(wm_now)) \
+        wm_now = None if now is None else max(FIRST, now - lag)
+        closed_cond = (shifted(F.col("window_start_ms"), size - 1) <= F.lit(wm_now)) \
             if wm_now is not None else F.lit(False)
         closed = merged.where(closed_cond)
         still = merged.where(~closed_cond)
@@ -122,7 +122,7 @@ def window_count_step(size: int, lag: int):
 
 
 def _window_rows(df: DataFrame, size: int) -> DataFrame:
-    return df.select("key", "window_start_ms", (F.col("window_start_ms") + F.lit(size)).alias(
+    return df.select("key", "window_start_ms", shifted(F.col("window_start_ms"), size).alias(
         "window_end_ms"), F.col("n").alias("count"))
 
 
@@ -148,7 +148,7 @@ def lateness_step(size: int, lag: int, allowed: int):
         marked = watermarks.with_watermark(events, lag, seed_max=seed)
         classified = lateness.classify_lateness(marked, size, allowed).where(
             F.col("status") != "dropped").withColumn(
-            "window_start_ms", F.col("window_end_ms") - F.lit(size))
+            "window_start_ms", shifted(F.col("window_end_ms"), -size))
         classified = held(classified)
         carried = _windows(state, spark).select(
             "key", "window_start_ms", F.col("n").alias("c_on"), F.col("n_late").alias("c_late"),
@@ -173,13 +173,13 @@ def lateness_step(size: int, lag: int, allowed: int):
                           (F.coalesce(F.col("c_late"), F.lit(0)) + F.coalesce(F.col("b_late"), F.lit(0))).alias("n_late"),
                           F.coalesce(F.col("c_emitted"), F.lit(False)).alias("emitted")))
         merged = held(merged)
-        end_1 = F.col("window_start_ms") + F.lit(size - 1)
-        wm_now = None if now is None else now - lag
+        end_1 = shifted(F.col("window_start_ms"), size - 1)
+        wm_now = None if now is None else max(FIRST, now - lag)
         closes = (end_1 <= F.lit(wm_now)) if wm_now is not None else F.lit(False)
         due = merged.where(closes & (F.col("n") > 0) & ~F.col("emitted"))
-        firsts = due.select("key", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
+        firsts = due.select("key", shifted(F.col("window_start_ms"), size).alias("window_end_ms"),
                             F.col("n").alias("count"), F.lit(False).alias("is_update"))
-        expired = (end_1 + F.lit(allowed) <= F.lit(wm_now)) if wm_now is not None else F.lit(False)
+        expired = (shifted(end_1, allowed) <= F.lit(wm_now)) if wm_now is not None else F.lit(False)
         keep = merged.where(~expired).withColumn(
             "emitted", F.col("emitted") | (closes & (F.col("n") > 0)))
         outs = {"updates": firsts.unionByName(corrections), "quarantine": event_line_rejects(batch)}
@@ -196,7 +196,7 @@ def lateness_finish(size: int):
         if state is None:
             return {}
         due = state.where((F.col("kind") == "window") & (F.col("n") > 0) & ~F.col("emitted"))
-        return {"updates": due.select("key", (F.col("window_start_ms") + F.lit(size)).alias(
+        return {"updates": due.select("key", shifted(F.col("window_start_ms"), size).alias(
             "window_end_ms"), F.col("n").alias("count"), F.lit(False).alias("is_update"))}
 
     return finish
@@ -371,7 +371,7 @@ def arrival_window_step(key: str, size: int, value: str | None, prepare):
         merged = fresh.unionByName(carried).groupBy(key, "window_start_ms").agg(
             F.sum("n").alias("n"), F.sum("total").alias("total"))
         merged = held(merged)
-        done = (F.col("window_start_ms") + F.lit(size) <= F.lit(now)) if now is not None else F.lit(False)
+        done = (shifted(F.col("window_start_ms"), size) <= F.lit(now)) if now is not None else F.lit(False)
         outs = {"windows": merged.where(done)}
         if quarantine is not None:
             outs["quarantine"] = quarantine
@@ -420,8 +420,6 @@ def early_fire_step(size: int = 10000, step_ms: int = 1000, lag: int = 1):
     first tick on, below its end) with the window's count of rows of ticks
     up to it, and fires a window's final count once the watermark closes it.
     The state is the clock and each open window's first tick and count."""
-    from eventide.functions.time import next_boundary
-
     def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
         spark = batch.sparkSession
         events = parse_event_lines(batch).select(*EVENT_COLS)
@@ -430,14 +428,14 @@ def early_fire_step(size: int = 10000, step_ms: int = 1000, lag: int = 1):
             row = state.where(F.col("kind") == "clock").select("max_ts").first()
             seed = None if row is None else row[0]
         now = _max_or(events, "ts_ms", seed)
-        wm_now = None if now is None else now - lag
+        wm_now = None if now is None else max(FIRST, now - lag)
         marked = watermarks.with_watermark(events, lag, seed_max=seed)
         wm = F.col("watermark_ms")
         start = window_start(F.col("ts_ms"), size)
         marked = marked.withColumns({
             "tick": F.when(wm.isNull(), F.lit(timers.NO_WATERMARK)).otherwise(next_boundary(wm, step_ms)),
             "window_start_ms": start})
-        kept = wm.isNull() | (F.col("window_start_ms") + F.lit(size - 1) > wm)
+        kept = wm.isNull() | (shifted(F.col("window_start_ms"), size - 1) > wm)
         per_tick = held(marked.groupBy("key", "window_start_ms", "tick").agg(
             F.count(F.when(kept, True)).alias("n")))
         limit = F.lit(wm_now) if wm_now is not None else F.lit(None).cast("bigint")
@@ -452,7 +450,7 @@ def early_fire_step(size: int = 10000, step_ms: int = 1000, lag: int = 1):
             F.coalesce("s_first", "b_first").alias("first_tick"),
             F.coalesce("s_n", F.lit(0)).alias("n_before"),
             (F.coalesce("s_n", F.lit(0)) + F.coalesce("b_n", F.lit(0))).alias("n_after")))
-        end = F.col("window_start_ms") + F.lit(size)
+        end = shifted(F.col("window_start_ms"), size)
         inside = windows.join(complete.withColumn("window_start_ms", window_start(F.col("tick"), size)),
                               "window_start_ms").where(
             (F.col("tick") >= F.col("first_tick")) & (F.col("tick") < end)).select(
@@ -470,12 +468,12 @@ def early_fire_step(size: int = 10000, step_ms: int = 1000, lag: int = 1):
         summed = probes.unionByName(adds).withColumn(
             "_added", F.sum(F.when(F.col("_probe") == 0, F.col("n")).otherwise(F.lit(0))).over(running))
         early = summed.where(F.col("_probe") == 1).select(
-            "key", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
+            "key", shifted(F.col("window_start_ms"), size).alias("window_end_ms"),
             F.col("tick").alias("tick_ms"), (F.col("n") + F.col("_added")).alias("count"))
-        closed = (F.col("window_start_ms") + F.lit(size - 1) <= limit) if wm_now is not None else F.lit(False)
+        closed = (shifted(F.col("window_start_ms"), size - 1) <= limit) if wm_now is not None else F.lit(False)
         finals = windows.where(closed).select(
-            "key", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
-            (F.col("window_start_ms") + F.lit(size - 1)).alias("tick_ms"), F.col("n_after").alias("count"))
+            "key", shifted(F.col("window_start_ms"), size).alias("window_end_ms"),
+            shifted(F.col("window_start_ms"), size - 1).alias("tick_ms"), F.col("n_after").alias("count"))
         new_state = _early_clock(spark, now).unionByName(windows.where(~closed).select(
             F.lit("window").alias("kind"), "key", "window_start_ms", "first_tick",
             F.col("n_after").alias("n"), F.lit(None).cast("bigint").alias("max_ts")))
@@ -495,15 +493,15 @@ def early_fire_finish(size: int = 10000, step_ms: int = 1000, lag: int = 1):
         row = state.where(F.col("kind") == "clock").select("max_ts").first()
         if row is None or row[0] is None:
             return {}
-        wm = row[0] - lag
-        last_tick = wm - (wm % step_ms) + step_ms
+        wm = max(FIRST, row[0] - lag)
+        last_tick = min(LAST, wm - (wm % step_ms) + step_ms)
         windows = state.where(F.col("kind") == "window")
-        end = F.col("window_start_ms") + F.lit(size)
+        end = shifted(F.col("window_start_ms"), size)
         early = windows.where((F.col("first_tick") <= F.lit(last_tick)) & (F.lit(last_tick) < end)).select(
             "key", end.alias("window_end_ms"), F.lit(last_tick).cast("bigint").alias("tick_ms"),
             F.col("n").alias("count"))
         finals = windows.select("key", end.alias("window_end_ms"),
-                                (end - F.lit(1)).alias("tick_ms"), F.col("n").alias("count"))
+                                shifted(end, -1).alias("tick_ms"), F.col("n").alias("count"))
         return {"firings": early.unionByName(finals)}
 
     return finish
@@ -526,7 +524,7 @@ def arrival_timer_step(delay: int = 10000):
         spark = batch.sparkSession
         events = parse_event_lines(batch)
         now = _max_or(events, "arrival_ms", None)
-        fresh = events.select("key", (F.col("arrival_ms") + F.lit(delay)).alias("fire_ms"))
+        fresh = events.select("key", shifted(F.col("arrival_ms"), delay).alias("fire_ms"))
         carried = state if state is not None else spark.createDataFrame([], ARRIVAL_TIMERS)
         pending = held(fresh.unionByName(carried).distinct())
         due = (F.col("fire_ms") <= F.lit(now)) if now is not None else F.lit(False)
@@ -557,16 +555,16 @@ def _slot_firings(slots: DataFrame, size: int, step_ms: int, low, high) -> DataF
     """Ticks ``t`` (multiples of ``step_ms``) with ``low < t <= high``, after a
     window's first slot and before its end, each with the count of rows in
     earlier slots. ``low``/``high`` are Columns (NULL low: no lower limit)."""
-    end = F.col("window_start_ms") + F.lit(size)
-    first = (F.col("slot") + F.lit(1)) * F.lit(step_ms)
+    end = shifted(F.col("window_start_ms"), size)
+    first = shifted(F.col("slot"), 1) * F.lit(step_ms)
     lo = F.when(low.isNull(), first).otherwise(F.greatest(first, (F.floor(low / step_ms) + 1) * step_ms))
-    hi = F.least(high, end - F.lit(1))
+    hi = F.least(high, shifted(end, -1))
     ticks = slots.withColumn("_lo", lo.cast("bigint")).withColumn("_hi", hi.cast("bigint")).withColumn(
         "tick_ms", F.explode(F.when(F.col("_lo") <= F.col("_hi"), F.sequence(
             F.col("_lo"), F.floor(F.col("_hi") / step_ms).cast("bigint") * step_ms, F.lit(step_ms).cast("bigint")))
             .otherwise(F.array().cast("array<bigint>"))))
     return ticks.groupBy("sensor_id", "window_start_ms", "tick_ms").agg(F.sum("n").alias("count")).select(
-        "sensor_id", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"), "tick_ms", "count")
+        "sensor_id", shifted(F.col("window_start_ms"), size).alias("window_end_ms"), "tick_ms", "count")
 
 
 def arrival_early_fire_step(sensor: str, size: int = 10000, step_ms: int = 1000):
@@ -592,10 +590,10 @@ def arrival_early_fire_step(sensor: str, size: int = 10000, step_ms: int = 1000)
         if now is None:
             return {"firings": _slot_firings(slots.limit(0), size, step_ms, F.lit(None), F.lit(None))}, carried
         early = _slot_firings(slots, size, step_ms, F.lit(before).cast("bigint"), F.lit(now).cast("bigint"))
-        ended = F.col("window_start_ms") + F.lit(size) <= F.lit(now)
+        ended = shifted(F.col("window_start_ms"), size) <= F.lit(now)
         finals = slots.where(ended).groupBy("sensor_id", "window_start_ms").agg(F.sum("n").alias("count")).select(
-            "sensor_id", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
-            (F.col("window_start_ms") + F.lit(size - 1)).alias("tick_ms"), "count")
+            "sensor_id", shifted(F.col("window_start_ms"), size).alias("window_end_ms"),
+            shifted(F.col("window_start_ms"), size - 1).alias("tick_ms"), "count")
         new_state = spark.createDataFrame([("clock", None, None, None, None, now)], SLOT_STATE).unionByName(
             slots.where(~ended).select(F.lit("slot").alias("kind"), "sensor_id", "window_start_ms", "slot", "n",
                                        F.lit(None).cast("bigint").alias("now")))
@@ -614,10 +612,10 @@ def arrival_early_fire_finish(size: int = 10000, step_ms: int = 1000):
         clock = state.where(F.col("kind") == "clock").select("now").first()
         before = None if clock is None else clock[0]
         slots = state.where(F.col("kind") == "slot").select("sensor_id", "window_start_ms", "slot", "n")
-        end = F.col("window_start_ms") + F.lit(size)
+        end = shifted(F.col("window_start_ms"), size)
         early = _slot_firings(slots, size, step_ms, F.lit(before).cast("bigint"), end)
         finals = slots.groupBy("sensor_id", "window_start_ms").agg(F.sum("n").alias("count")).select(
-            "sensor_id", end.alias("window_end_ms"), (end - F.lit(1)).alias("tick_ms"), "count")
+            "sensor_id", end.alias("window_end_ms"), shifted(end, -1).alias("tick_ms"), "count")
         return {"firings": early.unionByName(finals)}
 
     return finish
@@ -645,10 +643,10 @@ def event_timer_step(delay: int = 10000, lag: int = 1):
         clock = carried.where(F.col("kind") == "clock").select("max_ts").first()
         seed = None if clock is None else clock[0]
         now = _max_or(events, "ts_ms", seed)
-        fresh = events.select("key", (F.col("ts_ms") + F.lit(delay)).alias("fire_ms"))
+        fresh = events.select("key", shifted(F.col("ts_ms"), delay).alias("fire_ms"))
         pending = held(fresh.unionByName(carried.where(F.col("kind") == "timer").select(
             "key", "fire_ms")).distinct())
-        due = (F.col("fire_ms") <= F.lit(now - lag)) if now is not None else F.lit(False)
+        due = (F.col("fire_ms") <= F.lit(max(FIRST, now - lag))) if now is not None else F.lit(False)
         new_state = spark.createDataFrame([("clock", None, None, now)], EVENT_TIMER_STATE).unionByName(
             pending.where(~due).select(F.lit("timer").alias("kind"), "key", "fire_ms",
                                       F.lit(None).cast("bigint").alias("max_ts")))
@@ -709,7 +707,7 @@ def periodic_watermark_step(period: int = 60_000, lag: int = 10_000):
         periods = held(events.groupBy("period").agg(F.max("ts_ms").alias("max_ts")).unionByName(carried)
                        .groupBy("period").agg(F.max("max_ts").alias("max_ts")))
         earlier = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-        published = periods.select("period", (F.max("max_ts").over(earlier) - F.lit(lag)).alias("watermark_ms"))
+        published = periods.select("period", shifted(F.max("max_ts").over(earlier), -lag).alias("watermark_ms"))
         rows = events.join(published, "period").select("seq", "key", "arrival_ms", "ts_ms", "watermark_ms")
         now = periods.agg(F.max("period")).first()[0]
         place = F.when(F.col("period") == F.lit(now), F.col("period")).otherwise(F.lit(now) - F.lit(period))

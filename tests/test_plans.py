@@ -39,6 +39,12 @@ def test_running_values_stay_in_jvm(spark, job):
             assert " ASC" not in first or "_bucket" in first, line
 
 
+@pytest.mark.parametrize("job", [lateness.watermark_bounded, alerts.jump_alert, alerts.running_min, joins.gate_by_control])
+def test_rows_of_running_values_cross_one_exchange(spark, job):
+    plan = plan_of(job(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_interval_counts_make_no_pairs(spark):
     plan = plan_of(joins.click_browse_counts(spark, os.path.join(data_root(), "sf0.001")))
     assert not re.search(r"Join \[user_id#\d+, _bucket#\d+L?\], \[user_id#\d+, _bucket#\d+L?\], Inner, \(", plan)
