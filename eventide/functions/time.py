@@ -46,3 +46,10 @@ def sliding_starts(ts: Column, size: int, slide: int) -> Column:
 def next_boundary(ts: Column, step: int) -> Column:
     """The smallest multiple of ``step`` strictly above ``ts``."""
     return shifted(window_start(ts, step), step)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC date of a time, NULL outside the years 1 to 9999."""
+    day = 86_400_000
+    number = (window_start(ts, day) / day).cast("int")
+    return F.when(ts.between(-62_135_596_800_000, 253_402_300_799_999), F.date_from_unix_date(number))

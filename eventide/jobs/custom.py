@@ -80,11 +80,11 @@ OUTLIERS = T.StructType([
 OUTLIER_DEGREES = 5.0
 
 
-def _median_outliers(rows: pd.DataFrame) -> pd.DataFrame:
-    """Readings more than ``OUTLIER_DEGREES`` from their window's median, for
+def _median_outliers(rows: pd.DataFrame, degrees: float = OUTLIER_DEGREES) -> pd.DataFrame:
+    """Readings more than ``degrees`` from their window's median, for
     a frame of whole windows."""
     median = rows.groupby(["sensor_id", "_window_start"], sort=False)["temperature"].transform("median")
-    far = (rows["temperature"] - median).abs() > OUTLIER_DEGREES
+    far = (rows["temperature"] - median).abs() > degrees
     out = rows[far]
     return pd.DataFrame({"sensor_id": out["sensor_id"], "window_start_ms": out["_window_start"],
                          "window_end_ms": out["_window_start"] + 5000,
@@ -100,6 +100,11 @@ def custom_window_process(spark: SparkSession, data_dir: str) -> DataFrame:
                                   batched=True)
 
 
+def far_from_median(sensor: str, start: int, _end: int, rows: pd.DataFrame) -> pd.DataFrame:
+    """Readings more than 10 degrees from the median of one window's rows."""
+    return _median_outliers(rows.assign(sensor_id=sensor, _window_start=start), 10.0)
+
+
 MEDIAN_OUTLIERS_SQL = ("WITH" + VALID_READINGS_CTE + f""",
 placed AS (SELECT *, {_START} AS ws FROM valid),
 medians AS (SELECT sensor_id, ws, median(temperature) AS m FROM placed GROUP BY 1, 2)
@@ -107,6 +112,7 @@ SELECT p.sensor_id, p.ws AS window_start_ms, p.ws + 5000 AS window_end_ms, p.seq
        m.m AS median_temp
 FROM placed p JOIN medians m USING (sensor_id, ws)
 WHERE abs(p.temperature - m.m) > 5.0""")
+FAR_FROM_MEDIAN_SQL = MEDIAN_OUTLIERS_SQL.replace("> 5.0", "> 10.0")
 
 
 class SilentSensor(custom.KeyedProcessFunction):

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.parsing import valid_reading
-from eventide.functions.time import shifted
-from eventide.jobs.custom import SPELLS, SilentSensor
+from eventide.functions.time import shifted, utc_date
+from eventide.jobs.common import VALID_READINGS_CTE
+from eventide.jobs.custom import OUTLIERS, SPELLS, SilentSensor, far_from_median
 from eventide.operators import transforms as tf
 from eventide.operators import windows as win
 from eventide.operators.ingest import (
@@ -36,9 +37,11 @@ from eventide.sources.tables import (
     USER_ACTIONS,
     read_table,
 )
-from eventide.streaming.replay import read_feed, stage_feed
+from eventide.sources.text import read_lines_stream
 from eventide.streaming import keyed, stateful
-from eventide.streaming.runner import read_output, run_carried
+from eventide.streaming.replay import read_feed, stage_feed
+from eventide.streaming.runner import run_carried
+from eventide.streaming.tables import Tables, Upserted
 
 QUARANTINE = T.StructType(list(READINGS.fields) + [T.StructField("reason", T.StringType())])
 LINE_QUARANTINE = T.StructType(list(READING_LINES.fields) + [T.StructField("reason", T.StringType())])
@@ -57,6 +60,14 @@ def feed_of(spark: SparkSession, data_dir: str, table: str, folder: str,
     return stage_feed(read_table(spark, data_dir, table), f"{folder}/source", order, files)
 
 
+def run_out(query, timeout_s: int) -> None:
+    """Wait until a stream has taken in all of its input."""
+    query.awaitTermination(timeout_s)
+    if query.isActive:
+        query.stop()
+        raise TimeoutError(f"stream did not finish within {timeout_s} s")
+
+
 def ingest_readings_into(spark: SparkSession, feed: str, folder: str) -> dict[str, DataFrame]:
     """Valid readings appended to ``readings``, the rest to ``quarantine``."""
     stream = read_feed(spark, feed, READINGS)
@@ -351,28 +362,26 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return windowed_word_count_into(spark, feed, folder)["windows"]
 
 
+WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+
+
 def stream_word_count_into(spark: SparkSession, feed: str, folder: str,
                            timeout_s: int = 3600) -> DataFrame:
     """Running totals kept by Spark's streaming aggregation state; after each
     batch the changed words are upserted into the results table, which
     holds the newest total per word."""
-    lines = read_feed(spark, feed, TEXT_LINES)
-    totals = win.word_counts(tf.tokenize(lines))
+    totals = win.word_counts(tf.tokenize(read_feed(spark, feed, TEXT_LINES)))
+    return keep_current(totals, folder, "words", Upserted(WORD_TOTALS, ["word"], ["count"]), timeout_s)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{folder}/changes/batch_id={batch_id}")
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", f"{folder}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("word count stream did not finish")
-    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-    changes = read_output(spark, folder, "changes", schema)
-    # Totals only grow, so the newest total of a word is its largest.
-    return changes.groupBy("word").agg(F.max("count").alias("count"))
+def keep_current(totals: DataFrame, folder: str, name: str, kind: Upserted, timeout_s: int) -> DataFrame:
+    """Upsert the changed rows of a streaming aggregate into a table after every batch; returns the table."""
+    tables = Tables(totals.sparkSession, folder, {name: kind})
+    query = (totals.writeStream.outputMode("update")
+             .foreachBatch(lambda changed, batch_id: tables.write(batch_id, {name: changed}))
+             .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
+    run_out(query, timeout_s)
+    return tables.read(name)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,10 +429,7 @@ def stream_interval_join_into(spark: SparkSession, feed: str, folder: str,
              .option("path", f"{folder}/pairs")
              .option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("interval join stream did not finish")
+    run_out(query, timeout_s)
     return spark.read.schema(PAIRS).parquet(f"{folder}/pairs")
 
 
@@ -502,22 +508,25 @@ def window_count_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     results and corrections of the allowed-lateness stream are merged by
     ``(key, window_end_ms)``, the newest count winning.
 
-    Each batch appends its rows to an upsert log under its batch id (a
-    re-run batch overwrites its own rows), and the table is read by merging
-    the log: per key and window, the row of the newest batch."""
+    The table is kept in a few runs of rows, which are merged as they add
+    up, so neither its size nor the time to read it follows the number of batches."""
     folder = scratch_dir(spark, "window_count_upsert")
-    feed = feed_of(spark, data_dir, "event_lines", folder)
-    stream_allowed_lateness_into(spark, feed, folder)
-    log = spark.read.schema(UPDATES).parquet(f"{folder}/updates").withColumn(
-        "batch_id", F.col("batch_id").cast("long"))
-    return newest_per_key(log, ["key", "window_end_ms"], ["batch_id", "count"]).select(
-        "key", "window_end_ms", "count")
+    return window_count_upsert_into(spark, feed_of(spark, data_dir, "event_lines", folder), folder)["counts"]
+
 
+def window_count_upsert_into(spark: SparkSession, feed: str, folder: str, flush: bool = True) -> dict[str, DataFrame]:
+    def as_counts(outs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {"counts" if name == "updates" else name: rows.drop("is_update") for name, rows in outs.items()}
 
-def newest_per_key(log: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Merge an upsert log: per key, the row that is greatest in ``order``."""
-    newest = F.max_by(F.struct(*log.columns), F.struct(*order))
-    return log.groupBy(*keys).agg(newest.alias("_row")).select("_row.*")
+    first_and_later, rest = stateful.lateness_step(5000, 5000, 5000), stateful.lateness_finish(5000)
+
+    def step(batch, state, batch_id):
+        outs, new_state = first_and_later(batch, state, batch_id)
+        return as_counts(outs), new_state
+
+    counts = Upserted(T.StructType(UPDATES.fields[:3]), ["key", "window_end_ms"], ["count"])
+    return run_carried(read_feed(spark, feed, EVENT_LINES), step, folder, {"counts": counts, "quarantine": EVENT_QUARANTINE},
+                       state_schema=stateful.WINDOW_STATE, finish=lambda state: as_counts(rest(state)), flush=flush)
 
 
 def stream_processing_time_timer_into(spark: SparkSession, feed: str, folder: str,
@@ -627,8 +636,8 @@ KEYED_BATCH_ROWS = 4_000_000
 KEYED_FEED = T.StructType([*READINGS.fields, T.StructField(keyed.END, T.BooleanType())])
 
 
-def silence_feed(spark: SparkSession, data_dir: str, folder: str, files: int | None = None) -> str:
-    """The reading feed with a last row that only moves the clock, so that timers of idle sensors fire.
+def ending_feed(spark: SparkSession, data_dir: str, folder: str, files: int | None = None) -> str:
+    """The reading feed with a last row that only moves the clock, so that timers fire and windows close at the end.
 
     Without ``files``, each file has about ``KEYED_BATCH_ROWS`` rows.
     """
@@ -648,10 +657,7 @@ def stream_silent_sensors_into(spark: SparkSession, feed: str, folder: str, time
     with keyed.state_in_rocksdb(spark):
         query = (found.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/alerts")
                  .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("silent sensor stream did not finish")
+    run_out(query, timeout_s)
     return spark.read.schema(SPELLS).parquet(f"{folder}/alerts")
 
 
@@ -659,7 +665,105 @@ def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the reading feed through a caller's keyed function, whose state
     and timers outlive batches and restarts: sensors silent for 10 s."""
     folder = scratch_dir(spark, "stream_silent_sensors")
-    return stream_silent_sensors_into(spark, silence_feed(spark, data_dir, folder), folder)
+    return stream_silent_sensors_into(spark, ending_feed(spark, data_dir, folder), folder)
+
+
+def stream_window_function_into(spark: SparkSession, feed: str, folder: str, timeout_s: int = 3600) -> DataFrame:
+    """Run the window function ``far_from_median`` on the valid readings of a feed."""
+    rows = (read_feed(spark, feed, KEYED_FEED).where(valid_reading() | F.col(keyed.END))
+            .select("sensor_id", "arrival_ms", "seq", "temperature", keyed.END))
+    found = keyed.process_windows_stream(rows, "sensor_id", "arrival_ms", 5000, far_from_median, OUTLIERS)
+    with keyed.state_in_rocksdb(spark):
+        query = (found.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/outliers")
+                 .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
+    run_out(query, timeout_s)
+    return spark.read.schema(OUTLIERS).parquet(f"{folder}/outliers")
+
+
+def stream_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the reading feed through a caller's function over all rows of each
+    sensor's 5 s window: readings more than 10 degrees from the window's median."""
+    folder = scratch_dir(spark, "stream_window_function")
+    return stream_window_function_into(spark, ending_feed(spark, data_dir, folder), folder)
+
+
+def stream_sliding_window_min_into(spark: SparkSession, feed: str, folder: str, flush: bool = True) -> dict[str, DataFrame]:
+    out = run_carried(read_feed(spark, feed, READINGS), stateful.sliding_minima_step(), folder,
+                      {"windows": stateful.OPEN_MINIMA, "quarantine": QUARANTINE}, state_schema=stateful.OPEN_MINIMA,
+                      finish=stateful.arrival_window_finish(), flush=flush)
+    out["windows"] = win.reduced_minima(out["windows"], "sensor_id", "ts_ms", 10000)
+    return out
+
+
+def stream_sliding_window_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 5 s, each sensor's lowest temperature of the last 10 s, appended once."""
+    folder = scratch_dir(spark, "stream_sliding_window_min")
+    return stream_sliding_window_min_into(spark, feed_of(spark, data_dir, "readings", folder), folder)["windows"]
+
+
+HISTORY = T.StructType([*READINGS.fields, T.StructField("event_date", T.DateType())])
+
+
+READINGS_HISTORY_SQL = ("WITH" + VALID_READINGS_CTE + """
+SELECT DISTINCT ON (seq) sensor_id, ts_ms, temperature, arrival_ms, seq,
+       CASE WHEN ts_ms BETWEEN -62135596800000 AND 253402300799999 THEN CAST(epoch_ms(ts_ms) AS DATE) END AS event_date
+FROM valid""")
+
+
+def stream_readings_history_into(spark: SparkSession, feed: str, folder: str, timeout_s: int = 3600) -> dict[str, DataFrame]:
+    """``history`` has each valid reading once, by the day it was measured; invalid ones go to ``quarantine``.
+
+    Copies may come at any time, so the sequence numbers seen stay in Spark's
+    state, on the executors' disks.
+    """
+    rows = read_feed(spark, feed, READINGS)
+    history = valid_readings(rows).dropDuplicates(["seq"]).withColumn("event_date", utc_date(F.col("ts_ms")))
+
+    def sink(stream: DataFrame, name: str):
+        return (stream.writeStream.format("parquet").option("path", f"{folder}/{name}")
+                .option("checkpointLocation", f"{folder}/_checkpoint_{name}").trigger(availableNow=True))
+
+    with keyed.state_in_rocksdb(spark):
+        queries = [sink(history, "history").partitionBy("event_date").start(), sink(reading_rejects(rows), "quarantine").start()]
+    for query in queries:
+        run_out(query, timeout_s)
+    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}")
+            for name, schema in (("history", HISTORY), ("quarantine", QUARANTINE))}
+
+
+def stream_readings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean history of a feed that repeats some readings: each once, filed by its day."""
+    folder = scratch_dir(spark, "stream_readings_history")
+    return stream_readings_history_into(spark, feed_of(spark, data_dir, "readings", folder), folder)["history"]
+
+
+STATUS = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("temperature", T.DoubleType()),
+    T.StructField("readings", T.LongType()),
+])
+REJECTED_LINES = T.StructType([T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
+
+
+def live_sensor_status(spark: SparkSession, lines_folder: str, folder: str, files_per_batch: int = 1000,
+                       timeout_s: int = 3600) -> dict[str, DataFrame]:
+    """Take in the text files of reading lines that have landed in ``lines_folder`` since the last call.
+
+    ``status`` has every sensor's newest reading (the warmest of equally new
+    ones) and how many it has sent; it is current after each batch. Rejected lines go
+    to ``quarantine`` with a reason. Byte-order marks before a line do not count.
+    """
+    value = F.regexp_replace("value", "^\ufeff+", "")
+    lines = read_lines_stream(spark, lines_folder, files_per_batch).select(value.alias("value"))
+    rejects = (reading_line_rejects(lines).writeStream.format("parquet").option("path", f"{folder}/quarantine")
+               .option("checkpointLocation", f"{folder}/_checkpoint_quarantine").trigger(availableNow=True).start())
+    newest = (parse_reading_lines(lines).groupBy("sensor_id")
+              .agg(F.max(F.struct("ts_ms", "temperature")).alias("newest"), F.count(F.lit(1)).alias("readings"))
+              .select("sensor_id", "newest.ts_ms", "newest.temperature", "readings"))
+    status = keep_current(newest, folder, "status", Upserted(STATUS, ["sensor_id"], ["readings"]), timeout_s)
+    run_out(rejects, timeout_s)
+    return {"status": status, "quarantine": spark.read.schema(REJECTED_LINES).parquet(f"{folder}/quarantine")}
 
 
 MERGED_EVENTS = T.StructType([

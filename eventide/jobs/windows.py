@@ -67,9 +67,8 @@ FROM valid GROUP BY 1, 2""")
 def sliding_window_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum per sensor over 10 s windows sliding by 5 s, as a pairwise
     reduce (``ts_ms`` is 0 once two rows were combined)."""
-    out = win.sliding_min_reduce(readings(spark, data_dir), "sensor_id", "arrival_ms",
-                                 "temperature", "ts_ms", size=10000, slide=5000)
-    return out.select("sensor_id", "window_start_ms", "window_end_ms", "min_temp", "ts_ms")
+    return win.sliding_min_reduce(readings(spark, data_dir), "sensor_id", "arrival_ms",
+                                  "temperature", "ts_ms", size=10000, slide=5000)
 
 
 SLIDING_MINIMA_SQL = ("WITH" + VALID_READINGS_CTE + f""",

@@ -9,6 +9,8 @@ is spread over its many windows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,21 +23,23 @@ def assign_tumbling(df: DataFrame, clock: str, size: int,
     return df.withColumns({start: s, end: shifted(s, size)})
 
 
-def assign_sliding(df: DataFrame, clock: str, size: int, slide: int,
-                   start: str = "window_start_ms", end: str = "window_end_ms") -> DataFrame:
-    """One row per window holding the row (``size / slide`` rows each)."""
-    exploded = df.withColumn(start, F.explode(sliding_starts(F.col(clock), size, slide)))
-    return exploded.withColumn(end, shifted(F.col(start), size))
+def window_aggregate(df: DataFrame, keys: list[str], clock: str, size: int, aggs: list[Column]) -> DataFrame:
+    """Group rows by ``keys`` and tumbling window and apply built-in aggregates."""
+    return assign_tumbling(df, clock, size).groupBy(*keys, "window_start_ms", "window_end_ms").agg(*aggs)
+
 
+def sliding_aggregate(df: DataFrame, keys: list[str], clock: str, size: int, slide: int,
+                      partial: dict[str, Column], merged: dict[str, Column]) -> DataFrame:
+    """Aggregates over windows of ``size`` that begin every ``slide``.
 
-def window_aggregate(df: DataFrame, keys: list[str], clock: str, size: int,
-                     aggs: list[Column], slide: int | None = None) -> DataFrame:
-    """Group rows by ``keys`` and window and apply built-in aggregates."""
-    if slide and slide != size:
-        windowed = assign_sliding(df, clock, size, slide)
-    else:
-        windowed = assign_tumbling(df, clock, size)
-    return windowed.groupBy(*keys, "window_start_ms", "window_end_ms").agg(*aggs)
+    Neighbouring windows share panes, stretches that no window cuts. Rows are
+    aggregated once for each pane with ``partial``, and a window's panes with
+    ``merged``, so no row is copied into all of its windows.
+    """
+    pane = window_start(F.col(clock), math.gcd(size, slide))
+    panes = df.groupBy(*keys, pane.alias("_pane")).agg(*[agg.alias(name) for name, agg in partial.items()])
+    placed = panes.withColumn("window_start_ms", F.explode(sliding_starts(F.col("_pane"), size, slide)))
+    return placed.groupBy(*keys, "window_start_ms").agg(*[agg.alias(name) for name, agg in merged.items()])
 
 
 def mean_of(value: str, name: str = "avg_temp") -> Column:
@@ -66,6 +70,22 @@ def fold_low_high(triples: DataFrame, key: str, clock: str, size: int = 5000,
     return out.select(key, "window_end_ms", "min_temp", "max_temp")
 
 
+def sliding_minima(df: DataFrame, key: str, clock: str, value: str, time: str, size: int, slide: int) -> DataFrame:
+    """``key, window_start_ms, n, min_temp`` and the earliest ``time`` of every sliding window."""
+    return sliding_aggregate(df, [key], clock, size, slide,
+                             {"n": F.count(F.lit(1)), "min_temp": F.min(value), time: F.min(time)}, merged_minima(time))
+
+
+def merged_minima(time: str) -> dict[str, Column]:
+    return {"n": F.sum("n"), "min_temp": F.min("min_temp"), time: F.min(time)}
+
+
+def reduced_minima(minima: DataFrame, key: str, time: str, size: int) -> DataFrame:
+    """Minima as a pairwise reduce gives them: the time is 0 once two rows were combined."""
+    return minima.select(key, "window_start_ms", shifted(F.col("window_start_ms"), size).alias("window_end_ms"), "min_temp",
+                         F.when(F.col("n") > 1, F.lit(0).cast("bigint")).otherwise(F.col(time)).alias(time))
+
+
 def sliding_min_reduce(df: DataFrame, key: str, clock: str, value: str, time: str,
                        size: int = 10000, slide: int = 5000) -> DataFrame:
     """Minimum per key over sliding windows as a pairwise reduce.
@@ -73,11 +93,7 @@ def sliding_min_reduce(df: DataFrame, key: str, clock: str, value: str, time: st
     The reduce sets the time to 0 whenever it combines two rows, so a window
     of one row keeps that row's time and any larger window reports 0.
     """
-    n = F.count(F.lit(1))
-    return window_aggregate(df, [key], clock, size, [
-        F.min(value).alias("min_temp"),
-        F.when(n > 1, F.lit(0).cast("bigint")).otherwise(F.min(time)).alias(time),
-    ], slide=slide)
+    return reduced_minima(sliding_minima(df, key, clock, value, time, size, slide), key, time, size)
 
 
 def window_summary(df: DataFrame, key: str, clock: str, value: str, size: int = 5000,

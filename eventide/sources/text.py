@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_lines_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """The same lines as a stream of the files arriving in ``folder``."""
     stream = (spark.readStream.schema(LINE).option("lineSep", "\n")
-              .option("maxFilesPerTrigger", files_per_batch).text(folder))
+              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").text(folder))
     return _strip_cr(stream)
 
 

@@ -1,4 +1,4 @@
-"""A caller's keyed function on a stream, with Spark keeping its rows, state and timers.
+"""A caller's function for each key or window of a stream, with Spark keeping rows, state and timers.
 
 Spark hands over one key's rows of a micro-batch in any order. They are put into
 Spark's state in small packs, by slices of the clock, and then taken out slice
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pandas as pd
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
 
 import eventide
+from eventide.functions.time import window_start
 from eventide.operators.custom import KeyContext, KeyedProcessFunction, fire_due
 
 END = "end_of_input"
@@ -113,12 +114,60 @@ def keyed_process_stream(stream: DataFrame, key: str, order: list[str], clock: s
     ``state_in_rocksdb``.
     """
     processor = KeyedProcessor(function, order, clock, [f.name for f in schema.fields])
+    return _with_state(stream, [key], clock, processor, schema)
+
+
+def _with_state(stream: DataFrame, keys: list[str], clock: str, processor: StatefulProcessor,
+                schema: T.StructType) -> DataFrame:
     timed = stream.withColumn("_clock", F.timestamp_millis(F.col(clock)))
     # Spark also loads the function in a helper process that knows no packages but its own.
     cloudpickle.register_pickle_by_value(eventide)
     try:
         # Rows as late as the clock itself still count, so it stays a millisecond behind.
-        return (timed.withWatermark("_clock", "1 millisecond").groupBy(key)
+        return (timed.withWatermark("_clock", "1 millisecond").groupBy(*keys)
                 .transformWithStateInPandas(processor, schema, "Append", "EventTime"))
     finally:
         cloudpickle.unregister_pickle_by_value(eventide)
+
+
+class WindowProcessor(StatefulProcessor):
+    """Keeps the rows of one key's window until its end has passed, then hands all of them to a function."""
+
+    def __init__(self, function: Callable, size: int, columns: list[str]):
+        self.function, self.size, self.columns = function, size, columns
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.rows = handle.getListState("rows", "pack binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for frame in rows:
+            frame = frame.loc[~frame[END].astype(bool), self.columns]
+            if len(frame):
+                self.rows.appendValue((pickle.dumps(frame),))
+                self.handle.registerTimer(key[1] + self.size)
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pickle.loads(pack) for pack, in self.rows.get()], ignore_index=True)
+        self.rows.clear()
+        yield self.function(key[0], key[1], key[1] + self.size, rows)
+
+    def close(self) -> None:
+        pass
+
+
+def process_windows_stream(stream: DataFrame, key: str, clock: str, size: int, function: Callable,
+                           schema: T.StructType) -> DataFrame:
+    """``process_windows`` on a stream whose batches follow the ``clock`` column.
+
+    ``function(key, start, end, rows)`` is called once for each window of a key, when
+    the stream's clock has passed its end, and returns any number of rows; ``rows``
+    has the other columns. A
+    window's rows wait in Spark's state, each window on its own, so a busy key is spread. Rows in
+    which the column ``end_of_input`` is true only move the clock. Start the query
+    inside ``state_in_rocksdb``.
+    """
+    placed = stream.withColumn("_window_start", window_start(F.col(clock), size))
+    processor = WindowProcessor(function, size, [c for c in stream.columns if c not in (key, END)])
+    return _with_state(placed, [key, "_window_start"], clock, processor, schema)

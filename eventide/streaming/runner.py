@@ -7,12 +7,12 @@ state run each micro-batch through a step function::
 
 ``state`` is the previous batch's state, read back from the shared scratch
 folder (``None`` before the first batch); ``outputs`` maps an output name to
-a DataFrame. Every output and the new state are written under their batch id
-with overwrite, so a batch re-run after a failure or restart replaces its own
-files and leaves the tables unchanged. Reading the state back from storage
-also cuts the lineage between batches. After the source is exhausted an
-optional ``finish(state)`` writes the remaining results (windows still open,
-timers still pending) as the last batch.
+a DataFrame. The new state is written under its batch id with overwrite, and all
+outputs become visible with one commit (``eventide.streaming.tables``), so a
+batch that runs again after a failure or restart leaves the tables as they are.
+Reading the state back from storage also cuts the lineage between batches. After
+the source is exhausted an optional ``finish(state)`` gives the remaining
+results (windows still open, timers still pending).
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventide.streaming.replay import hadoop_exists
+from eventide.streaming.files import drop, listed
+from eventide.streaming.tables import END, Tables, Upserted
 
 Step = Callable[[DataFrame, DataFrame | None, int], tuple[dict[str, DataFrame], DataFrame | None]]
-FINAL_BATCH = 2 ** 40
 
 
 # Frames persisted by the batch that runs on this thread; other streams have threads of their own.
@@ -46,11 +46,6 @@ def _release() -> None:
     _batch.held = []
 
 
-def _drop(spark: SparkSession, path: str) -> None:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def _state_path(folder: str, batch_id: int) -> str:
     return f"{folder}/_state/batch_id={batch_id}"
 
@@ -59,25 +54,14 @@ def _latest_state(spark: SparkSession, folder: str, schema: T.StructType | None,
                   before: int) -> DataFrame | None:
     if schema is None:
         return None
-    root = f"{folder}/_state"
-    if not hadoop_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    ids = []
-    for status in path.getFileSystem(conf).listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and status.isDirectory():
-            n = int(name.split("=", 1)[1])
-            if n < before:
-                ids.append(n)
+    names = [s.getPath().getName() for s in listed(spark, f"{folder}/_state")]
+    ids = [n for n in (int(name.split("=", 1)[1]) for name in names if name.startswith("batch_id=")) if n < before]
     if not ids:
         return None
     return spark.read.schema(schema).parquet(_state_path(folder, max(ids)))
 
 
-def run_carried(stream: DataFrame, step: Step, folder: str, outputs: dict[str, T.StructType],
+def run_carried(stream: DataFrame, step: Step, folder: str, outputs: dict[str, T.StructType | Upserted],
                 state_schema: T.StructType | None = None,
                 finish: Callable[[DataFrame | None], dict[str, DataFrame]] | None = None,
                 timeout_s: int = 3600, flush: bool = True) -> dict[str, DataFrame]:
@@ -87,20 +71,20 @@ def run_carried(stream: DataFrame, step: Step, folder: str, outputs: dict[str, T
     running again with the same folder resumes from the checkpoint.
     """
     spark = stream.sparkSession
+    tables = Tables(spark, folder, outputs)
     written: dict[int, str] = {}  # states that this run wrote
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch before this one has committed, so only its own state is still needed.
         for old in [b for b in written if b < batch_id - 1]:
-            _drop(spark, written.pop(old))
+            drop(spark, written.pop(old))
         state = _latest_state(spark, folder, state_schema, batch_id)
         try:
             outs, new_state = step(batch, state, batch_id)
-            for name, out in outs.items():
-                out.write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={batch_id}")
             if new_state is not None:
                 new_state.write.mode("overwrite").parquet(_state_path(folder, batch_id))
                 written[batch_id] = _state_path(folder, batch_id)
+            tables.write(batch_id, outs)
         finally:
             _release()
 
@@ -115,15 +99,5 @@ def run_carried(stream: DataFrame, step: Step, folder: str, outputs: dict[str, T
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     if finish is not None and flush:
-        state = _latest_state(spark, folder, state_schema, FINAL_BATCH)
-        for name, out in finish(state).items():
-            out.write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={FINAL_BATCH}")
-    return {name: read_output(spark, folder, name, schema) for name, schema in outputs.items()}
-
-
-def read_output(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
-    """All batches of one output (an empty frame if no batch wrote any)."""
-    path = f"{folder}/{name}"
-    if not hadoop_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).drop("batch_id")
+        tables.write(END, finish(_latest_state(spark, folder, state_schema, END)), ended=True)
+    return {name: tables.read(name) for name in outputs}

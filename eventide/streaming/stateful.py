@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.time import FIRST, LAST, next_boundary, shifted, window_start
 from eventide.operators import alerts, joins, lateness, timers, watermarks
+from eventide.operators.windows import merged_minima, sliding_minima
 from eventide.plans.scan import Agg, ordered_scan
 from eventide.streaming.runner import held
 from eventide.operators.ingest import (
@@ -396,6 +397,34 @@ def arrival_window_finish():
     return finish
 
 
+OPEN_MINIMA = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("window_start_ms", T.LongType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("min_temp", T.DoubleType()),
+    T.StructField("ts_ms", T.LongType()),
+])
+
+
+def sliding_minima_step(size: int = 10000, slide: int = 5000):
+    """Lowest temperature per sensor and sliding arrival window. Minima of open
+    windows are carried; a window is appended once an arrival reaches its end."""
+
+    def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
+        rows = valid_readings(batch)
+        now = _max_or(rows, "arrival_ms", None)
+        fresh = sliding_minima(rows, "sensor_id", "arrival_ms", "temperature", "ts_ms", size, slide)
+        if state is not None:
+            merged = merged_minima("ts_ms")
+            fresh = fresh.unionByName(state).groupBy("sensor_id", "window_start_ms").agg(
+                *[agg.alias(name) for name, agg in merged.items()])
+        minima = held(fresh)
+        done = (shifted(F.col("window_start_ms"), size) <= F.lit(now)) if now is not None else F.lit(False)
+        return {"windows": minima.where(done), "quarantine": reading_rejects(batch)}, minima.where(~done)
+
+    return step
+
+
 EARLY_STATE = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("key", T.StringType()),

@@ -12,7 +12,7 @@ from eventide.jobs import streams
 from eventide.session import scratch_dir
 from eventide.sources.tables import read_table
 from eventide.streaming import replay, stateful
-from eventide.streaming.replay import read_feed, stage_feed
+from eventide.streaming.replay import extend_feed, read_feed, stage_feed
 from eventide.streaming.runner import run_carried
 from tests.conftest import data_root
 from tests.helpers import assert_matches_sql, assert_same_rows, spark_rows
@@ -27,13 +27,6 @@ def small() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-def add_files(feed: str, more: str) -> None:
-    """Let new files land in a feed folder."""
-    for part in sorted(os.listdir(more.replace("file:", ""))):
-        if part.endswith(".parquet"):
-            os.link(os.path.join(more, part), os.path.join(feed, "z-" + part))
-
-
 BOTH_WINDOW_OUTPUTS_SQL = (
     "SELECT 'count' AS output, key, window_start_ms, window_end_ms, count, NULL AS seq, NULL AS ts_ms,"
     " NULL AS arrival_ms FROM (" + lateness.ASCENDING_WINDOW_COUNTS_SQL + ") UNION ALL "
@@ -45,6 +38,8 @@ RUNNING_ROWS_SQL = ("SELECT m.seq, m.sensor_id, m.min_temp, m.ts_ms AS first_ts_
                     + ") f USING (sensor_id, nth)")
 
 CARRIED = [
+    ("readings", streams.stream_sliding_window_min_into, "windows", windows.SLIDING_MINIMA_SQL),
+    ("event_lines", streams.window_count_upsert_into, "counts", lateness.LATEST_WINDOW_COUNTS_SQL),
     ("readings", streams.stream_running_min_into, "rows", RUNNING_ROWS_SQL),
     ("event_lines", streams.stream_watermark_periodic_into, "rows", lateness.PERIODIC_WATERMARKS_SQL),
     ("event_lines", streams.stream_late_window_split_into, "both", BOTH_WINDOW_OUTPUTS_SQL),
@@ -87,10 +82,10 @@ def test_gate_resumes_with_one_input_ahead(spark, shares):
         table = read_table(spark, small(), name)
         cut = table.approxQuantile("arrival_ms", [share], 0.0)[0]
         feeds.append(stage_feed(table.where(table.arrival_ms <= cut), f"{folder}/{name}-a", files=2))
-        rest.append(stage_feed(table.where(table.arrival_ms > cut), f"{folder}/{name}-b", files=3))
+        rest.append(table.where(table.arrival_ms > cut))
     streams.stream_gate_by_control_into(spark, feeds, folder, flush=False)
     for feed, more in zip(feeds, rest):
-        add_files(feed, more)
+        extend_feed(more, feed, files=3)
     assert_matches_sql(streams.stream_gate_by_control_into(spark, feeds, folder)["passed"], small(),
                        joins.GATED_READINGS_SQL)
 
@@ -118,8 +113,7 @@ def test_restart_resumes_without_loss_or_repeats(spark, job, output, sql):
     feed = stage_feed(first, f"{folder}/a", files=3)
     job(spark, feed, folder, flush=False)
     # New input lands in the same feed folder after the first run stopped.
-    more = stage_feed(rest, f"{folder}/b", files=3)
-    add_files(feed, more)
+    extend_feed(rest, feed, files=3)
     result = job(spark, feed, folder)[output]
     assert_matches_sql(result, small(), sql)
 
@@ -141,17 +135,11 @@ def test_stateless_streams(spark):
     assert_same_rows(rows, spark_rows(sink.where("output = 'alarms'").drop("output")))
 
 
-def test_window_count_upsert_merges_newest(spark):
-    assert_matches_sql(streams.window_count_upsert_stream(spark, small()), small(),
-                       lateness.LATEST_WINDOW_COUNTS_SQL)
-
-
 def test_batches_follow_arrival_order_with_several_files_each(spark, monkeypatch):
     folder = scratch_dir(spark, "test-order")
     table = read_table(spark, small(), "readings")
     feed = stage_feed(table, f"{folder}/source", files=9)
-    sizes = [os.path.getsize(f"{feed}/{f}".replace("file:", "")) for f in os.listdir(feed.replace("file:", ""))
-             if f.endswith(".parquet")]
+    sizes = [r.length for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(feed).select("length").collect()]
     monkeypatch.setattr(replay, "BATCH_BYTES", 3 * max(sizes))
     spans = []
 
@@ -201,7 +189,7 @@ def test_a_batch_that_failed_half_way_runs_again(spark):
 @pytest.mark.parametrize("files", [1, 4])
 def test_silent_sensor_stream(spark, files):
     folder = scratch_dir(spark, "test-silent")
-    feed = streams.silence_feed(spark, small(), folder, files)
+    feed = streams.ending_feed(spark, small(), folder, files)
     assert_matches_sql(streams.stream_silent_sensors_into(spark, feed, folder, 600), small(), custom.SILENT_SENSORS_SQL)
 
 
@@ -238,3 +226,52 @@ def test_two_inputs_cut_independently(spark):
     feeds = streams.channel_feeds(spark, small(), folder, (5, 2))
     assert_matches_sql(streams.stream_watermark_union_into(spark, feeds, folder)["rows"], small(),
                        lateness.UNION_WATERMARKS_SQL)
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_window_function_stream(spark, files):
+    folder = scratch_dir(spark, "test-windows")
+    feed = streams.ending_feed(spark, small(), folder, files)
+    assert_matches_sql(streams.stream_window_function_into(spark, feed, folder, 600), small(), custom.FAR_FROM_MEDIAN_SQL)
+
+
+def test_history_has_each_reading_once_across_restarts(spark):
+    folder = scratch_dir(spark, "test-history")
+    table = read_table(spark, small(), "readings")
+    feed = stage_feed(table.where("seq % 3 <> 0"), folder, files=3)
+    streams.stream_readings_history_into(spark, feed, folder)
+    # Copies of readings from before the restart, the missing ones, and times beyond all dates.
+    far = table.limit(1).selectExpr("sensor_id", "9223372036854775807 AS ts_ms", "1.0D AS temperature", "arrival_ms", "-1L AS seq")
+    extend_feed(table.where("seq % 3 <> 1").union(far), feed, files=2)
+    out = streams.stream_readings_history_into(spark, feed, folder)["history"]
+    assert [r.event_date for r in out.where("seq = -1").collect()] == [None]
+    assert_matches_sql(out.where("seq >= 0"), small(), streams.READINGS_HISTORY_SQL)
+
+
+def test_status_of_text_files_that_land_between_calls(spark, tmp_path):
+    lines, folder = tmp_path / "lines", scratch_dir(spark, "test-status")
+    lines.mkdir()
+
+    def land(name: str, text: str) -> dict:
+        (lines / name).write_bytes(text.encode())
+        out = streams.live_sensor_status(spark, str(lines), folder)
+        return {r.sensor_id: tuple(r)[1:] for r in out["status"].collect()} | {"bad": out["quarantine"].count()}
+
+    assert land("b.txt", "\ufeffs1,5,20.5\r\ns2,7,1\nnot a reading\n") == {"s1": (5, 20.5, 1), "s2": (7, 1.0, 1), "bad": 1}
+    # An older reading counts but does not replace a newer one; of equally new ones the warmest stays.
+    assert land("a.txt", "s1,4,99\ns2,7,3\ns2,7,2\n") == {"s1": (5, 20.5, 2), "s2": (7, 3.0, 3), "bad": 1}
+
+
+def test_feed_of_many_deliveries_keeps_their_order(spark):
+    folder = scratch_dir(spark, "test-deliveries")
+    feed = stage_feed(spark.range(3), folder, ["id"], files=1)
+    for k in range(1, 12):
+        extend_feed(spark.range(3 * k, 3 * k + 3), feed, ["id"], files=1)
+    seen = []
+
+    def step(batch, _state, _batch_id):
+        seen.append(sorted(r.id for r in batch.collect()))
+        return {}, None
+
+    run_carried(read_feed(spark, feed, "id long"), step, folder, {})
+    assert seen == [[3 * k, 3 * k + 1, 3 * k + 2] for k in range(12)]
