@@ -135,6 +135,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, columns: list[str] | No
     for block in range(blocks):
         index = WindowIndex(windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).toArrow())
         rows = rows.mapInArrow(matcher(index), rows.schema)
+        if block + 1 < blocks:  # or the steps of all blocks would run, and hold their windows, at once
+            rows = written(rows, "block-matches")
     return rows.drop("text")
 
 

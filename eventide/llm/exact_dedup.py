@@ -68,13 +68,13 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     groups = written(duplicate_groups(docs, id_col, text_col), "duplicates")
     unsure = may_be_among(groups.where("NOT kept OR id_rows > 1").select("doc_id"))(F.col(id_col))
-    alone = docs.where(~unsure)
-    docs = docs.where(unsure)
-    stay = groups.where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"), F.col("id_rows").alias("_rows"))
-    digest = F.sha2(stripped(F.col(text_col)), 256)
-    kept = docs.join(stay, F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest")))
+    stay = groups.where("kept").select("doc_id", "text_sha256", "id_rows")
+    # Whole rows travel in one column, so that no name of theirs clashes.
+    moved = docs.where(unsure).select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.length(text_col).alias("chars"),
+                                      F.sha2(stripped(F.col(text_col)), 256).alias("digest"))
+    kept = moved.join(stay, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256")))
     # An id seldom repeats with the same text; only such rows are ranked again.
-    longest = Window.partitionBy("_id", "_digest").orderBy(F.desc(F.length(text_col)))
-    repeated = kept.where("_rows > 1").withColumn("_nth", F.row_number().over(longest)).where("_nth = 1")
-    return alone.unionByName(kept.where("_rows = 1").select(*docs.columns)).unionByName(repeated.select(*docs.columns))
+    longest = Window.partitionBy("id", "digest").orderBy(F.desc("chars"))
+    repeated = kept.where("id_rows > 1").withColumn("nth", F.row_number().over(longest)).where("nth = 1")
+    return (docs.where(~unsure).unionByName(kept.where("id_rows = 1").select("doc.*"))
+            .unionByName(repeated.select("doc.*")))

@@ -139,7 +139,10 @@ def line_report(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", te
 def without_repeated_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """The documents, with the given lines cut out of their texts."""
-    drop = repeated.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_drop"))
-    left = F.filter(F.split(text_col, "\n"), lambda line, n: ~F.array_contains("_drop", n))
-    text = F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    return docs.join(drop, F.col(id_col) == F.col("_id"), "left").withColumn(text_col, text).select(*docs.columns)
+    drop = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("lines"))
+    # Whole rows travel in one column, so that no name of theirs clashes.
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id")).join(drop, F.col("id") == F.col("doc_id"), "left")
+    whole = F.col("doc").getField(text_col)
+    left = F.filter(F.split(whole, "\n"), lambda line, n: ~F.array_contains("lines", n))
+    text = F.when(F.col("lines").isNull(), whole).otherwise(F.array_join(left, "\n"))
+    return rows.select(*[(text if c == text_col else F.col("doc").getField(c)).alias(c) for c in docs.columns])

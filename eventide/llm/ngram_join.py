@@ -3,9 +3,9 @@
 The join is exact and compares few pairs. Sets of similar size form a band. In
 a band, similar sets differ in at most k shingles, so when the hash range is
 cut into more than k tiles, two similar sets agree fully in at least one tile.
-Only sets that share a whole tile are paired. Then a bitmap of hashed shingles
-bounds a pair's overlap from above, and only pairs that can still be similar have
-their sorted arrays intersected.
+Only sets that share a whole tile are paired. Then bitmaps of hashed shingles, a
+small one and a large one, bound a pair's overlap from above, and only pairs that
+can still be similar have their sorted arrays intersected.
 
 Equal sets are one node from the start. A large group of similar texts is not
 paired with itself: its members are compared with a few others of their tile,
@@ -15,6 +15,8 @@ are compared further.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +30,9 @@ from eventide.llm.words import WHITE_SPACE, column_words, gram_hashes, slices
 from eventide.session import ensure_shipped
 
 BAND_GROWTH = 1.5
-BITS = 256
+BITS = 1024
+FOLDS = 4  # parts of the bitmap that are laid over each other for the small one
+BITMAP = [f"b{k}" for k in range(BITS // 64)]
 NEAR = 1  # members before it in a tile that each member is compared with at first, beside the first one
 
 
@@ -118,7 +122,7 @@ def text_hash(text: str) -> Column:
 
 
 def set_table(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, node`` and a bitmap of shingle counts modulo 2."""
+    """``doc_id, text_hash, n_shingles, node`` and a bitmap of shingle counts modulo 2, in ``BITMAP``."""
     def describe(batches):
         for whole in batches:
             for batch in slices(whole, 1):
@@ -130,10 +134,17 @@ def set_table(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFra
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(2), pa.array(sizes.astype("int64")), pa.array(nodes(grams, bounds)),
                      *[pa.array(np.ascontiguousarray(b)) for b in bits.T]],
-                    names=["doc_id", "text_hash", "n_shingles", "node", "b0", "b1", "b2", "b3"])
+                    names=["doc_id", "text_hash", "n_shingles", "node", *BITMAP])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col), text_hash(text_col)).mapInArrow(
-        describe, "doc_id long, text_hash long, n_shingles long, node long, b0 long, b1 long, b2 long, b3 long")
+        describe, ", ".join(f"{name} long" for name in ["doc_id", "text_hash", "n_shingles", "node", *BITMAP]))
+
+
+def folded(sets: DataFrame) -> DataFrame:
+    """``node, n_shingles`` and the small bitmap of each set, which holds counts modulo 2 as well."""
+    size = len(BITMAP) // FOLDS
+    parts = [reduce(Column.bitwiseXOR, [F.col(name) for name in BITMAP[k::size]]).alias(BITMAP[k]) for k in range(size)]
+    return sets.select("node", "n_shingles", *parts)
 
 
 def tile_members(docs: DataFrame, size: int, percent: int, text_col: str) -> DataFrame:
@@ -159,12 +170,12 @@ def tile_members(docs: DataFrame, size: int, percent: int, text_col: str) -> Dat
     return docs.select(text_col).mapInArrow(emit, "key long, node long")
 
 
-def can_be_similar(percent: int) -> Column:
+def can_be_similar(percent: int, bitmap: list[str]) -> Column:
     """Whether sizes and bitmaps of ``x`` and ``y`` leave room for enough overlap.
 
     Bits that differ stand for at least as many shingles that only one set has.
     """
-    apart = sum(F.bit_count(F.col(f"x.b{i}").bitwiseXOR(F.col(f"y.b{i}"))) for i in range(BITS // 64))
+    apart = sum(F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in bitmap)
     both = F.col("x.n_shingles") + F.col("y.n_shingles")
     small = F.least("x.n_shingles", "y.n_shingles")
     overlap = F.least(small, F.floor((both - apart) / 2))
@@ -219,12 +230,14 @@ def linked_rows(docs: DataFrame, size: int, percent: int, id_col: str, text_col:
 
     one_each = sets.dropDuplicates(["node"]).drop("doc_id", "text_hash")
 
-    def possible(pairs: DataFrame) -> DataFrame:
-        return (pairs.distinct().alias("p").join(one_each.alias("x"), F.col("p.a") == F.col("x.node"))
-                .join(one_each.alias("y"), F.col("p.b") == F.col("y.node"))
-                .where(can_be_similar(percent)).select("p.a", "p.b"))
+    def possible(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+        return (pairs.alias("p").join(bitmaps.alias("x"), F.col("p.a") == F.col("x.node"))
+                .join(bitmaps.alias("y"), F.col("p.b") == F.col("y.node"))
+                .where(can_be_similar(percent, bitmaps.columns[2:])).select("p.a", "p.b"))
 
-    first = possible(members.select(F.explode("before").alias("a"), F.col("node").alias("b")).where("a < b"))
+    first = members.select(F.explode("before").alias("a"), F.col("node").alias("b")).where("a < b").distinct()
+    # The small bitmaps spare most pairs the large ones.
+    first = possible(written(possible(first, folded(one_each)), "pairs"), one_each.select("node", "n_shingles", *BITMAP))
     links = written(similar_pairs(written(first, "pairs"), sets, docs, size, percent, id_col, text_col), "links")
     named = components(links)
 
@@ -238,7 +251,7 @@ def linked_rows(docs: DataFrame, size: int, percent: int, id_col: str, text_col:
     crowd = written(crowd.join(split.where("least < most").select("key"), "key").join(one_each, "node"), "crowds")
     if not crowd.isEmpty():
         apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) \
-            & (F.col("x.component") != F.col("y.component")) & can_be_similar(percent)
+            & (F.col("x.component") != F.col("y.component")) & can_be_similar(percent, BITMAP)
         rest = (crowd.alias("x").join(crowd.alias("y"), apart)
                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
         more = similar_pairs(written(rest, "pairs"), sets, docs, size, percent, id_col, text_col)
@@ -278,13 +291,14 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
                    .groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows")), "linked-rows")
     first = rows.groupBy("component").agg(F.min(rank).alias("first"))
     ranked = written(rows.join(first, "component").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "rows", (rank == F.col("first")).alias("stays"))
-        .where("NOT stays OR rows > 1"), "later")
-    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (text_hash(text_col) == F.col("_hash"))
-    unsure = may_be_among(ranked.select("_id"))(F.col(id_col))
-    kept = docs.where(~unsure).unionByName(docs.where(unsure).join(ranked, same, "left_anti"))
+        "doc_id", "text_hash", "rows", (rank == F.col("first")).alias("stays")).where("NOT stays OR rows > 1"), "later")
+    unsure = may_be_among(ranked.select("doc_id"))(F.col(id_col))
+    # Whole rows travel in one column, so that no name of theirs clashes.
+    moved = docs.where(unsure).select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"),
+                                      text_hash(text_col).alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    kept = docs.where(~unsure).unionByName(moved.join(ranked, same, "left_anti").select("doc.*"))
     repeated = ranked.where("stays")
     if repeated.isEmpty():
         return kept
-    one = docs.where(unsure).join(repeated, same).dropDuplicates(["_id", "_hash"])
-    return kept.unionByName(one.select(*[docs[c] for c in docs.columns]))
+    return kept.unionByName(moved.join(repeated, same).dropDuplicates(["id", "hash"]).select("doc.*"))

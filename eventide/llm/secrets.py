@@ -166,21 +166,26 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, id_col: str = "doc_
     base = F.concat(*[matches(text, no, *pattern) for no, pattern in enumerate(PATTERNS)])
     runs = F.array_distinct(F.concat(*[matches(text, len(PATTERNS), "random", c) for c in CANDIDATES]))
     rows = docs.select(F.col(id_col).alias("doc_id"), base.alias("base"), runs.alias("runs"))
+
+    def place(r: Column) -> list[Column]:
+        return [r[c].alias(c) for c in ("start", "kind_no", "end", "kind")]
+
     new = F.filter("runs", lambda r: (
         r["value"].rlike("[0-9]") & r["value"].rlike("[A-Za-z]")
         & ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))))
+    # Only places and results are stored, never the secrets themselves.
     tested = F.transform(new, lambda r: F.struct(
-        r["start"].alias("start"), r["kind_no"].alias("kind_no"), r["end"].alias("end"), r["kind"].alias("kind"),
-        r["value"].alias("value"), randomness(r["value"]).alias("p"),
+        *place(r), randomness(r["value"]).alias("p"),
         F.floor(F.log2((r["end"] - r["start"]).cast("double")) * 2).cast("int").alias("length_class")))
-    found = written(rows.select("doc_id", "base", tested.alias("runs")), "secrets")
+    places = F.transform("base", lambda r: F.struct(*place(r)))
+    found = written(rows.select("doc_id", places.alias("base"), tested.alias("runs")), "secrets")
     limits = bars(found.select(F.inline("runs")), false_share)
     pairs = [F.lit(x) for pair in limits.items() for x in pair] or [F.lit(0), F.lit(2.0)]
     bar = F.create_map(*pairs)
     kept = F.filter("runs", lambda r: r["p"] >= F.coalesce(bar[r["length_class"]], F.lit(2.0)))
     widest = F.filter("kept", lambda r: ~F.exists("kept", lambda w: (
         (w["start"] <= r["start"]) & (r["end"] <= w["end"]) & (r["end"] - r["start"] < w["end"] - w["start"]))))
-    random = F.transform(widest, lambda r: F.struct(*[r[c].alias(c) for c in ("start", "kind_no", "end", "kind", "value")]))
+    random = F.transform(widest, lambda r: F.struct(*place(r)))
     return found.select("doc_id", "base", kept.alias("kept")).select("doc_id", "base", random.alias("random"))
 
 

@@ -23,6 +23,10 @@ def prefix(bits: str) -> F.Column:
     return F.expr(f"if({bits} = 0, 0L, shiftrightunsigned(hash, {HASH_BITS} - {bits}))")
 
 
+def row_hash(id_col: str, text_col: str) -> F.Column:
+    return F.xxhash64(id_col, F.coalesce(F.col(text_col), F.lit("")))
+
+
 def directory(rows: DataFrame, known: int, depth: int, limit_bytes: int) -> DataFrame:
     """For each prefix of ``depth`` bits its bucket, unless that is too large even there.
 
@@ -43,7 +47,7 @@ def directory(rows: DataFrame, known: int, depth: int, limit_bytes: int) -> Data
 
 def assign_shards(docs: DataFrame, limit_bytes: int = 64 << 20, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """The shard of every document: ``doc_id, n_bytes, shard, depth, shard_bytes``.
+    """The shard of every document: ``doc_id, n_bytes, shard, depth, shard_bytes, hash``.
 
     ``shard`` is the bucket's hash prefix in binary; ``depth`` is its length. A
     shard exceeds ``limit_bytes`` only if it is one document that does. Rows
@@ -52,7 +56,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int = 64 << 20, id_col: str = "d
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = written(docs.select(F.col(id_col).alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
-                               F.xxhash64(id_col, text).alias("hash")), "sizes")
+                               row_hash(id_col, text_col).alias("hash")), "sizes")
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     step = 4 + max(0, math.ceil(math.log2(max(1, total / limit_bytes))))
     known, placed = 0, []
@@ -72,7 +76,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int = 64 << 20, id_col: str = "d
     label = F.lpad(F.bin("bucket"), F.col("level"), F.lit("0"))
     one = every.select("doc_id", "n_bytes", label.alias("shard"), F.col("level").alias("depth"), "shard_bytes", "hash")
     if depth < HASH_BITS:
-        return one.drop("hash")
+        return one
     alike = Window.partitionBy("hash")
     full = F.col("shard_bytes") > limit_bytes
     each = F.greatest(F.floor(F.lit(limit_bytes) / F.max("n_bytes").over(alike)), F.lit(1))
@@ -80,11 +84,27 @@ def assign_shards(docs: DataFrame, limit_bytes: int = 64 << 20, id_col: str = "d
     paged = one.where(full).withColumn("page", number)
     same_page = Window.partitionBy("hash", "page")
     paged = paged.select("doc_id", "n_bytes", F.concat_ws("-", "shard", F.col("page").cast("string")).alias("shard"),
-                         "depth", F.sum("n_bytes").over(same_page).alias("shard_bytes"))
-    return one.where(~full).drop("hash").union(paged)
+                         "depth", F.sum("n_bytes").over(same_page).alias("shard_bytes"), "hash")
+    return one.where(~full).union(paged)
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, folder: str, id_col: str = "doc_id") -> None:
-    """Write the documents as Parquet, a folder for each shard."""
-    of = shards.select(F.col("doc_id").alias("_id"), "shard").distinct()
-    docs.join(of, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id").write.partitionBy("shard").parquet(folder)
+def write_shards(docs: DataFrame, shards: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Write every row of ``docs`` once, as Parquet with a folder ``shard=...`` for each shard.
+
+    Rows that repeat an id go to the shard of their own text. A column ``shard``
+    of ``docs`` gives way to the new one.
+    """
+    alike = Window.partitionBy("hash").orderBy("hash")
+    places = shards.groupBy("hash").agg(F.count(F.lit(1)).alias("rows"), F.min("shard").alias("first"), F.max("shard").alias("last"))
+    several = written(places.where("first <> last").select("hash"), "split-rows")
+    rows = docs.drop("shard").select(F.struct("*").alias("doc"), row_hash(id_col, text_col).alias("row"))
+    one = rows.join(places.where("first = last"), F.col("row") == F.col("hash")).select("doc.*", F.col("first").alias("shard"))
+    if several.isEmpty():
+        one.write.partitionBy("shard").parquet(folder)
+        return
+    # Equal rows that fill several shards are dealt out by number.
+    numbered = shards.join(several, "hash").select("hash", "shard", F.row_number().over(alike).alias("nth"))
+    dealt = rows.join(several, F.col("row") == F.col("hash"), "left_semi").withColumn(
+        "at", F.row_number().over(Window.partitionBy("row").orderBy("row")))
+    dealt = dealt.join(numbered, (F.col("row") == F.col("hash")) & (F.col("at") == F.col("nth"))).select("doc.*", "shard")
+    one.unionByName(dealt).write.partitionBy("shard").parquet(folder)

@@ -208,4 +208,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One row a file: its place in the whole is a running sum over the files.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("file", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("start"))
-    return placed.repartition(F.col("file")).mapInArrow(read, DOCUMENTS)
+    # Spark would put these few rows into one task, but keeps to a number that is given.
+    return placed.repartition(max(1, files.count())).mapInArrow(read, DOCUMENTS)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import random
 
-SCHEMA = "doc_id long, text string, hash string, node string, key string, score string"
+SCHEMA = "doc_id long, text string, hash string, node string, key string, score string, _id string, shard string"
 
 
 def documents(spark, texts: list, first_id: int = 0):
     """Documents with ids in order, and extra columns named like those the operators use inside."""
-    rows = [(first_id + k, t, "h", None, "k", "s") for k, t in enumerate(texts)]
+    rows = [(first_id + k, t, "h", None, "k", "s", None, "x") for k, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 

@@ -95,7 +95,7 @@ def test_near_copies_with_repeated_and_missing_ids(spark):
     a, b, c, d, e = sentences(5, seed=31, words=80)
     rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c + " end"), (None, d), (None, d + " end"), (4, e), (4, e),
             (None, None), (None, "")]
-    docs = spark.createDataFrame([(k, t, "h", None, "k", "s") for k, t in rows], documents(spark, ["a"]).schema)
+    docs = spark.createDataFrame([(k, t, "h", None, "k", "s", None, "x") for k, t in rows], documents(spark, ["a"]).schema)
     kept = one_of_each_group(docs)
     assert kept.columns == docs.columns
     got = [(r.doc_id, (r.text or "").removesuffix(" end")) for r in kept.collect()]

@@ -69,6 +69,18 @@ def test_shards_fit_and_split_only_when_needed(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/shards").count() == len(texts)
 
 
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    """Ids that repeat with other texts, and equal rows that fill several shards."""
+    same_id = documents(spark, sentences(60, seed=23)).selectExpr("7L AS doc_id", "text", "node")
+    equal = spark.range(40).selectExpr("1L AS doc_id", "repeat('x', 100) AS text", "CAST(id AS STRING) AS node")
+    docs = same_id.union(equal)
+    write_shards(docs, assign_shards(docs, 1000), f"{tmp_path}/shards")
+    back = spark.read.parquet(f"{tmp_path}/shards")
+    assert Counter((r.doc_id, r.text, r.node) for r in back.collect()) == Counter(map(tuple, docs.collect()))
+    sizes = back.selectExpr("input_file_name() AS f", "length(text) AS n", "shard").groupBy("shard").sum("n").collect()
+    assert max(r[1] for r in sizes) <= 1000
+
+
 def test_repeated_rows_fill_shards_of_their_own(spark):
     row = documents(spark, ["x" * 100])
     many = row
