@@ -65,6 +65,18 @@ def nodes(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(sums(mixed(grams), bounds) + np.diff(bounds).astype("uint64")).view("int64")
 
 
+def parities(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of 64-bit parts for each set: its shingles by hash into ``BITS`` cells, counted modulo 2."""
+    rows = [np.zeros((0, BITS // 64), "int64")]
+    for start in range(0, len(bounds) - 1, 256):  # sets at once, as the counts take far more memory than the bits
+        some = bounds[start:start + 257]
+        cell = (grams[some[0]:some[-1]] % np.uint64(BITS)).astype("int64")
+        cell += np.repeat(np.arange(len(some) - 1), np.diff(some)) * BITS
+        odd = np.bincount(cell, minlength=(len(some) - 1) * BITS) & 1
+        rows.append(np.packbits(odd.astype("uint8")).view("int64").reshape(-1, BITS // 64))
+    return np.concatenate(rows)
+
+
 class Bands:
     """Size bands for a similarity of ``percent``, and the tiles of each."""
 
@@ -128,9 +140,7 @@ def set_table(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFra
             for batch in slices(whole, 1):
                 grams, bounds = shingle_sets(batch.column(1), size)
                 sizes = np.diff(bounds)
-                cell = np.repeat(np.arange(len(sizes)), sizes) * BITS + (grams % np.uint64(BITS)).astype("int64")
-                odd = np.bincount(cell, minlength=len(sizes) * BITS) & 1
-                bits = np.packbits(odd.astype("uint8")).view("int64").reshape(-1, BITS // 64)
+                bits = parities(grams, bounds)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(2), pa.array(sizes.astype("int64")), pa.array(nodes(grams, bounds)),
                      *[pa.array(np.ascontiguousarray(b)) for b in bits.T]],

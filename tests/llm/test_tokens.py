@@ -76,7 +76,7 @@ def test_two_pieces_replace_the_smallest():
 
 def test_token_files_round_trip(spark, tmp_path):
     texts = odd_texts() + sentences(30)
-    docs = documents(spark, texts).union(spark.createDataFrame([(None, "no id", "", "", "", "")], docs_schema(spark)))
+    docs = documents(spark, texts).union(spark.createDataFrame([(None, "no id", *[""] * 6)], docs_schema(spark)))
     files = write_token_files(docs, f"{tmp_path}/tokens", BYTES, frame_bytes=2000)
     got = sorted(read_token_files(files).collect(), key=lambda r: r.start)
     at = 0
