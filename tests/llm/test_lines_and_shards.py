@@ -47,6 +47,16 @@ def test_repeated_lines_match_all_pairs(spark):
         assert clean[k] == (text if not drop else "\n".join(x for n, x in enumerate(lines) if n not in drop))
 
 
+def test_lines_of_repeated_rows_and_of_none(spark):
+    text = "one two three four five six\nshort\vline\n" + "word " * 20000
+    docs = documents(spark, [text])
+    same = docs.union(docs)  # equal ids share their places, so all lines stay
+    assert repeated_lines(same).count() == 0
+    later = same.union(documents(spark, [text.replace("\v", " \t"), "one two 3 four five six"], first_id=5))
+    assert sorted(map(tuple, repeated_lines(later).collect())) == [(5, 0, False), (5, 1, False), (5, 2, False), (6, 0, True)]
+    assert repeated_lines(docs.where("false")).count() == 0
+
+
 def test_shards_fit_and_split_only_when_needed(spark, tmp_path):
     texts = odd_texts() + sentences(300, seed=19)
     docs = documents(spark, texts)
