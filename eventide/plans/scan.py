@@ -103,7 +103,8 @@ def _inherited(rows: DataFrame, keys: list[str], cuts: list[str], order: list[st
     return totals.select(*keys, *cuts, "_rows", *[a.running(F.col(f"_t_{n}"), earlier).alias(f"_v_{n}") for n, a in aggs.items()])
 
 
-def _stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and read from the shared folder."""
     path = scratch_dir(df.sparkSession, "scan")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -146,7 +147,7 @@ def ordered_scan(df: DataFrame, order: list[str], aggs: dict[str, Agg], by: list
     """
     keys, order = list(by), list(order)
     rows = df.withColumn("_bucket", window_start(F.col(order[0]), width))
-    inherited = _stored(_inherited(rows, keys, ["_bucket"], order, aggs))
+    inherited = stored(_inherited(rows, keys, ["_bucket"], order, aggs))
     cuts: list[str] = []
     if (inherited.agg(F.max("_rows")).first()[0] or 0) > bucket_rows:
         rows, inherited, cuts = _finer_cuts(rows, inherited, keys, order, aggs, bucket_rows)

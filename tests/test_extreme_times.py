@@ -3,7 +3,7 @@
 import pytest
 
 from eventide.functions.time import FIRST, LAST, difference, next_boundary, shifted, sliding_starts, window_start
-from eventide.jobs import alerts, joins, lateness, streams, timers
+from eventide.jobs import alerts, joins, lateness, reports, streams, timers
 from eventide.session import scratch_dir
 from eventide.sources.tables import read_table
 from eventide.streaming import replay
@@ -35,7 +35,7 @@ def tables(spark, tmp_path_factory):
     lateness.late_row_split, lateness.allowed_lateness_updates, lateness.window_avg_late_updates,
     lateness.event_time_window_avg, lateness.late_share_per_sensor, lateness.lateness_by_minute,
     lateness.repair_window_counts, lateness.choose_disorder_bound, timers.event_time_timer, timers.early_fire_event_time,
-    alerts.freezing_spells, alerts.running_min,
+    alerts.freezing_spells, alerts.running_min, reports.sensor_daily_report, reports.minute_series,
 ], ids=lambda job: job.__name__)
 def test_jobs_run(spark, tables, job):
     job(spark, tables).collect()

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from eventide.jobs import alerts, basics, custom, joins, lateness, timers, windows
+from eventide.jobs import alerts, basics, custom, joins, lateness, reports, timers, windows
 from eventide.jobs.common import EVENTS_CTE, LINE_READINGS_CTE, VALID_READINGS_CTE
 from eventide.jobs import streams
 from tests.conftest import data_root
@@ -64,6 +64,9 @@ CASES = [
     (custom.custom_window_aggregate, custom.WINDOW_SPREADS_SQL),
     (custom.custom_window_process, custom.MEDIAN_OUTLIERS_SQL),
     (custom.custom_keyed_process, custom.SILENT_SENSORS_SQL),
+    (reports.sensor_daily_report, reports.DAILY_REPORT_SQL),
+    (reports.minute_series, reports.MINUTE_SERIES_SQL),
+    (reports.session_funnel, reports.SESSION_FUNNEL_SQL),
     (streams.parse_event_lines_job, "WITH" + EVENTS_CTE + "\nSELECT * FROM events"),
     (streams.lines_to_window_avg, windows.LINE_WINDOW_MEANS_SQL),
 ]
