@@ -4,8 +4,9 @@ The join is exact and compares few pairs. Sets of similar size form a band. In
 a band, similar sets differ in at most k shingles, so when the hash range is
 cut into more than k tiles, two similar sets agree fully in at least one tile.
 Only sets that share a whole tile are paired. Then bitmaps of hashed shingles, a
-small one and a large one, bound a pair's overlap from above, and only pairs that
-can still be similar have their sorted arrays intersected.
+small one and a large one, bound a pair's overlap from above, and so does one as
+wide as the set for pairs of large sets. Only pairs that can still be similar have
+their sorted arrays intersected.
 
 Equal sets are one node from the start. A large group of similar texts is not
 paired with itself: its members are compared with a few others of their tile,
@@ -77,6 +78,26 @@ def parities(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.concatenate(rows)
 
 
+def wide_parity(grams: np.ndarray) -> bytes | None:
+    """A bitmap like that of ``parities`` with a bit or more for each shingle of a large set; None for a small one.
+
+    The widths are powers of 2, so a wider one can be folded to a narrower one.
+    """
+    if len(grams) <= BITS:
+        return None
+    bits = 1 << (len(grams) - 1).bit_length()
+    odd = np.bincount((grams % np.uint64(bits)).astype("int64"), minlength=bits) & 1
+    return np.packbits(odd.astype("uint8")).tobytes()
+
+
+def bits_apart(x: bytes, y: bytes) -> int:
+    """In how many bits two wide bitmaps differ, the wider one folded."""
+    x, y = np.frombuffer(x, "uint8"), np.frombuffer(y, "uint8")
+    width = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(z.reshape(-1, width)) for z in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 class Bands:
     """Size bands for a similarity of ``percent``, and the tiles of each."""
 
@@ -134,20 +155,22 @@ def text_hash(text: str) -> Column:
 
 
 def set_table(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, node`` and a bitmap of shingle counts modulo 2, in ``BITMAP``."""
+    """``doc_id, text_hash, n_shingles, node``, a bitmap of shingle counts modulo 2, in ``BITMAP``, and the ``wide`` one."""
     def describe(batches):
         for whole in batches:
             for batch in slices(whole, 1):
                 grams, bounds = shingle_sets(batch.column(1), size)
                 sizes = np.diff(bounds)
                 bits = parities(grams, bounds)
+                wide = [wide_parity(grams[start:end]) for start, end in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(2), pa.array(sizes.astype("int64")), pa.array(nodes(grams, bounds)),
-                     *[pa.array(np.ascontiguousarray(b)) for b in bits.T]],
-                    names=["doc_id", "text_hash", "n_shingles", "node", *BITMAP])
+                     *[pa.array(np.ascontiguousarray(b)) for b in bits.T], pa.array(wide, pa.binary())],
+                    names=["doc_id", "text_hash", "n_shingles", "node", *BITMAP, "wide"])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col), text_hash(text_col)).mapInArrow(
-        describe, ", ".join(f"{name} long" for name in ["doc_id", "text_hash", "n_shingles", "node", *BITMAP]))
+        describe, ", ".join(f"{name} long" for name in ["doc_id", "text_hash", "n_shingles", "node", *BITMAP])
+        + ", wide binary")
 
 
 def folded(sets: DataFrame) -> DataFrame:
@@ -192,9 +215,35 @@ def can_be_similar(percent: int, bitmap: list[str]) -> Column:
     return 100 * overlap >= percent * (both - overlap)
 
 
+def close_if_large(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` without those of two large sets whose wide bitmaps leave no room for enough overlap.
+
+    Large sets fill the bitmaps of fixed width, which then tell hardly any two of them apart.
+    """
+    large = sets.where("wide IS NOT NULL").select("node", "n_shingles", "wide").dropDuplicates(["node"])
+    x, y = (large.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                         F.col("wide").alias(f"wide_{name}")) for name in "ab")
+
+    def compare(batches):
+        for batch in batches:
+            keep = []
+            for n_x, n_y, wide_x, wide_y in zip(*[batch.column(k) for k in range(2, 6)]):
+                both = n_x.as_py() + n_y.as_py()
+                overlap = min(n_x.as_py(), n_y.as_py(), (both - bits_apart(wide_x.as_py(), wide_y.as_py())) // 2)
+                keep.append(100 * overlap >= percent * (both - overlap))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    known = pairs.join(x, "a", "left").join(y, "b", "left")
+    both_large = F.col("wide_a").isNotNull() & F.col("wide_b").isNotNull()
+    return (known.where(~both_large).select("a", "b")
+            .union(known.where(both_large).select("a", "b", "n_a", "n_b", "wide_a", "wide_b")
+                   .mapInArrow(compare, "a long, b long")))
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int,
                   id_col: str, text_col: str) -> DataFrame:
     """The pairs of nodes ``a, b`` whose sets are similar, by intersecting them."""
+    pairs = written(close_if_large(pairs, sets, percent), "close-pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     copies = sets.join(wanted, "node").groupBy("node", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
     one_each = written(copies.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "rows")).alias("row"))
@@ -238,7 +287,7 @@ def linked_rows(docs: DataFrame, size: int, percent: int, id_col: str, text_col:
         .select("key", "node", before.alias("before"), F.row_number().over(tile).alias("nth"))
         .where(F.element_at("before", -1) < F.col("node")), "tile-members")
 
-    one_each = sets.dropDuplicates(["node"]).drop("doc_id", "text_hash")
+    one_each = sets.dropDuplicates(["node"]).drop("doc_id", "text_hash", "wide")
 
     def possible(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         return (pairs.alias("p").join(bitmaps.alias("x"), F.col("p.a") == F.col("x.node"))

@@ -3,9 +3,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from eventide.llm import ngram_join
 from eventide.llm.components import components
 from eventide.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from eventide.llm.ngram_join import one_of_each_group, similar_groups
+from eventide.llm.storage import written
 from tests.llm.helpers import documents, odd_texts, sentences
 
 
@@ -106,3 +108,25 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 130)] + [(200, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {k: 0 for k in range(51)} | {k: 100 for k in range(100, 130)}
+
+
+def test_large_texts_with_a_common_passage_are_not_moved(spark, monkeypatch):
+    moved = []
+
+    def counted(df, name):
+        rows = written(df, name)
+        if name == "texts":
+            moved.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(ngram_join, "written", counted)
+    draw = random.Random(5)
+    passage = " ".join(sentences(6, seed=3))
+    texts = [f"{passage} " + " ".join(sentences(100, seed=k)) for k in range(10, 22)]
+    alone = documents(spark, texts)
+    assert {r.component_id for r in similar_groups(alone).collect()} == set(range(12))
+    assert sum(moved) == 0
+    # Copies with a few other words, one of them long enough for a bitmap of another width.
+    copies = [edited(texts[0], 20, draw), texts[1] + " " + " ".join(sentences(20, seed=2))]
+    found = {r.doc_id: r.component_id for r in similar_groups(documents(spark, texts + copies)).collect()}
+    assert found == {**{k: k for k in range(12)}, 12: 0, 13: 1}
