@@ -100,9 +100,9 @@ def custom_window_process(spark: SparkSession, data_dir: str) -> DataFrame:
                                   batched=True)
 
 
-def far_from_median(sensor: str, start: int, _end: int, rows: pd.DataFrame) -> pd.DataFrame:
-    """Readings more than 10 degrees from the median of one window's rows."""
-    return _median_outliers(rows.assign(sensor_id=sensor, _window_start=start), 10.0)
+def far_from_median(rows: pd.DataFrame) -> pd.DataFrame:
+    """Readings more than 10 degrees from their window's median, for a frame of whole windows."""
+    return _median_outliers(rows, 10.0)
 
 
 MEDIAN_OUTLIERS_SQL = ("WITH" + VALID_READINGS_CTE + f""",

@@ -672,12 +672,9 @@ def stream_window_function_into(spark: SparkSession, feed: str, folder: str, tim
     """Run the window function ``far_from_median`` on the valid readings of a feed."""
     rows = (read_feed(spark, feed, KEYED_FEED).where(valid_reading() | F.col(keyed.END))
             .select("sensor_id", "arrival_ms", "seq", "temperature", keyed.END))
-    found = keyed.process_windows_stream(rows, "sensor_id", "arrival_ms", 5000, far_from_median, OUTLIERS)
-    with keyed.state_in_rocksdb(spark):
-        query = (found.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/outliers")
-                 .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
-    run_out(query, timeout_s)
-    return spark.read.schema(OUTLIERS).parquet(f"{folder}/outliers")
+    step = keyed.window_function_step("sensor_id", "arrival_ms", 5000, far_from_median, OUTLIERS, "outliers", batched=True)
+    return run_carried(rows, step, folder, {"outliers": OUTLIERS}, state_schema=keyed.open_rows(rows),
+                       timeout_s=timeout_s)["outliers"]
 
 
 def stream_window_function(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
 
 import eventide
-from eventide.functions.time import window_start
-from eventide.operators.custom import KeyContext, KeyedProcessFunction, fire_due
+from eventide.functions.time import shifted, window_start
+from eventide.operators.custom import KeyContext, KeyedProcessFunction, fire_due, process_windows
+from eventide.streaming.runner import Step
 
 END = "end_of_input"
 SLICE = 60_000  # of the clock, whose rows are put in order together
@@ -130,44 +131,29 @@ def _with_state(stream: DataFrame, keys: list[str], clock: str, processor: State
         cloudpickle.unregister_pickle_by_value(eventide)
 
 
-class WindowProcessor(StatefulProcessor):
-    """Keeps the rows of one key's window until its end has passed, then hands all of them to a function."""
+def open_rows(stream: DataFrame) -> T.StructType:
+    """The schema of what ``window_function_step`` carries from batch to batch."""
+    return stream.drop(END).schema
 
-    def __init__(self, function: Callable, size: int, columns: list[str]):
-        self.function, self.size, self.columns = function, size, columns
 
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.rows = handle.getListState("rows", "pack binary")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for frame in rows:
-            frame = frame.loc[~frame[END].astype(bool), self.columns]
-            if len(frame):
-                self.rows.appendValue((pickle.dumps(frame),))
-                self.handle.registerTimer(key[1] + self.size)
-        yield from ()
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pickle.loads(pack) for pack, in self.rows.get()], ignore_index=True)
-        self.rows.clear()
-        yield self.function(key[0], key[1], key[1] + self.size, rows)
-
-    def close(self) -> None:
-        pass
-
-
-def process_windows_stream(stream: DataFrame, key: str, clock: str, size: int, function: Callable,
-                           schema: T.StructType) -> DataFrame:
-    """``process_windows`` on a stream whose batches follow the ``clock`` column.
+def window_function_step(key: str, clock: str, size: int, function: Callable, schema: T.StructType, output: str,
+                         batched: bool = False) -> Step:
+    """``process_windows`` on a stream whose batches follow the ``clock`` column, as a step of ``run_carried``.
 
-    ``function(key, start, end, rows)`` is called once for each window of a key, when
-    the stream's clock has passed its end, and returns any number of rows; ``rows``
-    has the other columns. A
-    window's rows wait in Spark's state, each window on its own, so a busy key is spread. Rows in
-    which the column ``end_of_input`` is true only move the clock. Start the query
-    inside ``state_in_rocksdb``.
+    The function gets all rows of a key's window once the stream's clock has reached
+    its end; until then they are carried along. It is called once for each window or,
+    if ``batched``, on frames of many whole windows. Rows in which the column
+    ``end_of_input`` is true only move the clock.
     """
-    placed = stream.withColumn("_window_start", window_start(F.col(clock), size))
-    processor = WindowProcessor(function, size, [c for c in stream.columns if c not in (key, END)])
-    return _with_state(placed, [key, "_window_start"], clock, processor, schema)
+    def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
+        now = batch.agg(F.max(clock)).first()[0]
+        if now is None:
+            return {}, state
+        rows = batch.where(~F.col(END)).drop(END)
+        if state is not None:
+            rows = rows.unionByName(state)
+        ended = shifted(window_start(F.col(clock), size), size) <= F.lit(now)
+        return {output: process_windows(rows.where(ended), key, clock, size, function, schema, batched=batched)}, \
+            rows.where(~ended)
+
+    return step

@@ -5,13 +5,15 @@ import os
 import subprocess
 import sys
 
+import pandas as pd
 import pytest
+from pyspark.sql import types as T
 
 from eventide.jobs import alerts, custom, joins, lateness, timers, windows
 from eventide.jobs import streams
 from eventide.session import scratch_dir
 from eventide.sources.tables import read_table
-from eventide.streaming import replay, stateful
+from eventide.streaming import keyed, replay, stateful
 from eventide.streaming.replay import extend_feed, read_feed, stage_feed
 from eventide.streaming.runner import run_carried
 from tests.conftest import data_root
@@ -235,6 +237,21 @@ def test_window_function_stream(spark, files):
     assert_matches_sql(streams.stream_window_function_into(spark, feed, folder, 600), small(), custom.FAR_FROM_MEDIAN_SQL)
 
 
+def test_function_called_for_each_window_of_a_stream(spark):
+    def summary(sensor, start, end, rows):
+        return pd.DataFrame({"sensor_id": [sensor], "start": [start], "end": [end], "n": [len(rows)]})
+
+    schema = T.StructType([T.StructField("sensor_id", T.StringType()), *[T.StructField(c, T.LongType())
+                                                                         for c in ("start", "end", "n")]])
+    folder = scratch_dir(spark, "test-each-window")
+    rows = spark.createDataFrame([("a", 1, False), ("b", 4, False), ("a", 9, False), ("a", 10, False), ("b", 31, False),
+                                  (None, 99, True)], f"sensor_id string, arrival_ms long, {keyed.END} boolean")
+    feed = read_feed(spark, stage_feed(rows, folder, ("arrival_ms",), 3), rows.schema, batch_bytes=1)
+    step = keyed.window_function_step("sensor_id", "arrival_ms", 10, summary, schema, "found")
+    found = run_carried(feed, step, folder, {"found": schema}, state_schema=keyed.open_rows(feed))["found"]
+    assert sorted(map(tuple, found.collect())) == [("a", 0, 10, 2), ("a", 10, 20, 1), ("b", 0, 10, 1), ("b", 30, 40, 1)]
+
+
 def test_history_has_each_reading_once_across_restarts(spark):
     folder = scratch_dir(spark, "test-history")
     table = read_table(spark, small(), "readings")
