@@ -653,12 +653,9 @@ def stream_silent_sensors_into(spark: SparkSession, feed: str, folder: str, time
     # One file a batch, whatever its size.
     rows = (read_feed(spark, feed, KEYED_FEED, batch_bytes=1).where(valid_reading() | F.col(keyed.END))
             .select("sensor_id", "arrival_ms", "seq", keyed.END))
-    found = keyed.keyed_process_stream(rows, "sensor_id", ["arrival_ms", "seq"], "arrival_ms", SilentSensor(), SPELLS)
-    with keyed.state_in_rocksdb(spark):
-        query = (found.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/alerts")
-                 .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
-    run_out(query, timeout_s)
-    return spark.read.schema(SPELLS).parquet(f"{folder}/alerts")
+    step = keyed.keyed_function_step("sensor_id", ["arrival_ms", "seq"], "arrival_ms", SilentSensor(), SPELLS, "alerts")
+    return run_carried(rows, step, folder, {"alerts": SPELLS}, state_schema=keyed.kept_state(rows, "sensor_id"),
+                       timeout_s=timeout_s)["alerts"]
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

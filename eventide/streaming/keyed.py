@@ -1,37 +1,34 @@
-"""A caller's function for each key or window of a stream, with Spark keeping rows, state and timers.
+"""A caller's function for each key or window of a stream.
 
-Spark hands over one key's rows of a micro-batch in any order. They are put into
-Spark's state in small packs, by slices of the clock, and then taken out slice
-by slice, so a worker holds one slice of one key at a time.
+Each micro-batch is worked on by partitions. State, timers and the rows of
+open windows are carried to the next one by ``run_carried``.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.pandas.types import to_arrow_schema
 
-import eventide
 from eventide.functions.time import shifted, window_start
 from eventide.operators.custom import KeyContext, KeyedProcessFunction, fire_due, process_windows
-from eventide.streaming.runner import Step
+from eventide.session import ensure_shipped
+from eventide.streaming.runner import Step, held
 
 END = "end_of_input"
-SLICE = 60_000  # of the clock, whose rows are put in order together
+KEPT = "_kept"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 @contextmanager
 def state_in_rocksdb(spark: SparkSession):
-    """Queries started inside keep their state in RocksDB, which keyed functions need."""
+    """Queries started inside keep their state in RocksDB, on the executors' disks."""
     before = spark.conf.get(PROVIDER, None)
     spark.conf.set(PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:
@@ -43,92 +40,68 @@ def state_in_rocksdb(spark: SparkSession):
             spark.conf.set(PROVIDER, before)
 
 
-class KeyedProcessor(StatefulProcessor):
-    """Runs a ``KeyedProcessFunction`` on Spark's value state and timers."""
-
-    def __init__(self, function: KeyedProcessFunction, order: list[str], clock: str, columns: list[str]):
-        self.function, self.order, self.clock, self.columns = function, order, clock, columns
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.named = handle.getValueState("named", "data binary")
-        self.waiting = handle.getMapState("waiting", "number long", "rows binary")
-
-    def _context(self, key) -> KeyContext:
-        state = pickle.loads(self.named.get()[0]) if self.named.exists() else {}
-        return KeyContext(key=key, state=state, timers=sorted(self.handle.listTimers()))
-
-    def _keep(self, ctx: KeyContext, before: set[int]) -> Iterator[pd.DataFrame]:
-        for at in before.difference(ctx.timers):
-            self.handle.deleteTimer(at)
-        for at in set(ctx.timers).difference(before):
-            self.handle.registerTimer(at)
-        self.named.update((pickle.dumps(ctx.state),))
-        if ctx.out:
-            yield pd.DataFrame(ctx.out, columns=self.columns)
-
-    def _store(self, rows: Iterator[pd.DataFrame]) -> dict[int, list[int]]:
-        """Put rows into the state in packs; returns the packs of each slice of the clock."""
-        packs, number = defaultdict(list), 0
-        for frame in rows:
-            frame = frame[~frame[END].astype(bool)]
-            for at, pack in frame.groupby(frame[self.clock] // SLICE):
-                self.waiting.updateValue((number,), (pickle.dumps(pack),))
-                packs[at].append(number)
-                number += 1
-        return packs
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        packs = self._store(rows)
-        for at in sorted(packs):
-            ctx = self._context(key[0])
-            before = set(ctx.timers)
-            pack = pd.concat([pickle.loads(self.waiting.getValue((n,))[0]) for n in packs[at]])
-            for row in pack.sort_values(self.order).to_dict("records"):
-                fire_due(self.function, ctx, row[self.clock])
-                ctx.now = row[self.clock]
-                self.function.process_element(row, ctx)
-            for n in packs[at]:
-                self.waiting.removeKey((n,))
-            yield from self._keep(ctx, before)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        at = expiredTimerInfo.getExpiryTimeInMs()
-        ctx = self._context(key[0])
-        ctx.timers = [t for t in ctx.timers if t != at]
-        before = set(ctx.timers)
-        ctx.now = at
-        self.function.on_timer(at, ctx)
-        yield from self._keep(ctx, before)
-
-    def close(self) -> None:
-        pass
-
-
-def keyed_process_stream(stream: DataFrame, key: str, order: list[str], clock: str, function: KeyedProcessFunction,
-                         schema: T.StructType) -> DataFrame:
-    """``keyed_process`` on a stream whose batches follow the ``clock`` column.
+def kept_state(stream: DataFrame, key: str) -> T.StructType:
+    """The schema of what ``keyed_function_step`` carries from batch to batch: each key's state and timers."""
+    return T.StructType([stream.schema[key], T.StructField(KEPT, T.BinaryType())])
+
+
+def keyed_function_step(key: str, order: list[str], clock: str, function: KeyedProcessFunction, schema: T.StructType,
+                        output: str) -> Step:
+    """``keyed_process`` on a stream whose batches follow the ``clock`` column, as a step of ``run_carried``.
 
     A timer fires before the first row of its key at or after it, or once any
-    later row has moved the stream's clock beyond it. Rows in which the column
-    ``end_of_input`` is true only move the clock. Start the query inside
-    ``state_in_rocksdb``.
+    row has moved the stream's clock to it. Rows in which the column
+    ``end_of_input`` is true only move the clock. Spark sorts each key's rows, and
+    a worker holds one Arrow batch of them at a time.
     """
-    processor = KeyedProcessor(function, order, clock, [f.name for f in schema.fields])
-    return _with_state(stream, [key], clock, processor, schema)
-
+    def step(batch: DataFrame, state: DataFrame | None, _batch_id: int):
+        now = batch.agg(F.max(clock)).first()[0]
+        if now is None:
+            return {}, state
+        ensure_shipped(batch.sparkSession)
+        rows = batch.where(~F.col(END)).drop(END)
+        names = rows.columns
+        rows = rows.withColumn(KEPT, F.lit(None).cast("binary"))
+        if state is not None:
+            rows = rows.unionByName(state, allowMissingColumns=True)
+        result = T.StructType([T.StructField("found", schema), *kept_state(batch, key).fields])
+        arrow = to_arrow_schema(result)
+
+        def left(ctx: KeyContext) -> Iterator[dict]:
+            fire_due(function, ctx, now)
+            if ctx.state or ctx.timers:
+                yield {key: ctx.key, KEPT: pickle.dumps((ctx.state, ctx.timers))}
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ctx = None
+            for part in batches:
+                out: list[dict] = []
+                for *values, kept in zip(*[column.to_pylist() for column in part.columns]):
+                    row = dict(zip(names, values))
+                    if ctx is None or ctx.key != row[key]:
+                        if ctx is not None:
+                            out += left(ctx)
+                            out += [{"found": found} for found in ctx.out]
+                        ctx = KeyContext(row[key], *(pickle.loads(kept) if kept else ()))
+                    if kept is None:
+                        fire_due(function, ctx, row[clock])
+                        ctx.now = row[clock]
+                        function.process_element(row, ctx)
+                if ctx is not None:
+                    out += [{"found": found} for found in ctx.out]
+                    ctx.out = []
+                yield pa.RecordBatch.from_pylist(out, arrow)
+            if ctx is not None:
+                out = list(left(ctx))
+                yield pa.RecordBatch.from_pylist(out + [{"found": found} for found in ctx.out], arrow)
+
+        # A key's state comes before its rows.
+        ordered = rows.repartition(key).sortWithinPartitions(key, F.col(KEPT).isNull(), *order)
+        done = held(ordered.mapInArrow(run, result))
+        return {output: done.where("found IS NOT NULL").select("found.*")}, \
+            done.where(F.col(KEPT).isNotNull()).select(key, KEPT)
 
-def _with_state(stream: DataFrame, keys: list[str], clock: str, processor: StatefulProcessor,
-                schema: T.StructType) -> DataFrame:
-    timed = stream.withColumn("_clock", F.timestamp_millis(F.col(clock)))
-    # Spark also loads the function in a helper process that knows no packages but its own.
-    cloudpickle.register_pickle_by_value(eventide)
-    try:
-        # Rows as late as the clock itself still count, so it stays a millisecond behind.
-        return (timed.withWatermark("_clock", "1 millisecond").groupBy(*keys)
-                .transformWithStateInPandas(processor, schema, "Append", "EventTime"))
-    finally:
-        cloudpickle.unregister_pickle_by_value(eventide)
+    return step
 
 
 def open_rows(stream: DataFrame) -> T.StructType:

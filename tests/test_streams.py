@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from eventide.jobs import alerts, custom, joins, lateness, timers, windows
 from eventide.jobs import streams
+from eventide.operators.custom import KeyedProcessFunction
 from eventide.session import scratch_dir
 from eventide.sources.tables import read_table
 from eventide.streaming import keyed, replay, stateful
@@ -237,6 +238,27 @@ def test_window_function_stream(spark, files):
     assert_matches_sql(streams.stream_window_function_into(spark, feed, folder, 600), small(), custom.FAR_FROM_MEDIAN_SQL)
 
 
+def test_keyed_function_keeps_state_of_idle_keys(spark):
+    class Total(KeyedProcessFunction):
+        def process_element(self, row, ctx):
+            ctx.state["total"] = ctx.state.get("total", 0) + row["n"]
+            ctx.register_timer(50)
+
+        def on_timer(self, at, ctx):
+            ctx.emit(sensor_id=ctx.key, at=at, total=ctx.state["total"])
+
+    schema = T.StructType([T.StructField("sensor_id", T.StringType()), *[T.StructField(c, T.LongType())
+                                                                         for c in ("at", "total")]])
+    folder = scratch_dir(spark, "test-idle")
+    large = 2 ** 60 + 1  # a double cannot hold it
+    rows = spark.createDataFrame([("a", 1, large, False), ("b", 2, 5, False), ("b", 20, 6, False), ("b", 40, 7, False),
+                                  (None, 99, None, True)], f"sensor_id string, arrival_ms long, n long, {keyed.END} boolean")
+    feed = read_feed(spark, stage_feed(rows, folder, ("arrival_ms",), 3), rows.schema, batch_bytes=1)
+    step = keyed.keyed_function_step("sensor_id", ["arrival_ms"], "arrival_ms", Total(), schema, "found")
+    found = run_carried(feed, step, folder, {"found": schema}, state_schema=keyed.kept_state(feed, "sensor_id"))["found"]
+    assert sorted(map(tuple, found.collect())) == [("a", 50, large), ("b", 50, 18)]
+
+
 def test_function_called_for_each_window_of_a_stream(spark):
     def summary(sensor, start, end, rows):
         return pd.DataFrame({"sensor_id": [sensor], "start": [start], "end": [end], "n": [len(rows)]})
