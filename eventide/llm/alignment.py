@@ -7,6 +7,8 @@ all of the other side.
 
 Texts are worked on in blocks. A block keeps its distinct id pairs once, and only
 those travel to be counted over the corpus and back, not the links of every document.
+Each document is a row of its own, which holds the pairs that its block had not seen before
+it, so no task has to hold many blocks to write or read them.
 """
 
 from __future__ import annotations
@@ -29,9 +31,10 @@ WORD_START = re.compile(r"(?<=\S)(?= )")
 LONG = 1 << 20  # characters that go through a tokenizer together, up to the next word
 CROWDED = 10_000  # links of a group from which on repeated ids in it are counted, not paired
 
-BLOCKS = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
-          "groups_sha256 array<string>, ends array<int>, places array<int>, times array<long>, "
-          "pairs array<long>, documents array<long>")
+# ``nth`` counts a block's documents, ``first`` its distinct pairs before those that the document adds.
+# ``places`` holds the numbers of a document's pairs as 32-bit integers, ``times`` how often each is linked in 64 bits.
+ALIGNED = ("nth long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+           "places binary, times binary, first long, pairs array<long>, documents array<long>")
 RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
           "groups_sha256 string")
 
@@ -164,58 +167,74 @@ def aligner(*files: str) -> Aligner:
     return _ALIGNERS[files]
 
 
-def aligned_block(doc_ids: list, texts: list, aligner: Aligner) -> dict:
-    """All documents of a block, and its distinct id pairs with the number of documents that link them."""
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Consecutive lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
+
+
+def packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of consecutive stretches of the given sizes."""
+    cuts = np.concatenate([[0], np.cumsum(sizes)]).tolist()
+    return pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+
+
+def aligned_block(doc_ids: pa.Array, texts: list, aligner: Aligner) -> pa.RecordBatch:
+    """All documents of a block, and its distinct id pairs with the number of documents that link them.
+
+    Pairs are numbered as they first appear, and stand with the document where they do.
+    """
     n_a, n_b, n_groups, digests, pairs, times = zip(*aligner.align(texts))
     distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
     of_doc = np.repeat(np.arange(len(texts)), [len(p) for p in pairs])
     links, link = np.unique(of_doc * max(1, len(distinct)) + place, return_inverse=True)
     link_times = np.bincount(link, np.concatenate(times), len(links)).astype("int64")
     doc, place = np.divmod(links, max(1, len(distinct)))
-    return {"doc_id": doc_ids, "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
-            "n_links": np.bincount(doc, link_times, len(texts)).astype("int64"), "groups_sha256": digests,
-            "ends": np.searchsorted(doc, np.arange(len(texts)), side="right"), "places": place, "times": link_times,
-            "pairs": distinct, "documents": np.bincount(place, minlength=len(distinct))}
-
-
-def aligned_blocks(docs: DataFrame, byte_file: str, piece_file: str, id_col: str, text_col: str) -> DataFrame:
+    _, seen = np.unique(place, return_index=True)
+    order = np.argsort(seen)
+    number = np.empty(len(distinct), "int32")
+    number[order] = np.arange(len(distinct))
+    linked, added = np.bincount(doc, minlength=len(texts)), np.bincount(doc[seen], minlength=len(texts))
+    return pa.RecordBatch.from_pydict({
+        "nth": np.arange(len(texts)), "doc_id": doc_ids, "n_a": pa.array(n_a, pa.int64()), "n_b": pa.array(n_b, pa.int64()),
+        "n_groups": pa.array(n_groups, pa.int64()), "n_links": np.bincount(doc, link_times, len(texts)).astype("int64"),
+        "groups_sha256": pa.array(digests, pa.string()), "places": packed(number[place], linked),
+        "times": packed(link_times, linked), "first": np.cumsum(added) - added, "pairs": lists(distinct[order], added),
+        "documents": lists(np.bincount(place, minlength=len(distinct))[order], added)})
+
+
+def aligned_documents(docs: DataFrame, byte_file: str, piece_file: str, id_col: str, text_col: str) -> DataFrame:
+    """A row for each document, with the ``block`` that numbers its pairs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 1):
-                block = aligned_block(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                      aligner(byte_file, piece_file))
-                types = {"groups_sha256": pa.string(), "ends": pa.int32(), "places": pa.int32()}
-                yield pa.RecordBatch.from_pydict({k: pa.array([v], pa.list_(types.get(k, pa.int64())))
-                                                  for k, v in block.items()})
+                yield aligned_block(batch.column(0), batch.column(1).to_pylist(), aligner(byte_file, piece_file))
 
-    schema = BLOCKS.removeprefix("block long, ")
-    return (docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, schema)
-            .select(F.monotonically_increasing_id().alias("block"), "*"))
+    # The documents of a block follow each other, so they share the row number of the first.
+    return (docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, ALIGNED)
+            .select((F.monotonically_increasing_id() - F.col("nth")).alias("block"), "*").drop("nth"))
 
 
-def pair_counts(blocks: DataFrame) -> DataFrame:
+def pair_counts(aligned: DataFrame) -> DataFrame:
     """``pair, n, best``: the documents that link each id pair, and whether its first id has no commoner one."""
-    each = blocks.select(F.explode(F.arrays_zip("pairs", "documents")).alias("x"))
+    each = aligned.select(F.explode(F.arrays_zip("pairs", "documents")).alias("x"))
     counts = each.groupBy(F.col("x.pairs").alias("pair")).agg(F.sum("x.documents").alias("n"))
     # A first id has at most as many pairs as the second vocabulary has ids.
     of_first = Window.partitionBy(F.shiftright("pair", 32))
     return counts.withColumn("best", F.col("n") == F.max("n").over(of_first))
 
 
-def _scored(blocks: pa.Table, counts: pa.Table) -> pa.Table:
+def _scored(docs: pa.Table, counts: pa.Table) -> pa.Table:
     """The documents of one block, with the counts of its pairs added up over their links."""
-    row = {name: blocks.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-           for name in blocks.column_names if name not in ("block", "doc_id")}
-    n, best = np.zeros(len(row["pairs"]), "int64"), np.zeros(len(row["pairs"]), "int64")
+    stored = docs.column("places").to_pylist()
+    ends = np.cumsum([len(x) // 4 for x in stored])
+    places, times = np.frombuffer(b"".join(stored), "int32"), np.frombuffer(b"".join(docs.column("times").to_pylist()), "int64")
     at = counts.column("at").to_numpy()
-    n[at], best[at] = counts.column("n").to_numpy(), counts.column("best").to_numpy()
-    totals = {}
-    for name, value in (("n_best", best), ("count_sum", n)):
-        total = np.concatenate([[0], np.cumsum(value[row["places"]] * row["times"])])
-        totals[name] = np.diff(total[np.concatenate([[0], row["ends"]])])
-    ids = blocks.column("doc_id").combine_chunks().flatten()
-    names = [part.split()[0] for part in RESULT.split(", ")]
-    return pa.table({k: ids if k == "doc_id" else pa.array(totals[k] if k in totals else row[k]) for k in names})
+    for name, column in (("n_best", "best"), ("count_sum", "n")):
+        value = np.zeros(len(at), "int64")
+        value[at] = counts.column(column).to_numpy()
+        total = np.concatenate([[0], np.cumsum(value[places] * times)])
+        docs = docs.append_column(name, pa.array(np.diff(total[np.concatenate([[0], ends])])))
+    return docs.select([part.split()[0] for part in RESULT.split(", ")])
 
 
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id",
@@ -231,7 +250,9 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
     repeated ones too.
     """
     ensure_shipped(docs.sparkSession)
-    blocks = written(aligned_blocks(docs, byte_file, piece_file, id_col, text_col), "aligned")
-    asked = blocks.select(F.col("block").alias("of_block"), F.posexplode("pairs").alias("at", "pair"))
-    counts = asked.join(pair_counts(blocks), "pair").select("of_block", "at", "n", "best")
-    return blocks.groupBy("block").cogroup(counts.groupBy("of_block")).applyInArrow(_scored, RESULT)
+    aligned = written(aligned_documents(docs, byte_file, piece_file, id_col, text_col), "aligned")
+    asked = aligned.select(F.col("block").alias("of_block"), "first", F.posexplode("pairs").alias("pos", "pair"))
+    counts = (asked.join(pair_counts(aligned), "pair")
+              .select("of_block", (F.col("first") + F.col("pos")).alias("at"), "n", "best"))
+    return (aligned.drop("first", "pairs", "documents").groupBy("block")
+            .cogroup(counts.groupBy("of_block")).applyInArrow(_scored, RESULT))

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from eventide.llm.alignment import Aligner, align_tokens
+from eventide.llm.alignment import Aligner, align_tokens, aligned_documents
 from eventide.llm.tokenizing import tokenizer_path
 from tests.llm.helpers import documents, odd_texts, sentences
 
@@ -94,3 +94,15 @@ def dict_of(aligned):
 
 def test_no_documents(spark):
     assert align_tokens(documents(spark, ["a"]).where("false"), *FILES).count() == 0
+
+
+def test_each_document_is_stored_in_a_row_of_its_own(spark):
+    texts = sentences(30, words=40) + [None, ""]
+    rows = aligned_documents(documents(spark, texts).coalesce(1), *FILES, "doc_id", "text").collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
+    pairs = defaultdict(list)
+    for r in rows:
+        assert r["first"] == len(pairs[r["block"]])
+        pairs[r["block"]] += r["pairs"]
+        assert max(memoryview(r["places"]).cast("i"), default=-1) < len(pairs[r["block"]])
+    assert all(len(set(found)) == len(found) for found in pairs.values())
