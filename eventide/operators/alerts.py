@@ -156,18 +156,17 @@ def rising_deadlines(rows: DataFrame, key: str = "sensor_id", value: str = "temp
     runs = ordered_scan(flagged.select("_key", "_t", "_reset", "_rise", "_deadline", *order),
                         list(order), {"_run": Agg("sum", "_reset")}, by=["_key"])
     fold_cols = ["_key", "_run", "_t", "_kind", "_deadline", *order]
-    rises = runs.where(F.col("_rise")).select(
-        "_key", "_run", "_t", F.lit(RISE).alias("_kind"), "_deadline", *order)
+    # All kinds come from one pass, as each further use of the scans would move all rows again.
     # A reset row starts run r and ends run r - 1.
-    ends = runs.where(F.col("_reset") == 1).select(
-        "_key", (F.col("_run") - F.lit(1)).alias("_run"), "_t", F.lit(END).alias("_kind"),
-        F.lit(None).cast("bigint").alias("_deadline"), *order)
-    parts = [rises, ends]
+    none = F.lit(None).cast("bigint")
+    kinds = [(F.col("_rise"), F.col("_run"), RISE, F.col("_deadline")),
+             (F.col("_reset") == 1, F.col("_run") - F.lit(1), END, none)]
     if seeds is not None:
-        parts.append(runs.where(F.col("_deadline").isNotNull()).select(
-            "_key", "_run", "_t", F.lit(SEED).alias("_kind"), "_deadline", *order))
-    folded = (parts[0].unionByName(parts[1]) if len(parts) == 2
-              else parts[0].unionByName(parts[1]).unionByName(parts[2]))
+        kinds.append((F.col("_deadline").isNotNull(), F.col("_run"), SEED, F.col("_deadline")))
+    found = F.array(*[F.when(holds, F.struct(r.alias("_run"), F.lit(kind).alias("_kind"), carried.alias("_deadline")))
+                      for holds, r, kind, carried in kinds])
+    folded = runs.select("_key", "_t", *order, F.explode(found).alias("_found")).where("_found IS NOT NULL").select(
+        "_key", "_t", *order, "_found.*")
     run = Window.partitionBy("_key", "_run")
     first = F.min(F.when(F.col("_kind") == RISE, F.col("_t"))).over(run)
     end = F.min(F.when(F.col("_kind") == END, F.col("_t"))).over(run)

@@ -56,3 +56,9 @@ def test_interval_join_is_an_equi_join_on_key_and_bucket(spark):
     plan = plan_of(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert re.search(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) \[user_id#\d+, _bucket", plan)
+
+
+def test_rows_of_rising_alerts_are_moved_once_a_step(spark):
+    plan = plan_of(alerts.rising_alert(spark, os.path.join(data_root(), "sf0.001")))
+    # By sensor for the previous value, then for the number of the run, then by run.
+    assert plan.count("Exchange hashpartitioning") == 3
