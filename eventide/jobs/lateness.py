@@ -165,7 +165,7 @@ def allowed_lateness_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """5 s window counts, 5 s disorder, 5 s allowed lateness: first counts and
     one corrected count per accepted late event."""
     ev = events(spark, data_dir).select(*EVENT_COLS)
-    return late.lateness_updates(wmk.with_bounded_watermark(ev, 5000), "key", 5000, 5000)
+    return late.lateness_updates(wmk.with_bounded_watermark(ev, 5000), "key", 5000, 5000, rows=ev.count())
 
 
 def _lateness_sql(source_cte: str, source: str, key: str, value: str | None) -> str:
@@ -222,7 +222,7 @@ def window_avg_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     first mean, then a corrected mean per accepted late reading."""
     rd = readings(spark, data_dir).select(*READING_COLS)
     out = late.lateness_updates(wmk.with_bounded_watermark(rd, 5000), "sensor_id", 5000, 5000,
-                                value="temperature")
+                                value="temperature", rows=rd.count())
     return out.select("sensor_id", "window_end_ms", F.col("count").alias("n"), "avg_temp",
                       "is_update")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import difference, shifted, window_start
-from eventide.plans.scan import Agg, ordered_scan
+from eventide.plans.scan import TASK_ROWS, Agg, dealt, ordered_scan
 
 WM = "watermark_ms"
 
@@ -74,7 +74,8 @@ def classify_lateness(events: DataFrame, size: int, lateness: int, ts: str = "ts
 
 def lateness_updates(events: DataFrame, key: str, size: int, lateness: int,
                      order: tuple | list = ("arrival_ms", "seq"), ts: str = "ts_ms",
-                     value: str | None = None, wm: str = WM) -> DataFrame:
+                     value: str | None = None, wm: str = WM, rows: int = 0,
+                     task_rows: int = TASK_ROWS) -> DataFrame:
     """First results and corrections of windows with allowed lateness.
 
     A window's on-time rows give one first result; each accepted late row,
@@ -82,8 +83,10 @@ def lateness_updates(events: DataFrame, key: str, size: int, lateness: int,
     ``is_update`` is true when the window already had a result, so a late
     row into an empty window is a first result. Returns ``key,
     window_end_ms, count, is_update`` and, with ``value``, ``avg_temp``.
+    ``rows`` is the number of events; many are dealt to more tasks than the
+    session's shuffles have, so that no task's share grows with the input.
     """
-    classified = classify_lateness(events, size, lateness, ts, wm)
+    classified = dealt(classify_lateness(events, size, lateness, ts, wm), rows, [key, "window_end_ms"], task_rows)
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value:
         aggs.append(F.sum(value).alias("_sum"))

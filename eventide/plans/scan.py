@@ -47,6 +47,7 @@ from eventide.session import scratch_dir
 WIDTH = 60_000
 BUCKET_ROWS = 1_000_000
 BLOCK = 1 << 16  # values of the last order column in one part of a burst
+TASK_ROWS = 1_000_000  # rows that one task sorts
 
 
 @dataclass(frozen=True)
@@ -110,6 +111,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt(df: DataFrame, rows: int, columns: list[str], task_rows: int = TASK_ROWS) -> DataFrame:
+    """``df``, which has ``rows`` rows, dealt by ``columns`` to one task per ``task_rows``.
+
+    The session's number of shuffle partitions is fixed, so what a task sorts
+    would grow with the input. Where that number is enough, nothing is changed.
+    """
+    tasks = -(-rows // task_rows)
+    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df
+    return df.repartition(tasks, *columns)
+
+
 def _joined(rows: DataFrame, other: DataFrame, columns: list[str], how: str) -> DataFrame:
     """A join on equal ``columns``, NULL being equal to NULL."""
     renamed = other.withColumnsRenamed({c: f"_o_{c}" for c in columns})
@@ -137,7 +150,7 @@ def _finer_cuts(rows: DataFrame, coarse: DataFrame, keys: list[str], order: list
 
 
 def ordered_scan(df: DataFrame, order: list[str], aggs: dict[str, Agg], by: list[str] | tuple = (),
-                 width: int = WIDTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                 width: int = WIDTH, bucket_rows: int = BUCKET_ROWS, task_rows: int = TASK_ROWS) -> DataFrame:
     """Add running aggregates over ``order`` (per ``by`` key, or globally).
 
     The first and last order columns are whole numbers. Returns the input
@@ -149,10 +162,12 @@ def ordered_scan(df: DataFrame, order: list[str], aggs: dict[str, Agg], by: list
     rows = df.withColumn("_bucket", window_start(F.col(order[0]), width))
     inherited = stored(_inherited(rows, keys, ["_bucket"], order, aggs))
     cuts: list[str] = []
-    if (inherited.agg(F.max("_rows")).first()[0] or 0) > bucket_rows:
+    most, total = inherited.agg(F.max("_rows"), F.sum("_rows")).first()
+    if (most or 0) > bucket_rows:
         rows, inherited, cuts = _finer_cuts(rows, inherited, keys, order, aggs, bucket_rows)
     rows = rows.withColumns({f"_v_{n}": a.value() for n, a in aggs.items()} | {"_is_row": F.lit(1)})
     merged = rows.unionByName(inherited.drop("_rows").withColumn("_is_row", F.lit(0)), allowMissingColumns=True)
+    merged = dealt(merged, total or 0, [*keys, "_bucket", *cuts], task_rows)
 
     inside = Window.partitionBy(*keys, "_bucket", *cuts).orderBy("_is_row", *order)
     results = []

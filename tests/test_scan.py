@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventide.operators.lateness import lateness_updates
 from eventide.plans.scan import Agg, ordered_scan
 
 COLUMNS = "k string, t long, s long, v double, x long"
@@ -72,3 +73,30 @@ def test_cached_input(spark):
         Window.partitionBy("k").orderBy("t", "s").rowsBetween(Window.unboundedPreceding, -1)).alias("p"))
     assert got.select(want.columns).exceptAll(want).count() == 0
     df.unpersist()
+
+
+def _tasks(df) -> int:
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_many_rows_take_more_tasks_than_the_session_has(spark):
+    df = spark.createDataFrame(_random_rows(4, 3000), COLUMNS)
+    aggs = {"p": Agg("max", "x", inclusive=False)}
+    usual = ordered_scan(df, ["t", "s"], aggs, width=1)
+    spread = ordered_scan(df, ["t", "s"], aggs, width=1, bucket_rows=50, task_rows=60)
+    assert _tasks(usual) <= int(spark.conf.get("spark.sql.shuffle.partitions")) < _tasks(spread)
+    assert usual.exceptAll(spread).count() == 0
+    assert spread.exceptAll(usual).count() == 0
+
+
+def test_lateness_updates_of_many_rows_take_more_tasks(spark):
+    events = spark.range(4000).selectExpr(
+        "concat('k', id % 7) AS key", "id * 100 - id % 5 * 3000 AS ts_ms", "id * 100 AS arrival_ms", "id AS seq",
+        "id * 100 - 4000 AS watermark_ms", "id % 11 AS v")
+    usual = lateness_updates(events, "key", 5000, 5000, value="v")
+    spread = lateness_updates(events, "key", 5000, 5000, value="v", rows=4000, task_rows=100)
+    late = spread.where("is_update")
+    assert late.count() > 0
+    assert _tasks(usual.where("is_update")) <= int(spark.conf.get("spark.sql.shuffle.partitions")) < _tasks(late)
+    assert usual.exceptAll(spread).count() == 0
+    assert spread.exceptAll(usual).count() == 0
