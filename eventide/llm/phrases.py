@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from eventide.llm.hashing import mixed, span_hashes
 from eventide.llm.storage import written
-from eventide.llm.words import SEGMENT, VALUES, byte_set, gram_hashes, slices, text_bytes
+from eventide.llm.words import VALUES, byte_set, gram_hashes, slices, text_bytes
 from eventide.session import ensure_shipped
 
 BREAKS = byte_set((0x0A, 0x0D), *[(ord(c), ord(c)) for c in ".,;:!?"])
 SEPARATORS = BREAKS | byte_set((0x20, 0x20), (0x09, 0x09))
 LOWER = bytes(range(256)).lower()
 
+SEGMENT = 1 << 21  # bytes of text whose n-grams are counted at once
 FILTER_BITS = 1 << 27  # of the survivors' bitmap, whatever their number
 BLOCK_BITS = 1 << 15  # what one built-in bitmap holds
 HELD = 1 << 21  # distinct n-grams that a task gathers before it sends them on

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from eventide.llm.hashing import letter_values, span_hashes
 
-SEGMENT = 1 << 21  # bytes worked on at once
+SEGMENT = 1 << 18  # bytes worked on at once; each takes about 80 bytes of memory, and workers keep them
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
