@@ -12,6 +12,8 @@ bounded size, one pass over the documents for each block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -114,6 +116,14 @@ def joined_spans(spans: list[tuple[int, int]]) -> list[dict]:
     return [{"first": a, "last": b} for a, b in out]
 
 
+def window_blocks(items: DataFrame, block_windows: int, item_id_col: str) -> tuple[int, Iterator[WindowIndex]]:
+    """The number of blocks, and the items' windows in blocks of about ``block_windows``."""
+    windows = written(item_windows(items, item_id_col), "item-windows")
+    blocks = max(1, -(-windows.count() // block_windows))
+    return blocks, (WindowIndex(windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).toArrow())
+                    for block in range(blocks))
+
+
 def benchmark_overlap(docs: DataFrame, items: DataFrame, columns: list[str] | None = None,
                       block_windows: int = 1_000_000, text_col: str = "text",
                       item_id_col: str = "item_id") -> DataFrame:
@@ -127,43 +137,47 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, columns: list[str] | No
     task holds at once.
     """
     ensure_shipped(docs.sparkSession)
-    windows = written(item_windows(items, item_id_col), "item-windows")
-    blocks = max(1, -(-windows.count() // block_windows))
     rows = docs.select(F.struct(*(columns or docs.columns)).alias("doc"), F.col(text_col).alias("text"),
                        F.lit(0).cast("long").alias("n_words"), F.array().cast(SPANS).alias("spans"),
                        F.array().cast("array<long>").alias("items"), F.lit(False).alias("copied"))
-    for block in range(blocks):
-        index = WindowIndex(windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).toArrow())
+    blocks, indexes = window_blocks(items, block_windows, item_id_col)
+    for block, index in enumerate(indexes, 1):
         rows = rows.mapInArrow(matcher(index), rows.schema)
-        if block + 1 < blocks:  # or the steps of all blocks would run, and hold their windows, at once
+        if block < blocks:  # or the steps of all blocks would run, and hold their windows, at once
             rows = written(rows, "block-matches")
     return rows.drop("text")
 
 
+def found_in(texts: pa.Array, index: WindowIndex) -> tuple[np.ndarray, dict[int, tuple[list, set]], set[int]]:
+    """Where each text's words begin, the spans and items of texts with matches, and which texts are copies."""
+    words, bounds = column_words(texts, NOT_ALPHANUMERIC)
+    found: dict[int, tuple[list, set]] = {}
+    short: dict[tuple[int, int], list] = {}
+    copies = set()
+    for text, first, last, row in index.matches(words, bounds):
+        spans, items = found.setdefault(text, ([], set()))
+        span = (first - int(bounds[text]), last - int(bounds[text]))
+        spans.append(span)
+        items.update([index.items[row]] if index.items[row] is not None else [])
+        if last - first == WINDOW:
+            copies.add(text)
+        else:
+            short.setdefault((text, row), []).append(span)
+    for (text, _), own in short.items():
+        covered = sum(s["last"] - s["first"] for s in joined_spans(own))
+        if 2 * covered > bounds[text + 1] - bounds[text]:
+            copies.add(text)
+    return bounds, found, copies
+
+
 def matcher(index: WindowIndex):
     """The task function that adds one block's matches to every row."""
     def match(batches):
         for whole in batches:
             for batch in slices(whole, 1):
-                words, bounds = column_words(batch.column(1), NOT_ALPHANUMERIC)
-                found: dict[int, tuple[list, set]] = {}
-                short: dict[tuple[int, int], list] = {}
-                copies = set()
-                for text, first, last, row in index.matches(words, bounds):
-                    spans, items = found.setdefault(text, ([], set()))
-                    span = (first - int(bounds[text]), last - int(bounds[text]))
-                    spans.append(span)
-                    items.update([index.items[row]] if index.items[row] is not None else [])
-                    if last - first == WINDOW:
-                        copies.add(text)
-                    else:
-                        short.setdefault((text, row), []).append(span)
+                bounds, found, copies = found_in(batch.column(1), index)
                 spans, items, copied = batch.column(3), batch.column(4), batch.column(5)
                 if found:
-                    for (text, _), own in short.items():
-                        covered = sum(s["last"] - s["first"] for s in joined_spans(own))
-                        if 2 * covered > bounds[text + 1] - bounds[text]:
-                            copies.add(text)
                     copied = pa.array([was or k in copies for k, was in enumerate(copied.to_pylist())], pa.bool_())
                     spans, items = spans.to_pylist(), items.to_pylist()
                     for text, (new, ids) in found.items():
@@ -184,10 +198,30 @@ def hit_words(spans: str = "spans"):
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", block_windows: int = 1_000_000,
+                      item_id_col: str = "item_id") -> DataFrame:
     """The rows of ``docs`` without a passage of ten words from a benchmark item.
 
     An item of fewer words, such as a short answer, occurs in many texts by
-    chance; it counts only where it makes up most of the text.
+    chance; it counts only where it makes up most of the text. Rows go to the
+    tasks as they are, each text once.
     """
-    return benchmark_overlap(docs, items, text_col=text_col).where("NOT copied").select("doc.*")
+    ensure_shipped(docs.sparkSession)
+    at = docs.columns.index(text_col)
+    blocks, indexes = window_blocks(items, block_windows, item_id_col)
+    for block, index in enumerate(indexes, 1):
+        docs = docs.mapInArrow(without_copies(index, at), docs.schema)
+        if block < blocks:
+            docs = written(docs, "block-rest")
+    return docs
+
+
+def without_copies(index: WindowIndex, at: int):
+    """The task function that leaves out rows whose text, in column ``at``, copies from one block's items."""
+    def keep(batches):
+        for whole in batches:
+            for batch in slices(whole, at):
+                copies = found_in(batch.column(at), index)[2]
+                yield batch.filter(pa.array([k not in copies for k in range(len(batch))], pa.bool_()))
+
+    return keep

@@ -17,6 +17,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 
 from eventide.llm.storage import written
 from eventide.llm.tokenizing import blocks, encoder
+from eventide.llm.words import slices
 from eventide.session import ensure_shipped
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>,"
           " task int, nth long")
+TEXT_BYTES = 1 << 19  # encoded at once; the arrays made from them are far larger, and workers keep that memory
 RANK_BITS = 44  # a piece's number within its length, beside the length in one key
 
 
@@ -46,28 +49,29 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int, end_i
     def cut(batches):
         seen: Counter = Counter()
         task = TaskContext.get().partitionId()
-        for batch in batches:
-            ids_of, texts_of = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for doc_ids, texts in zip(blocks(ids_of), blocks(texts_of)):
-                rows, parts = [], []
-                for doc_id, data in zip(doc_ids, encoder(tokenizer_file).encode(texts)):
-                    data += end
-                    for piece, at in enumerate(range(0, len(data), step)):
-                        part = data[at:at + step]
-                        length = len(part) // 4
-                        rows.append((doc_id, piece, at // 4, length, zlib.crc32(part), seen[length]))
-                        seen[length] += 1
-                        parts.append(part)
-                doc, piece, start, length, crc, nth = zip(*rows)
-                ids = pa.nulls(len(rows), pa.list_(pa.int32()))
-                if keep_ids:
-                    bounds = np.concatenate([[0], np.cumsum(length)]).astype("int32")
-                    ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(parts), "<i4")))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                    pa.array(length, pa.int64()), pa.array(crc, pa.int64()), ids,
-                    pa.array([task] * len(rows), pa.int32()), pa.array(nth, pa.int64()),
-                ], names=["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "nth"])
+        for whole in batches:
+            for batch in slices(whole, 1, TEXT_BYTES):
+                ids_of, texts_of = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+                for doc_ids, texts in zip(blocks(ids_of), blocks(texts_of)):
+                    rows, parts = [], []
+                    for doc_id, data in zip(doc_ids, encoder(tokenizer_file).encode(texts)):
+                        data += end
+                        for piece, at in enumerate(range(0, len(data), step)):
+                            part = data[at:at + step]
+                            length = len(part) // 4
+                            rows.append((doc_id, piece, at // 4, length, zlib.crc32(part), seen[length]))
+                            seen[length] += 1
+                            parts.append(part)
+                    doc, piece, start, length, crc, nth = zip(*rows)
+                    ids = pa.nulls(len(rows), pa.list_(pa.int32()))
+                    if keep_ids:
+                        bounds = np.concatenate([[0], np.cumsum(length)]).astype("int32")
+                        ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                        pa.array(length, pa.int64()), pa.array(crc, pa.int64()), ids,
+                        pa.array([task] * len(rows), pa.int32()), pa.array(nth, pa.int64()),
+                    ], names=["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "nth"])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(cut, PIECES)
 
@@ -155,17 +159,13 @@ def pack(docs: DataFrame, tokenizer_file: str, sequence_length: int = 2048, end_
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     where = places(best_two_fit(counts, sequence_length))
 
-    def place(batches):
-        for batch in batches:
-            key = batch.column(batch.schema.names.index("key")).to_numpy()
-            at = np.searchsorted(where["keys"], key, side="right") - 1
-            columns = [batch.column(i) for i in range(6)]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(where["sequences"][at] + key - where["keys"][at]), pa.array(where["offsets"][at])],
-                names=[*batch.schema.names[:6], "sequence_id", "offset"])
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(key: pd.Series) -> pd.DataFrame:
+        key = key.to_numpy()
+        at = np.searchsorted(where["keys"], key, side="right") - 1
+        return pd.DataFrame({"sequence_id": where["sequences"][at] + key - where["keys"][at], "offset": where["offsets"][at]})
 
     key = F.shiftleft(F.col("length"), RANK_BITS) + F.col("first") + F.col("nth")
     return (pieces.join(firsts, ["length", "task"])
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "ids", key.alias("key"))
-            .mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long,"
-                               " ids array<int>, sequence_id long, offset long"))
+            .select("doc_id", "piece", "start", "length", "ids_crc32", "ids", place(key).alias("place"))
+            .select("doc_id", "piece", "start", "length", "ids_crc32", "ids", "place.sequence_id", "place.offset"))
