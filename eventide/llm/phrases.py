@@ -1,18 +1,16 @@
 """Find phrases whose words come together more often than chance.
 
-First the n-grams are found that may be frequent. They are dealt out by hash, and
-each hash partition keeps a Misra-Gries summary: when it holds too many n-grams,
-all counts are lowered and those at zero go. A summary remembers by how much it
-lowered counts and never reaches the threshold with that, so no frequent n-gram
-is lost. This runs for words, pairs and longer n-grams in turn, each time only over
-n-grams whose parts survived. A second pass then counts the survivors exactly, by
-their words.
+N-grams are counted by their hashes: words first, then pairs of frequent words, then
+longer n-grams whose pairs are all frequent. Each hash partition holds the exact counts
+of a bounded share of the text's n-grams, and only frequent ones leave it. The words of
+a frequent phrase are read last, from one text that holds it.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.hashing import mixed, span_hashes
+from eventide.llm.id_bitmap import may_be_among
 from eventide.llm.storage import written
 from eventide.llm.words import VALUES, byte_set, gram_hashes, slices, text_bytes
 from eventide.session import ensure_shipped
@@ -37,9 +36,9 @@ PART_BYTES = 1 << 23  # bytes of text for each hash partition
 
 
 class Words:
-    """The words of a stretch of texts: hashes, places, and the piece and language of each."""
+    """The words of a stretch of texts: hashes, places, and the piece, text and language of each."""
 
-    def __init__(self, data: np.ndarray, edges: np.ndarray, languages: np.ndarray):
+    def __init__(self, data: np.ndarray, edges: np.ndarray, languages: np.ndarray, first_text: int):
         """``edges`` are the places in ``data`` where a text begins, ``languages`` a number for each text."""
         self.data = data
         word = np.zeros(len(data) + 2, bool)
@@ -51,10 +50,16 @@ class Words:
         self.hashes = span_hashes(VALUES[data], self.starts, self.ends)
         breaks = np.flatnonzero(BREAKS[data] | edge[:-1])
         self.piece = np.searchsorted(breaks, self.starts, side="right")
-        self.language = languages[np.searchsorted(edges, self.starts, side="right") - 1]
+        text = np.searchsorted(edges, self.starts, side="right") - 1
+        self.text, self.language = first_text + text, languages[text]
 
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where n-grams of ``size`` words begin, and their hashes, which tell languages and sizes apart."""
+        """Where n-grams of ``size`` words begin, and their hashes, which tell languages and sizes apart.
+
+        The one of no words begins at every word, so it counts all words of a language.
+        """
+        if not size:
+            return np.arange(len(self.starts)), mixed(mixed(self.language * np.uint64(16)))
         last = len(self.starts) - size + 1
         if last <= 0:
             return np.zeros(0, "int64"), np.zeros(0, "uint64")
@@ -74,7 +79,7 @@ def stretches(batch: pa.RecordBatch) -> Iterator[Words]:
             end += int(rest.argmax()) if rest.any() else len(rest)
         first = int(np.searchsorted(offsets, at, side="right")) - 1
         last = int(np.searchsorted(offsets, end))
-        yield Words(data[at:end], np.maximum(offsets[first:last] - at, 0), languages[first:last])
+        yield Words(data[at:end], np.maximum(offsets[first:last] - at, 0), languages[first:last], first)
         at = end
 
 
@@ -106,6 +111,33 @@ class Summary:
         return self.hashes[self.counts + self.lost >= self.threshold]
 
 
+class Counts:
+    """Exact counts of n-grams by hash, each with the least of the text numbers it came with."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.counts, self.texts = np.zeros(0, "uint64"), np.zeros(0, "int64"), np.zeros(0, "uint32")
+        self.waiting, self.held = [], 0
+
+    def add(self, hashes: np.ndarray, counts: np.ndarray, texts: np.ndarray) -> None:
+        self.waiting.append((hashes, counts, texts))
+        self.held += len(hashes)
+        if self.held > max(len(self.hashes), HELD // 8):  # so that each entry is sorted few times
+            self.settle()
+
+    def settle(self) -> None:
+        """Put all that was added in order of hashes."""
+        hashes, counts, texts = (np.concatenate(x) for x in zip((self.hashes, self.counts, self.texts), *self.waiting))
+        order = np.lexsort((texts, hashes))
+        hashes = hashes[order]
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+        self.hashes, self.texts = hashes[first], texts[order][first]
+        self.counts = np.add.reduceat(counts[order], first, dtype="int64") if len(first) else self.counts
+        self.waiting, self.held = [], 0
+
+
 class Survivors:
     """A bitmap of n-grams that may be frequent: none of them is missing, others are rarely in it."""
 
@@ -130,46 +162,54 @@ class Survivors:
         return at, hashes
 
 
-def summaries(docs: DataFrame, sizes: range, known: int, survivors: Broadcast, threshold: int, parts: int) -> DataFrame:
-    """``hash`` of n-grams that may be frequent, from one summary for each hash partition."""
+def dealt(hashes: np.ndarray, bounds: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """Ordered hashes and their values, a row for each hash partition in use."""
+    cuts = np.concatenate([[0], np.searchsorted(hashes, bounds), [len(hashes)]])
+    used = np.flatnonzero(np.diff(cuts))
+    spans = list(zip(cuts[used].tolist(), cuts[used + 1].tolist()))
+    return pa.RecordBatch.from_pydict({"part": pa.array(used.astype("int32"))} | {
+        name: pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for name, x in {"hashes": hashes, **values}.items()})
+
+
+def frequent_grams(docs: DataFrame, sizes: range, known: int, survivors: Broadcast, threshold: int, parts: int) -> DataFrame:
+    """``hash, n, text_number``: exact counts of frequent n-grams of these sizes, and a text with each.
+
+    Only n-grams all of whose parts of ``known`` words are among the ``survivors`` are counted.
+    """
     bounds = np.array([part * (1 << 64) // parts for part in range(1, parts)], "uint64")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts, held = [], [], 0
+        found = Counts()
 
-        def dealt() -> pa.RecordBatch:
-            distinct, total = added_up(hashes, counts)
-            cuts = np.concatenate([[0], np.searchsorted(distinct, bounds), [len(distinct)]])
-            used = np.flatnonzero(np.diff(cuts))
-            spans = list(zip(used.tolist(), cuts[used].tolist(), cuts[used + 1].tolist()))
-            return pa.RecordBatch.from_pydict({
-                "part": pa.array(used.astype("int32")), "hashes": pa.array([distinct[a:b].tobytes() for _, a, b in spans], pa.binary()),
-                "counts": pa.array([total[a:b].astype("<i4").tobytes() for _, a, b in spans], pa.binary())})
+        def settled() -> pa.RecordBatch:
+            found.settle()
+            return dealt(found.hashes, bounds, counts=found.counts.astype("<i4"), texts=found.texts)
 
         for whole in batches:
             for batch in slices(whole, 0):
+                numbers = batch.column(2).to_numpy().astype("uint32")
                 for words in stretches(batch):
-                    found = np.concatenate([survivors.value.grams(words, size, known)[1] for size in sizes])
-                    distinct, n = np.unique(found, return_counts=True)
-                    hashes.append(distinct)
-                    counts.append(n)
-                    held += len(distinct)
-                    if held > HELD:
-                        yield dealt()
-                        hashes, counts, held = [], [], 0
-        if held:
-            yield dealt()
+                    for size in sizes:
+                        at, hashes = survivors.value.grams(words, size, known)
+                        distinct, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                        found.add(distinct, n, numbers[words.text[at[first]]])
+                    if len(found.hashes) + found.held > HELD:
+                        yield settled()
+                        found.clear()
+        yield settled()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Twice as many as n-grams of a partition's share of the text could reach the threshold.
-        summary = Summary(threshold, 2 * PART_BYTES * len(sizes) // threshold + 1)
+        found = Counts()
         for batch in batches:
-            for hashes, counts in zip(batch.column("hashes").to_pylist(), batch.column("counts").to_pylist()):
-                summary.add(np.frombuffer(hashes, "uint64"), np.frombuffer(counts, "<i4").astype("int64"))
-        yield pa.RecordBatch.from_arrays([pa.array(summary.frequent().view("int64"))], ["hash"])
+            for row in zip(*(batch.column(name).to_pylist() for name in ("hashes", "counts", "texts"))):
+                found.add(*(np.frombuffer(x, kind) for x, kind in zip(row, ("uint64", "<i4", "uint32"))))
+        found.settle()
+        often = found.counts >= threshold
+        yield pa.RecordBatch.from_arrays([pa.array(found.hashes[often].view("int64")), pa.array(found.counts[often]),
+                                          pa.array(found.texts[often].astype("int64"))], ["hash", "n", "text_number"])
 
-    return (docs.mapInArrow(gather, "part int, hashes binary, counts binary")
-            .groupBy("part").applyInArrow(merge, "hash long"))
+    return (docs.mapInArrow(gather, "part int, hashes binary, counts binary, texts binary")
+            .groupBy("part").applyInArrow(merge, "hash long, n long, text_number long"))
 
 
 def marked(found: DataFrame, bits: np.ndarray) -> np.ndarray:
@@ -183,59 +223,52 @@ def marked(found: DataFrame, bits: np.ndarray) -> np.ndarray:
     return bits.ravel()
 
 
-def exact_counts(docs: DataFrame, longest: int, survivors: Broadcast) -> DataFrame:
-    """``lang, phrase, n``: exact counts of surviving n-grams; an empty phrase counts all words."""
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases: dict[int | str, list] = {}  # by hash; all words of a language by its name
-        names: dict[int, str] = {}
+def named(counts: DataFrame, docs: DataFrame, longest: int) -> DataFrame:
+    """``lang, phrase, n`` of n-grams counted by hash. Only the texts that ``counts`` names are moved."""
+    wanted = counts.groupBy("text_number").agg(F.collect_list("hash").alias("hashes"))
+    # Copies of a text are one row, wherever they are.
+    texts = docs.where(may_be_among(counts.select("text_number"))(F.col("text_number"))).distinct()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 0):
-                names |= {zlib.crc32(x.encode()): x for x in batch.column(1).unique().to_pylist()}
+                hashes = np.unique(batch.column(2).flatten().to_numpy().view("uint64"))
                 for words in stretches(batch):
                     text = words.data.tobytes().translate(LOWER)
-                    for language, n in zip(*(x.tolist() for x in np.unique(words.language, return_counts=True))):
-                        phrases.setdefault(names[language], [language, b"", 0])[2] += n
-                    for size in range(1, longest + 1):
-                        at, hashes = survivors.value.grams(words, size, min(size, 2))
-                        known = survivors.value.among(hashes)
-                        distinct, first, n = np.unique(hashes[known], return_index=True, return_counts=True)
-                        for key, k, count in zip(distinct.tolist(), at[known][first].tolist(), n.tolist()):
-                            if key in phrases:
-                                phrases[key][2] += count
-                            else:
-                                spans = zip(words.starts[k:k + size].tolist(), words.ends[k:k + size].tolist())
-                                phrases[key] = [int(words.language[k]), b" ".join([text[a:b] for a, b in spans]), count]
-                    if len(phrases) > HELD // 8:
-                        yield rows(phrases, names)
-                        phrases = {}
-        if phrases:
-            yield rows(phrases, names)
-
-    def rows(phrases: dict, names: dict) -> pa.RecordBatch:
-        language, phrase, n = zip(*phrases.values())
-        return pa.RecordBatch.from_arrays([pa.array([names[x] for x in language]), pa.array(phrase, pa.binary()).cast(pa.string()),
-                                           pa.array(n, pa.int64())], ["lang", "phrase", "n"])
-
-    return (docs.mapInArrow(gather, "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+                    for size in range(longest + 1):
+                        at, grams = words.grams(size)
+                        distinct, first = np.unique(grams, return_index=True)
+                        here = np.isin(distinct, hashes)
+                        at = at[first[here]]
+                        spans = [zip(words.starts[k:k + size].tolist(), words.ends[k:k + size].tolist()) for k in at.tolist()]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(distinct[here].view("int64")), batch.column(1).take(pa.array(words.text[at])),
+                             pa.array([b" ".join([text[a:b] for a, b in own]) for own in spans], pa.binary()).cast(pa.string())],
+                            ["hash", "lang", "phrase"])
+
+    phrases = (texts.join(wanted, "text_number").select("text", "lang", "hashes")
+               .mapInArrow(read, "hash long, lang string, phrase string").distinct())
+    return phrases.join(counts, "hash").select("lang", "phrase", "n")
 
 
 def frequent_phrases(docs: DataFrame, longest: int, threshold: int) -> DataFrame:
-    """``lang, phrase, n`` of all n-grams of up to ``longest`` words that occur ``threshold`` times, and '' for all words.
+    """``lang, phrase, n`` of all n-grams of up to ``longest`` words that occur ``threshold`` times.
 
-    ``docs`` has the columns ``text`` and ``lang``.
+    The phrase '' counts all words of a language that has so many. ``docs`` has the columns ``text`` and ``lang``.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
     bits = np.zeros(FILTER_BITS // 8, "uint8")
     survivors = spark.sparkContext.broadcast(Survivors(bits))
-    for sizes, known in ((range(1, 2), 0), (range(2, 3), 1), (range(3, longest + 1), 2)):
+    numbered = docs.select("text", "lang", F.coalesce(F.crc32("text"), F.lit(0)).alias("text_number"))
+    found = []
+    for sizes, known in ((range(2), 0), (range(2, 3), 1), (range(3, longest + 1), 2)):
         if sizes:
-            found = written(summaries(docs, sizes, known, survivors, threshold, parts), "frequent-hashes")
-            bits = marked(found, bits)
+            found.append(written(frequent_grams(numbered, sizes, known, survivors, threshold, parts * len(sizes)), "frequent-grams"))
+            bits = marked(found[-1], bits)
             survivors = spark.sparkContext.broadcast(Survivors(bits))
-    return written(exact_counts(docs, longest, survivors).where((F.col("n") >= threshold) | (F.col("phrase") == "")), "phrases")
+    return written(named(reduce(DataFrame.union, found), numbered, longest), "phrases")
 
 
 def joined_words(words: str, start: Column, n: Column) -> Column:

@@ -1,5 +1,6 @@
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -84,6 +85,21 @@ def test_summary_loses_no_frequent_entry(capacity):
     assert summary.lost < 50
 
 
+def test_counts_do_not_grow_with_tasks(spark):
+    """However many tasks hold an n-gram, it is one row, and its words are read from one text."""
+    texts = [f"{' '.join(f'w{k}' for k in range(30))}, only {n}" for n in range(200)]
+    docs = (spark.createDataFrame([(t, "a") for t in texts], "text string, lang string").repartition(20)
+            .selectExpr("text", "lang", "crc32(text) AS text_number"))
+    none = spark.sparkContext.broadcast(phrases.Survivors(np.zeros(phrases.FILTER_BITS // 8, "uint8")))
+    counts = phrases.frequent_grams(docs, range(3), 0, none, 100, 3).cache()
+    # 30 words and "only", 29 pairs, and all words.
+    assert Counter(r.n for r in counts.collect()) == {200: 60, 200 * 32: 1}
+    (number,) = {r.text_number for r in counts.collect()}
+    assert number in {zlib.crc32(t.encode()) for t in texts}
+    named = {r.phrase: r.n for r in phrases.named(counts, docs, 2).collect()}
+    assert len(named) == 61 and named["w3 w4"] == named["only"] == 200 and named[""] == 6400
+
+
 def test_no_words(spark):
     assert collocations(table(spark, [(None, None), ("", "a"), (" .,\n", "a")]), threshold=1).count() == 0
     assert collocations(table(spark, [("a", "a")]).where("false")).count() == 0
